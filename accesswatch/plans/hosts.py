@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesswatch.analyses import episodes, health, latency, outages, sketches
+from accesswatch.analyses import episodes, health, latency, outages, root_causes, sketches
 from accesswatch.operators.joins import union_all
-from accesswatch.sources.tables import stored_events
+from accesswatch.sources.tables import read_table, stored_events
 from accesswatch.storage.scratch import output_folder
 
 
@@ -29,6 +29,11 @@ def hosts_failing_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return outages.joint_failures(stored_events(spark, data_dir))
 
 
+def incident_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Simultaneous alerts as incidents, each with the servers, hosts, networks or countries that explain it best."""
+    return root_causes.root_causes(stored_events(spark, data_dir), read_table(spark, data_dir, "network_ranges"))
+
+
 def host_health_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the per-host dashboard tables by minute, hour and day, and return their rows."""
     tables = health.write_health_tables(stored_events(spark, data_dir), output_folder(spark, out_dir))
