@@ -9,28 +9,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
-_ALL_BUT_SIGNIFICANT_DIGITS = r"\A[ +-]*[0.]*|[eE].*|[. ]"
 
 MAX_EPOCH_DIGITS = 12
 
 
 def whole_number(text: Column, max_digits: int) -> Column:
-    """The number cut toward zero as BIGINT, or null if it has more than ``max_digits`` (up to 18) digits."""
+    """The number cut toward zero as BIGINT, or null if it has more than ``max_digits`` (up to 14) digits."""
     plain = rf"\A[0-9]{{1,{max_digits}}}+(?:\.[0-9]*+)?\z"
-    digits = F.when(text.rlike(plain), F.substring_index(text, ".", 1)).when(
-        text.rlike(_NUMBER), _integer_part(text, max_digits)
-    )
-    return digits.cast("bigint")
-
-
-def _integer_part(number: Column, max_digits: int) -> Column:
-    """Apply the exponent by moving the decimal point within the text, so that nothing is ever rounded."""
-    digits = F.regexp_replace(number, _ALL_BUT_SIGNIFICANT_DIGITS, "")
-    decimals = F.length(F.regexp_extract(number, r"\.([0-9]*)", 1))
-    exponent = F.coalesce(F.regexp_extract(number, r"[1-9].*[eE](\S+)", 1).try_cast("double"), F.lit(0.0))
-    width = F.least(F.greatest(F.length(digits) - decimals + exponent, F.lit(0)), F.lit(max_digits + 1))
-    sign = F.when(F.ltrim(number).startswith("-"), "-0").otherwise("0")
-    return F.concat(sign, F.rpad(digits, F.nullif(width.cast("int"), F.lit(max_digits + 1)), "0"))
+    general = _cut_exactly(text).try_cast(f"decimal({max_digits}, 0)").cast("bigint")
+    return F.when(text.rlike(plain), F.substring_index(text, ".", 1).cast("bigint")).when(text.rlike(_NUMBER), general)
+
+
+def _cut_exactly(number: Column) -> Column:
+    """Cut by way of a double. If that rounded up to a whole number, its digits no longer lead the text's."""
+    nearest = number.try_cast("double")
+    written_digits = F.ltrim(F.replace(number, F.lit(".")), F.lit(" +-0"))
+    whole_digits = F.btrim(nearest.try_cast("bigint").cast("string"), F.lit("-0"))
+    return (nearest * F.when(written_digits.startswith(whole_digits), 1.0).otherwise(1 - 1e-15)).try_cast("bigint")
 
 
 def status_code(text: Column) -> Column:
