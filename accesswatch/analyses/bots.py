@@ -8,6 +8,7 @@ from accesswatch.functions.statuses import CLIENT_ERROR
 from accesswatch.operators.graphs import connected_components, propagate
 from accesswatch.operators.sequences import successive_pairs
 from accesswatch.operators.windows import Windows, window_counts, window_distinct_counts
+from accesswatch.storage.scratch import materialize
 
 SCAN_WINDOWS = Windows(size=30, hop=1)
 
@@ -17,7 +18,7 @@ _CALLER = ["client_ip", "host"]
 def host_scans(events: DataFrame, windows: Windows = SCAN_WINDOWS, max_hosts: int = 10) -> DataFrame:
     """Windows in which a client tried more than ``max_hosts`` different hosts, with its requests and 4xx errors."""
     calls = events.dropna(subset=_CALLER)
-    scans = window_distinct_counts(calls, ["client_ip"], "host", windows, max_hosts)
+    scans = materialize(window_distinct_counts(calls, ["client_ip"], "host", windows, max_hosts), "scans")
     scanner_calls = calls.join(scans.select("client_ip").distinct(), "client_ip", "left_semi")
     volumes = window_counts(scanner_calls, ["client_ip"], windows, max_hosts, {"errors": CLIENT_ERROR.matches()})
     return scans.join(volumes, ["window_start", "client_ip"]).select(

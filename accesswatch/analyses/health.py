@@ -28,15 +28,14 @@ def client_minutes(events: DataFrame) -> DataFrame:
 
 def host_health(minutes: DataFrame, period_secs: int) -> DataFrame:
     """One row per host and period, from the output of :func:`client_minutes`."""
-    return (
-        minutes.groupBy(floor_to("minute", period_secs).alias("period_start"), "host", "client_ip")
-        .agg(*[F.sum(name).alias(name) for name in (*_COUNTS, "seconds", "timed")])
-        .groupBy("period_start", "host")
-        .agg(
-            *[F.sum(name).alias(name) for name in _COUNTS],
-            F.count("client_ip").alias("clients"),
-            F.try_divide(F.sum("seconds"), F.sum("timed")).alias("avg_request_time"),
-        )
+    clients = minutes.withColumn("period_start", floor_to("minute", period_secs))
+    if period_secs > MINUTE:
+        sums = [F.sum(name).alias(name) for name in (*_COUNTS, "seconds", "timed")]
+        clients = clients.groupBy("period_start", "host", "client_ip").agg(*sums)
+    return clients.groupBy("period_start", "host").agg(
+        *[F.sum(name).alias(name) for name in _COUNTS],
+        F.count("client_ip").alias("clients"),
+        F.try_divide(F.sum("seconds"), F.sum("timed")).alias("avg_request_time"),
     )
 
 

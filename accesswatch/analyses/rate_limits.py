@@ -3,6 +3,8 @@
 A token bucket is sequential, yet a busy client's history needn't pass through one task. In whole units the
 bucket has only a few possible levels, so each day is worked out on its own, once for every level that it could
 start from. A client's days are then chained by looking up the outcome for the level that each really starts from.
+
+A bucket soon forgets its past: replaying the minute before midnight from every level usually leaves one or two.
 """
 
 from dataclasses import dataclass
@@ -12,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesswatch.functions.periods import DAY, floor_to
+from accesswatch.operators.sequences import with_lookback
 
 _STATE = "struct<level: bigint, at: bigint, refused: bigint, first_refused_sec: bigint, last_refused_sec: bigint>"
 
@@ -52,7 +55,8 @@ class TokenBucket:
         )
 
     def serve_block(self, state: Column, block: Column) -> Column:
-        outcome = F.get(block["outcomes"], (self.full - self.level_at(state, block["first_sec"])).cast("int"))
+        place = F.array_position(block["levels"], self.level_at(state, block["first_sec"]))
+        outcome = F.element_at(block["outcomes"], place.cast("int"))
         return _state(
             outcome["level"],
             outcome["at"],
@@ -64,26 +68,31 @@ class TokenBucket:
 
 def refusals(events: DataFrame, bucket: TokenBucket = TokenBucket(), block: int = DAY) -> DataFrame:
     """The clients that would have had requests refused: how many of how many, and from when until when."""
-    # After a quiet start as long as a refill takes, the bucket is full whatever came before.
-    starts_full = F.col("first_sec") - F.col("block") >= bucket.per_secs
-    levels = F.sequence(F.lit(bucket.full), F.when(starts_full, bucket.full).otherwise(0), F.lit(-1))
-    outcomes = F.transform(
-        levels,
-        lambda level: F.aggregate("demands", _state(level, F.col("first_sec"), 0, None, None), bucket.serve_second),
-    )
+    warm_up_secs = 3 * bucket.per_secs
+
+    def play(demands: str, level: Column, since: Column) -> Column:
+        return F.aggregate(demands, _state(level, since, 0, None, None), bucket.serve_second)
+
+    def warmed_up(level: Column) -> Column:
+        return bucket.level_at(play("warm_up", level, F.col("block") - warm_up_secs), F.col("first_sec"))
+
+    every_level = F.array_distinct(F.transform(F.sequence(F.lit(0), F.lit(bucket.full)), warmed_up))
+    seconds = events.dropna(subset=["client_ip"]).groupBy("client_ip", "event_sec").count()
+    demand, own = F.struct("event_sec", "count"), ~F.col("borrowed")
     blocks = (
-        events.dropna(subset=["client_ip"])
-        .groupBy("client_ip", "event_sec")
-        .count()
-        .groupBy("client_ip", floor_to("event_sec", block).alias("block"))
+        with_lookback(seconds, "event_sec", warm_up_secs, block)
+        .groupBy("client_ip", "block")
         .agg(
-            F.sum("count").alias("requests"),
-            F.min("event_sec").alias("first_sec"),
-            F.sort_array(F.collect_list(F.struct("event_sec", "count"))).alias("demands"),
+            F.sum(F.when(own, F.col("count"))).alias("requests"),
+            F.min(F.when(own, F.col("event_sec"))).alias("first_sec"),
+            F.sort_array(F.collect_list(F.when(own, demand))).alias("demands"),
+            F.sort_array(F.collect_list(F.when(~own, demand))).alias("warm_up"),
         )
-        .select("client_ip", "requests", "first_sec", outcomes.alias("outcomes"))
+        .dropna(subset=["first_sec"])
+        .withColumn("levels", F.when(F.size("warm_up") > 0, every_level).otherwise(F.lit([bucket.full])))
+        .withColumn("outcomes", F.transform("levels", lambda level: play("demands", level, F.col("first_sec"))))
     )
-    in_order = F.sort_array(F.collect_list(F.struct("first_sec", "outcomes")))
+    in_order = F.sort_array(F.collect_list(F.struct("first_sec", "levels", "outcomes")))
     final = F.aggregate(in_order, _state(None, None, 0, None, None), bucket.serve_block)
     return (
         blocks.groupBy("client_ip")

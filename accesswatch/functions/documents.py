@@ -32,7 +32,8 @@ def json_object(text: Column, data_type: str) -> Column:
     empty one. As the first item of a two-item array, the text has to be whole for the array to parse.
     """
     items = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", STANDARD_JSON)
-    return F.try_element_at(items, F.lit(-2))
+    # The lambda looks at the items twice without parsing them twice.
+    return F.transform(F.array(items), lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))[0]
 
 
 def tag_strings(text: Column) -> Column:

@@ -13,13 +13,13 @@ from accesswatch.functions.statuses import CLIENT_ERROR, SERVER_ERROR
 from accesswatch.operators.joins import null_safe_join
 from accesswatch.storage.scratch import materialize
 
-# Counts and times vary by factors, so all signals are logarithms.
+# Amounts and times vary by factors. Error counts scatter with the root of the requests, like any binomial count.
 SIGNALS = {
     "volume": "ln(requests)",
     "clients": "log1p(clients)",
     "countries": "log1p(countries)",
-    "client_errors": "log1p(count_4xx)",
-    "server_errors": "log1p(count_5xx)",
+    "client_errors": "count_4xx / sqrt(requests)",
+    "server_errors": "count_5xx / sqrt(requests)",
     "latency": "ln(typical_request_time)",
 }
 
@@ -31,13 +31,24 @@ _RIDGE = 0.05
 
 def host_minutes(events: DataFrame) -> DataFrame:
     """Per host and minute: requests, errors, distinct clients and countries, and the geometric mean request time."""
-    return events.groupBy(floor_to("event_sec", MINUTE).alias("window_start"), "host").agg(
-        F.count("*").alias("requests"),
-        F.count_distinct("client_ip").alias("clients"),
-        F.count_distinct("country").alias("countries"),
-        CLIENT_ERROR.tally().alias("count_4xx"),
-        SERVER_ERROR.tally().alias("count_5xx"),
-        F.exp(F.avg(F.log("request_time"))).alias("typical_request_time"),
+    minute = ["window_start", "host"]
+    parts = (
+        events.withColumns({"window_start": floor_to("event_sec", MINUTE), "log_time": F.log("request_time")})
+        .groupingSets([[*minute, "client_ip"], [*minute, "country"]], *minute, "client_ip", "country")
+        .agg(
+            F.grouping("client_ip").alias("by_country"),
+            F.count("*").alias("requests"),
+            CLIENT_ERROR.tally().alias("count_4xx"),
+            SERVER_ERROR.tally().alias("count_5xx"),
+            F.sum("log_time").alias("log_sum"),
+            F.count("log_time").alias("timed"),
+        )
+    )
+    return parts.groupBy(*minute).agg(
+        *[F.sum(F.col(name) * F.col("by_country")).alias(name) for name in ("requests", "count_4xx", "count_5xx")],
+        F.count("client_ip").alias("clients"),
+        F.count("country").alias("countries"),
+        F.exp(F.try_divide(F.sum("log_sum"), F.sum("timed"))).alias("typical_request_time"),
     )
 
 
@@ -45,12 +56,7 @@ def anomaly_scores(events: DataFrame) -> DataFrame:
     """Every host and minute with its ``anomaly_score``, about 1 on average, and the signal that deviates most."""
     minutes = materialize(host_minutes(events), "minutes")
     deviations = _with_deviations(minutes)
-    strongest = F.greatest(
-        *[
-            F.struct(F.abs(_deviation(place)).alias("size"), F.lit(name).alias("name"), _deviation(place).alias("z"))
-            for place, name in enumerate(SIGNALS)
-        ]
-    )
+    strongest = F.greatest(*[F.expr(f"struct(abs(z_{name}) AS size, '{name}' AS name, z_{name} AS z)") for name in SIGNALS])
     return deviations.select(
         *minutes.columns,
         _distance(deviations).alias("anomaly_score"),
@@ -59,32 +65,23 @@ def anomaly_scores(events: DataFrame) -> DataFrame:
     )
 
 
-def _deviation(place: int) -> Column:
-    return F.col(f"z{place}")
-
-
 def _with_deviations(minutes: DataFrame) -> DataFrame:
-    """Add each signal's z-score within its host, as ``z0``, ``z1`` and so on. An unknown signal counts as normal."""
-    signals = [F.expr(formula) for formula in SIGNALS.values()]
-    moments = [F.struct(F.count(x).alias("n"), F.avg(x).alias("mean"), F.var_pop(x).alias("variance")) for x in signals]
-    fleet = minutes.agg(*moments).first()
-    scores = {}
-    for place, signal in enumerate(signals):
-        own = F.col("norms")[place]
-        fleet_mean, fleet_variance = fleet[place]["mean"] or 0.0, fleet[place]["variance"] or 0.0
-        trust = own["n"] / (own["n"] + _PRIOR_MINUTES)
-        mean = fleet_mean + trust * (own["mean"] - fleet_mean)
-        variance = fleet_variance + trust * (own["variance"] - fleet_variance)
-        scores[f"z{place}"] = F.coalesce((signal - mean) / F.sqrt(variance + _MIN_VARIANCE), F.lit(0.0))
-    norms = minutes.groupBy("host").agg(F.array(*moments).alias("norms"))
-    return null_safe_join(minutes, norms, ["host"]).withColumns(scores)
+    """Add each signal's z-score within its host, as ``z_<signal>``. An unknown signal counts as normal."""
+    moments = [F.expr(f"array(nvl(avg({signal}), 0), nvl(var_pop({signal}), 0))") for signal in SIGNALS.values()]
+    norms, scores = [], {}
+    for (name, signal), (fleet_mean, fleet_variance) in zip(SIGNALS.items(), minutes.agg(*moments).first()):
+        trust = F.expr(f"count({signal}) / (count({signal}) + {_PRIOR_MINUTES})")
+        mean = fleet_mean + trust * (F.expr(f"avg({signal})") - fleet_mean)
+        variance = fleet_variance + trust * (F.expr(f"var_pop({signal})") - fleet_variance)
+        norms += [mean.alias(f"mean_{name}"), F.sqrt(variance + _MIN_VARIANCE).alias(f"sd_{name}")]
+        scores[f"z_{name}"] = F.expr(f"coalesce(({signal} - mean_{name}) / sd_{name}, 0)")
+    return null_safe_join(minutes, minutes.groupBy("host").agg(*norms), ["host"]).withColumns(scores)
 
 
 def _distance(deviations: DataFrame) -> Column:
     """The root mean square of the deviations, once their fleet-wide correlation is taken out."""
-    places = range(len(SIGNALS))
-    products = deviations.agg(*[F.expr(f"coalesce(avg(z{a} * z{b}), 0)") for a in places for b in places]).first()
-    covariance = np.array(products).reshape(len(places), -1) + _RIDGE * np.eye(len(places))
-    whitening = np.linalg.inv(np.linalg.cholesky(covariance)).tolist()
-    components = [sum(weight * _deviation(place) for place, weight in enumerate(row)) for row in whitening]
-    return F.sqrt(sum(F.pow(component, 2) for component in components) / len(components))
+    products = deviations.agg(*[F.expr(f"coalesce(avg(z_{a} * z_{b}), 0)") for a in SIGNALS for b in SIGNALS]).first()
+    covariance = np.array(products).reshape(len(SIGNALS), -1) + _RIDGE * np.eye(len(SIGNALS))
+    whitening = np.linalg.inv(np.linalg.cholesky(covariance))
+    components = (" + ".join(f"{weight:e} * z_{name}" for weight, name in zip(row, SIGNALS)) for row in whitening)
+    return F.sqrt(sum(F.expr(f"pow({component}, 2)") for component in components) / len(SIGNALS))

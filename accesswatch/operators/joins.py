@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
 ) -> DataFrame:
-    """An inner or left join on equally named keys, in which null matches null. The keys come out once."""
+    """An inner, left or semi join on equally named keys, in which null matches null. The keys come out once."""
     renamed = {key: f"right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     if condition is not None:

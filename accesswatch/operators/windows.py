@@ -36,13 +36,18 @@ class Windows:
     def per_block(self) -> int:
         return min(ceil(self.size / self.hop), _MAX_PER_BLOCK)
 
+    @property
+    def block_stride(self) -> int:
+        """Seconds from one block's start to the next one's."""
+        return self.per_block * self.hop
+
     def column(self) -> Column:
         """Spark's own grouping column for these windows, with one row per event and window."""
         return F.window("event_time", f"{self.size} seconds", f"{self.hop} seconds")
 
     def in_blocks(self, events: DataFrame) -> DataFrame:
         """One row per event and ``block`` that holds it, with the event's ``offset`` from the block's start."""
-        blocks = Windows(self.size + (self.per_block - 1) * self.hop, self.per_block * self.hop)
+        blocks = Windows(self.size + (self.per_block - 1) * self.hop, self.block_stride)
         return events.withColumn("block", blocks.column()).withColumn(
             "offset", F.col("event_sec") - F.unix_seconds("block.start")
         )
@@ -70,7 +75,7 @@ class Windows:
 
         ``only`` is a further condition on the block's columns and the window's ``index``.
         """
-        leading = measures[0]
+        leading, above = measures[0], max(above, 0)
         rows = blocks.where(F.array_max(leading) > above).select("*", F.posexplode(leading).alias("index", "level"))
         passes = F.col("level") > above
         start = F.unix_seconds("block.start") + F.col("index") * self.hop
@@ -112,18 +117,18 @@ def window_counts(
     rows = windows.in_blocks(events.withColumns(subcounts))
     aggregates = [windows.each("sum(int({holds}))").alias("count")]
     aggregates += [windows.each(f"count_if({{holds}} AND `{name}`)").alias(name) for name in subcounts]
-    changed = None
-    if events.isStreaming and windows.per_block > 1:
-        rows = rows.withColumn("stamp", _batch_stamp())
-        reach, changed = _change_tracking(windows)
-        aggregates += reach
-    blocks = rows.groupBy("block", *keys).agg(*aggregates)
-    return windows.unpack(blocks, keys, ["count", *subcounts], max(above, 0), changed)
+    measures = ["count", *subcounts]
+    if not events.isStreaming or windows.per_block == 1:
+        return windows.unpack(rows.groupBy("block", *keys).agg(*aggregates), keys, measures, above)
+    reach, changed = _change_tracking(windows)
+    blocks = _with_batch_stamp(rows).groupBy("block", *keys).agg(*aggregates, *reach)
+    return windows.unpack(_with_batch_stamp(blocks), keys, measures, above, changed)
 
 
-def _batch_stamp() -> Column:
-    """A number that is the same throughout a micro-batch, retries included, with room to add a window count."""
-    return F.unix_millis(F.current_timestamp()) * _STAMP_STEP
+def _with_batch_stamp(rows: DataFrame) -> DataFrame:
+    """Add a ``stamp`` that is the same throughout a micro-batch and its retries, with room to add a window count."""
+    # A bare number would be written into the generated code, which would then be compiled anew for every batch.
+    return rows.withColumn("stamp", F.explode(F.array(F.unix_millis(F.current_timestamp()) * _STAMP_STEP)))
 
 
 def _change_tracking(windows: Windows) -> tuple[list[Column], Column]:
@@ -138,7 +143,7 @@ def _change_tracking(windows: Windows) -> tuple[list[Column], Column]:
         F.max(F.col("stamp") + F.when(first == 0, after_last).otherwise(0)).alias("head"),
         F.max(F.col("stamp") + F.when(first > 0, windows.per_block - first).otherwise(0)).alias("tail"),
     ]
-    head, tail = F.col("head") - _batch_stamp(), F.col("tail") - _batch_stamp()
+    head, tail = F.col("head") - F.col("stamp"), F.col("tail") - F.col("stamp")
     return reach, (F.col("index") < head) | (F.col("index") >= windows.per_block - tail)
 
 
@@ -159,4 +164,4 @@ def window_distinct_counts(
         .groupBy("block", *keys)
         .agg(windows.each("sum(shiftright(mask, {i}) & 1)").alias("distinct"))
     )
-    return windows.unpack(blocks, keys, ["distinct"], max(above, 0))
+    return windows.unpack(blocks, keys, ["distinct"], above)

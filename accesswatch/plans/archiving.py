@@ -6,7 +6,7 @@ from accesswatch.archive import audit, inspection
 from accesswatch.archive.metrics import LatencyMetrics
 from accesswatch.archive.store import Archive, as_documents
 from accesswatch.functions.periods import epoch_of
-from accesswatch.sources.tables import POSITION, read_table
+from accesswatch.sources.tables import POSITION, read_for_parsing, read_table
 from accesswatch.storage.scratch import output_folder
 
 
@@ -31,7 +31,7 @@ def archive_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that archived payloads really have, which shows changes in the log format."""
-    return inspection.field_profile(_archived(spark, data_dir))
+    return inspection.field_profile(read_for_parsing(spark, data_dir, "archived_messages"))
 
 
 def archive_search(spark: SparkSession, data_dir: str, path_term: str = "admin", agent_term: str = "probe") -> DataFrame:

@@ -7,7 +7,7 @@ from accesswatch.monitors.rules import CLIENT_BURSTS, COUNTRY_SUCCESSES, HOST_ER
 from accesswatch.monitors.tuning import threshold_sweep
 from accesswatch.operators.joins import union_all
 from accesswatch.sources.events import FIELDS, parse_messages
-from accesswatch.sources.tables import POSITION, read_table, stored_events, stored_records
+from accesswatch.sources.tables import POSITION, read_for_parsing, stored_events, stored_records
 from accesswatch.storage.scratch import output_folder
 
 
@@ -18,7 +18,7 @@ def type_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw message decoded and typed beside its position; a bad one gives nulls."""
-    return parse_messages(read_table(spark, data_dir, "log_messages")).select(*POSITION, *FIELDS, "event_sec")
+    return parse_messages(read_for_parsing(spark, data_dir, "log_messages")).select(*POSITION, *FIELDS, "event_sec")
 
 
 def client_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,5 +55,5 @@ def encode_result_messages(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def backfill_monitors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild a table for each monitor from the raw archive, and return the four tables' rows."""
-    tables = backfill(read_table(spark, data_dir, "archived_messages"), output_folder(spark, out_dir))
+    tables = backfill(read_for_parsing(spark, data_dir, "archived_messages"), output_folder(spark, out_dir))
     return union_all(in_common_columns(table.read(), monitor, ["topic"]) for monitor, table in tables.items())

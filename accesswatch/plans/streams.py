@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from accesswatch.archive.inspection import count_documents
 from accesswatch.monitors.rules import CLIENT_BURSTS, COUNTRY_SUCCESSES, HOST_ERRORS, HOST_LATENCY, in_common_columns
 from accesswatch.operators.joins import union_all
-from accesswatch.sources.tables import read_table, stored_events, table_path
+from accesswatch.sources.tables import read_table, stored_events, table_path, tasks_to_fill_cores
 from accesswatch.sources.topics import FolderTopic
 from accesswatch.storage.scratch import output_folder
 from accesswatch.streaming.aggregates import ActiveClientsJob, LateAlertsJob, SuccessHistoryJob
@@ -26,8 +26,12 @@ from accesswatch.streaming.thresholds import HostLimitJob, LearnedErrorJob
 from accesswatch.streaming.upserts import ClientDocumentsJob, LatestResultsJob
 
 
+def _topic(spark: SparkSession, data_dir: str, table: str = "log_messages") -> FolderTopic:
+    return FolderTopic(table_path(data_dir, table), parse_tasks=tasks_to_fill_cores(read_table(spark, data_dir, table)))
+
+
 def _caught_up(job: StreamJob, data_dir: str, table: str = "log_messages") -> DataFrame:
-    run([job], FolderTopic(table_path(data_dir, table)))
+    run([job], _topic(job.spark, data_dir, table))
     return job.results()
 
 
@@ -64,7 +68,7 @@ def stream_archive_documents(spark: SparkSession, data_dir: str, out_dir: str |
 def run_all_monitors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the four monitors and the archive side by side, and list their results and the document counts."""
     monitor_jobs, archive_job = standard_jobs(spark, output_folder(spark, out_dir))
-    run([*monitor_jobs, archive_job], FolderTopic(table_path(data_dir, "log_messages")))
+    run([*monitor_jobs, archive_job], _topic(spark, data_dir))
     results = union_all(in_common_columns(job.results(), job.monitor) for job in monitor_jobs)
     documents = count_documents(archive_job.results()).select(
         F.lit(archive_job.name).alias("monitor"),

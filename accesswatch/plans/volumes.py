@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from accesswatch.analyses import delivery, outages, sketches, traffic
 from accesswatch.sources.events import message_events
-from accesswatch.sources.tables import read_table, stored_events, stored_records
+from accesswatch.sources.tables import read_for_parsing, stored_events, stored_records
 from accesswatch.storage.scratch import output_folder
 
 
@@ -57,9 +57,9 @@ def approx_heavy_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each server's lines reach the topic, per ten minutes."""
-    return delivery.lag_profile(message_events(read_table(spark, data_dir, "log_messages"), ["server"]))
+    return delivery.lag_profile(message_events(read_for_parsing(spark, data_dir, "log_messages"), ["server"]))
 
 
 def lateness_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events each of several watermark delays would put at risk."""
-    return delivery.loss_curve(message_events(read_table(spark, data_dir, "log_messages"), []))
+    return delivery.loss_curve(message_events(read_for_parsing(spark, data_dir, "log_messages"), []))

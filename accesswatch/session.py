@@ -2,30 +2,31 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_SETTINGS_LOCK = RLock()
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings within a block and put the caller's back afterwards."""
-    previous = {name: spark.conf.get(name, None) for name in values}
-    try:
+    with _SETTINGS_LOCK, ExitStack() as restore:
         for name, value in values.items():
+            if (previous := spark.conf.get(name, None)) is None:
+                restore.callback(spark.conf.unset, name)
+            else:
+                restore.callback(spark.conf.set, name, previous)
             spark.conf.set(name, value)
         yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
 
 
 @contextmanager
@@ -38,6 +39,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """An empty DataFrame. The limit tells the optimiser that it is empty, so that joins and unions with it vanish."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark actions together, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

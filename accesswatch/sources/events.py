@@ -13,7 +13,7 @@ FIELDS = ("server", "client_ip", "method", "status", "request_time", "host", "co
 TIME_FIELD = "@timestamp"
 
 _CONVERSIONS = {"status": status_code, "request_time": finite_number}
-_UNQUOTED_TIME = rf'("{TIME_FIELD}"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
+_UNQUOTED_TIME = rf'"{TIME_FIELD}"\s*:\s*(-?[0-9][0-9.eE+-]*)'
 
 
 def decode_records(messages: DataFrame, fields: Sequence[str] = FIELDS, column: str = "value") -> DataFrame:
@@ -35,12 +35,10 @@ def decode_records(messages: DataFrame, fields: Sequence[str] = FIELDS, column:
 
 
 def _time_as_written(parsed_time: Column, text: Column) -> Column:
-    """Read an unquoted time again with quotes added.
-
-    Spark passes it through a double and prints that with an exponent, which can round it into the next second.
-    """
-    quoted = json_object(F.regexp_replace(text, _UNQUOTED_TIME, '$1"$2"'), string_fields([TIME_FIELD]))
-    return F.when(parsed_time.contains("E"), quoted[TIME_FIELD]).otherwise(parsed_time)
+    """Spark passes an unquoted time through a double, which can round it into the next second. Undo that."""
+    unquoted = F.regexp_extract(text, _UNQUOTED_TIME, 1)
+    was_unquoted = parsed_time.contains("E") & (unquoted.try_cast("double") == parsed_time.try_cast("double"))
+    return F.when(was_unquoted, unquoted).otherwise(parsed_time)
 
 
 def type_records(records: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from accesswatch.functions.periods import floor_to
 from accesswatch.sources.events import timed, type_records
 
 POSITION = ("topic", "msg_partition", "msg_offset")
@@ -22,6 +23,8 @@ SCHEMAS = {
     "network_ranges": "cidr string, network_name string, is_trusted boolean",
 }
 
+_OFFSETS_PER_RUN = 256
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -32,6 +35,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def tasks_to_fill_cores(rows: DataFrame) -> int | None:
+    """The number of cores, if ``rows`` have so few splits that most cores would sit idle. Large inputs give None."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores if 2 * rows.rdd.getNumPartitions() < cores else None
+
+
+def spread(messages: DataFrame, tasks: int | None) -> DataFrame:
+    """Deal messages out to that many tasks, if any, in short runs of offsets so that neighbours stay together."""
+    return messages.repartition(tasks, floor_to("msg_offset", _OFFSETS_PER_RUN)) if tasks else messages
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of raw messages. Parsing costs far more than shuffling, so one with few splits is spread out first."""
+    messages = read_table(spark, data_dir, name)
+    return spread(messages, tasks_to_fill_cores(messages))
+
+
 def stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """All of the stored history, typed."""
     return type_records(read_table(spark, data_dir, "access_records"))

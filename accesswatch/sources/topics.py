@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesswatch.sources.tables import MESSAGE_SCHEMA
+from accesswatch.sources.tables import MESSAGE_SCHEMA, spread
 
 KAFKA_SCHEME = "kafka://"
 DEFAULT_BATCH_BYTES = 64 * 2**30
@@ -21,10 +21,14 @@ def file_stream_options(max_bytes_per_batch: int | None) -> dict[str, str]:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages in a Parquet file or folder. A stream picks up new files as they appear."""
+    """Messages in a Parquet file or folder. A stream picks up new files as they appear.
+
+    ``parse_tasks`` spreads each micro-batch over that many tasks, for files too few to keep the cores busy.
+    """
 
     path: str
     max_bytes_per_batch: int | None = DEFAULT_BATCH_BYTES
+    parse_tasks: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything in the topic now."""
@@ -35,7 +39,8 @@ class FolderTopic:
         # A file stream refuses the path of a single file, but takes a pattern that matches only that file.
         pattern = re.sub(r"([^/]+)/*$", r"{\1}", self.path)
         options = file_stream_options(self.max_bytes_per_batch)
-        return spark.readStream.schema(MESSAGE_SCHEMA).options(**options).parquet(pattern)
+        messages = spark.readStream.schema(MESSAGE_SCHEMA).options(**options).parquet(pattern)
+        return spread(messages, self.parse_tasks)
 
 
 @dataclass(frozen=True)

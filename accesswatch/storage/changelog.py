@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from accesswatch.operators.ranks import latest_per_key
-from accesswatch.session import running_query_id
+from accesswatch.session import no_rows, running_query_id
 from accesswatch.storage.files import Location
 
 
@@ -31,9 +31,10 @@ class Changelog:
 
     def read(self) -> DataFrame:
         """Every emitted row, with its ``batch_id``."""
-        self.folder.make_folder()
-        reader = self.folder.spark.read.format(self.file_format).schema(f"{self.schema}, batch_id bigint")
-        return reader.load(self.folder.path)
+        spark, schema = self.folder.spark, f"{self.schema}, batch_id bigint"
+        if not (self.folder / "batch_id=0").exists() and not self.folder.names():
+            return no_rows(spark, schema)
+        return spark.read.format(self.file_format).schema(schema).load(self.folder.path)
 
     def latest(self, keys: Sequence[str]) -> DataFrame:
         """The last emitted row of each key."""

@@ -16,10 +16,9 @@ from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from accesswatch.session import cached
+from accesswatch.session import cached, no_rows
 from accesswatch.storage.files import Location, OwnLocation
 
 Combine = Callable[[DataFrame], DataFrame]
@@ -75,8 +74,7 @@ class Table:
         wanted = self._folders if partitions is None else partitions
         paths = [f"{self._data.path}/{folder}" for value in wanted for folder in self._folders.get(value, [])]
         if not paths:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self._data.path)
         return reader.parquet(*paths).select(*self.schema.names)
 

@@ -1,6 +1,6 @@
 """From a flood of burst alerts to one notification per client and pause."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -19,18 +19,24 @@ def tripping_arrivals(alerts: DataFrame, events: DataFrame, monitor: CountMonito
     ``alerts`` has the counts as they stand after the batch. Taking away what arrived later in the batch gives the
     count at each arrival, which makes the outcome independent of where batches begin and end.
     """
-    window = ["client_ip", "window_start"]
-    suspects = null_safe_join(events, alerts.select("client_ip").distinct(), ["client_ip"])
+    windows, block = monitor.windows, ["client_ip", "block_start"]
+    finals = (
+        alerts.withColumn("block_start", floor_to("window_start", windows.block_stride))
+        .groupBy(*block)
+        .agg(windows.each(f"max(if(window_start = block_start + {{i}} * {windows.hop}, count, 0))").alias("final"))
+    )
+    placed = windows.in_blocks(events).withColumn("block_start", F.unix_seconds("block.start"))
     additions = (
-        suspects.groupBy("client_ip", "arrival", monitor.windows.column())
-        .agg(F.sum("added").alias("added"))
-        .withColumn("window_start", F.unix_seconds("window.start"))
+        null_safe_join(placed, finals.select(*block), block, "left_semi")
+        .groupBy(*block, "arrival")
+        .agg(windows.each("sum(int({holds}))").alias("added"))
     )
-    later = Window.partitionBy(*window).orderBy(F.desc("arrival")).rowsBetween(Window.unboundedPreceding, -1)
+    added_later = "sum(added[{i}]) OVER (PARTITION BY client_ip, block_start ORDER BY arrival DESC) - added[{i}]"
+    trips = windows.each(f"added[{{i}}] > 0 AND final[{{i}}] - ({added_later}) > {monitor.threshold}")
     return (
-        null_safe_join(additions, alerts, window)
-        .withColumn("count_then", F.col("count") - F.coalesce(F.sum("added").over(later), F.lit(0)))
-        .where(F.col("count_then") > monitor.threshold)
+        null_safe_join(additions, finals, block)
+        .withColumn("trips", trips)
+        .where(F.array_contains("trips", True))
         .select("client_ip", "arrival")
     )
 
@@ -73,7 +79,7 @@ class NotificationJob(StreamJob):
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         events = self.monitor.watched(message_events(messages, self.monitor.fields))
-        arrivals = events.select("client_ip", "event_time", arrival_sec().alias("arrival"))
+        arrivals = events.select("client_ip", "event_sec", "event_time", arrival_sec().alias("arrival"))
         both = self.monitor.evaluate(events).drop("window_end").unionByName(arrivals, allowMissingColumns=True)
         return {"notifications": both.writeStream.outputMode("update").foreachBatch(self.store)}
 
@@ -81,11 +87,7 @@ class NotificationJob(StreamJob):
         """``batch`` mixes the alerts that changed with the events that changed them."""
         with cached(batch):
             alerts = batch.dropna(subset=["window_start"]).select("client_ip", "window_start", "count")
-            events = (
-                batch.dropna(subset=["arrival"])
-                .groupBy("client_ip", "event_time", "arrival")
-                .agg(F.count("*").alias("added"))
-            )
+            events = batch.dropna(subset=["arrival"]).drop("window_start", "count")
             trips = tripping_arrivals(alerts, events, self.monitor)
             due = throttle(trips, self.notices.refresh().read(), self.pause_secs)
             self.notices.append(due.withColumn("day_start", floor_to("notified_sec", DAY)))

@@ -4,6 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_tables import write_odd_tables
+from tests.support import Inbox, write_tables
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -14,6 +17,11 @@ def spark():
         .config("spark.driver.memory", "8g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Short jobs spend most of their time on compiling code and on recording Python call sites.
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Results must not depend on the zone. This one is off by half hours and changes within the sample data.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()
@@ -26,3 +34,23 @@ def spark():
 def sample_dir():
     """The sample tables. ``TEST_DATA_SET`` picks another subfolder of ``TEST_DATA_DIR``."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_DATA_SET", "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"), int(os.environ.get("TEST_SEED", "1")))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def inbox(tmp_path):
+    return Inbox(tmp_path / "topic")
+
+
+@pytest.fixture
+def job_dir(tmp_path):
+    return str(tmp_path / "job")

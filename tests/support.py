@@ -71,6 +71,13 @@ def message(offset, value, arrival=0, partition=0, topic="access"):
     return {**position, "appended_at": moment(T0 + arrival), "value": value}
 
 
+def write_tables(data_dir, **tables):
+    """Write a data folder with the given rows. Tables that aren't named are empty."""
+    for name, schema in SCHEMAS.items():
+        pq.write_table(arrow_table(tables.get(name, []), schema), table_path(data_dir, name))
+    return str(data_dir)
+
+
 class Inbox:
     """A folder topic that a test fills delivery by delivery."""
 
@@ -137,9 +144,9 @@ def run_sql(data_dir, query):
         return connection.sql(query).to_arrow_table()
 
 
-def assert_matches_sql(result, data_dir, query):
-    """The result has the columns, types and rows of the query. Returns the number of rows."""
-    actual, expected = result.toArrow(), run_sql(data_dir, query)
+def assert_matches_sql(actual, data_dir, query):
+    """An Arrow table has the columns, types and rows of the query. Returns the number of rows."""
+    expected = run_sql(data_dir, query)
     assert [(item.name, item.type) for item in actual.schema] == [(item.name, item.type) for item in expected.schema]
     assert_rows(actual, rows_of(expected))
     return actual.num_rows

@@ -1,4 +1,6 @@
-"""Every plan that SQL can state is compared with that SQL, row for row."""
+"""Every plan that SQL can state is compared with that SQL, row for row, on sample, odd and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -7,8 +9,33 @@ from accesswatch.plans.definitions import definition, definition_names
 from tests.support import assert_matches_sql
 
 DEFINED = [name for name in PLANS if name in definition_names()]
+UNDEFINED = [name for name in PLANS if name not in DEFINED]
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The plans of all selected tests, run a few at a time because each leaves most cores idle."""
+
+    def compute(name, data_dir):
+        return PLANS[name](spark.newSession(), data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(compute, case["name"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_plan_matches_its_definition_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(PLANS[name](spark, sample_dir), sample_dir, definition(name))
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
+def test_plan_matches_its_definition(request, results, tables, name):
+    rows = assert_matches_sql(results[name, tables].result(), request.getfixturevalue(tables), definition(name))
+    assert rows > 0 or tables != "odd_dir", "the odd tables give this plan nothing to find"
+
+
+@pytest.mark.parametrize("name", UNDEFINED)
+@pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
+def test_other_plan_has_rows_exactly_if_there_is_input(results, tables, name):
+    assert (results[name, tables].result().num_rows > 0) == (tables == "odd_dir")
