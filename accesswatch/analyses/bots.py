@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from accesswatch.functions.periods import DAY, MINUTE, floor_to
 from accesswatch.functions.statuses import CLIENT_ERROR
 from accesswatch.operators.graphs import connected_components, propagate
+from accesswatch.operators.joins import null_safe_join
 from accesswatch.operators.sequences import successive_pairs
 from accesswatch.operators.windows import Windows, window_counts, window_distinct_counts
 from accesswatch.storage.scratch import materialize
@@ -19,7 +20,7 @@ def host_scans(events: DataFrame, windows: Windows = SCAN_WINDOWS, max_hosts: in
     """Windows in which a client tried more than ``max_hosts`` different hosts, with its requests and 4xx errors."""
     calls = events.dropna(subset=_CALLER)
     scans = materialize(window_distinct_counts(calls, ["client_ip"], "host", windows, max_hosts), "scans")
-    scanner_calls = calls.join(scans.select("client_ip").distinct(), "client_ip", "left_semi")
+    scanner_calls = null_safe_join(calls, scans.select("client_ip").distinct(), ["client_ip"], "left_semi")
     volumes = window_counts(scanner_calls, ["client_ip"], windows, max_hosts, {"errors": CLIENT_ERROR.matches()})
     return scans.join(volumes, ["window_start", "client_ip"]).select(
         "window_start", "client_ip", F.col("distinct").alias("hosts"), F.col("count").alias("requests"), "errors"
@@ -64,23 +65,18 @@ def coordinated_groups(events: DataFrame, max_requests: int = 10) -> DataFrame:
         .where(F.col("count") > max_requests)
     )
     leaders = hammering.groupBy("host", "minute").agg(F.min("client_ip").alias("other"))
-    links = hammering.join(leaders, ["host", "minute"]).select(F.col("client_ip").alias("node"), "other")
+    links = null_safe_join(hammering, leaders, ["host", "minute"]).select(F.col("client_ip").alias("node"), "other")
     members = connected_components(links).toDF("client_ip", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_id").select("client_ip", "group_id", "group_size")
+    return null_safe_join(members, sizes, ["group_id"])
 
 
 def spread_risk(events: DataFrame, labels: DataFrame, iterations: int = 10, restart: float = 0.5) -> DataFrame:
     """A risk from 0 to 1 for each client with 4xx errors, spread from known abusers by way of the hosts they share."""
     abusers = labels.where("abusive").select("client_ip").distinct().withColumn("seed", F.lit(1.0))
-    edges = (
-        events.dropna(subset=_CALLER)
-        .where(CLIENT_ERROR.matches())
-        .groupBy(*_CALLER)
-        .agg(F.count("*").alias("weight"))
-        .join(abusers, "client_ip", "left")
-        .fillna({"seed": 0.0})
-    )
+    failures = events.dropna(subset=_CALLER).where(CLIENT_ERROR.matches())
+    weights = failures.groupBy(*_CALLER).agg(F.count("*").alias("weight"))
+    edges = null_safe_join(weights, abusers, ["client_ip"], "left").fillna({"seed": 0.0})
     return propagate(edges, "client_ip", "host", iterations, restart).select(
         "client_ip", (F.col("seed") > 0).alias("known"), F.col("value").alias("risk")
     )

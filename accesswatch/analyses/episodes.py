@@ -67,4 +67,5 @@ def errors_apart_from_bursts(
     episodes = alert_spans(events.dropna(subset=[bursts.key]), bursts).select(bursts.key, "start", "end")
     marked = join_spans(errors.watched(events), episodes, [bursts.key], how="left")
     alerts = errors.evaluate(marked, subcounts={"burst_count": F.col("start").isNotNull()})
-    return alerts.drop("window_end").withColumn("still_alerts", F.col("count") - F.col("burst_count") > errors.threshold)
+    ordinary = F.col("count") - F.col("burst_count")
+    return alerts.drop("window_end").withColumn("still_alerts", ordinary > errors.threshold)

@@ -47,7 +47,9 @@ def clipped_baseline(events: DataFrame, passes: int = 5, max_z: float = 3.0) ->
     )
     histogram = materialize(histogram, "latencies")
     # Sums are taken around the value nearest zero, which keeps the variance precise however large outliers are.
-    origins = histogram.groupBy("host").agg(F.sum("copies").alias("samples"), F.min_by(value, F.abs(value)).alias("origin"))
+    origins = histogram.groupBy("host").agg(
+        F.sum("copies").alias("samples"), F.min_by(value, F.abs(value)).alias("origin")
+    )
     fit = _describe(null_safe_join(histogram, origins, ["host"]))
     for _ in range(passes):
         close = F.abs(value - F.col("baseline_mean")) <= max_z * F.col("baseline_sd")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accesswatch.functions.addresses import ADDRESS_BITS, ipv4_number, is_cidr, is_ipv4, leading_bits, subnet_24
+from accesswatch.functions.addresses import ipv4_number, is_cidr, is_ipv4, leading_bits, subnet_24
 from accesswatch.monitors.rules import CLIENT_BURSTS, CountMonitor
 from accesswatch.operators.ranks import top_per_key
 
@@ -11,8 +11,8 @@ from accesswatch.operators.ranks import top_per_key
 def with_network(clients: DataFrame, ranges: DataFrame) -> DataFrame:
     """Add ``prefix_length``, ``network_name`` and ``trusted`` of the longest range that holds each client.
 
-    ``clients`` has one row per ``client_ip``. Each is looked up under all of its 33 prefixes, which makes this an
-    equi-join. Of ranges that are listed twice, a trusted entry wins, and then the first name.
+    ``clients`` has one row per ``client_ip``. Each is looked up once per prefix length in use, of which there are
+    33 at most, so this is an equi-join. Of equal ranges a trusted one wins, and then the first name.
     """
     cidr = F.col("cidr")
     length = F.substring_index(cidr, "/", -1).try_cast("int")
@@ -24,13 +24,13 @@ def with_network(clients: DataFrame, ranges: DataFrame) -> DataFrame:
         F.coalesce("is_trusted", F.lit(False)).alias("trusted"),
     )
     networks = top_per_key(usable, ["bits", "prefix"], [F.desc("trusted"), F.asc_nulls_last("network_name")], 1)
-    lengths = F.when(F.col("address").isNotNull(), F.sequence(F.lit(0), F.lit(ADDRESS_BITS)))
-    matches = (
+    lengths_in_use = F.lit(usable.agg(F.collect_set("bits")).first()[0]).cast("array<int>")
+    prefixes = (
         clients.withColumn("address", ipv4_number(F.col("client_ip")))
-        .withColumn("bits", F.explode_outer(lengths))
+        .withColumn("bits", F.explode_outer(F.when(F.col("address").isNotNull(), lengths_in_use)))
         .withColumn("prefix", leading_bits(F.col("address"), F.col("bits")))
-        .join(networks.drop("place"), ["bits", "prefix"], "left")
     )
+    matches = null_safe_join(prefixes, networks.drop("place"), ["bits", "prefix"], "left")
     return (
         top_per_key(matches, ["client_ip"], [F.desc_nulls_last("prefix_length")], 1)
         .select(*clients.columns, "prefix_length", "network_name", "trusted")

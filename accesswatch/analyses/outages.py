@@ -65,7 +65,8 @@ def success_drops(events: DataFrame, min_previous: int = 5, ratio: float = 0.5)
 
     Hours without any event at all are taken to be missing from the log, and are not reported.
     """
-    hourly = events.groupBy(floor_to("event_sec", HOUR).alias("hour"), "country").agg(SUCCESS.tally().alias("successes"))
+    hour = floor_to("event_sec", HOUR).alias("hour")
+    hourly = events.groupBy(hour, "country").agg(SUCCESS.tally().alias("successes"))
     # Each count is used twice: in its own hour, and as the yardstick of the same hour a day later.
     compared = (
         hourly.withColumn("shift", F.explode(F.lit([0, DAY])))
@@ -78,4 +79,5 @@ def success_drops(events: DataFrame, min_previous: int = 5, ratio: float = 0.5)
         .fillna({"count": 0})
     )
     previous = F.col("previous_count")
-    return compared.where(F.col("logged") & (previous >= min_previous) & (F.col("count") < previous * ratio)).drop("logged")
+    dropped = (previous >= min_previous) & (F.col("count") < previous * ratio)
+    return compared.where(F.col("logged") & dropped).drop("logged")

@@ -13,7 +13,7 @@ from math import gcd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accesswatch.functions.periods import DAY, floor_to
+from accesswatch.functions.periods import DAY
 from accesswatch.operators.sequences import with_lookback
 
 _STATE = "struct<level: bigint, at: bigint, refused: bigint, first_refused_sec: bigint, last_refused_sec: bigint>"

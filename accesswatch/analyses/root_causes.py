@@ -35,22 +35,21 @@ def root_causes(events: DataFrame, ranges: DataFrame, limit: int = 5, max_secs:
     """
     tallies = materialize(_tally_by_dimension(events, ranges), "tallies")
     whole = F.col("dimension").isNull()
+    incident_minutes = _incident_minutes(tallies.where(whole & (F.col("symptoms") > 0)), max_secs)
     in_incidents = (
-        tallies.join(_incident_minutes(tallies.where(whole & (F.col("symptoms") > 0)), max_secs), "minute")
+        null_safe_join(tallies, incident_minutes, ["minute"])
         .groupBy(*_INCIDENT, "dimension", "value")
         .agg(*[F.sum(name).alias(name) for name in ("requests", "symptoms", *SYMPTOMS)])
     )
     totals = in_incidents.where(whole).select(
-        *_INCIDENT, *SYMPTOMS, F.col("symptoms").alias("all_symptoms"), F.expr("requests - symptoms").alias("all_healthy")
+        *_INCIDENT, *SYMPTOMS, F.expr("symptoms AS all_symptoms"), F.expr("requests - symptoms AS all_healthy")
     )
     (all_requests,) = tallies.where(whole).agg(F.sum("requests")).first()
     usual = tallies.groupBy("dimension", "value").agg((F.sum("requests") / all_requests).alias("usual_share"))
     healthy = F.col("requests") - F.col("symptoms") + _PRIOR_REQUESTS * F.col("usual_share")
+    suspects = in_incidents.where(~whole & (F.col("symptoms") > 0)).drop(*SYMPTOMS)
     candidates = (
-        in_incidents.where(F.col("symptoms") > 0)
-        .drop(*SYMPTOMS)
-        .join(usual, ["dimension", "value"])
-        .join(totals, _INCIDENT)
+        null_safe_join(null_safe_join(suspects, usual, ["dimension", "value"]), totals, _INCIDENT)
         .withColumn("coverage", F.col("symptoms") / F.col("all_symptoms"))
         .withColumn("background", healthy / (F.col("all_healthy") + _PRIOR_REQUESTS))
         .withColumn("score", F.col("coverage") - F.col("background"))

@@ -32,7 +32,9 @@ class ClientSketches:
     def estimates(self) -> DataFrame:
         """Distinct clients per host and day, and over all days in a row with a null ``day_start``."""
         daily = self.table.refresh().read()
-        overall = daily.groupBy("host").agg(F.sum("requests").alias("requests"), F.hll_union_agg("sketch").alias("sketch"))
+        overall = daily.groupBy("host").agg(
+            F.sum("requests").alias("requests"), F.hll_union_agg("sketch").alias("sketch")
+        )
         return daily.unionByName(overall, allowMissingColumns=True).select(
             "host", "day_start", "requests", F.hll_sketch_estimate("sketch").alias("approx_clients")
         )

@@ -30,7 +30,8 @@ def peak_concurrency(events: DataFrame, max_duration: int = DAY) -> DataFrame:
     A request is logged when it ends. One with a negative or implausibly long time occupies only that second.
     """
     duration = F.when(F.col("request_time").between(0, max_duration), F.floor("request_time")).otherwise(0)
-    requests = events.select("server", (F.col("event_sec") - duration).alias("start"), (F.col("event_sec") + 1).alias("end"))
+    last_sec = F.col("event_sec")
+    requests = events.select("server", (last_sec - duration).alias("start"), (last_sec + 1).alias("end"))
     return (
         overlap_levels(requests, ["server"])
         .groupBy("server", "level")

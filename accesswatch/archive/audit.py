@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accesswatch.operators.joins import null_safe_join
 from accesswatch.operators.sequences import successive_pairs
 from accesswatch.sources.tables import POSITION
 
@@ -21,7 +22,7 @@ def reconcile(archived: DataFrame, live: DataFrame) -> DataFrame:
     Payloads are compared by SHA-256, so they never enter the shuffle.
     """
     stored = archived.select(*POSITION, _digest(F.col("payload")).alias("stored"), F.lit(True).alias("in_archive"))
-    sent = live.select(*POSITION, _digest(F.col("payload")).alias("sent")).distinct().withColumn("in_topic", F.lit(True))
+    sent = live.select(*POSITION, _digest(F.col("payload")).alias("sent"), F.lit(True).alias("in_topic")).distinct()
     progress = archived.groupBy(*_LOG).agg(F.max("msg_offset").alias("archived_to"))
     outcome = (
         F.when(F.col("in_topic").isNull(), "archive_only")
@@ -32,7 +33,7 @@ def reconcile(archived: DataFrame, live: DataFrame) -> DataFrame:
     )
     outcomes = ["matching", "differing", "missed", "pending", "archive_only"]
     return (
-        sent.join(progress, _LOG, "left")
+        null_safe_join(sent, progress, _LOG, "left")
         .join(stored, list(POSITION), "full")
         .withColumn("outcome", outcome)
         .groupBy(*_LOG)

@@ -72,4 +72,5 @@ class LatencyMetrics:
             .otherwise("unchanged")
         )
         mean = F.try_divide("latency_sum", "latency_count").alias("avg_request_time")
-        return self.totals.refresh().read().select("topic", "window_start", "host", "count", mean, action.alias("action"))
+        totals = self.totals.refresh().read()
+        return totals.select("topic", "window_start", "host", "count", mean, action.alias("action"))

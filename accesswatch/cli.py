@@ -85,7 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="accesswatch", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     pairs = {"type": _pair, "action": "append", "default": [], "metavar": "NAME=VALUE"}
-    every = {"type": float, "metavar": "SECS", "help": "keep running, one batch this often (default: catch up and stop)"}
+    every = {"type": float, "metavar": "SECS", "help": "keep running at this interval (default: catch up and stop)"}
 
     monitor = commands.add_parser("monitor", help="run the four monitors and the raw archive over a topic")
     monitor.set_defaults(action=_monitor)

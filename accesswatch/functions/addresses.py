@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _ADDRESS = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
 _PREFIX_LENGTH = r"(?:3[0-2]|[12]?[0-9])"
-
-ADDRESS_BITS = 32
+_ADDRESS_BITS = 32
 
 
 def is_ipv4(text: Column) -> Column:
@@ -26,7 +25,7 @@ def ipv4_number(text: Column) -> Column:
 
 def leading_bits(address: Column, length: Column) -> Column:
     """The first ``length`` bits of a numeric address."""
-    return F.call_function("shiftright", address, ADDRESS_BITS - length)
+    return F.call_function("shiftright", address, _ADDRESS_BITS - length)
 
 
 def subnet_24(address: Column) -> Column:

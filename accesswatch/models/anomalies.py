@@ -56,7 +56,8 @@ def anomaly_scores(events: DataFrame) -> DataFrame:
     """Every host and minute with its ``anomaly_score``, about 1 on average, and the signal that deviates most."""
     minutes = materialize(host_minutes(events), "minutes")
     deviations = _with_deviations(minutes)
-    strongest = F.greatest(*[F.expr(f"struct(abs(z_{name}) AS size, '{name}' AS name, z_{name} AS z)") for name in SIGNALS])
+    sized = [F.expr(f"struct(abs(z_{name}) AS size, '{name}' AS name, z_{name} AS z)") for name in SIGNALS]
+    strongest = F.greatest(*sized)
     return deviations.select(
         *minutes.columns,
         _distance(deviations).alias("anomaly_score"),

@@ -66,7 +66,7 @@ class LatencyModel:
         if not self.folder.add_file("overall_mean", repr(overall or 0.0)):
             raise FileExistsError(f"{self.folder.path} already holds a model")
         for done, stage in enumerate(STAGES):
-            levels = F.array(*[F.struct(F.lit(name).alias("factor"), F.col(name).alias("level")) for name in stage.factors])
+            levels = F.array(*[F.expr(f"struct('{name}' AS factor, {name} AS level)") for name in stage.factors])
             residuals = self._apply(cells, STAGES[:done]).select("*", F.inline(levels))
             effects = residuals.groupBy("factor", "level").agg(_shrunken_mean(stage).alias("effect"))
             effects.write.parquet((self.folder / stage.name).path)

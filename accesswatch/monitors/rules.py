@@ -74,7 +74,8 @@ class LatencyMonitor(Monitor):
     def evaluate(self, events: DataFrame, within: Sequence[str] = (), with_count: bool = False) -> DataFrame:
         count = {"count": F.count("*")} if with_count else {}
         keys = [*within, self.key]
-        return window_aggregate(self.watched(events), keys, self.windows, **count, avg_request_time=F.avg("request_time"))
+        mean = F.avg("request_time")
+        return window_aggregate(self.watched(events), keys, self.windows, **count, avg_request_time=mean)
 
 
 CLIENT_BURSTS = CountMonitor("client_burst_alerts", "client_ip", Windows(size=20, hop=1), threshold=10)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accesswatch.operators.joins import null_safe_join
 from accesswatch.storage.scratch import materialize
 
 _ITERATIONS_PER_TABLE = 2
@@ -32,14 +33,14 @@ def _least_neighbours(downward: DataFrame, node: str) -> DataFrame:
 
 def _large_star(downward: DataFrame) -> DataFrame:
     """Move each edge's lower end on to that node's least neighbour."""
-    moved = downward.join(_least_neighbours(downward, "low"), "low", "left")
+    moved = null_safe_join(downward, _least_neighbours(downward, "low"), ["low"], "left")
     return moved.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(downward: DataFrame) -> DataFrame:
     """Link each node, and all of its lower neighbours, to the least of them."""
     high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    linked = downward.join(_least_neighbours(downward, "high"), "high")
+    linked = null_safe_join(downward, _least_neighbours(downward, "high"), ["high"])
     return linked.select(high.alias("high"), F.col("least").alias("low")).distinct()
 
 
@@ -65,8 +66,8 @@ def propagate(edges: DataFrame, node: str, via: str, iterations: int, restart: f
     loaded = edges.withColumn("value", F.col("seed"))
     for done in range(1, iterations + 1):
         relayed = loaded.groupBy(via).agg(weighted_mean.alias("value"))
-        values = edges.join(relayed, via).groupBy(node, "seed").agg(blended.alias("value"))
+        values = null_safe_join(edges, relayed, [via]).groupBy(node, "seed").agg(blended.alias("value"))
         if done % _ITERATIONS_PER_TABLE == 0 and done < iterations:
             values = materialize(values, "values")
-        loaded = edges.join(values.drop("seed"), node)
+        loaded = null_safe_join(edges, values.drop("seed"), [node])
     return values

@@ -1,4 +1,4 @@
-"""Combining DataFrames. A null key is a group of its own throughout this library, so it has to match itself."""
+"""Combining DataFrames."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
 ) -> DataFrame:
-    """An inner, left or semi join on equally named keys, in which null matches null. The keys come out once."""
+    """An inner, left or semi join on equally named keys, in which null matches null. The keys come out once.
+
+    This is also the join for attaching a key's aggregate to the key's rows. Adaptive execution splits a hot key
+    only if both sides come straight from a shuffle. A plain equi-join would reuse the aggregate's partitioning and
+    so leave the hot key in one task; this one hashes its keys differently, and both sides are shuffled.
+    """
     renamed = {key: f"right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     if condition is not None:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accesswatch.operators.joins import null_safe_join
 from accesswatch.storage.scratch import materialize
 
 
@@ -20,9 +21,9 @@ def overlapping_sets(members: DataFrame, owner: str, item: str, min_shared: int
     if min_shared < 2:
         raise ValueError("min_shared must be at least 2; with 1 the result is every pair of every item")
     members = materialize(members.select(F.col(owner).alias("owner"), F.col(item).alias("item")), "members")
-    ranked = members.join(members.groupBy("item").agg(F.count("*").alias("owners")), "item")
+    ranked = null_safe_join(members, members.groupBy("item").agg(F.count("*").alias("owners")), ["item"])
     sets = ranked.groupBy("owner").agg(F.count("*").alias("size"), F.max(F.struct("owners", "item")).alias("last"))
-    prefixes = materialize(ranked.join(sets, "owner").where(F.col("item") != F.col("last.item")), "prefixes")
+    prefixes = materialize(null_safe_join(ranked, sets, ["owner"]).where("item <> last.item"), "prefixes")
 
     # Of the two last items, only the less popular one can be in both sets.
     a_ends_first = F.col("a.last") < F.col("b.last")

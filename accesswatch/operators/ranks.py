@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from accesswatch.operators.joins import null_safe_join
+
 _BUCKETS_PER_DOUBLING = 16
 
 
@@ -46,31 +48,23 @@ def histogram_percentiles(
     No group is sorted whole: counts per magnitude bucket show which bucket holds a rank, and only that is sorted.
     """
     value = F.col(column)
-    # Within a struct, null keys match each other in a plain equi-join.
-    histogram = histogram.select(
-        F.struct(*keys).alias("group"), _magnitude_bucket(value).alias("bucket"), column, "copies"
-    )
-    group = Window.partitionBy("group")
+    histogram = histogram.withColumn("bucket", _magnitude_bucket(value))
+    group = Window.partitionBy(*keys)
     rank = {name: F.expr(f"(samples * {percent} + 99) div 100") for name, percent in percents.items()}
     holds_a_rank = F.exists(
         F.array(*rank.values()), lambda place: (place > F.col("below")) & (place <= F.col("below") + F.col("held"))
     )
     buckets = (
-        histogram.groupBy("group", "bucket")
+        histogram.groupBy(*keys, "bucket")
         .agg(F.sum("copies").alias("held"))
-        .withColumns(
-            {
-                "below": F.sum("held").over(group.orderBy("bucket")) - F.col("held"),
-                "samples": F.sum("held").over(group),
-            }
-        )
+        .withColumn("below", F.sum("held").over(group.orderBy("bucket")) - F.col("held"))
+        .withColumn("samples", F.sum("held").over(group))
         .where(holds_a_rank)
     )
-    reached = F.col("below") + F.sum("copies").over(Window.partitionBy("group", "bucket").orderBy(column))
+    reached = F.col("below") + F.sum("copies").over(Window.partitionBy(*keys, "bucket").orderBy(column))
     return (
-        histogram.join(buckets, ["group", "bucket"])
+        null_safe_join(histogram, buckets, [*keys, "bucket"])
         .withColumn("reached", reached)
-        .groupBy("group", "samples")
+        .groupBy(*keys, "samples")
         .agg(*[F.min(F.when(F.col("reached") >= place, value)).alias(name) for name, place in rank.items()])
-        .select("group.*", "samples", *percents)
     )

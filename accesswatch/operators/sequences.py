@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesswatch.functions.periods import floor_to
+from accesswatch.operators.joins import null_safe_join
 
 
 def successive_pairs(rows: DataFrame, keys: Sequence[str], column: str, block: int) -> DataFrame:
@@ -44,7 +45,7 @@ def with_max_before(rows: DataFrame, order: str, column: str, blocks: Sequence[i
     carried = with_max_before(maxima, block, column, blocks[1:]).select(block, F.col("max_before").alias("carried"))
     earlier = Window.partitionBy(block).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
     return (
-        placed.join(carried, block)
+        null_safe_join(placed, carried, [block])
         .withColumn("max_before", F.greatest(F.max(column).over(earlier), "carried"))
         .drop(block, "carried")
     )

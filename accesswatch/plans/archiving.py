@@ -34,7 +34,9 @@ def archive_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.field_profile(read_for_parsing(spark, data_dir, "archived_messages"))
 
 
-def archive_search(spark: SparkSession, data_dir: str, path_term: str = "admin", agent_term: str = "probe") -> DataFrame:
+def archive_search(
+    spark: SparkSession, data_dir: str, path_term: str = "admin", agent_term: str = "probe"
+) -> DataFrame:
     """Archived documents whose path or user agent contains a term."""
     return inspection.search(_archived(spark, data_dir), path_term, agent_term)
 

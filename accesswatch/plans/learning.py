@@ -33,7 +33,8 @@ def abusive_client_classifier(
     """Train on the verdicts before a cut-off, save the model and its held-out quality, and score every client."""
     folder = output_folder(spark, out_dir)
     labels = read_table(spark, data_dir, "client_labels")
-    examples = materialize(abuse.labelled_examples(stored_events(spark, data_dir), labels, epoch_of(cutoff)), "examples")
+    events = stored_events(spark, data_dir)
+    examples = materialize(abuse.labelled_examples(events, labels, epoch_of(cutoff)), "examples")
     abuse.train(examples, f"{folder}/model")
     scored = abuse.score(examples, f"{folder}/model")
     _report(abuse.holdout_quality(scored), folder)

@@ -8,7 +8,7 @@ WITH clients AS (
 addresses AS (
     SELECT address,
            array_to_string(
-               list_transform(string_split(address, '.'), lambda octet: lpad(bin(TRY_CAST(octet AS INTEGER)), 8, '0')), ''
+               [lpad(bin(TRY_CAST(octet AS INTEGER)), 8, '0') FOR octet IN string_split(address, '.')], ''
            ) AS bits
     FROM (SELECT client_ip AS address FROM clients UNION SELECT split_part(cidr, '/', 1) FROM network_ranges)
     WHERE regexp_full_match(address || '.', '((25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.){4}')
@@ -23,4 +23,6 @@ SELECT client_ip, alert_windows, peak_count, prefix_length, network_name, coales
 FROM clients
 LEFT JOIN addresses ON address = client_ip
 LEFT JOIN ranges ON starts_with(addresses.bits, left(ranges.bits, prefix_length))
-QUALIFY row_number() OVER (PARTITION BY client_ip ORDER BY prefix_length DESC, trusted DESC, network_name NULLS LAST) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY client_ip ORDER BY prefix_length DESC, trusted DESC, network_name NULLS LAST
+) = 1

@@ -8,7 +8,8 @@ WITH series AS (
 splits AS (
     SELECT host, count(*) OVER (PARTITION BY host) AS hours, hour_start AS change_hour,
            exp(avg(level) OVER earlier) AS level_before, exp(avg(level) OVER later) AS level_after,
-           var_pop(level) OVER earlier * count(*) OVER earlier + var_pop(level) OVER later * count(*) OVER later AS error
+           var_pop(level) OVER earlier * count(*) OVER earlier
+           + var_pop(level) OVER later * count(*) OVER later AS error
     FROM series
     WINDOW earlier AS (PARTITION BY host ORDER BY hour_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
            later AS (PARTITION BY host ORDER BY hour_start ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)

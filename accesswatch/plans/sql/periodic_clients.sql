@@ -1,7 +1,8 @@
 -- uses: stored_events
 WITH differences AS (
     SELECT client_ip, host, event_sec - lag(event_sec) OVER (PARTITION BY client_ip, host ORDER BY event_sec) AS gap
-    FROM (SELECT DISTINCT client_ip, host, event_sec FROM stored_events WHERE client_ip IS NOT NULL AND host IS NOT NULL)
+    FROM (SELECT DISTINCT client_ip, host, event_sec FROM stored_events)
+    WHERE client_ip IS NOT NULL AND host IS NOT NULL
 ),
 callers AS (
     SELECT client_ip, host, len(sorted) AS gaps, sorted[(gaps + 1) // 2] AS period_secs, sorted

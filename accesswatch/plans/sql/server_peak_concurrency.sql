@@ -3,7 +3,8 @@ WITH seconds AS (
     SELECT server, sec, count(*) AS requests
     FROM (
         SELECT server,
-               event_sec - unnest(range(CAST(if(request_time BETWEEN 0 AND 86400, floor(request_time), 0) AS BIGINT) + 1)) AS sec
+               CAST(if(request_time BETWEEN 0 AND 86400, floor(request_time), 0) AS BIGINT) AS duration,
+               event_sec - unnest(range(duration + 1)) AS sec
         FROM stored_events
     )
     GROUP BY ALL

@@ -1,7 +1,7 @@
 """The streaming jobs, each run over a stored topic until it has caught up.
 
-Most jobs give the same result in any order and read the table in place; run again on the same ``out_dir``, they
-resume. Jobs that depend on arrival order get the table replayed period by period, and need a new ``out_dir``.
+Most jobs give the same result in any order and read the table in place. Those that depend on arrival order get
+it replayed period by period. Run again on the same ``out_dir``, a job resumes.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -23,7 +23,7 @@ SCHEMAS = {
     "network_ranges": "cidr string, network_name string, is_trusted boolean",
 }
 
-_OFFSETS_PER_RUN = 256
+_ROWS_PER_RUN = 256
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -42,8 +42,8 @@ def tasks_to_fill_cores(rows: DataFrame) -> int | None:
 
 
 def spread(messages: DataFrame, tasks: int | None) -> DataFrame:
-    """Deal messages out to that many tasks, if any, in short runs of offsets so that neighbours stay together."""
-    return messages.repartition(tasks, floor_to("msg_offset", _OFFSETS_PER_RUN)) if tasks else messages
+    """Deal a Parquet scan's rows out to that many tasks, if any, in short runs so that neighbours stay together."""
+    return messages.repartition(tasks, floor_to("_metadata.row_index", _ROWS_PER_RUN)) if tasks else messages
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -77,7 +77,8 @@ class IngestJob(StreamJob):
     def results(self) -> DataFrame:
         """Each position's verdict, with the day under which a sound one is kept."""
         sound = self.events.refresh().read().select(*POSITION, F.lit("ok").alias("verdict"), "day_start")
-        return sound.unionByName(self.quarantine.refresh().read().select(*POSITION, "verdict"), allowMissingColumns=True)
+        faulty = self.quarantine.refresh().read().select(*POSITION, "verdict")
+        return sound.unionByName(faulty, allowMissingColumns=True)
 
 
 class ResendFilterJob(StreamJob):

@@ -25,11 +25,12 @@ def tripping_arrivals(alerts: DataFrame, events: DataFrame, monitor: CountMonito
         .groupBy(*block)
         .agg(windows.each(f"max(if(window_start = block_start + {{i}} * {windows.hop}, count, 0))").alias("final"))
     )
-    placed = windows.in_blocks(events).withColumn("block_start", F.unix_seconds("block.start"))
+    seconds = events.groupBy("client_ip", "event_sec", "event_time", "arrival").count()
+    placed = windows.in_blocks(seconds).withColumn("block_start", F.unix_seconds("block.start"))
     additions = (
         null_safe_join(placed, finals.select(*block), block, "left_semi")
         .groupBy(*block, "arrival")
-        .agg(windows.each("sum(int({holds}))").alias("added"))
+        .agg(windows.each("sum(if({holds}, count, 0))").alias("added"))
     )
     added_later = "sum(added[{i}]) OVER (PARTITION BY client_ip, block_start ORDER BY arrival DESC) - added[{i}]"
     trips = windows.each(f"added[{{i}}] > 0 AND final[{{i}}] - ({added_later}) > {monitor.threshold}")

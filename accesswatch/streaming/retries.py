@@ -26,10 +26,10 @@ def success_masks(events: DataFrame) -> DataFrame:
     """
     failed = SERVER_ERROR.matches()
     own_block = floor_to("event_sec", RECOVERY_SECS)
-    position = F.when(failed, F.struct(*POSITION, "event_sec"))
+    position = F.when(failed, F.struct(*POSITION, "event_sec")).alias("position")
     entries = F.array(
         F.struct(own_block.alias("block"), F.lit(None).alias("position")),
-        F.struct(F.when(failed, own_block).otherwise(own_block - RECOVERY_SECS).alias("block"), position.alias("position")),
+        F.struct(F.when(failed, own_block).otherwise(own_block - RECOVERY_SECS).alias("block"), position),
     )
     second_bit = F.expr("shiftleft(1L, int(event_sec - block))")
     return (

@@ -12,9 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from accesswatch.functions.periods import HOUR, arrival_sec, floor_to
 from accesswatch.session import settings
+from accesswatch.sources.tables import tasks_to_fill_cores
 from accesswatch.sources.topics import FolderTopic
 from accesswatch.storage.files import Location
-from accesswatch.storage.scratch import scratch_folder
 
 _ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -99,18 +99,28 @@ def run(jobs: Sequence[StreamJob], source: Source, options: RunOptions = RunOpti
 
 
 def replay(job: StreamJob, messages: DataFrame, period_secs: int = HOUR, options: RunOptions = RunOptions()) -> None:
-    """Feed stored messages to a new job in their order of arrival, one micro-batch per period.
+    """Feed stored messages to a job in their order of arrival, one micro-batch per period.
 
-    A table has no order, but some jobs need one. The messages are written out by period in one pass; each
-    period's folder, of however many files, is then renamed into the topic once the one before is processed.
+    A table has no order, but some jobs need one. So the messages are first copied into the job's folder, by
+    period. Each period's folder, of however many files, is then renamed into the topic once the one before is
+    processed. Called again for the same job, this goes on with the periods that are left of that copy.
     """
-    staging = Location(job.spark, scratch_folder(job.spark, "replay"))
-    waiting, topic = staging / "waiting", staging / "topic"
-    messages.withColumn("period", floor_to(arrival_sec(), period_secs)).write.partitionBy("period").parquet(waiting.path)
+    folder = Location(job.spark, f"{job.folder}/replay")
+    waiting, topic = folder / "waiting", folder / "topic"
+    if not waiting.exists():
+        draft = folder.new_child("_draft-")
+        by_period = messages.withColumn("period", floor_to(arrival_sec(), period_secs))
+        by_period.write.partitionBy("period").parquet(draft.path)
+        draft.publish_as(waiting)
     topic.make_folder()
-    source = FolderTopic(topic.path, max_bytes_per_batch=None)
+    source = FolderTopic(topic.path, max_bytes_per_batch=None, parse_tasks=tasks_to_fill_cores(messages))
     with running([job], source, replace(options, interval_secs=0)) as queries:
         for name in sorted(waiting.names(), key=lambda name: int(name.partition("=")[2])):
+            _catch_up(queries)
             (waiting / name).move_to(topic / name)
-            for query in queries:
-                query.processAllAvailable()
+        _catch_up(queries)
+
+
+def _catch_up(queries: Sequence[StreamingQuery]) -> None:
+    for query in queries:
+        query.processAllAvailable()

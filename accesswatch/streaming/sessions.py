@@ -4,7 +4,7 @@ Spark's ``session_window`` won't do here. Without a watermark it emits every ses
 it brings all of a client's events, and the set of its hosts, together in one task.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -21,6 +21,10 @@ _VISITS = (
 )
 
 
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("requests", "errors")]
+
+
 class SessionJob(StreamJob):
     """Groups each client's events into sessions, which end at a pause of more than ``gap_secs``.
 
@@ -56,27 +60,22 @@ class SessionJob(StreamJob):
 
     def results(self) -> DataFrame:
         visits = self.visits.refresh().read()
-        sessions = merge_spans(self._reaches(visits, ["client_ip"]), ["client_ip"], DAY + self.gap_secs)
+        sessions = merge_spans(self._reaches(visits), ["client_ip"], overhang=self.gap_secs, block=DAY)
         return (
             self._in_sessions(visits, sessions, ["client_ip"])
             .groupBy("client_ip", F.col("first_sec").alias("session_start"), F.col("last_sec").alias("session_end"))
-            .agg(F.sum("requests").alias("requests"), F.sum("errors").alias("errors"), F.count_distinct("host").alias("hosts"))
+            .agg(*_sums(), F.count_distinct("host").alias("hosts"))
         )
 
     def _link_within_days(self, visits: DataFrame) -> DataFrame:
         keys = ["client_ip", "day_start"]
-        return (
-            self._in_sessions(visits, merge_spans_within(self._reaches(visits, keys), keys), keys)
-            .groupBy(*keys, "host", "first_sec", "last_sec")
-            .agg(F.sum("requests").alias("requests"), F.sum("errors").alias("errors"))
-        )
+        pieces = merge_spans_within(self._reaches(visits), keys)
+        return self._in_sessions(visits, pieces, keys).groupBy(*keys, "host", "first_sec", "last_sec").agg(*_sums())
 
-    def _reaches(self, visits: DataFrame, keys: list[str]) -> DataFrame:
-        """Spans in which a further event would continue a session: at most one per client and slot."""
-        return (
-            visits.groupBy(*keys, floor_to("first_sec", self.gap_secs).alias("slot"))
-            .agg(F.min("first_sec").alias("start"), (F.max("last_sec") + self.gap_secs).alias("end"))
-            .drop("slot")
+    def _reaches(self, visits: DataFrame) -> DataFrame:
+        """Spans in which a further event would continue a session: at most one per client, day and slot."""
+        return visits.groupBy("client_ip", "day_start", floor_to("first_sec", self.gap_secs).alias("slot")).agg(
+            F.min("first_sec").alias("start"), (F.max("last_sec") + self.gap_secs).alias("end")
         )
 
     def _in_sessions(self, visits: DataFrame, sessions: DataFrame, keys: list[str]) -> DataFrame:

@@ -75,7 +75,7 @@ def _silence_tracker(max_gap_secs: int) -> Callable[..., Iterator[pd.DataFrame]]
     """Follows one server. Its state is the last arrival, and a timeout wakes it while it is silent."""
 
     def track(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        slots = sorted(slot for frame in frames for slot in zip(frame["first_sec"].tolist(), frame["last_sec"].tolist()))
+        slots = sorted(slot for frame in frames for slot in frame[["first_sec", "last_sec"]].to_numpy().tolist())
         (server,) = key
         if server is None:
             return

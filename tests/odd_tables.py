@@ -44,7 +44,8 @@ def _request(rng, second, **fixed):
 def _storm(rng, centre):
     """Minutes of heavy traffic, with bursts of single clients and hosts that nearly or just touch."""
     requests = [(second := centre + rng.randrange(-100, 100), _request(rng, second)) for _ in range(900)]
-    for client, host, gap in [(None, None, 39), ("", "", 40), ("10.9.0.1", "\uff21", 59), ("10.9.0.2", "\U0001f600", 60)]:
+    bursts = [(None, None, 39), ("", "", 40), ("10.9.0.1", "Ａ", 59), ("10.9.0.2", "\U0001f600", 60)]
+    for client, host, gap in bursts:
         for second in (centre - 20, centre - 20 + gap):
             fixed = {"client_ip": client, "host": host, "status": "429", "@timestamp": str(second)}
             requests += [(second, _request(rng, second, **fixed)) for _ in range(16)]
@@ -94,7 +95,9 @@ def _messages(rng):
     requests += [(second := MIDNIGHT + rng.randrange(-1_700, 1_700), _request(rng, second)) for _ in range(150)]
     requests += [(MIDNIGHT, _request(rng, second)) for second in (-61, 0, MIDNIGHT + 365 * DAY) for _ in range(3)]
     lags = [0] * 20 + [-61, -60, 60, 61, 300, 301, 700]
-    arrivals = sorted((second + rng.choice(lags) + rng.choice([0, 0.5]), place) for place, (second, _) in enumerate(requests))
+    arrivals = sorted(
+        (second + rng.choice(lags) + rng.choice([0, 0.5]), place) for place, (second, _) in enumerate(requests)
+    )
     # The offsets run across a power of two, where the archive starts a new segment.
     offsets = {log: 2**24 - 150 for log in [("access", 0), ("access", 1), ("Access", 0)]}
     messages = []
@@ -141,7 +144,9 @@ def write_odd_tables(data_dir, seed=1):
     archive = _archive(rng, messages)
     rng.shuffle(messages)
     limit_times = [None, *(moment(MIDNIGHT + shift) for shift in (-DAY, -20, 0.5, 400, DAY))]
-    cidrs = ["0.0.0.0/0", "10.0.0.0/8", "10.1.7.99/24", "10.1.7.0/32", "10.1.7.0/33", "10.1.7.0/08", "10.9.0.1", "::/0", None]
+    cidrs = ["0.0.0.0/0", "10.0.0.0/8", "10.1.7.99/24", "10.1.7.0/32"]
+    cidrs += ["10.1.7.0/33", "10.1.7.0/08", "10.9.0.1", "::/0", None]
+    label_times = [moment(MIDNIGHT + DAY * days) for days in range(3)]
     return write_tables(
         data_dir,
         access_records=_access_records(rng),
@@ -149,7 +154,7 @@ def write_odd_tables(data_dir, seed=1):
         archived_messages=archive,
         published_updates=_published_updates(rng),
         client_labels=[
-            (rng.choice(CLIENTS + ODD_CLIENTS), moment(MIDNIGHT + DAY * rng.randrange(3)), rng.choice([True, False, None]))
+            (rng.choice(CLIENTS + ODD_CLIENTS), rng.choice(label_times), rng.choice([True, False, None]))
             for _ in range(30)
         ],
         host_limits=[

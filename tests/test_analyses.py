@@ -26,7 +26,8 @@ def test_refusals_equal_a_request_by_request_replay(spark, bucket, block):
     for client, seconds in requests.items():
         level, previous, refused = bucket.requests * bucket.per_secs, seconds[0], []
         for second in seconds:
-            level, previous = min(bucket.requests * bucket.per_secs, level + (second - previous) * bucket.requests), second
+            level = min(bucket.requests * bucket.per_secs, level + (second - previous) * bucket.requests)
+            previous = second
             if level >= bucket.per_secs:
                 level -= bucket.per_secs
             else:
@@ -53,7 +54,8 @@ def test_risk_equals_plain_iteration(request, spark, tables):
 
     risk = {client: float(client in known) for client, _ in weights}
     for _ in range(10):
-        risk = {client: ((client in known) + mean) / 2 for client, mean in weighted_means(weighted_means(risk, 1), 0).items()}
+        of_hosts = weighted_means(risk, 1)
+        risk = {client: ((client in known) + mean) / 2 for client, mean in weighted_means(of_hosts, 0).items()}
     result = spread_risk(stored_events(spark, data_dir), read_table(spark, data_dir, "client_labels"))
     assert_rows(result, [(client, client in known, value) for client, value in risk.items()])
 
@@ -64,7 +66,11 @@ def test_the_baseline_stays_precise_beside_huge_outliers(spark):
     events = [event(0, host=host, request_time=value) for host, values in times.items() for value in values]
     assert_rows(
         clipped_baseline(event_frame(spark, events)),
-        [("outliers", 42, 40, statistics.fmean(tight), statistics.stdev(tight)), ("equal", 3, 3, 0.5, 0.0), (None, 1, 1, 2.0, None)],
+        [
+            ("outliers", 42, 40, statistics.fmean(tight), statistics.stdev(tight)),
+            ("equal", 3, 3, 0.5, 0.0),
+            (None, 1, 1, 2.0, None),
+        ],
     )
 
 
@@ -106,10 +112,12 @@ def test_planted_causes_rank_first_in_their_incidents(spark):
     events += [request(minute, server="web-2", status=503) for minute in (20, 21) for _ in range(40)]
     events += [request(40, client_ip=f"10.9.0.{bot}", status=403) for bot in range(6) for _ in range(20)]
     events += [request(60, host="h1.example", request_time=9.0) for _ in range(20)]
-    ranges = frame(spark, [(f"10.{block}.0.0/16", f"net-{block}", None) for block in (0, 1, 2, 9)], SCHEMAS["network_ranges"])
+    networks = [(f"10.{block}.0.0/16", f"net-{block}", None) for block in (0, 1, 2, 9)]
+    ranges = frame(spark, networks, SCHEMAS["network_ranges"])
 
     firsts = root_causes(event_frame(spark, events), ranges).where("place = 1").orderBy("incident_start").collect()
 
-    assert [(row.dimension, row.value) for row in firsts] == [("server", "web-2"), ("network", "net-9"), ("host", "h1.example")]
+    culprits = [("server", "web-2"), ("network", "net-9"), ("host", "h1.example")]
+    assert [(row.dimension, row.value) for row in firsts] == culprits
     assert (firsts[0].incident_start, firsts[0].incident_end, firsts[0].server_errors) == (T0 + 1_200, T0 + 1_320, 80)
     assert firsts[1].burst_requests == firsts[1].client_errors == 120

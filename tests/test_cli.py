@@ -9,7 +9,8 @@ from tests.support import log_line
 
 def test_monitor_then_count_backfill_and_expire(spark, inbox, job_dir, tmp_path, capsys):
     inbox.deliver([(log_line(0), 0), (log_line(1), 100)])
-    main(["monitor", inbox.topic.path, job_dir, "--state-partitions", "1", "--sink", f"host_latency_per_minute={tmp_path}/out"])
+    sink = f"host_latency_per_minute={tmp_path}/out"
+    main(["monitor", inbox.topic.path, job_dir, "--state-partitions", "1", "--sink", sink])
     assert '"avg(request_time)":0.25' in "".join(part.read_text() for part in tmp_path.glob("out/*/*.txt"))
 
     archive = f"{job_dir}/archive_documents/archive"

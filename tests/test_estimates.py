@@ -32,7 +32,8 @@ def assert_close_client_counts(result, truth):
 def test_distinct_clients_per_day_and_overall(spark, data_dir):
     query = """SELECT host, day_start, count(*), count(DISTINCT client_ip) FROM stored_events
                WHERE client_ip IS NOT NULL GROUP BY host, ROLLUP (day_start)"""
-    assert_close_client_counts(volumes.approx_distinct_clients(spark, data_dir), exact(data_dir, "stored_events", query, 2))
+    result = volumes.approx_distinct_clients(spark, data_dir)
+    assert_close_client_counts(result, exact(data_dir, "stored_events", query, 2))
 
 
 def test_active_clients_per_window(spark, data_dir):
@@ -71,7 +72,8 @@ def test_heavy_clients(spark, data_dir):
 def test_heavy_clients_among_far_more_clients_than_counters(spark):
     client = "CASE WHEN id < 2001 THEN 'early' WHEN id % 97 < 30 THEN concat('steady ', id % 97) ELSE string(id) END"
     events = spark.range(200_000).selectExpr("0L AS event_sec", f"{client} AS client_ip")
-    truth = {(0, name): (count, 200_000) for name, count in events.groupBy("client_ip").count().where("count > 1").collect()}
+    repeated = events.groupBy("client_ip").count().where("count > 1").collect()
+    truth = {(0, name): (count, 200_000) for name, count in repeated}
     assert_heavy_clients(heavy_clients(events), truth)
 
 
@@ -86,11 +88,14 @@ def test_bounded_state_loses_no_timely_event(spark, data_dir):
 
 
 def test_the_sample_covers_every_stratum_evenly_in_any_row_order(spark, data_dir):
-    strata = exact(data_dir, "type_log_records", "SELECT host, status, list_sort(list(record_id)) FROM type_log_records GROUP BY ALL", 2)
+    query = "SELECT host, status, list_sort(list(record_id)) FROM type_log_records GROUP BY ALL"
+    strata = exact(data_dir, "type_log_records", query, 2)
     sample = rows_of(volumes.sample_requests_per_host(spark, data_dir))
     assert sample == rows_of(stratified_sample(stored_records(spark, data_dir).repartition(5)))
     assert [(*row[:3], row[4]) for row in sample] == [
-        (*stratum, draw + 1, len(ids) / min(len(ids), 20)) for stratum, (ids,) in strata.items() for draw in range(min(len(ids), 20))
+        (*stratum, draw + 1, len(ids) / min(len(ids), 20))
+        for stratum, (ids,) in strata.items()
+        for draw in range(min(len(ids), 20))
     ]
     assert len({row[3] for row in sample}) == len(sample)
     places = [(ids.index(row[3]), len(ids)) for row in sample for ids in strata[row[:2]]]

@@ -42,8 +42,11 @@ def test_the_classifier_ranks_held_out_abusers_first(spark, sample_dir, history,
 
 
 def scores_for(spark, verdicts, model_path):
-    events = [event(0, client_ip=f"c{size}", status=401 if size > 4 else 200) for size in range(1, 9) for _ in range(size)]
-    labels = frame(spark, [(client, moment(T0 + at), verdict) for client, at, verdict in verdicts], SCHEMAS["client_labels"])
+    events = [
+        event(0, client_ip=f"c{size}", status=401 if size > 4 else 200) for size in range(1, 9) for _ in range(size)
+    ]
+    dated = [(client, moment(T0 + at), verdict) for client, at, verdict in verdicts]
+    labels = frame(spark, dated, SCHEMAS["client_labels"])
     examples = abuse.labelled_examples(event_frame(spark, events), labels, T0)
     abuse.train(examples, str(model_path))
     return abuse.score(examples, str(model_path)).select("client_ip", "score")
@@ -87,7 +90,8 @@ def test_the_forecast_beats_a_flat_mean(spark, sample_dir, history):
     forecast = learning.host_traffic_forecast(spark, sample_dir).toPandas()
     week = history[history.event_sec.between(CUTOFF - 168 * 3_600, CUTOFF - 1)].groupby("host").size()
     actual = history.groupby(["host", "hour_start"]).size()
-    expected = {(host, hour): actual.get((host, hour), 0) for host in week.index for hour in range(CUTOFF, CUTOFF + 86_400, 3_600)}
+    hours = range(CUTOFF, CUTOFF + 86_400, 3_600)
+    expected = {(host, hour): actual.get((host, hour), 0) for host in week.index for hour in hours}
     assert len(forecast) == len(expected) and forecast.set_index(["host", "hour_start"]).actual.to_dict() == expected
     assert (forecast.forecast >= 0).all()
     flat_error = ((forecast.actual - forecast.host.map(week) / 168) ** 2).sum()
@@ -97,7 +101,8 @@ def test_the_forecast_beats_a_flat_mean(spark, sample_dir, history):
 def test_events_from_the_cut_off_on_do_not_change_the_forecast(spark):
     past = [event(-3_600 * hour) for hour in (1, 2, 25, 168, 169)]
     later = [event(0)] * 50 + [event(5, host="new")]
-    first, second = (forecast_next_day(event_frame(spark, events), T0).drop("actual") for events in (past, past + later))
+    first = forecast_next_day(event_frame(spark, past), T0).drop("actual")
+    second = forecast_next_day(event_frame(spark, past + later), T0).drop("actual")
     assert_rows(second, rows_of(first))
 
 
@@ -114,7 +119,8 @@ def test_expected_latency_beats_the_host_means(spark, sample_dir, history, tmp_p
     kept = history[history.request_time > 0].sort_values("record_id")
     kept = kept.assign(log_time=np.log(kept.request_time.astype(float)))
     training, held_out = kept[kept.event_sec < CUTOFF], kept[kept.event_sec >= CUTOFF]
-    assert list(predictions.record_id) == list(held_out.record_id) and np.allclose(predictions.log_time, held_out.log_time)
+    assert list(predictions.record_id) == list(held_out.record_id)
+    assert np.allclose(predictions.log_time, held_out.log_time)
     host_means = held_out.host.map(training.groupby("host").log_time.mean()).fillna(training.log_time.mean())
     rmse = np.sqrt(np.mean((predictions.predicted_log_time - predictions.log_time).values ** 2))
     assert rmse <= 0.93 * np.sqrt(np.mean((host_means - held_out.log_time) ** 2))
@@ -123,8 +129,8 @@ def test_expected_latency_beats_the_host_means(spark, sample_dir, history, tmp_p
 
 def test_held_out_request_times_do_not_change_predictions(spark, tmp_path):
     def predictions(held_out_time):
-        events = [event(-5, request_time=1.0), event(-(10**11), host=None, request_time=4.0), event(-1, request_time=0.0)]
-        events += [event(0, host=host, server=None, request_time=held_out_time) for host in ("a.example", None, "unseen")]
+        events = [event(-5), event(-(10**11), host=None, request_time=4.0), event(-1, request_time=0.0)]
+        events += [event(0, host=host, server=None, request_time=held_out_time) for host in ("a.example", None, "new")]
         events, folder = event_frame(spark, events), str(tmp_path / str(held_out_time))
         LatencyModel(spark, folder).fit(events, T0)
         predicted = LatencyModel(spark, folder).predict(events.where(F.col("event_sec") >= T0))

@@ -33,19 +33,22 @@ def by_key(rows):
 
 
 def random_spans(rng, count, longest):
-    return [(rng.choice(KEYS), start := rng.randrange(-200, 200), start + rng.randint(1, longest)) for _ in range(count)]
+    starts = (rng.randrange(-200, 200) for _ in range(count))
+    return [(rng.choice(KEYS), start, start + rng.randint(1, longest)) for start in starts]
 
 
 @pytest.mark.parametrize("windows", [Windows(20, 1), Windows(7, 3), Windows(60, 60), Windows(100, 1)], ids=str)
 def test_packed_windows_equal_plain_windows(spark, rng, windows):
     seconds = [rng.randrange(-150, 150) + rng.choice([0, -T0]) for _ in range(500)]
-    events = event_frame(spark, [event(sec, host=rng.choice(KEYS), status=rng.choice([200, 404, 500, None])) for sec in seconds])
+    statuses = [200, 404, 500, None]
+    events = event_frame(spark, [event(sec, host=rng.choice(KEYS), status=rng.choice(statuses)) for sec in seconds])
     failed = F.col("status") > 400
     plain = window_aggregate(
         events, ["host"], windows, count=F.count("*"), failed=F.count_if(failed), distinct=F.count_distinct("status")
     )
     assert_rows(
-        window_counts(events, ["host"], windows, 2, {"failed": failed}), rows_of(plain.where("count > 2").drop("distinct"))
+        window_counts(events, ["host"], windows, 2, {"failed": failed}),
+        rows_of(plain.where("count > 2").drop("distinct")),
     )
     assert_rows(
         window_distinct_counts(events, ["host"], "status", windows, 1),
@@ -104,7 +107,8 @@ def test_max_before_ignores_ties(spark, rng):
 
 
 def test_trailing_moments_recover_from_a_huge_outlier(spark, rng):
-    rows = [(key, at, rng.random()) for key in ("a", None) for at in rng.sample(range(-60, 60), 70)] + [("a", -61, 1e30)]
+    rows = [(key, at, rng.random()) for key in ("a", None) for at in rng.sample(range(-60, 60), 70)]
+    rows.append(("a", -61, 1e30))
     expected = []
     for key, at, value in rows:
         earlier = [other for same, then, other in rows if same == key and at - 10 <= then < at]
@@ -116,7 +120,8 @@ def test_trailing_moments_recover_from_a_huge_outlier(spark, rng):
 
 def test_exact_percentiles(spark, rng):
     odd = [0.0, -0.0, 5e-324, -5e-324, 1e300, -1e300, 1.0, 1.0, None]
-    rows = [(rng.choice(KEYS), rng.choice([rng.gauss(0, 5), 1 + rng.random() / 99, rng.choice(odd)])) for _ in range(900)]
+    values = (rng.choice([rng.gauss(0, 5), 1 + rng.random() / 99, rng.choice(odd)]) for _ in range(900))
+    rows = [(rng.choice(KEYS), value) for value in values]
     rows += [("alone", 3.0), ("unknown", None)]
     percents = {f"p{percent}": percent for percent in (1, 25, 50, 95, 100)}
     expected = []

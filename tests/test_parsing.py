@@ -14,7 +14,8 @@ from accesswatch.session import settings
 from accesswatch.sources.events import parse_messages
 from tests.support import T0, frame
 
-NOT_NUMBERS = [None, "", " ", "-", ".", "e5", "1e", "0,25", "1, 2", "NaN", "Infinity", "0x1F", "1f", "1\n", "\t1", "２００"]
+NOT_NUMBERS = [None, "", " ", "-", ".", "e5", "1e", "0,25", "1, 2", "NaN", "Infinity", "0x1F", "1f", "1\n", "\t1"]
+NOT_NUMBERS += ["\N{FULLWIDTH DIGIT TWO}"]
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
@@ -72,7 +73,11 @@ def test_time_agrees_with_exact_decimal_arithmetic(spark):
     def digits(most):
         return "".join(rng.choice(["0", "9", "9" * 9, "0" * 9, "1", "5"]) for _ in range(rng.randrange(1, most)))
 
-    texts = {f"{rng.choice(['', '-'])}{digits(5)}.{digits(6)}{rng.choice(['', f'e{rng.randint(-25, 25)}'])}" for _ in range(3_000)}
+    def number():
+        exponent = rng.choice(["", f"e{rng.randint(-25, 25)}"])
+        return f"{rng.choice(['', '-'])}{digits(5)}.{digits(6)}{exponent}"
+
+    texts = {number() for _ in range(3_000)}
     expected = {text: whole if abs(whole := int(Decimal(text))) < 10**12 else None for text in texts}
     assert converted(spark, epoch_second, texts) == expected
 
@@ -122,12 +127,13 @@ def test_anything_but_one_whole_object_gives_nulls(any_mode):
 
 def test_message_text_replaces_each_invalid_sequence(spark):
     values = [b"a\xffb", b"\xe2\x82", b"\xf0\x9f\x98", b"\xc0\x80", "é\U0001f600".encode(), b""]
-    assert converted(spark, message_text, values, "binary") == {value: value.decode(errors="replace") for value in values}
+    expected = {value: value.decode(errors="replace") for value in values}
+    assert converted(spark, message_text, values, "binary") == expected
 
 
 def test_addresses_and_ranges_are_strict(any_mode):
     addresses = {"0.0.0.0": 0, "255.255.255.255": 2**32 - 1, "10.1.7.9": 0x0A010709}
-    addresses |= dict.fromkeys(["10.1.7", "10.1.7.09", "10.1.7.256", "10.1.7.9:80", "10.1.7.9\n", " 10.1.7.9", "::1", None])
+    addresses |= dict.fromkeys(["1.1.7", "1.1.7.09", "1.1.7.256", "1.1.7.9:80", "1.1.7.9\n", " 1.1.7.9", "::1", None])
     assert converted(any_mode, ipv4_number, addresses) == addresses
     ranges = {"10.0.0.0/0": True, "10.0.0.1/32": True, "10.0.0.0/33": False, "10.0.0.0/08": False, "10.0.0.0": False}
     assert converted(any_mode, is_cidr, ranges) == ranges

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from accesswatch.monitors.rules import HOST_ERRORS, MONITORS
+from accesswatch.operators.joins import null_safe_join
 from accesswatch.plans.catalog import PLANS
 from accesswatch.session import settings
 from accesswatch.sources.events import message_events
@@ -52,6 +53,21 @@ def test_joins_need_no_broadcast_and_no_single_task(spark, sample_dir, plan_of,
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python", plan)
 
 
+def test_a_hot_key_is_split_when_it_meets_its_own_aggregate(spark, plan_of):
+    miniature = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.shuffle.partitions": "64",
+    }
+    with settings(spark, miniature):
+        numbers = spark.range(90_000, numPartitions=8)
+        rows = numbers.selectExpr("nullif(if(id % 3 = 0, 0, id), 1) AS key", "xxhash64(id) AS content")
+        joined = null_safe_join(rows, rows.groupBy("key").count(), ["key"])
+        assert len(joined.collect()) == 90_000
+    assert "skew=true" in plan_of(joined)
+
+
 @pytest.mark.parametrize("name", ["sample_requests_per_host", "top_clients_per_host"])
 def test_rank_limits_apply_before_the_shuffle(spark, sample_dir, plan_of, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(PLANS[name](spark, sample_dir)))

@@ -74,7 +74,8 @@ def test_boundaries_within_a_second_and_crashes_do_not_matter(spark, odd_dir, in
 
 
 def test_an_older_update_never_replaces_a_newer_one(spark, odd_dir, inbox, job_dir):
-    results = feed_in_parts(inbox, LatestResultsJob(spark, job_dir, rewrite_every=2), stored(odd_dir, "published_updates"))
+    job = LatestResultsJob(spark, job_dir, rewrite_every=2)
+    results = feed_in_parts(inbox, job, stored(odd_dir, "published_updates"))
     assert_matches_sql(results, odd_dir, definition("stream_upsert_latest_results"))
 
 
@@ -110,7 +111,8 @@ def test_recovery_counts_from_one_to_thirty_seconds(spark, inbox, job_dir):
     job = inbox.feed(RetryRecoveryJob(spark, job_dir), [log_line(second, status=503) for second in (-2, -1, 28, 29)])
     inbox.feed(job, [log_line(29), log_line(5, method="PUT")])
     assert_rows(
-        job.results().select("event_sec", "recovery_secs"), [(T0 - 2, None), (T0 - 1, 30), (T0 + 28, 1), (T0 + 29, None)]
+        job.results().select("event_sec", "recovery_secs"),
+        [(T0 - 2, None), (T0 - 1, 30), (T0 + 28, 1), (T0 + 29, None)],
     )
 
 

@@ -37,7 +37,9 @@ def test_mistyped_settings_are_refused(spark, job_dir):
 
 
 def test_broker_records_get_the_columns_of_a_folder_topic(spark):
-    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    schema = (
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    )
     messages = from_kafka_columns(frame(spark, [(b"k", b"v", "access", 3, 17, moment(0), 0)], schema))
     expected = frame(spark, [("access", 3, 17, moment(0), b"v")], MESSAGE_SCHEMA)
     assert messages.schema == expected.schema and messages.collect() == expected.collect()
