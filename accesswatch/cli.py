@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,13 +15,41 @@ from accesswatch.monitors.backfill import backfill
 from accesswatch.plans.catalog import PLANS
 from accesswatch.sources.log_files import LogFiles
 from accesswatch.sources.topics import open_topic
-from accesswatch.streaming.ingest import LogFileJob
+from accesswatch.streaming.aggregates import ActiveClientsJob, HostMinutesJob, LateAlertsJob, SuccessHistoryJob
+from accesswatch.streaming.closed_minutes import ClosedMinutesJob
+from accesswatch.streaming.ingest import ArchiveJob, IngestJob, LogFileJob, ResendFilterJob
 from accesswatch.streaming.monitors import standard_jobs
+from accesswatch.streaming.notifications import NotificationJob
+from accesswatch.streaming.retries import RetryRecoveryJob
 from accesswatch.streaming.runtime import RunOptions, run
+from accesswatch.streaming.sessions import SessionJob
+from accesswatch.streaming.silences import SilenceJob
 from accesswatch.streaming.sinks import open_sink
+from accesswatch.streaming.upserts import ClientDocumentsJob, LatestResultsJob
 
 _SHOWN_ROWS = 50
 
+# The jobs that need nothing but a topic.
+_STREAM_JOBS = {
+    job.name: job
+    for job in (
+        ActiveClientsJob,
+        ArchiveJob,
+        ClientDocumentsJob,
+        ClosedMinutesJob,
+        HostMinutesJob,
+        IngestJob,
+        LateAlertsJob,
+        LatestResultsJob,
+        NotificationJob,
+        ResendFilterJob,
+        RetryRecoveryJob,
+        SessionJob,
+        SilenceJob,
+        SuccessHistoryJob,
+    )
+}
+
 
 def _spark() -> SparkSession:
     """The master and all tuning come from ``spark-submit`` or ``spark-defaults.conf``."""
@@ -61,13 +90,27 @@ def _list_plans(_args: argparse.Namespace) -> None:
         print(f"{name:36}{inspect.getdoc(plan)}")
 
 
+def _parameters(target: Callable, settings: Sequence[tuple[str, str]]) -> dict[str, int | float | str]:
+    """The ``--set`` values, converted to the annotated types of those optional parameters that text can express."""
+    types = {
+        name: kind
+        for name, parameter in inspect.signature(target).parameters.items()
+        for kind in get_args(parameter.annotation) or [parameter.annotation]
+        if parameter.default is not parameter.empty and kind in (int, float, str)
+    }
+    if unknown := [name for name, _ in settings if name not in types]:
+        raise SystemExit(f"{target.__name__} has no parameter {unknown[0]}; it has: {', '.join(types) or 'none'}")
+    return {name: types[name](text) for name, text in settings}
+
+
+def _stream(args: argparse.Namespace) -> None:
+    job = _STREAM_JOBS[args.job](_spark(), args.folder, **_parameters(_STREAM_JOBS[args.job], args.set))
+    run([job], open_topic(args.source, dict(args.source_option)), RunOptions(args.every, args.state_partitions))
+    _show(job.results())
+
+
 def _run_plan(args: argparse.Namespace) -> None:
-    plan = PLANS[args.plan]
-    defaults = {name: item.default for name, item in list(inspect.signature(plan).parameters.items())[2:]}
-    if unknown := [name for name, _ in args.set if name not in defaults]:
-        raise SystemExit(f"{args.plan} has no parameter {unknown[0]}; it has: {', '.join(defaults) or 'none'}")
-    values = {name: text if defaults[name] is None else type(defaults[name])(text) for name, text in args.set}
-    result = plan(_spark(), args.data_dir, **values)
+    result = PLANS[args.plan](_spark(), args.data_dir, **_parameters(PLANS[args.plan], args.set))
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -89,14 +132,21 @@ def _parser() -> argparse.ArgumentParser:
 
     monitor = commands.add_parser("monitor", help="run the four monitors and the raw archive over a topic")
     monitor.set_defaults(action=_monitor)
-    monitor.add_argument("source", help="kafka://host:port/topic, or a folder of Parquet messages")
-    monitor.add_argument("folder", help="shared folder for checkpoints and outputs; use it again to resume")
     monitor.add_argument("--sink", **pairs, help="send the named monitor's messages to this topic or folder")
-    monitor.add_argument("--source-option", **pairs, help="option of the Kafka reader")
     monitor.add_argument("--sink-option", **pairs, help="option of the Kafka writers")
-    monitor.add_argument("--every", **every)
     monitor.add_argument("--lateness", type=int, metavar="SECS", help="bound the state by dropping later events")
-    monitor.add_argument("--state-partitions", type=int, metavar="N", help="fixed by the first start")
+
+    stream = commands.add_parser("stream", help="run one of the other streaming jobs over a topic")
+    stream.set_defaults(action=_stream)
+    stream.add_argument("job", choices=_STREAM_JOBS)
+    stream.add_argument("--set", **pairs, help="a parameter of the job, such as lateness_secs")
+
+    for live in (monitor, stream):
+        live.add_argument("source", help="kafka://host:port/topic, or a folder of Parquet messages")
+        live.add_argument("folder", help="shared folder for checkpoints and outputs; use it again to resume")
+        live.add_argument("--source-option", **pairs, help="option of the Kafka reader")
+        live.add_argument("--every", **every)
+        live.add_argument("--state-partitions", type=int, metavar="N", help="fixed by the first start")
 
     load = commands.add_parser("load-files", help="load new JSON-lines log files into a typed table")
     load.set_defaults(action=_load_files)

@@ -22,7 +22,6 @@ class StatusRange(NamedTuple):
 
 
 SUCCESS = StatusRange(200, 299)
-REDIRECT = StatusRange(300, 399)
 CLIENT_ERROR = StatusRange(400, 499)
 SERVER_ERROR = StatusRange(500, 599)
 ANY_ERROR = StatusRange(400, 599)

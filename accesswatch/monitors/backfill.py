@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from accesswatch.functions.periods import DAY, floor_to
 from accesswatch.monitors.messages import encode_results
 from accesswatch.monitors.rules import MONITORS, Monitor
-from accesswatch.session import cached, in_parallel
-from accesswatch.sources.events import message_events
+from accesswatch.session import in_parallel
+from accesswatch.sources.events import parse_messages, timed
+from accesswatch.storage.scratch import materialize
 from accesswatch.storage.table import Table
 
 
@@ -20,7 +21,8 @@ def backfill(documents: DataFrame, folder: str, monitors: Sequence[Monitor] = MO
     """
     spark = documents.sparkSession
     fields = sorted({field for monitor in monitors for field in monitor.fields})
-    events = message_events(documents, fields, "payload").select("topic", "event_sec", "event_time", *fields)
+    parsed = parse_messages(documents, fields, "payload").select("topic", "event_sec", *fields)
+    events = timed(materialize(parsed, "events"))
 
     def rebuild(monitor: Monitor) -> Table:
         results = monitor.evaluate(events, within=["topic"]).withColumn("day_start", floor_to("window_start", DAY))
@@ -28,8 +30,7 @@ def backfill(documents: DataFrame, folder: str, monitors: Sequence[Monitor] = MO
         table.replace(results, also=table.partitions())
         return table
 
-    with cached(events):
-        return dict(zip(monitors, in_parallel(spark, rebuild, monitors)))
+    return dict(zip(monitors, in_parallel(spark, rebuild, monitors)))
 
 
 def export_messages(events: DataFrame, folder: str, monitors: Sequence[Monitor] = MONITORS) -> dict[Monitor, DataFrame]:

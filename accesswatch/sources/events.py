@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from accesswatch.functions.documents import json_object, string_fields
 from accesswatch.functions.numbers import epoch_second, finite_number, status_code
+from accesswatch.functions.periods import MAX_CLOCK_LEAD_SECS, lag_secs
 
 # The fields of a log record as web servers send them. All are strings.
 FIELDS = ("server", "client_ip", "method", "status", "request_time", "host", "country")
@@ -66,3 +67,14 @@ def timed(typed: DataFrame) -> DataFrame:
 def message_events(messages: DataFrame, fields: Sequence[str] = FIELDS, column: str = "value") -> DataFrame:
     """The events in raw messages, with only the wanted ``fields`` decoded."""
     return timed(parse_messages(messages, fields, column))
+
+
+def limit_lateness(events: DataFrame, lateness_secs: int | None) -> DataFrame:
+    """Bound the state of windows over a stream of events: forget those that are this far behind the newest event.
+
+    Events for forgotten windows are dropped. With None, an event of any age counts and state grows for ever.
+    """
+    if lateness_secs is None:
+        return events
+    # A single time from the far future would push the watermark past every honest event.
+    return events.where(lag_secs() >= -MAX_CLOCK_LEAD_SECS).withWatermark("event_time", f"{lateness_secs} seconds")

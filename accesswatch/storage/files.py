@@ -17,6 +17,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -61,6 +65,9 @@ class Location:
 class OwnLocation(Location):
     """A location that this process invented, and thus the only kind that the library ever removes."""
 
+    def children(self) -> list["OwnLocation"]:
+        return [OwnLocation(self.spark, f"{self.path}/{name}") for name in self.names()]
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 

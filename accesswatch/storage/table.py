@@ -3,7 +3,7 @@
 Spark's overwrite deletes old files before the new ones are in place, so a job that dies in between loses
 rows. Here each write goes to a new folder, and then one small version file lists the folders that count::
 
-    <table>/data/write=w<id>/<partition column>=<value>/*.parquet
+    <table>/data/write=<tier>-<id>/<partition column>=<value>/*.parquet
     <table>/_versions/<number>.json
 
 All merging is ordinary DataFrame code, limited to the partitions that the incoming rows touch.
@@ -12,8 +12,9 @@ All merging is ordinary DataFrame code, limited to the partitions that the incom
 import json
 import time
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from contextlib import nullcontext
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,8 +23,11 @@ from accesswatch.session import cached, no_rows
 from accesswatch.storage.files import Location, OwnLocation
 
 Combine = Callable[[DataFrame], DataFrame]
+Marks = Mapping[str, int] | None
 
 READER_GRACE_SECS = 3_600
+WRITES_PER_TIER = 16
+
 _MAX_VERSIONS = 2**30
 
 
@@ -31,6 +35,19 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer changed the same partitions first. Nothing was changed, and the work can be run again."""
 
 
+def _partition(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
+def _within(folders: Iterable[str], partitions: Iterable[int]) -> set[str]:
+    wanted = set(partitions)
+    return {folder for folder in folders if _partition(folder) in wanted}
+
+
+def _partitions(folders: Iterable[str], min_writes: int = 1) -> set[int]:
+    return {value for value, writes in Counter(map(_partition, folders)).items() if writes >= min_writes}
+
+
 class Table:
     """One table, divided by a non-null integer column.
 
@@ -44,26 +61,31 @@ class Table:
         self.partition_by = partition_by
         self.version = 0
         self.marks: dict[str, int] = {}
-        self._folders: dict[int, list[str]] = {}
+        self._folders: set[str] = set()
         self._data = Location(spark, f"{path}/data")
         self._versions = Location(spark, f"{path}/_versions")
-        self._own_folders: set[str] = set()
+        self._own: dict[str, OwnLocation] = {}
         self._superseded_at: dict[str, float] = {}
         self.refresh()
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Table":
+        """A table that has been written to, whatever its columns."""
+        first = json.loads(Location(spark, f"{path}/_versions/1.json").read_text())
+        return cls(spark, path, StructType.fromJson(first["schema"]), first["partition_by"])
+
     def refresh(self) -> "Table":
         """Catch up with versions that other writers have committed."""
         if self._version_file(self.version + 1).exists():
             numbers = range(1, _MAX_VERSIONS)
             self.version = bisect_left(numbers, True, key=lambda number: not self._version_file(number).exists())
             content = json.loads(self._version_file(self.version).read_text())
-            self._folders = {int(value): folders for value, folders in content["partitions"].items()}
-            self.marks = content["marks"]
+            self._folders, self.marks = set(content["folders"]), content["marks"]
         return self
 
     def partitions(self, min_writes: int = 1) -> set[int]:
         """The partitions that consist of at least ``min_writes`` separate writes."""
-        return {value for value, folders in self._folders.items() if len(folders) >= min_writes}
+        return _partitions(self._folders, min_writes)
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that ``rows`` belong in: one number for each folder that writing them would make."""
@@ -71,56 +93,54 @@ class Table:
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The rows of the version at hand, or only those of some partitions."""
-        wanted = self._folders if partitions is None else partitions
-        paths = [f"{self._data.path}/{folder}" for value in wanted for folder in self._folders.get(value, [])]
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self._data.path)
-        return reader.parquet(*paths).select(*self.schema.names)
-
-    def append(self, rows: DataFrame, marks: Mapping[str, int] | None = None) -> None:
-        """Add rows."""
-        self._commit(self._write(rows), (), marks)
-
-    def replace(self, rows: DataFrame, also: Iterable[int] = (), marks: Mapping[str, int] | None = None) -> None:
-        """Put rows in place of the partitions that they cover, and ``also`` of those that they leave empty."""
-        written = self._write(rows)
-        self._commit(written, {*written, *also}, marks)
+        return self._scan(self._folders if partitions is None else _within(self._folders, partitions))
 
     def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """One of ``rows`` for each non-null key that the table lacks. A key must always lie in one partition."""
+        """One of ``rows`` for each non-null key that the table lacks. A key must always lie in one partition.
+
+        ``rows`` are computed once more to find their partitions, so cache them if that is costly.
+        """
         distinct = rows.dropDuplicates(list(keys))
         if not self.refresh().partitions():
             return distinct
         return distinct.join(self.read(self.partitions_of(rows)).select(*keys), list(keys), "left_anti")
 
-    def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append the :meth:`missing` rows, computing ``rows`` only once."""
-        with cached(rows) if self.refresh().partitions() else nullcontext():
-            self.append(self.missing(rows, keys))
+    def append(self, rows: DataFrame) -> None:
+        """Add rows.
 
-    def upsert(
-        self, rows: DataFrame, combine: Combine, max_writes: int = 1, marks: Mapping[str, int] | None = None
-    ) -> None:
+        Whenever a partition has gathered enough writes of one tier, they become one write of the next. So a stream
+        can append for ever: a partition's folders, and the times that a row is copied, grow only logarithmically.
+        """
+        self._commit(self._write(rows))
+        for tier in count():
+            of_tier = {folder for folder in self._folders if folder.startswith(f"write={tier}-")}
+            if not (crowded := _within(of_tier, _partitions(of_tier, WRITES_PER_TIER))):
+                break
+            self._commit(self._write(self._scan(crowded), tier + 1), crowded)
+
+    def replace(self, rows: DataFrame, also: Iterable[int] = ()) -> None:
+        """Put rows in place of the partitions that they cover, and ``also`` of those that they leave empty."""
+        written = self._write(rows)
+        self._commit(written, _within(self._folders, {*_partitions(written), *also}))
+
+    def upsert(self, rows: DataFrame, combine: Combine, max_writes: int = 1, marks: Marks = None) -> None:
         """Merge rows in. ``combine`` reduces rows to one per key, and must accept its own output as input.
 
         With ``max_writes`` above 1, a partition is rewritten only once it has gathered that many writes, which
         makes small, frequent changes to large partitions cheap. Read such a table with :meth:`read_combined`.
         """
         rows = rows.select(*self.schema.names)
-        full = self.refresh().partitions(max_writes)
-        if not full:
-            self.append(combine(rows), marks)
+        if not (full := self.refresh().partitions(max_writes)):
+            self._commit(self._write(combine(rows)), marks=marks)
             return
         with cached(rows):
-            rewritten = full & self.partitions_of(rows)
-            self._commit(self._write(combine(self.read(rewritten).unionByName(rows))), rewritten, marks)
+            rewritten = _within(self._folders, full & self.partitions_of(rows))
+            self._commit(self._write(combine(self._scan(rewritten).unionByName(rows))), rewritten, marks)
 
     def read_combined(self, combine: Combine) -> DataFrame:
         """One row per key. Only partitions with upserts that are still separate pay for combining."""
-        split = self.refresh().partitions(min_writes=2)
-        settled = self.read(self.partitions() - split)
-        return settled.unionByName(combine(self.read(split))) if split else settled
+        split = _within(self._folders, self.partitions(min_writes=2))
+        return self._scan(self._folders - split).unionByName(combine(self._scan(split)))
 
     def compact(self) -> None:
         """Rewrite each partition that consists of several writes as one write of few, large files."""
@@ -131,49 +151,51 @@ class Table:
         """Delete folders that this very object wrote and later replaced, once readers have had time to finish."""
         for folder, since in list(self._superseded_at.items()):
             if time.monotonic() - since >= grace_secs:
-                OwnLocation(self.spark, f"{self._data.path}/{folder}").remove()
+                self._own.pop(folder).remove()
                 del self._superseded_at[folder]
 
     def unused_folders(self) -> list[str]:
-        """Folders outside the newest version, such as those of earlier runs. The table's owner may delete them."""
-        used = {folder for folders in self.refresh()._folders.values() for folder in folders}
-        present = (f"{write}/{name}" for write in self._data.names() for name in (self._data / write).names())
-        return [f"{self._data.path}/{folder}" for folder in present if folder not in used]
+        """Folders outside the newest version. If no job is writing, the table's owner can safely delete them."""
+        present = {f"{write}/{name}" for write in self._data.names() for name in (self._data / write).names()}
+        return [f"{self._data.path}/{folder}" for folder in sorted(present - self.refresh()._folders)]
 
     def _version_file(self, number: int) -> Location:
         return self._versions / f"{number}.json"
 
-    def _write(self, rows: DataFrame) -> dict[int, str]:
-        """Write rows where no reader looks yet. Returns the new folder of each partition."""
+    def _scan(self, folders: set[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self._data.path)
+        return reader.parquet(*(f"{self._data.path}/{folder}" for folder in sorted(folders))).select(*self.schema.names)
+
+    def _write(self, rows: DataFrame, tier: int = 0) -> set[str]:
+        """Write rows where no reader looks yet. Returns the new folders, one per partition."""
         rows = rows.select(*self.schema.names)
         # Adaptive execution turns this into files of even size. Without it, one task would get a whole partition.
         if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             rows = rows.hint("rebalance", self.partition_by)
-        target = self._data.new_child("write=w")
+        target = self._data.new_child(f"write={tier}-")
         rows.write.partitionBy(self.partition_by).parquet(target.path)
-        write = target.path.rpartition("/")[2]
-        return {int(name.partition("=")[2]): f"{write}/{name}" for name in target.names()}
+        written = {f"{target.name}/{part.name}": part for part in target.children()}
+        self._own.update(written)
+        return set(written)
 
-    def _commit(self, written: dict[int, str], replaced: Collection[int], marks: Mapping[str, int] | None) -> None:
+    def _commit(self, added: set[str], dropped: Iterable[str] = (), marks: Marks = None) -> None:
         """Publish the next version. Other writers may have come first, provided that they changed other partitions."""
-        before = {value: self._folders.get(value, []) for value in {*written, *replaced}}
-        after = {value: [] if value in replaced else folders for value, folders in before.items()}
-        after.update({value: [*after[value], folder] for value, folder in written.items()})
-        if after == before and not marks:
+        dropped = set(dropped)
+        if self.version and not (added or dropped or marks):
             return
-        while not self._add_version(after, marks or {}):
-            self.refresh()
-            if any(self._folders.get(value, []) != folders for value, folders in before.items()):
+        touched = _partitions(added | dropped)
+        as_found = _within(self._folders, touched)
+        while not self._add_version((self._folders - dropped) | added, {**self.marks, **(marks or {})}):
+            if _within(self.refresh()._folders, touched) != as_found:
                 raise ConcurrentWriteError(f"another writer changed the same partitions of {self._data.path}")
-        dropped = {folder for value in replaced for folder in before[value]}
-        self._superseded_at.update(dict.fromkeys(dropped & self._own_folders, time.monotonic()))
-        self._own_folders = (self._own_folders - dropped) | set(written.values())
+        self._superseded_at.update(dict.fromkeys(dropped & self._own.keys(), time.monotonic()))
         self.remove_superseded()
 
-    def _add_version(self, changed: dict[int, list[str]], marks: Mapping[str, int]) -> bool:
-        folders = {value: names for value, names in {**self._folders, **changed}.items() if names}
-        marks = {**self.marks, **marks}
-        added = self._versions.add_file(f"{self.version + 1}.json", json.dumps({"partitions": folders, "marks": marks}))
-        if added:
+    def _add_version(self, folders: set[str], marks: dict[str, int]) -> bool:
+        layout = {"schema": self.schema.jsonValue(), "partition_by": self.partition_by}
+        content = json.dumps({**layout, "folders": sorted(folders), "marks": marks})
+        if added := self._versions.add_file(f"{self.version + 1}.json", content):
             self.version, self._folders, self.marks = self.version + 1, folders, marks
         return added

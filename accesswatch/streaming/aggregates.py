@@ -1,6 +1,7 @@
 """Running aggregates beyond the four monitors. Each keeps all of its updates as a Parquet changelog."""
 
 from abc import abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from accesswatch.analyses.sketches import client_sketch
 from accesswatch.functions.periods import MINUTE, arrival_sec, floor_to, lag_secs
 from accesswatch.monitors.rules import CLIENT_BURSTS, COUNTRY_SUCCESSES, HOST_LATENCY
 from accesswatch.operators.windows import Windows, window_aggregate
-from accesswatch.sources.events import message_events
+from accesswatch.sources.events import limit_lateness, message_events
 from accesswatch.storage.changelog import Changelog
 from accesswatch.streaming.runtime import StreamJob
 
@@ -20,13 +21,17 @@ ACTIVITY_WINDOWS = Windows(size=5 * MINUTE, hop=MINUTE)
 class ChangelogJob(StreamJob):
     """A query in update mode whose result is the last update of each of its ``keys``."""
 
-    name: str
     schema: str
     keys: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, lateness_secs: int | None = None):
         super().__init__(spark, folder)
         self.changelog = Changelog(spark, f"{folder}/updates", self.schema)
+        self.lateness_secs = lateness_secs
+
+    def events(self, messages: DataFrame, fields: Sequence[str]) -> DataFrame:
+        """The stream's events, with a watermark if the job limits their lateness."""
+        return limit_lateness(message_events(messages, fields), self.lateness_secs)
 
     @abstractmethod
     def updates(self, messages: DataFrame) -> DataFrame:
@@ -47,12 +52,12 @@ class HostMinutesJob(ChangelogJob):
     schema = "window_start bigint, host string, count bigint, avg_request_time double, last_run int"
     keys = ("window_start", "host")
 
-    def __init__(self, spark: SparkSession, folder: str, run_no: int = 1):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, run_no: int = 1, lateness_secs: int | None = None):
+        super().__init__(spark, folder, lateness_secs)
         self.run_no = run_no
 
     def updates(self, messages: DataFrame) -> DataFrame:
-        minutes = HOST_LATENCY.evaluate(message_events(messages, HOST_LATENCY.fields), with_count=True)
+        minutes = HOST_LATENCY.evaluate(self.events(messages, HOST_LATENCY.fields), with_count=True)
         return minutes.drop("window_end").withColumn("last_run", F.lit(self.run_no))
 
 
@@ -63,12 +68,12 @@ class SuccessHistoryJob(ChangelogJob):
     schema = "batch_start bigint, window_start bigint, country string, count bigint"
     keys = ("window_start", "country")
 
-    def __init__(self, spark: SparkSession, folder: str, period_secs: int = 15 * MINUTE):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, period_secs: int = 900, lateness_secs: int | None = None):
+        super().__init__(spark, folder, lateness_secs)
         self.period_secs = period_secs
 
     def updates(self, messages: DataFrame) -> DataFrame:
-        successes = COUNTRY_SUCCESSES.watched(message_events(messages, COUNTRY_SUCCESSES.fields))
+        successes = COUNTRY_SUCCESSES.watched(self.events(messages, COUNTRY_SUCCESSES.fields))
         newest_period = F.max(floor_to(arrival_sec(), self.period_secs))
         return window_aggregate(
             successes, ["country"], COUNTRY_SUCCESSES.windows, count=F.count("*"), batch_start=newest_period
@@ -86,12 +91,12 @@ class LateAlertsJob(ChangelogJob):
     schema = "window_start bigint, client_ip string, count bigint, late_count bigint, needs_late boolean"
     keys = ("window_start", "client_ip")
 
-    def __init__(self, spark: SparkSession, folder: str, late_secs: int = MINUTE):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, late_secs: int = MINUTE, lateness_secs: int | None = None):
+        super().__init__(spark, folder, lateness_secs)
         self.late_secs = late_secs
 
     def updates(self, messages: DataFrame) -> DataFrame:
-        events = message_events(messages, CLIENT_BURSTS.fields)
+        events = self.events(messages, CLIENT_BURSTS.fields)
         return (
             CLIENT_BURSTS.evaluate(events, subcounts={"late_count": lag_secs() > self.late_secs})
             .where(F.col("late_count") > 0)
@@ -101,18 +106,15 @@ class LateAlertsJob(ChangelogJob):
 
 
 class ActiveClientsJob(ChangelogJob):
-    """Estimates each country's distinct clients per window, with one sketch of fixed size as its state."""
+    """Estimates each country's distinct clients over five minutes. A window's state is one sketch of fixed size."""
 
     name = "active_clients"
     schema = "window_start bigint, country string, requests bigint, approx_clients bigint"
     keys = ("window_start", "country")
 
-    def __init__(self, spark: SparkSession, folder: str, windows: Windows = ACTIVITY_WINDOWS):
-        super().__init__(spark, folder)
-        self.windows = windows
-
     def updates(self, messages: DataFrame) -> DataFrame:
-        events = message_events(messages, ["client_ip", "country"]).dropna(subset=["client_ip"])
+        events = self.events(messages, ["client_ip", "country"]).dropna(subset=["client_ip"])
         estimate = F.hll_sketch_estimate(client_sketch())
-        activity = window_aggregate(events, ["country"], self.windows, requests=F.count("*"), approx_clients=estimate)
-        return activity.drop("window_end")
+        return window_aggregate(
+            events, ["country"], ACTIVITY_WINDOWS, requests=F.count("*"), approx_clients=estimate
+        ).drop("window_end")

@@ -18,6 +18,8 @@ class ClosedMinutesJob(StreamJob):
     Events that aren't accepted go to a side output.
     """
 
+    name = "closed_minutes"
+
     def __init__(self, spark: SparkSession, folder: str, max_lag_secs: int = 300, close_after_secs: int = 600):
         if close_after_secs < max_lag_secs + MAX_CLOCK_LEAD_SECS:
             raise ValueError("minutes would close while their events are still accepted")

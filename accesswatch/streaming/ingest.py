@@ -56,6 +56,8 @@ def with_verdict(messages: DataFrame) -> DataFrame:
 class IngestJob(StreamJob):
     """Loads sound messages into a typed table by day, and puts the rest in quarantine with their bytes."""
 
+    name = "ingest"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.events = Table(spark, f"{folder}/events", f"{POSITION_SCHEMA}, {EVENT_SCHEMA}", "day_start")
@@ -65,7 +67,7 @@ class IngestJob(StreamJob):
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         judged = with_verdict(messages).withColumn("value", F.when(F.col("verdict") != "ok", F.col("value")))
-        return {"ingest": judged.writeStream.foreachBatch(self.store)}
+        return {self.name: judged.writeStream.foreachBatch(self.store)}
 
     def store(self, judged: DataFrame, _batch_id: int) -> None:
         with cached(judged):
@@ -84,6 +86,8 @@ class IngestJob(StreamJob):
 class ResendFilterJob(StreamJob):
     """Writes a cleaned stream in which messages with equal bytes occur once, however far apart they arrived."""
 
+    name = "resend_filter"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         # Equal bytes have equal event times, so a copy need only be looked for in its own hour.
@@ -94,10 +98,11 @@ class ResendFilterJob(StreamJob):
         requests = message_events(messages, ["host"]).withColumns(
             {"digest": F.unhex(F.sha2("value", 256)), "hour_start": floor_to("event_sec", HOUR)}
         )
-        return {"resend_filter": requests.select(*self.requests.schema.names).writeStream.foreachBatch(self.store)}
+        return {self.name: requests.select(*self.requests.schema.names).writeStream.foreachBatch(self.store)}
 
     def store(self, requests: DataFrame, _batch_id: int) -> None:
-        self.requests.insert_missing(requests, ["digest"])
+        with cached(requests):
+            self.requests.append(self.requests.missing(requests, ["digest"]))
 
     def results(self) -> DataFrame:
         """The distinct requests per minute and host."""
@@ -112,10 +117,12 @@ class LogFileJob(StreamJob):
     which files are loaded. Records without a time are kept, under a null day.
     """
 
+    name = "log_files"
+
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         events = type_records(messages).withColumn("day_start", floor_to("event_sec", DAY))
         writer = events.writeStream.format("parquet").partitionBy("day_start").option("path", f"{self.folder}/events")
-        return {"log_files": writer}
+        return {self.name: writer}
 
     def events(self) -> DataFrame:
         return self.spark.read.schema(EVENT_SCHEMA).parquet(f"{self.folder}/events")

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from accesswatch.functions.periods import MAX_CLOCK_LEAD_SECS, lag_secs
 from accesswatch.monitors.messages import decode_results, encode_results
 from accesswatch.monitors.rules import MONITORS, Monitor
 from accesswatch.operators.ranks import latest_per_key
-from accesswatch.sources.events import message_events
+from accesswatch.sources.events import limit_lateness, message_events
 from accesswatch.streaming.ingest import ArchiveJob
 from accesswatch.streaming.runtime import StreamJob
 from accesswatch.streaming.sinks import FolderSink, Sink
@@ -32,18 +31,15 @@ class MonitorJob(StreamJob):
         lateness_secs: int | None = None,
     ):
         super().__init__(spark, folder)
+        self.name = monitor.name
         self.monitor = monitor
         self.sink = sink or FolderSink(f"{folder}/results")
         self.lateness_secs = lateness_secs
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         events = self.monitor.watched(message_events(messages, self.monitor.fields))
-        if self.lateness_secs is not None:
-            # A single time from the far future would push the watermark past every honest event.
-            plausible = events.where(lag_secs() >= -MAX_CLOCK_LEAD_SECS)
-            events = plausible.withWatermark("event_time", f"{self.lateness_secs} seconds")
-        updates = encode_results(self.monitor.evaluate(events), self.monitor)
-        return {self.monitor.name: self.sink.writer(updates).outputMode("update")}
+        updates = encode_results(self.monitor.evaluate(limit_lateness(events, self.lateness_secs)), self.monitor)
+        return {self.name: self.sink.writer(updates).outputMode("update")}
 
     def updates(self) -> DataFrame:
         """Every published message in the monitor's own columns, with the sink's ``sequence``."""

@@ -8,7 +8,7 @@ from accesswatch.functions.periods import DAY, arrival_sec, floor_to
 from accesswatch.monitors.rules import CLIENT_BURSTS, CountMonitor
 from accesswatch.operators.joins import null_safe_join
 from accesswatch.session import cached
-from accesswatch.sources.events import message_events
+from accesswatch.sources.events import limit_lateness, message_events
 from accesswatch.storage.table import Table
 from accesswatch.streaming.runtime import StreamJob
 
@@ -71,18 +71,28 @@ class NotificationJob(StreamJob):
     into the pauses of its first attempt.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, pause_secs: int = 300, monitor: CountMonitor = CLIENT_BURSTS):
+    name = "alert_notifications"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        pause_secs: int = 300,
+        monitor: CountMonitor = CLIENT_BURSTS,
+        lateness_secs: int | None = None,
+    ):
         super().__init__(spark, folder)
         self.pause_secs = pause_secs
         self.monitor = monitor
+        self.lateness_secs = lateness_secs
         schema = "client_ip string, notified_sec bigint, notice_no bigint, day_start bigint"
         self.notices = Table(spark, f"{folder}/notices", schema, "day_start")
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        events = self.monitor.watched(message_events(messages, self.monitor.fields))
+        events = limit_lateness(self.monitor.watched(message_events(messages, self.monitor.fields)), self.lateness_secs)
         arrivals = events.select("client_ip", "event_sec", "event_time", arrival_sec().alias("arrival"))
         both = self.monitor.evaluate(events).drop("window_end").unionByName(arrivals, allowMissingColumns=True)
-        return {"notifications": both.writeStream.outputMode("update").foreachBatch(self.store)}
+        return {self.name: both.writeStream.outputMode("update").foreachBatch(self.store)}
 
     def store(self, batch: DataFrame, _batch_id: int) -> None:
         """``batch`` mixes the alerts that changed with the events that changed them."""

@@ -6,8 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from accesswatch.functions.periods import HOUR, floor_to
 from accesswatch.functions.statuses import SERVER_ERROR, SUCCESS
+from accesswatch.operators.windows import Windows
 from accesswatch.session import cached
-from accesswatch.sources.events import message_events
+from accesswatch.sources.events import limit_lateness, message_events
 from accesswatch.sources.tables import POSITION, POSITION_SCHEMA
 from accesswatch.storage.table import Table
 from accesswatch.streaming.runtime import StreamJob
@@ -16,42 +17,45 @@ from accesswatch.streaming.runtime import StreamJob
 RECOVERY_SECS = 30
 
 _CALL = ["client_ip", "host", "method"]
+_BLOCKS = Windows(size=2 * RECOVERY_SECS, hop=RECOVERY_SECS)
 
 
 def success_masks(events: DataFrame) -> DataFrame:
-    """Per call and block of 30 seconds with a failure, a bit for each second of it and the next with a success.
+    """For each call's minute-long ``block`` with a failure in its first half, a bit per second with a success.
 
     A stream-stream join would keep every success and pair it with every failure nearby. This state is two numbers
     per call and block. Each failure also gets a row of its own, the only kind that has a ``position``.
     """
-    failed = SERVER_ERROR.matches()
-    own_block = floor_to("event_sec", RECOVERY_SECS)
-    position = F.when(failed, F.struct(*POSITION, "event_sec")).alias("position")
-    entries = F.array(
-        F.struct(own_block.alias("block"), F.lit(None).alias("position")),
-        F.struct(F.when(failed, own_block).otherwise(own_block - RECOVERY_SECS).alias("block"), position),
-    )
-    second_bit = F.expr("shiftleft(1L, int(event_sec - block))")
+    failed = SERVER_ERROR.matches() & (F.col("offset") < RECOVERY_SECS)
+    own_row = F.when(failed, F.struct(*POSITION, "event_sec"))
+    success_bit = F.when(failed, 0).otherwise(F.expr("shiftleft(1L, offset)"))
     return (
         events.dropna(subset=_CALL)
+        .withColumn("block", _BLOCKS.column())
+        .withColumn("offset", (F.col("event_sec") - F.unix_seconds("block.start")).cast("int"))
         .where(failed | SUCCESS.matches())
-        .select("*", F.inline(entries))
+        .withColumn("position", F.explode_outer(F.when(failed, F.array(F.lit(None), own_row))))
         .groupBy(*_CALL, "block", "position")
-        .agg(F.bit_or(F.when(failed, 0).otherwise(second_bit)).alias("successes"), F.bool_or(failed).alias("failed"))
+        .agg(F.bit_or(success_bit).alias("successes"), F.bool_or(failed).alias("failed"))
         .where("failed")
+        .withColumn("block", F.unix_seconds("block.start"))
     )
 
 
 def _secs_to_next_success() -> Column:
     ahead = F.expr(f"shiftright(successes, int(event_sec - block) + 1) & {2**RECOVERY_SECS - 1}")
+    # Subtracting one flips every bit up to the lowest that is set, so their number is that bit's place.
     return F.when(ahead != 0, F.bit_count(ahead.bitwiseXOR(ahead - 1)))
 
 
 class RetryRecoveryJob(StreamJob):
     """Keeps a table of 5xx responses, each with the seconds until the same call succeeded, if within 30."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    name = "retry_recovery"
+
+    def __init__(self, spark: SparkSession, folder: str, lateness_secs: int | None = None):
         super().__init__(spark, folder)
+        self.lateness_secs = lateness_secs
         schema = (
             f"{POSITION_SCHEMA}, client_ip string, host string, method string, event_sec bigint,"
             " recovery_secs bigint, hour_start bigint"
@@ -59,9 +63,9 @@ class RetryRecoveryJob(StreamJob):
         self.failures = Table(spark, f"{folder}/failures", schema, "hour_start")
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        changes = success_masks(message_events(messages, [*_CALL, "status"]))
-        changes = changes.withColumn("hour_start", floor_to("block", HOUR))
-        return {"retry_recovery": changes.writeStream.outputMode("update").foreachBatch(self.store)}
+        events = limit_lateness(message_events(messages, [*_CALL, "status"]), self.lateness_secs)
+        changes = success_masks(events).withColumn("hour_start", floor_to("block", HOUR))
+        return {self.name: changes.writeStream.outputMode("update").foreachBatch(self.store)}
 
     def store(self, changes: DataFrame, _batch_id: int) -> None:
         """Add the new failures, and revise those whose block has changed."""

@@ -59,6 +59,8 @@ class RunOptions:
 class StreamJob(ABC):
     """A job that turns messages into stored results. Started again on the same folder, it resumes."""
 
+    name: str
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)

@@ -32,6 +32,8 @@ class SessionJob(StreamJob):
     stored cut at midnight, so a batch changes only the days of its own events; reading joins the pieces again.
     """
 
+    name = "client_sessions"
+
     def __init__(self, spark: SparkSession, folder: str, gap_secs: int = 300, rewrite_every: int = 16):
         super().__init__(spark, folder)
         self.gap_secs = gap_secs
@@ -41,7 +43,7 @@ class SessionJob(StreamJob):
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         fields = ["client_ip", "host", "status"]
         events = message_events(messages, fields).dropna(subset=["client_ip"]).select(*fields, "event_sec")
-        return {"sessions": events.writeStream.foreachBatch(self.store)}
+        return {self.name: events.writeStream.foreachBatch(self.store)}
 
     def store(self, events: DataFrame, batch_id: int) -> None:
         query_id = running_query_id(events.sparkSession)

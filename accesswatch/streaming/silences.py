@@ -23,7 +23,7 @@ class SilenceJob(ChangelogJob):
     null ``heard_again``, until the server returns.
     """
 
-    name = "silences"
+    name = "silent_servers"
     schema = "server string, last_heard bigint, heard_again bigint, silent_secs bigint"
     keys = ("server", "last_heard")
 

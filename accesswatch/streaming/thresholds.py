@@ -14,7 +14,6 @@ from accesswatch.functions.statuses import CLIENT_ERROR
 from accesswatch.monitors.rules import HOST_ERRORS
 from accesswatch.operators.joins import null_safe_join
 from accesswatch.operators.windows import Windows, window_aggregate
-from accesswatch.sources.events import message_events
 from accesswatch.storage.table import Table
 from accesswatch.streaming.aggregates import ChangelogJob
 
@@ -40,12 +39,12 @@ class HostLimitJob(ChangelogJob):
     schema = "window_start bigint, host string, count bigint, threshold int"
     keys = ("window_start", "host")
 
-    def __init__(self, spark: SparkSession, folder: str, limits: DataFrame):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, limits: DataFrame, lateness_secs: int | None = None):
+        super().__init__(spark, folder, lateness_secs)
         self.periods = limit_periods(limits, HOST_ERRORS.threshold)
 
     def updates(self, messages: DataFrame) -> DataFrame:
-        counts = replace(HOST_ERRORS, threshold=0).evaluate(message_events(messages, HOST_ERRORS.fields))
+        counts = replace(HOST_ERRORS, threshold=0).evaluate(self.events(messages, HOST_ERRORS.fields))
         began = F.timestamp_seconds("window_start")
         in_force = (F.col("valid_from") <= began) & F.coalesce(began < F.col("valid_to"), F.lit(True))
         return (
@@ -72,8 +71,10 @@ class LearnedErrorJob(ChangelogJob):
     )
     keys = ("window_start", "host")
 
-    def __init__(self, spark: SparkSession, folder: str, min_errors: int = 5, max_z: float = 4.0):
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, min_errors: int = 5, max_z: float = 4, lateness_secs: int | None = None
+    ):
+        super().__init__(spark, folder, lateness_secs)
         self.shares = Table(spark, f"{folder}/shares", "host string, usual_share double, edition int", "edition")
         self.min_errors = min_errors
         self.max_z = max_z
@@ -84,7 +85,7 @@ class LearnedErrorJob(ChangelogJob):
         self.shares.append(usual_error_shares(history).withColumn("edition", F.lit(edition)))
 
     def updates(self, messages: DataFrame) -> DataFrame:
-        events = message_events(messages, ["host", "status"]).dropna(subset=["status"])
+        events = self.events(messages, ["host", "status"]).dropna(subset=["status"])
         minutes = window_aggregate(
             events, ["host"], Windows.tumbling(MINUTE), requests=F.count("*"), errors=CLIENT_ERROR.tally()
         )

@@ -25,7 +25,6 @@ class UpsertJob(StreamJob):
     A partition is rewritten once in ``rewrite_every`` batches that touch it; the others only add their own rows.
     """
 
-    name: str
     schema: str
     partition_by: str
     keys: tuple[str, ...]
@@ -49,7 +48,7 @@ class UpsertJob(StreamJob):
 
     def rows(self) -> DataFrame:
         """The stored row of each key, with all of its columns."""
-        return self.table.read_combined(self._newest)
+        return self.table.refresh().read_combined(self._newest)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, self.order)

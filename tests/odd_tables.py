@@ -20,6 +20,7 @@ ODD_HOSTS = [None, "", "H0.example", "caf\xe9", "cafe\u0301", 'a"b\\c', "\x1f\t"
 STATUSES = ["200", "200", "204", "299", "300", "400", "404", "404", "499", "500", "503", "599"]
 ODD_STATUSES = [None, "", "-", "199.9", " 404 ", "4.04e2", "600", "2147483648", "NaN"]
 ODD_REQUEST_TIMES = [None, "-", "0,25", "0.000", "-0.5", "4e-3", "3601.5", "86401", "1f", "Infinity"]
+EXTREME_TIMES = ["999999999999.9", "-999999999999.9"]
 
 
 def _request(rng, second, **fixed):
@@ -61,6 +62,7 @@ def _access_records(rng):
     for tick in range(40):
         second = MIDNIGHT - DAY + 600 * (tick - 20) + rng.randrange(2)
         requests.append(_request(rng, 0, client_ip="10.8.0.1", host="timer.example", **{"@timestamp": str(second)}))
+    requests += [_request(rng, 0, status="304", **{"@timestamp": time}) for time in EXTREME_TIMES]
     return [{**item, "record_id": number, "ts_text": item["@timestamp"]} for number, item in enumerate(requests)]
 
 
@@ -94,6 +96,7 @@ def _messages(rng):
     requests = _storm(rng, MIDNIGHT) + _storm(rng, MIDNIGHT + 400)
     requests += [(second := MIDNIGHT + rng.randrange(-1_700, 1_700), _request(rng, second)) for _ in range(150)]
     requests += [(MIDNIGHT, _request(rng, second)) for second in (-61, 0, MIDNIGHT + 365 * DAY) for _ in range(3)]
+    requests += [(MIDNIGHT, _request(rng, 0, status="503", **{"@timestamp": time})) for time in EXTREME_TIMES]
     lags = [0] * 20 + [-61, -60, 60, 61, 300, 301, 700]
     arrivals = sorted(
         (second + rng.choice(lags) + rng.choice([0, 0.5]), place) for place, (second, _) in enumerate(requests)

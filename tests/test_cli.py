@@ -4,7 +4,7 @@ import pytest
 
 from accesswatch.cli import main
 from accesswatch.plans.catalog import PLANS
-from tests.support import log_line
+from tests.support import T0, log_line
 
 
 def test_monitor_then_count_backfill_and_expire(spark, inbox, job_dir, tmp_path, capsys):
@@ -25,6 +25,12 @@ def test_monitor_then_count_backfill_and_expire(spark, inbox, job_dir, tmp_path,
     assert "|access|    1|" in capsys.readouterr().out
 
 
+def test_stream_runs_a_job_with_its_parameters(spark, inbox, job_dir, capsys):
+    inbox.deliver([log_line(0), log_line(400)])
+    main(["stream", "client_sessions", inbox.topic.path, job_dir, "--set", "gap_secs=400"])
+    assert f"{T0}| {T0 + 400}|       2|" in capsys.readouterr().out
+
+
 def test_run_passes_parameters_and_saves_the_result(spark, odd_dir, tmp_path):
     saved = str(tmp_path / "found")
     main(["run", "archive_search", odd_dir, "--set", "path_term=sys", "--set", "agent_term=none", "--save", saved])

@@ -37,15 +37,25 @@ def test_replace_touches_only_the_partitions_it_is_given(open_table, rows):
     assert_rows(open_table().read([2, 9]), [("d", 4, 2)])
 
 
-def test_insert_missing_keeps_stored_rows_and_commits_nothing_twice(open_table, rows):
+def test_adding_missing_rows_keeps_stored_rows_and_commits_nothing_twice(open_table, rows):
     table = open_table()
-    table.insert_missing(rows(("a", 1, 1), ("a", 1, 1)), ["key"])
+    table.append(table.missing(rows(("a", 1, 1), ("a", 1, 1)), ["key"]))
     for _ in range(2):
-        table.insert_missing(rows(("a", 9, 1), ("b", 2, 1)), ["key"])
+        table.append(table.missing(rows(("a", 9, 1), ("b", 2, 1)), ["key"]))
     assert_rows(table.read(), [("a", 1, 1), ("b", 2, 1)])
     assert table.version == 2
 
 
+def test_many_appends_leave_few_folders(spark, open_table, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr("accesswatch.storage.table.WRITES_PER_TIER", 2)
+    appended = [("a", amount, 1) for amount in range(5)]
+    for row in appended:
+        open_table().append(rows(row))
+    stored = Table.open(spark, str(tmp_path)).read()
+    assert_rows(stored, appended)
+    assert len(stored.inputFiles()) == 2
+
+
 @pytest.mark.parametrize("max_writes", [1, 2])
 def test_upsert_combines_with_stored_rows(open_table, rows, max_writes):
     open_table().upsert(rows(("old", 7, 0)), add_up, max_writes)
@@ -59,14 +69,14 @@ def test_upsert_combines_with_stored_rows(open_table, rows, max_writes):
 
 
 def test_a_write_that_dies_before_its_commit_changes_nothing(open_table, rows, monkeypatch):
-    open_table().append(rows(("a", 1, 1)), marks={"input": 1})
+    open_table().upsert(rows(("a", 1, 1)), add_up, marks={"input": 1})
 
     def die(*_):
         raise OSError("storage went away")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Location, "add_file", die)
-        open_table().replace(rows(("b", 2, 1)), marks={"input": 2})
+        open_table().upsert(rows(("a", 2, 1)), add_up, marks={"input": 2})
     assert_rows(open_table().read(), [("a", 1, 1)])
     assert open_table().marks == {"input": 1}
 

@@ -7,21 +7,23 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from accesswatch.plans.definitions import definition
 from accesswatch.sources.log_files import LogFiles
-from accesswatch.sources.tables import read_table, table_path
-from accesswatch.streaming.aggregates import LateAlertsJob
+from accesswatch.sources.tables import MESSAGE_SCHEMA, read_table, table_path
+from accesswatch.streaming.aggregates import ActiveClientsJob, LateAlertsJob, SuccessHistoryJob
 from accesswatch.streaming.closed_minutes import ClosedMinutesJob
 from accesswatch.streaming.ingest import ArchiveJob, IngestJob, LogFileJob, ResendFilterJob
 from accesswatch.streaming.notifications import NotificationJob
 from accesswatch.streaming.retries import RetryRecoveryJob
-from accesswatch.streaming.runtime import run
+from accesswatch.streaming.runtime import replay, run, running
 from accesswatch.streaming.sessions import SessionJob
 from accesswatch.streaming.silences import SilenceJob
 from accesswatch.streaming.thresholds import HostLimitJob, LearnedErrorJob
 from accesswatch.streaming.upserts import ClientDocumentsJob, LatestResultsJob
-from tests.support import SMALL_STATE, T0, assert_matches_sql, assert_rows, event, event_frame, log_line
+from tests.support import SMALL_STATE, T0, assert_matches_sql, assert_rows, event, event_frame, frame, log_line, message
 
 ANY_ORDER = {
     "stream_archive_documents": ArchiveJob,
@@ -84,6 +86,28 @@ def test_host_limits_apply_across_restarts(spark, odd_dir, inbox, job_dir):
     assert_matches_sql(feed_in_parts(inbox, job, stored(odd_dir)), odd_dir, definition("stream_host_limit_alerts"))
 
 
+@pytest.mark.parametrize("job_type", [ActiveClientsJob, LateAlertsJob, NotificationJob, RetryRecoveryJob])
+def test_limited_lateness_lets_a_job_forget_old_windows(spark, inbox, job_dir, job_type):
+    inbox.deliver([(log_line(second, status=status), second) for second in (0, 6_000) for status in (200, 503)])
+    with running([job_type(spark, job_dir, lateness_secs=60)], inbox.topic, SMALL_STATE) as (query,):
+        query.awaitTermination()
+        filled, emptied = (progress.stateOperators[0].numRowsTotal for progress in query.recentProgress)
+    assert filled == 2 * emptied
+
+
+def test_an_interrupted_replay_goes_on_with_the_periods_that_are_left(spark, job_dir):
+    class Interrupted(SuccessHistoryJob):
+        def updates(self, messages):
+            return super().updates(messages).where(F.assert_true(F.col("count") != 2).isNull())
+
+    messages = frame(spark, [message(period, log_line(0), 900 * period) for period in range(4)], MESSAGE_SCHEMA)
+    with pytest.raises(StreamingQueryException):
+        replay(Interrupted(spark, job_dir), messages, 900, SMALL_STATE)
+    job = SuccessHistoryJob(spark, job_dir)
+    replay(job, messages, 900, SMALL_STATE)
+    assert_rows(job.results(), [(T0 + 900 * period, T0, "XA", period + 1) for period in range(4)])
+
+
 def test_a_replay_under_a_new_checkpoint_adds_no_document(spark, inbox, job_dir, tmp_path):
     inbox.feed(ArchiveJob(spark, job_dir), [b'{"unknown":  1}', b'{"unknown":  1}', None])
     shutil.copytree(Path(job_dir) / "archive", tmp_path / "again" / "archive")
