@@ -15,7 +15,10 @@ from accesswatch.functions.documents import (
     tagged_string,
     tagged_type,
 )
+from accesswatch.functions.numbers import finite_number
 from accesswatch.functions.periods import arrival_sec
+from accesswatch.functions.statuses import ANY_ERROR
+from accesswatch.sources.events import parse_messages
 
 
 def count_documents(documents: DataFrame) -> DataFrame:
@@ -63,5 +66,27 @@ def search(documents: DataFrame, path_term: str, agent_term: str) -> DataFrame:
     )
 
 
+def endpoint_report(documents: DataFrame) -> DataFrame:
+    """Requests, errors, time, size and cache hits per host and endpoint, from the documents that log a ``path``.
+
+    An endpoint is a path without its query, and with ``{n}`` for each number: ``/v2/parcels/{n}``.
+    """
+    fields = ["host", "status", "request_time", "path", "bytes_sent", "cached"]
+    may_have_path = F.col("payload").contains('"path"') | F.col("payload").contains("\\")
+    endpoint = F.regexp_replace(F.substring_index("path", "?", 1), r"(?<!\w)[0-9]+(?!\w)", "{n}")
+    return (
+        parse_messages(documents.where(may_have_path), fields, "payload")
+        .dropna(subset=["path"])
+        .groupBy("host", endpoint.alias("endpoint"))
+        .agg(
+            F.count("*").alias("requests"),
+            ANY_ERROR.tally().alias("errors"),
+            F.avg("request_time").alias("avg_request_time"),
+            F.avg(finite_number(F.col("bytes_sent"), "double")).alias("avg_bytes_sent"),
+            F.avg(F.expr("CASE cached WHEN 'true' THEN 1 WHEN 'false' THEN 0 END")).alias("cached_share"),
+        )
+    )
+
+
 def _contains(text: Column, term: str) -> Column:
     return text.rlike(f"(?i){re.escape(term)}")

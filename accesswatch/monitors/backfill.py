@@ -14,15 +14,17 @@ from accesswatch.storage.scratch import materialize
 from accesswatch.storage.table import Table
 
 
-def backfill(documents: DataFrame, folder: str, monitors: Sequence[Monitor] = MONITORS) -> dict[Monitor, Table]:
-    """Rebuild one table per monitor from archived documents, each topic apart. Earlier results are replaced.
-
-    Parsing is most of the work, so it is done once for all monitors.
-    """
-    spark = documents.sparkSession
+def archived_events(documents: DataFrame, monitors: Sequence[Monitor] = MONITORS) -> DataFrame:
+    """The events in archived documents. Parsing is most of the work, so it is done once for all monitors."""
     fields = sorted({field for monitor in monitors for field in monitor.fields})
     parsed = parse_messages(documents, fields, "payload").select("topic", "event_sec", *fields)
-    events = timed(materialize(parsed, "events"))
+    return timed(materialize(parsed, "events"))
+
+
+def backfill(documents: DataFrame, folder: str, monitors: Sequence[Monitor] = MONITORS) -> dict[Monitor, Table]:
+    """Rebuild one table per monitor from archived documents, each topic apart. Earlier results are replaced."""
+    spark = documents.sparkSession
+    events = archived_events(documents, monitors)
 
     def rebuild(monitor: Monitor) -> Table:
         results = monitor.evaluate(events, within=["topic"]).withColumn("day_start", floor_to("window_start", DAY))

@@ -58,19 +58,19 @@ def merge_spans_within(
 def merge_spans(
     spans: DataFrame,
     keys: Sequence[str],
-    overhang: int,
+    overhang: int | None,
     measures: Mapping[str, Aggregate] | None = None,
     block: int = DAY,
 ) -> DataFrame:
     """Merge each key's spans that overlap or touch, through chains of any length.
 
-    No span may reach more than ``overhang`` seconds past the block in which it starts; the longest span's length
-    is always enough. ``measures`` maps columns to aggregates that can be applied to their own results, such as
-    ``F.sum``. Spans are merged within blocks first; only the few results close enough to a block's edge to go on
-    beyond it then meet in one group per key.
+    Spans are merged within blocks first. Only those results that may go on beyond their block then meet in one
+    group per key. To tell which, ``overhang`` says how far a span can reach past the block in which it starts. The
+    longest span's length is always enough; with None, all results meet. ``measures`` maps columns to aggregates
+    that can be applied to their own results, such as ``F.sum``.
     """
     local = merge_spans_within(spans.withColumn("block", floor_to("start", block)), [*keys, "block"], measures)
-    finished = (F.col("start") > F.col("block") + overhang) & (F.col("end") < F.col("block") + block)
+    finished = (F.col("start") > F.col("block") + F.lit(overhang)) & (F.col("end") < F.col("block") + block)
     regrouped = local.withColumn("block", F.when(finished, F.col("block")))
     return merge_spans_within(regrouped, [*keys, "block"], measures).drop("block")
 

@@ -41,6 +41,11 @@ def archive_search(
     return inspection.search(_archived(spark, data_dir), path_term, agent_term)
 
 
+def archive_endpoint_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic, errors and cache hits per endpoint, from archived fields that the monitors never see."""
+    return inspection.endpoint_report(_archived(spark, data_dir))
+
+
 def archive_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition, the messages that the archive has intact, has damaged, missed or not reached yet."""
     return audit.reconcile(_archived(spark, data_dir), _live(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accesswatch.analyses import bots, episodes, networks, rate_limits
+from accesswatch.analyses import blocklist, bots, episodes, networks, rate_limits
 from accesswatch.sources.tables import read_table, stored_events
 
 
@@ -16,6 +16,13 @@ def burst_client_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.bursting_networks(stored_events(spark, data_dir), read_table(spark, data_dir, "network_ranges"))
 
 
+def client_blocklist(spark: SparkSession, data_dir: str, first_ban_secs: int = 600) -> DataFrame:
+    """Escalating bans for untrusted bursting clients, with the requests that each ban would have blocked."""
+    events = stored_events(spark, data_dir)
+    bans = blocklist.ban_periods(events, read_table(spark, data_dir, "network_ranges"), first_ban_secs)
+    return blocklist.ban_impact(events, bans)
+
+
 def subnet_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts spread over a /24 range whose addresses each stay under the client threshold."""
     return networks.subnet_bursts(stored_events(spark, data_dir))

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesswatch.archive.inspection import count_documents
+from accesswatch.monitors.audit import audit_results
+from accesswatch.monitors.backfill import archived_events
 from accesswatch.monitors.rules import CLIENT_BURSTS, COUNTRY_SUCCESSES, HOST_ERRORS, HOST_LATENCY, in_common_columns
 from accesswatch.operators.joins import union_all
 from accesswatch.sources.tables import read_table, stored_events, table_path, tasks_to_fill_cores
@@ -40,6 +42,12 @@ def _replayed(job: StreamJob, data_dir: str, **options: int) -> DataFrame:
     return job.results()
 
 
+def _run_standard_jobs(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[list[MonitorJob], ArchiveJob]:
+    monitor_jobs, archive_job = standard_jobs(spark, output_folder(spark, out_dir))
+    run([*monitor_jobs, archive_job], _topic(spark, data_dir))
+    return monitor_jobs, archive_job
+
+
 def stream_client_burst_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish an alert for each 20-second window with more than 10 requests of a client."""
     return _caught_up(MonitorJob(spark, output_folder(spark, out_dir), CLIENT_BURSTS), data_dir)
@@ -67,8 +75,7 @@ def stream_archive_documents(spark: SparkSession, data_dir: str, out_dir: str |
 
 def run_all_monitors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the four monitors and the archive side by side, and list their results and the document counts."""
-    monitor_jobs, archive_job = standard_jobs(spark, output_folder(spark, out_dir))
-    run([*monitor_jobs, archive_job], _topic(spark, data_dir))
+    monitor_jobs, archive_job = _run_standard_jobs(spark, data_dir, out_dir)
     results = union_all(in_common_columns(job.results(), job.monitor) for job in monitor_jobs)
     documents = count_documents(archive_job.results()).select(
         F.lit(archive_job.name).alias("monitor"),
@@ -78,6 +85,13 @@ def run_all_monitors(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return results.unionByName(documents, allowMissingColumns=True).withColumnRenamed("monitor", "job")
 
 
+def live_results_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the five jobs up to date, and count the published results that the archive doesn't bear out."""
+    monitor_jobs, archive_job = _run_standard_jobs(spark, data_dir, out_dir)
+    events = archived_events(archive_job.results())
+    return union_all(audit_results(job.results(), events, job.monitor) for job in monitor_jobs)
+
+
 def stream_bounded_state_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, lateness_secs: int = 600
 ) -> DataFrame:

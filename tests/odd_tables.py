@@ -147,7 +147,7 @@ def write_odd_tables(data_dir, seed=1):
     archive = _archive(rng, messages)
     rng.shuffle(messages)
     limit_times = [None, *(moment(MIDNIGHT + shift) for shift in (-DAY, -20, 0.5, 400, DAY))]
-    cidrs = ["0.0.0.0/0", "10.0.0.0/8", "10.1.7.99/24", "10.1.7.0/32"]
+    cidrs = ["0.0.0.0/0", "10.0.0.0/15", "10.1.7.99/24", "10.1.7.0/32"]
     cidrs += ["10.1.7.0/33", "10.1.7.0/08", "10.9.0.1", "::/0", None]
     label_times = [moment(MIDNIGHT + DAY * days) for days in range(3)]
     return write_tables(
@@ -167,5 +167,6 @@ def write_odd_tables(data_dir, seed=1):
         network_ranges=[
             (rng.choice(cidrs), rng.choice(["b", "a", "\uff21", "\U0001f600", None]), rng.choice([True, False, None]))
             for _ in range(40)
-        ],
+        ]
+        + [("10.9.0.0/16", "strangers", False)],
     )
