@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from accesswatch.analyses.episodes import alert_spans
 from accesswatch.analyses.networks import with_network
-from accesswatch.functions.periods import DAY
+from accesswatch.functions.periods import DAY, HOUR
 from accesswatch.functions.statuses import SUCCESS
 from accesswatch.monitors.rules import CLIENT_BURSTS, CountMonitor
 from accesswatch.operators.joins import null_safe_join
@@ -22,7 +22,7 @@ def ban_periods(
     A ban begins when an episode's first alert window closes, and outlasts the episode by ``first_ban_secs``. That
     time doubles, up to a day, for each of the client's episodes that began in the day before.
     """
-    episodes = materialize(alert_spans(events.dropna(subset=["client_ip"]), monitor), "episodes")
+    episodes = alert_spans(events.dropna(subset=["client_ip"]), monitor)
     untrusted = with_network(episodes.select("client_ip").distinct(), ranges).where("NOT trusted").select("client_ip")
     offences = null_safe_join(episodes, untrusted, ["client_ip"], "left_semi")
     earlier = F.count("*").over(Window.partitionBy("client_ip", "block").orderBy("start").rangeBetween(-DAY, -1))
@@ -38,17 +38,14 @@ def ban_periods(
             F.lit(1).alias("episodes"),
         )
     )
-    return merge_spans(bans, ["client_ip"], overhang=None, measures={"episodes": F.sum})
+    return materialize(merge_spans(bans, ["client_ip"], overhang=None, measures={"episodes": F.sum}), "bans")
 
 
 def ban_impact(events: DataFrame, bans: DataFrame) -> DataFrame:
     """Each ban with the requests that it would have turned away, and how many of those had been successes."""
-    seconds = events.groupBy("client_ip", "event_sec").agg(
-        F.count("*").alias("blocked_requests"), SUCCESS.tally().alias("blocked_successes")
-    )
     return (
-        join_spans(seconds, bans, ["client_ip"], block=1_800)
+        join_spans(events, bans, ["client_ip"], block=3 * HOUR)
         .unionByName(bans, allowMissingColumns=True)
         .groupBy("client_ip", F.col("start").alias("banned_from"), F.col("end").alias("banned_until"), "episodes")
-        .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("blocked_requests", "blocked_successes")])
+        .agg(F.count("event_sec").alias("blocked_requests"), SUCCESS.tally().alias("blocked_successes"))
     )

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from accesswatch.monitors.rules import CLIENT_BURSTS, HOST_ERRORS, CountMonitor
 from accesswatch.operators.spans import join_spans, merge_spans
+from accesswatch.storage.scratch import materialize
 
 
 def alert_spans(events: DataFrame, monitor: CountMonitor) -> DataFrame:
     """Each key's alert windows, merged where they overlap or touch, as spans with ``start`` and ``end``.
 
     A span has its number of ``alert_windows``, their ``peak_count`` and the first window with it as ``peak_start``.
+    The spans are stored, so that Spark knows their size and needn't shuffle the events to join a few of them.
     """
     alerts = monitor.evaluate(events).select(
         monitor.key,
@@ -20,17 +22,17 @@ def alert_spans(events: DataFrame, monitor: CountMonitor) -> DataFrame:
         F.struct("count", (-F.col("window_start")).alias("earliness")).alias("peak"),
     )
     merged = merge_spans(alerts, [monitor.key], monitor.windows.size, {"alert_windows": F.sum, "peak": F.max})
-    return merged.withColumns({"peak_count": F.col("peak.count"), "peak_start": -F.col("peak.earliness")}).drop("peak")
+    spans = merged.withColumns({"peak_count": F.col("peak.count"), "peak_start": -F.col("peak.earliness")})
+    return materialize(spans.drop("peak"), "spans")
 
 
 def burst_episodes(events: DataFrame, monitor: CountMonitor = CLIENT_BURSTS) -> DataFrame:
     """One row per unbroken stretch of a client's alerts, with the requests that the client made during it."""
     episode = [monitor.key, "start", "end", "alert_windows", "peak_count", "peak_start"]
-    seconds = monitor.watched(events).groupBy(monitor.key, "event_sec").count()
     return (
-        join_spans(seconds, alert_spans(events, monitor), [monitor.key])
+        join_spans(monitor.watched(events), alert_spans(events, monitor), [monitor.key])
         .groupBy(*episode)
-        .agg(F.sum("count").alias("requests"))
+        .agg(F.count("*").alias("requests"))
         .withColumnsRenamed({"start": "episode_start", "end": "episode_end"})
     )
 

@@ -82,7 +82,7 @@ def endpoint_report(documents: DataFrame) -> DataFrame:
             F.count("*").alias("requests"),
             ANY_ERROR.tally().alias("errors"),
             F.avg("request_time").alias("avg_request_time"),
-            F.avg(finite_number(F.col("bytes_sent"), "double")).alias("avg_bytes_sent"),
+            F.avg(finite_number("bytes_sent", "double")).alias("avg_bytes_sent"),
             F.avg(F.expr("CASE cached WHEN 'true' THEN 1 WHEN 'false' THEN 0 END")).alias("cached_share"),
         )
     )

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesswatch.archive.store import with_segment
 from accesswatch.functions.periods import HOUR, MINUTE, floor_to
 from accesswatch.sources.events import parse_messages
-from accesswatch.sources.tables import POSITION, POSITION_SCHEMA
+from accesswatch.sources.tables import POSITION_SCHEMA
+from accesswatch.storage.positions import at_new_positions, with_segment
 from accesswatch.storage.table import Table
 
 _LEDGER = f"{POSITION_SCHEMA}, event_sec bigint, host string, request_time float, delivery int, segment bigint"
@@ -44,7 +44,7 @@ class LatencyMetrics:
 
     def record(self, documents: DataFrame) -> None:
         """Enter unseen positions in the ledger. Documents that are already there are not even parsed."""
-        unseen = self.ledger.missing(with_segment(documents), POSITION)
+        unseen = at_new_positions(with_segment(documents), self.ledger)
         entries = parse_messages(unseen, ["host", "request_time"], "payload")
         self.ledger.append(entries.withColumn("delivery", F.lit(self.ledger.version + 1)))
 

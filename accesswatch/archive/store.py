@@ -4,28 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesswatch.functions.documents import document_id, message_text
-from accesswatch.functions.periods import arrival_sec, floor_to
+from accesswatch.functions.periods import arrival_sec
 from accesswatch.sources.tables import DOCUMENT_SCHEMA, POSITION
+from accesswatch.storage.positions import at_new_positions, with_segment
 from accesswatch.storage.scratch import materialize
 from accesswatch.storage.table import READER_GRACE_SECS, Table
 
-OFFSETS_PER_SEGMENT = 2**24
-
 
 def as_documents(messages: DataFrame) -> DataFrame:
     """Messages with their bytes as ``payload`` text. Nothing is parsed, so nothing is lost or refused."""
     return messages.select(*POSITION, "appended_at", message_text(F.col("value")).alias("payload"))
 
 
-def with_segment(rows: DataFrame) -> DataFrame:
-    """Add the ``segment``, a range of offsets.
-
-    It follows from the position alone, so a copy always meets its original. And as offsets rise with time, new
-    messages touch only the newest segments and expiry only the oldest.
-    """
-    return rows.withColumn("segment", floor_to("msg_offset", OFFSETS_PER_SEGMENT))
-
-
 class Archive:
     """A table with at most one document per position."""
 
@@ -35,7 +25,7 @@ class Archive:
     def add(self, documents: DataFrame, origin: str) -> None:
         """Store the documents at positions not yet taken, labelled with their ``origin``. Safe to repeat."""
         labelled = with_segment(documents).withColumn("origin", F.lit(origin))
-        self.table.append(self.table.missing(labelled, POSITION))
+        self.table.append(at_new_positions(labelled, self.table))
 
     def read(self) -> DataFrame:
         """All documents, with their ``doc_id``."""

@@ -1,46 +1,55 @@
-"""Lenient conversion of log text to numbers.
+"""Lenient conversion of log text to numbers. Each function takes a text column's name, quoted as in SQL.
 
 A number is ASCII decimal text with an optional sign, fraction and exponent, and with any spaces around
 it. Everything else is null. Plain casts won't do: they raise errors in ANSI mode, accept text such as
-``NaN`` or ``1f``, and round long fractions up into the next whole number.
+``NaN`` or ``1f``, and carry long fractions over into the next whole number.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
-
 MAX_EPOCH_DIGITS = 12
 
+_NUMBER = r"r'\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z'"
+
+
+def _plain_number(max_digits: int) -> str:
+    """The pattern of nearly all real values, which can take a short cut: digits, and perhaps a fraction."""
+    return rf"r'\A[0-9]{{1,{max_digits}}}+(?:\.[0-9]*+)?\z'"
 
-def whole_number(text: Column, max_digits: int) -> Column:
-    """The number cut toward zero as BIGINT, or null if it has more than ``max_digits`` (up to 14) digits."""
-    plain = rf"\A[0-9]{{1,{max_digits}}}+(?:\.[0-9]*+)?\z"
-    general = _cut_exactly(text).try_cast(f"decimal({max_digits}, 0)").cast("bigint")
-    return F.when(text.rlike(plain), F.substring_index(text, ".", 1).cast("bigint")).when(text.rlike(_NUMBER), general)
 
+def whole_number(text: str, max_digits: int) -> Column:
+    """The number cut toward zero as BIGINT, or null if it has more than ``max_digits`` (up to 14) digits.
 
-def _cut_exactly(number: Column) -> Column:
-    """Cut by way of a double. If that rounded up to a whole number, its digits no longer lead the text's."""
-    nearest = number.try_cast("double")
-    written_digits = F.ltrim(F.replace(number, F.lit(".")), F.lit(" +-0"))
-    whole_digits = F.btrim(nearest.try_cast("bigint").cast("string"), F.lit("-0"))
-    return (nearest * F.when(written_digits.startswith(whole_digits), 1.0).otherwise(1 - 1e-15)).try_cast("bigint")
+    Unusual notations go by way of the nearest double. Where that is the next whole number up, its digits no longer
+    lead those of the text, and it is nudged back before the cut.
+    """
+    nearest = f"try_cast({text} AS double)"
+    text_digits = f"trim(LEADING ' +-0' FROM replace({text}, '.'))"
+    nearest_digits = f"trim(BOTH '-0' FROM string(try_cast({nearest} AS bigint)))"
+    cut = f"try_cast({nearest} * if(startswith({text_digits}, {nearest_digits}), 1, 1 - 1e-15) AS bigint)"
+    return F.expr(f"""
+        CASE WHEN {text} RLIKE {_plain_number(max_digits)} THEN bigint(substring_index({text}, '.', 1))
+             WHEN {text} RLIKE {_NUMBER} THEN bigint(try_cast({cut} AS decimal({max_digits}, 0)))
+        END
+    """)
 
 
-def status_code(text: Column) -> Column:
+def status_code(text: str) -> Column:
     """An HTTP status as INT: ``'200.7'`` is 200, and a number outside 32 bits is null."""
     return whole_number(text, 10).try_cast("int")
 
 
-def epoch_second(text: Column) -> Column:
+def epoch_second(text: str) -> Column:
     """Fractional epoch seconds as whole ones. Epoch milliseconds have too many digits and are null."""
     return whole_number(text, MAX_EPOCH_DIGITS)
 
 
-def finite_number(text: Column, data_type: str = "float") -> Column:
+def finite_number(text: str, data_type: str = "float") -> Column:
     """The nearest FLOAT or DOUBLE, or null if the number overflows that type."""
-    value = text.try_cast(data_type)
-    # Without an exponent it takes 39 digits to overflow, so ordinary values are converted only once.
-    plain = r"\A[0-9]{1,38}+(?:\.[0-9]*+)?\z"
-    return F.when(text.rlike(plain) | (text.rlike(_NUMBER) & (F.abs(value) < float("inf"))), value)
+    nearest = f"try_cast({text} AS {data_type})"
+    return F.expr(f"""
+        CASE WHEN {text} RLIKE {_plain_number(38)} OR ({text} RLIKE {_NUMBER} AND abs({nearest}) < double('inf'))
+             THEN {nearest}
+        END
+    """)

@@ -14,9 +14,9 @@ def audit_results(published: DataFrame, events: DataFrame, monitor: Monitor) ->
 
     Redelivered messages show as ``differing`` values and ``spurious`` alerts, dropped ones as ``missing`` results.
     """
-    group, measure = ["window_start", monitor.key], F.col(monitor.measure).cast("double")
-    live = published.select(*group, F.lit(True).alias("is_live"), measure.alias("live"))
-    batch = monitor.evaluate(events).select(*group, F.lit(True).alias("is_due"), measure.alias("due"))
+    group = ["window_start", monitor.key]
+    live = published.select(*group, F.lit(True).alias("is_live"), monitor.value.alias("live"))
+    batch = monitor.evaluate(events).select(*group, F.lit(True).alias("is_due"), monitor.value.alias("due"))
     close = F.abs(F.col("live") - F.col("due")) <= _TOLERANCE * F.abs("due")
     outcome = (
         F.when(F.col("is_live").isNull(), "missing")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from accesswatch.functions.documents import json_object
 from accesswatch.functions.numbers import finite_number
-from accesswatch.monitors.rules import MONITORS, Monitor
+from accesswatch.monitors.rules import Measure, Monitor
 
 _FORMAT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX", "ignoreNullFields": "true"}
 _TIME = r"\A(?:[0-9]{4}|[+-][0-9]{4,5})-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z"
@@ -23,26 +23,24 @@ def encode_results(results: DataFrame, monitor: Monitor) -> DataFrame:
     window = F.struct(
         F.timestamp_seconds("window_start").alias("start"), F.timestamp_seconds("window_end").alias("end")
     )
-    message = F.struct(window.alias("window"), monitor.key, F.col(monitor.measure).alias(monitor.message_field))
-    return results.select(F.to_json(message, _FORMAT).alias("value"))
+    measures = [F.col(measure.column).alias(measure.message_field) for measure in monitor.measures]
+    return results.select(F.to_json(F.struct(window.alias("window"), monitor.key, *measures), _FORMAT).alias("value"))
 
 
-def decode_results(messages: DataFrame, monitors: Sequence[Monitor] = MONITORS) -> DataFrame:
-    """Replace ``value`` by ``window_start, window_end, group_key, measure``. Messages without a window are skipped.
+def decode_results(messages: DataFrame, keys: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
+    """Replace ``value`` by ``window_start``, ``window_end``, the wanted keys, and the wanted measures as DOUBLE.
 
-    The key and the measure are the first that a message has among those of ``monitors``.
+    Messages without a well-formed window are skipped.
     """
-    keys = list(dict.fromkeys(monitor.key for monitor in monitors))
-    measures = list(dict.fromkeys(monitor.message_field for monitor in monitors))
-    fields = ", ".join(f"`{name}`: string" for name in keys + measures)
+    fields = ", ".join(f"`{name}`: string" for name in [*keys, *(measure.message_field for measure in measures)])
     parsed = json_object(F.col("value").cast("string"), f"struct<window: struct<start: string, end: string>, {fields}>")
-    message = F.col("message")
     decoded = F.struct(
-        _epoch_second(message["window"]["start"]).alias("window_start"),
-        _epoch_second(message["window"]["end"]).alias("window_end"),
-        F.coalesce(*[message[name] for name in keys]).alias("group_key"),
-        F.coalesce(*[finite_number(message[name], "double") for name in measures]).alias("measure"),
+        _epoch_second(F.col("message.window.start")).alias("window_start"),
+        _epoch_second(F.col("message.window.end")).alias("window_end"),
+        *[F.col("message")[key].alias(key) for key in keys],
+        *[finite_number(f"message.`{measure.message_field}`", "double").alias(measure.column) for measure in measures],
     )
+    # The generator keeps the filter from being pushed down, where it would parse each message again.
     return (
         messages.withColumn("message", parsed)
         .select("*", F.inline(F.array(decoded)))

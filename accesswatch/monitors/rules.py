@@ -5,8 +5,8 @@ Monitors are frozen dataclasses: ``dataclasses.replace(CLIENT_BURSTS, threshold=
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from typing import ClassVar
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,18 +16,36 @@ from accesswatch.functions.statuses import CLIENT_ERROR, SUCCESS, StatusRange
 from accesswatch.operators.windows import Windows, window_aggregate, window_counts
 
 
+class Measure(NamedTuple):
+    """A number that a monitor reports: its column, that column's type, and its name in result messages."""
+
+    column: str
+    data_type: str
+    message_field: str
+
+
+COUNT = Measure("count", "bigint", "count")
+MEAN_REQUEST_TIME = Measure("avg_request_time", "double", "avg(request_time)")
+
+
 @dataclass(frozen=True)
 class Monitor(ABC):
-    """One number per window and ``key``, over the events with the given ``statuses``, or over all events."""
+    """A result per window and ``key``, over the events with the given ``statuses``, or over all events."""
 
     name: str
     key: str
     windows: Windows
     statuses: StatusRange | None = None
 
-    measure: ClassVar[str]
-    measure_type: ClassVar[str]
-    message_field: ClassVar[str]
+    @property
+    @abstractmethod
+    def measures(self) -> tuple[Measure, ...]:
+        """The numbers in each result. The last is the one that the monitor is about."""
+
+    @property
+    def value(self) -> Column:
+        """A result's main measure, in a type that suits all monitors."""
+        return F.col(self.measures[-1].column).cast("double")
 
     @property
     def fields(self) -> tuple[str, ...]:
@@ -40,7 +58,7 @@ class Monitor(ABC):
 
     @abstractmethod
     def evaluate(self, events: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-        """Rows of ``window_start, window_end, within, key, measure``, computed apart for each ``within``."""
+        """Rows of ``window_start, window_end, within, key, measures``, computed apart for each ``within``."""
 
 
 @dataclass(frozen=True)
@@ -49,9 +67,9 @@ class CountMonitor(Monitor):
 
     threshold: int = 0
 
-    measure = "count"
-    measure_type = "bigint"
-    message_field = "count"
+    @property
+    def measures(self) -> tuple[Measure, ...]:
+        return (COUNT,)
 
     def evaluate(
         self, events: DataFrame, within: Sequence[str] = (), subcounts: Mapping[str, Column] | None = None
@@ -63,16 +81,18 @@ class CountMonitor(Monitor):
 class LatencyMonitor(Monitor):
     """Averages the request times that are known. A window without any keeps its row, with a null mean."""
 
-    measure = "avg_request_time"
-    measure_type = "double"
-    message_field = "avg(request_time)"
+    with_count: bool = False
+
+    @property
+    def measures(self) -> tuple[Measure, ...]:
+        return (COUNT, MEAN_REQUEST_TIME) if self.with_count else (MEAN_REQUEST_TIME,)
 
     @property
     def fields(self) -> tuple[str, ...]:
         return (*super().fields, "request_time")
 
-    def evaluate(self, events: DataFrame, within: Sequence[str] = (), with_count: bool = False) -> DataFrame:
-        count = {"count": F.count("*")} if with_count else {}
+    def evaluate(self, events: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+        count = {"count": F.count("*")} if self.with_count else {}
         keys = [*within, self.key]
         mean = F.avg("request_time")
         return window_aggregate(self.watched(events), keys, self.windows, **count, avg_request_time=mean)
@@ -82,6 +102,7 @@ CLIENT_BURSTS = CountMonitor("client_burst_alerts", "client_ip", Windows(size=20
 HOST_ERRORS = CountMonitor("host_error_alerts", "host", Windows(size=30, hop=1), CLIENT_ERROR, threshold=15)
 COUNTRY_SUCCESSES = CountMonitor("country_success_per_minute", "country", Windows.tumbling(MINUTE), SUCCESS)
 HOST_LATENCY = LatencyMonitor("host_latency_per_minute", "host", Windows.tumbling(MINUTE))
+HOST_MINUTES = replace(HOST_LATENCY, name="host_minutes", with_count=True)
 
 MONITORS = (CLIENT_BURSTS, HOST_ERRORS, COUNTRY_SUCCESSES, HOST_LATENCY)
 
@@ -94,5 +115,5 @@ def in_common_columns(results: DataFrame, monitor: Monitor, within: Sequence[str
         "window_start",
         "window_end",
         F.col(monitor.key).alias("group_key"),
-        F.col(monitor.measure).cast("double").alias("measure"),
+        monitor.value.alias("measure"),
     )

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from accesswatch.operators.joins import null_safe_join
 from accesswatch.storage.scratch import materialize
 
-_ITERATIONS_PER_TABLE = 2
+# Iterations within one query share their shuffles of the edges; a table in between keeps the plan small.
+_ITERATIONS_PER_TABLE = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

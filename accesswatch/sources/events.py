@@ -36,7 +36,7 @@ def decode_records(messages: DataFrame, fields: Sequence[str] = FIELDS, column:
 
 
 def _time_as_written(parsed_time: Column, text: Column) -> Column:
-    """Spark passes an unquoted time through a double, which can round it into the next second. Undo that."""
+    """Spark passes an unquoted time through a double, which can move it into the next second. Undo that."""
     unquoted = F.regexp_extract(text, _UNQUOTED_TIME, 1)
     was_unquoted = parsed_time.contains("E") & (unquoted.try_cast("double") == parsed_time.try_cast("double"))
     return F.when(was_unquoted, unquoted).otherwise(parsed_time)
@@ -49,8 +49,8 @@ def type_records(records: DataFrame) -> DataFrame:
     """
     kept = [name for name in records.columns if name != "ts_text"]
     # Nearly every job filters on the time. As a generator's output it is converted once, not once per use.
-    return records.select(*kept, F.explode(F.array(epoch_second(F.col("ts_text")))).alias("event_sec")).withColumns(
-        {name: convert(F.col(name)) for name, convert in _CONVERSIONS.items() if name in kept}
+    return records.select(*kept, F.explode(F.array(epoch_second("ts_text"))).alias("event_sec")).withColumns(
+        {name: convert(name) for name, convert in _CONVERSIONS.items() if name in kept}
     )
 
 

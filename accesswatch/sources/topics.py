@@ -50,6 +50,7 @@ class KafkaTopic:
     servers: str
     topic: str
     options: Mapping[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
 
     def reader_options(self) -> dict[str, str]:
         return {
@@ -61,11 +62,11 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything in the topic now."""
-        return from_kafka_columns(spark.read.format("kafka").options(**self.reader_options()).load())
+        return from_kafka_columns(spark.read.format(self.connector).options(**self.reader_options()).load())
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic from its earliest message on."""
-        return from_kafka_columns(spark.readStream.format("kafka").options(**self.reader_options()).load())
+        return from_kafka_columns(spark.readStream.format(self.connector).options(**self.reader_options()).load())
 
 
 Topic = FolderTopic | KafkaTopic

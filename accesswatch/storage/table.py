@@ -13,7 +13,7 @@ import json
 import time
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,16 +95,6 @@ class Table:
         """The rows of the version at hand, or only those of some partitions."""
         return self._scan(self._folders if partitions is None else _within(self._folders, partitions))
 
-    def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """One of ``rows`` for each non-null key that the table lacks. A key must always lie in one partition.
-
-        ``rows`` are computed once more to find their partitions, so cache them if that is costly.
-        """
-        distinct = rows.dropDuplicates(list(keys))
-        if not self.refresh().partitions():
-            return distinct
-        return distinct.join(self.read(self.partitions_of(rows)).select(*keys), list(keys), "left_anti")
-
     def append(self, rows: DataFrame) -> None:
         """Add rows.
 

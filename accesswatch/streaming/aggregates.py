@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from accesswatch.analyses.sketches import client_sketch
 from accesswatch.functions.periods import MINUTE, arrival_sec, floor_to, lag_secs
-from accesswatch.monitors.rules import CLIENT_BURSTS, COUNTRY_SUCCESSES, HOST_LATENCY
+from accesswatch.monitors.rules import CLIENT_BURSTS, COUNTRY_SUCCESSES
 from accesswatch.operators.windows import Windows, window_aggregate
 from accesswatch.sources.events import limit_lateness, message_events
 from accesswatch.storage.changelog import Changelog
@@ -45,22 +45,6 @@ class ChangelogJob(StreamJob):
         return self.changelog.latest(self.keys)
 
 
-class HostMinutesJob(ChangelogJob):
-    """The latency monitor with event counts. Updates carry ``run_no``, to tell which start of the job made them."""
-
-    name = "host_minutes"
-    schema = "window_start bigint, host string, count bigint, avg_request_time double, last_run int"
-    keys = ("window_start", "host")
-
-    def __init__(self, spark: SparkSession, folder: str, run_no: int = 1, lateness_secs: int | None = None):
-        super().__init__(spark, folder, lateness_secs)
-        self.run_no = run_no
-
-    def updates(self, messages: DataFrame) -> DataFrame:
-        minutes = HOST_LATENCY.evaluate(self.events(messages, HOST_LATENCY.fields), with_count=True)
-        return minutes.drop("window_end").withColumn("last_run", F.lit(self.run_no))
-
-
 class SuccessHistoryJob(ChangelogJob):
     """Keeps every revision of the per-country success counts, labelled with the arrival period that caused it."""
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from accesswatch.functions.periods import MAX_CLOCK_LEAD_SECS, lag_secs
-from accesswatch.monitors.rules import HOST_LATENCY
+from accesswatch.monitors.rules import HOST_MINUTES
 from accesswatch.sources.events import message_events
 from accesswatch.sources.tables import MESSAGE_SCHEMA
 from accesswatch.streaming.runtime import StreamJob
@@ -28,11 +28,11 @@ class ClosedMinutesJob(StreamJob):
         self.close_after_secs = close_after_secs
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        events = message_events(messages, HOST_LATENCY.fields)
+        events = message_events(messages, HOST_MINUTES.fields)
         accepted = lag_secs().between(-MAX_CLOCK_LEAD_SECS, self.max_lag_secs)
         timely = events.where(accepted).withWatermark("event_time", f"{self.close_after_secs} seconds")
         outputs = {
-            "minutes": HOST_LATENCY.evaluate(timely, with_count=True).drop("window_end"),
+            "minutes": HOST_MINUTES.evaluate(timely).drop("window_end"),
             "rejected": events.where(~accepted).select(*messages.columns, "event_sec"),
         }
         return {

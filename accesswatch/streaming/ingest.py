@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from accesswatch.archive.store import Archive, as_documents, with_segment
+from accesswatch.archive.store import Archive, as_documents
 from accesswatch.functions.periods import DAY, HOUR, MINUTE, floor_to
 from accesswatch.session import cached
 from accesswatch.sources.events import message_events, parse_messages, type_records
 from accesswatch.sources.tables import MESSAGE_SCHEMA, POSITION, POSITION_SCHEMA
+from accesswatch.storage.positions import at_new_positions, with_segment
 from accesswatch.storage.table import Table
 from accesswatch.streaming.runtime import StreamJob
 
@@ -74,7 +75,7 @@ class IngestJob(StreamJob):
             sound = judged.where("verdict = 'ok'").withColumn("day_start", floor_to("event_sec", DAY))
             faulty = with_segment(judged.where("verdict != 'ok'"))
             for table, rows in ((self.events, sound), (self.quarantine, faulty)):
-                table.append(table.missing(rows, POSITION))
+                table.append(at_new_positions(rows, table))
 
     def results(self) -> DataFrame:
         """Each position's verdict, with the day under which a sound one is kept."""
@@ -101,8 +102,12 @@ class ResendFilterJob(StreamJob):
         return {self.name: requests.select(*self.requests.schema.names).writeStream.foreachBatch(self.store)}
 
     def store(self, requests: DataFrame, _batch_id: int) -> None:
-        with cached(requests):
-            self.requests.append(self.requests.missing(requests, ["digest"]))
+        table, distinct = self.requests.refresh(), requests.dropDuplicates(["digest"])
+        if not table.partitions():
+            table.append(distinct)
+            return
+        with cached(distinct):
+            table.append(distinct.join(table.read(table.partitions_of(distinct)), "digest", "left_anti"))
 
     def results(self) -> DataFrame:
         """The distinct requests per minute and host."""

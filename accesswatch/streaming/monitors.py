@@ -43,18 +43,18 @@ class MonitorJob(StreamJob):
 
     def updates(self) -> DataFrame:
         """Every published message in the monitor's own columns, with the sink's ``sequence``."""
-        monitor = self.monitor
-        return decode_results(self.sink.read(self.spark), [monitor]).select(
-            "window_start",
-            "window_end",
-            F.col("group_key").alias(monitor.key),
-            F.col("measure").cast(monitor.measure_type).alias(monitor.measure),
-            "sequence",
-        )
+        key, measures = self.monitor.key, self.monitor.measures
+        typed = [F.col(measure.column).cast(measure.data_type) for measure in measures]
+        decoded = decode_results(self.sink.read(self.spark), [key], measures)
+        return decoded.select("window_start", "window_end", key, *typed, "sequence")
+
+    def last_updates(self) -> DataFrame:
+        """Of the :meth:`updates`, the last one for each window and key."""
+        return latest_per_key(self.updates(), ["window_start", self.monitor.key], ["sequence"])
 
     def results(self) -> DataFrame:
-        """The last update of each window and key. Unless events were dropped as late, it equals a batch run."""
-        return latest_per_key(self.updates(), ["window_start", self.monitor.key], ["sequence"]).drop("sequence")
+        """Unless events were dropped as late, these equal a batch run over the same messages."""
+        return self.last_updates().drop("sequence")
 
 
 def standard_jobs(

@@ -97,6 +97,8 @@ class NotificationJob(StreamJob):
     def store(self, batch: DataFrame, _batch_id: int) -> None:
         """``batch`` mixes the alerts that changed with the events that changed them."""
         with cached(batch):
+            # Fill the cache first, or the branches below would race to update the same state.
+            batch.count()
             alerts = batch.dropna(subset=["window_start"]).select("client_ip", "window_start", "count")
             events = batch.dropna(subset=["arrival"]).drop("window_start", "count")
             trips = tripping_arrivals(alerts, events, self.monitor)

@@ -1,9 +1,9 @@
 """Noticing servers that stop sending logs. No count can exceed a threshold when nothing arrives."""
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -39,7 +39,7 @@ class SilenceJob(ChangelogJob):
             arrival_sec().alias("last_sec"),
         )
         return (
-            arrivals.mapInPandas(_slot_summariser(), arrivals.schema)
+            arrivals.mapInArrow(_slot_summariser(), arrivals.schema)
             .withColumn("heard_at", F.timestamp_seconds("last_sec"))
             .withWatermark("heard_at", f"{_WATERMARK_SECS} seconds")
             .groupBy("server")
@@ -53,20 +53,20 @@ class SilenceJob(ChangelogJob):
         )
 
 
-def _slot_summariser() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _slot_summariser() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Reduces a task's rows to the first and last arrival per server and slot, which no silence can lie between.
 
     Spark allows no aggregate ahead of custom state, and without one a busy server's rows would all go to one task.
     This and the tracker are closures, so they travel with the job and executors needn't have this package.
     """
 
-    def fold(summary: pd.DataFrame | None, frame: pd.DataFrame) -> pd.DataFrame:
-        slots = pd.concat([summary, frame]).groupby(["server", "slot"], dropna=False, as_index=False)
-        return slots.agg(first_sec=("first_sec", "min"), last_sec=("last_sec", "max")).astype({"server": object})
-
-    def summarise(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if (summary := reduce(fold, frames, None)) is not None:
-            yield summary
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summary = []
+        for batch in batches:
+            slots = pa.Table.from_batches([*summary, batch]).group_by(["server", "slot"], use_threads=False)
+            extremes = slots.aggregate([("first_sec", "min"), ("last_sec", "max")])
+            summary = extremes.rename_columns(batch.schema.names).cast(batch.schema).to_batches()
+        yield from summary
 
     return summarise
 

@@ -38,7 +38,7 @@ class KafkaSink:
         return {"kafka.bootstrap.servers": self.topic.servers, "topic": self.topic.topic, **self.topic.options}
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return messages.writeStream.format("kafka").options(**self.writer_options())
+        return messages.writeStream.format(self.topic.connector).options(**self.writer_options())
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All published messages, with a ``sequence`` that is greater for later ones."""

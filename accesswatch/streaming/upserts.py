@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from accesswatch.functions.documents import document_id, message_text
 from accesswatch.functions.periods import DAY, floor_to
 from accesswatch.monitors.messages import decode_results
+from accesswatch.monitors.rules import COUNT, MEAN_REQUEST_TIME
 from accesswatch.operators.ranks import latest_per_key
 from accesswatch.sources.events import message_events
 from accesswatch.sources.tables import DOCUMENT_SCHEMA, POSITION, POSITION_SCHEMA
@@ -67,7 +68,14 @@ class LatestResultsJob(UpsertJob):
     order = ("appended_at", "msg_partition", "msg_offset")
 
     def candidates(self, messages: DataFrame) -> DataFrame:
-        return decode_results(messages).withColumn("day_start", floor_to("window_start", DAY))
+        key_fields = ["client_ip", "host", "country"]
+        return decode_results(messages, key_fields, [COUNT, MEAN_REQUEST_TIME]).withColumns(
+            {
+                "group_key": F.coalesce(*key_fields),
+                "measure": F.coalesce(COUNT.column, MEAN_REQUEST_TIME.column),
+                "day_start": floor_to("window_start", DAY),
+            }
+        )
 
     def results(self) -> DataFrame:
         return self.rows().select(*self.keys, "measure")

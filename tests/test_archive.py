@@ -4,8 +4,9 @@ import pytest
 
 from accesswatch.archive.inspection import field_profile, search
 from accesswatch.archive.metrics import LatencyMetrics
-from accesswatch.archive.store import OFFSETS_PER_SEGMENT, Archive, as_documents
+from accesswatch.archive.store import Archive, as_documents
 from accesswatch.sources.tables import MESSAGE_SCHEMA
+from accesswatch.storage.positions import OFFSETS_PER_SEGMENT
 from tests.support import T0, assert_rows, frame, log_line, message
 
 

@@ -26,7 +26,7 @@ def any_mode(request, spark):
 
 def converted(spark, convert, inputs, data_type="string"):
     rows = frame(spark, [(item,) for item in inputs], f"input {data_type}")
-    return dict(rows.select("input", convert(F.col("input"))).collect())
+    return dict(rows.select("input", convert("input")).collect())
 
 
 def test_status_is_cut_toward_zero_within_32_bits(any_mode):
@@ -128,15 +128,15 @@ def test_anything_but_one_whole_object_gives_nulls(any_mode):
 def test_message_text_replaces_each_invalid_sequence(spark):
     values = [b"a\xffb", b"\xe2\x82", b"\xf0\x9f\x98", b"\xc0\x80", "é\U0001f600".encode(), b""]
     expected = {value: value.decode(errors="replace") for value in values}
-    assert converted(spark, message_text, values, "binary") == expected
+    assert converted(spark, lambda name: message_text(F.col(name)), values, "binary") == expected
 
 
 def test_addresses_and_ranges_are_strict(any_mode):
     addresses = {"0.0.0.0": 0, "255.255.255.255": 2**32 - 1, "10.1.7.9": 0x0A010709}
     addresses |= dict.fromkeys(["1.1.7", "1.1.7.09", "1.1.7.256", "1.1.7.9:80", "1.1.7.9\n", " 1.1.7.9", "::1", None])
-    assert converted(any_mode, ipv4_number, addresses) == addresses
+    assert converted(any_mode, lambda name: ipv4_number(F.col(name)), addresses) == addresses
     ranges = {"10.0.0.0/0": True, "10.0.0.1/32": True, "10.0.0.0/33": False, "10.0.0.0/08": False, "10.0.0.0": False}
-    assert converted(any_mode, is_cidr, ranges) == ranges
+    assert converted(any_mode, lambda name: is_cidr(F.col(name)), ranges) == ranges
 
 
 def test_periods_are_floored_before_1970_too(spark):

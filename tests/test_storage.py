@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from accesswatch.session import settings
+from accesswatch.sources.tables import POSITION_SCHEMA
 from accesswatch.storage.changelog import Changelog
 from accesswatch.storage.files import Location
+from accesswatch.storage.positions import at_new_positions, with_segment
 from accesswatch.storage.scratch import CHECKPOINT_SETTING, scratch_folder
 from accesswatch.storage.table import ConcurrentWriteError, Table
 from tests.support import assert_rows, frame
@@ -37,12 +39,19 @@ def test_replace_touches_only_the_partitions_it_is_given(open_table, rows):
     assert_rows(open_table().read([2, 9]), [("d", 4, 2)])
 
 
-def test_adding_missing_rows_keeps_stored_rows_and_commits_nothing_twice(open_table, rows):
-    table = open_table()
-    table.append(table.missing(rows(("a", 1, 1), ("a", 1, 1)), ["key"]))
+@pytest.mark.parametrize("max_ranges", [1, 100])
+def test_only_new_positions_are_added_and_nothing_is_committed_twice(spark, tmp_path, monkeypatch, max_ranges):
+    def add(*positions):
+        table.append(at_new_positions(with_segment(frame(spark, positions, POSITION_SCHEMA)), table))
+
+    monkeypatch.setattr("accesswatch.storage.positions.MAX_PUSHED_RANGES", max_ranges)
+    table = Table(spark, str(tmp_path), f"{POSITION_SCHEMA}, segment bigint", "segment")
+    first, second = [("a", 0, 5), ("a", 0, 9), ("a", 0, 2**40)], [("a", 1, 5), ("A", 0, 5), ("a", 0, -1)]
+    add(*first, *first)
     for _ in range(2):
-        table.append(table.missing(rows(("a", 9, 1), ("b", 2, 1)), ["key"]))
-    assert_rows(table.read(), [("a", 1, 1), ("b", 2, 1)])
+        add(*first, *second)
+    add()
+    assert_rows(table.read().drop("segment"), first + second)
     assert table.version == 2
 
 

@@ -1,12 +1,14 @@
 """Choosing sources and sinks by address. No broker is involved, and the broker names are made up."""
 
 import pytest
+from pyspark.sql.datasource import DataSource, DataSourceStreamWriter, SimpleDataSourceStreamReader, WriterCommitMessage
 
-from accesswatch.sources.tables import MESSAGE_SCHEMA
-from accesswatch.sources.topics import FolderTopic, from_kafka_columns, open_topic
+from accesswatch.monitors.rules import COUNTRY_SUCCESSES
+from accesswatch.sources.topics import FolderTopic, KafkaTopic, open_topic
 from accesswatch.streaming.monitors import standard_jobs
-from accesswatch.streaming.sinks import FolderSink, open_sink
-from tests.support import frame, moment
+from accesswatch.streaming.runtime import run
+from accesswatch.streaming.sinks import FolderSink, KafkaSink, open_sink
+from tests.support import SMALL_STATE, assert_rows, log_line, moment
 
 
 def test_a_path_is_a_folder():
@@ -36,10 +38,51 @@ def test_mistyped_settings_are_refused(spark, job_dir):
         standard_jobs(spark, job_dir, {"bursts": FolderSink("/results")})
 
 
-def test_broker_records_get_the_columns_of_a_folder_topic(spark):
-    schema = (
-        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
-    )
-    messages = from_kafka_columns(frame(spark, [(b"k", b"v", "access", 3, 17, moment(0), 0)], schema))
-    expected = frame(spark, [("access", 3, 17, moment(0), b"v")], MESSAGE_SCHEMA)
-    assert messages.schema == expected.schema and messages.collect() == expected.collect()
+def stand_in_connector(values, published_folder):
+    """A data source with the Kafka connector's options and columns: it serves ``values`` and keeps what is written."""
+    appended_at = moment(0)
+
+    class Reader(SimpleDataSourceStreamReader):
+        def initialOffset(self):
+            return {"next": 0}
+
+        def read(self, start):
+            end = {"next": len(values)}
+            return self.readBetweenOffsets(start, end), end
+
+        def readBetweenOffsets(self, start, end):
+            offsets = range(start["next"], end["next"])
+            return iter([(None, values[offset], "access", 3, offset, appended_at) for offset in offsets])
+
+    class Writer(DataSourceStreamWriter):
+        def __init__(self, topic):
+            self.topic = topic
+
+        def write(self, iterator):
+            with open(f"{published_folder}/{self.topic}", "a") as published:
+                published.writelines(f"{row.value}\n" for row in iterator)
+            return WriterCommitMessage()
+
+    class StandIn(DataSource):
+        def schema(self):
+            return "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+
+        def simpleStreamReader(self, schema):
+            return {"access": Reader()}[self.options["subscribe"]]
+
+        def streamWriter(self, schema, overwrite):
+            return Writer(self.options["topic"])
+
+    return StandIn
+
+
+def test_jobs_run_from_connector_to_connector(spark, job_dir, tmp_path):
+    spark.dataSource.register(stand_in_connector([log_line(0), None, log_line(1)], str(tmp_path)))
+    source, results = (KafkaTopic("a.example:9092", name, connector="StandIn") for name in ("access", "successes"))
+    sinks = {COUNTRY_SUCCESSES.name: KafkaSink(results)}
+    monitors, archive = standard_jobs(spark, job_dir, sinks, monitors=[COUNTRY_SUCCESSES])
+
+    run([*monitors, archive], source, SMALL_STATE)
+
+    assert (tmp_path / "successes").read_text().endswith('"country":"XA","count":2}\n')
+    assert_rows(archive.results().select("doc_id"), [(f"access+3+{offset}",) for offset in range(3)])
