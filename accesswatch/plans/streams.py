@@ -70,7 +70,9 @@ def stream_host_latency_per_minute(spark: SparkSession, data_dir: str, out_dir:
 
 def stream_archive_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive every raw message once, under its position."""
-    return _caught_up(ArchiveJob(spark, output_folder(spark, out_dir)), data_dir)
+    job = ArchiveJob(spark, output_folder(spark, out_dir))
+    run([job], FolderTopic(table_path(data_dir, "log_messages")))
+    return job.results()
 
 
 def run_all_monitors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

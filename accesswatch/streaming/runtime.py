@@ -83,7 +83,7 @@ def running(jobs: Sequence[StreamJob], source: Source, options: RunOptions) -> I
             with settings(job.spark, options.session_settings(job.spark)):
                 for name, writer in job.writers(source.stream(job.spark)).items():
                     query = (
-                        writer.queryName(f"{name}-{crc32(job.folder.encode()):08x}")
+                        writer.queryName(f"{name}_{crc32(job.folder.encode()):08x}")
                         .option("checkpointLocation", f"{job.folder}/checkpoints/{name}")
                         .trigger(**options.trigger())
                         .start()

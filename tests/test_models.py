@@ -11,7 +11,7 @@ from accesswatch.functions.periods import epoch_of
 from accesswatch.models import abuse
 from accesswatch.models.anomalies import anomaly_scores
 from accesswatch.models.clusters import behaviour_clusters
-from accesswatch.models.expected_latency import LatencyModel
+from accesswatch.models.expected_latency import LatencyModel, prediction_quality
 from accesswatch.models.forecast import forecast_next_day, next_day_rhythm
 from accesswatch.plans import learning
 from accesswatch.plans.definitions import definition
@@ -59,6 +59,12 @@ def test_no_verdict_on_a_held_out_client_has_influence(spark, tmp_path):
     assert_rows(first, rows_of(second))
 
 
+def test_a_planted_pattern_is_learned_from_four_verdicts(spark, tmp_path):
+    verdicts = [("c1", -5, False), ("c2", -5, False), ("c7", -5, True), ("c8", -5, True), ("c8", -5, False)]
+    scores = dict(rows_of(scores_for(spark, [*verdicts, (None, -5, True), ("absent", -5, True)], tmp_path / "model")))
+    assert max(scores["c3"], scores["c4"]) < 0.5 < min(scores["c5"], scores["c6"])
+
+
 def test_without_both_classes_every_score_is_one_half(spark, tmp_path):
     scores = scores_for(spark, [("c1", -5, False), ("c8", 0, True), ("c7", -5, None)], tmp_path / "model")
     assert {score for _, score in rows_of(scores)} == {0.5}
@@ -127,6 +133,20 @@ def test_expected_latency_beats_the_host_means(spark, sample_dir, history, tmp_p
     assert json.loads((tmp_path / learning.QUALITY_FILE).read_text())["rmse"] == pytest.approx(rmse)
 
 
+def test_planted_factors_are_recovered(spark, tmp_path):
+    hosts, servers = {"fast": 0.1, "": 1.0, None: 3.0}, {"well": 1.0, "Well": 1.0, None: 2.0}
+    events = [
+        event(second, host=host, server=server, request_time=hosts[host] * servers[server])
+        for host in hosts
+        for server in servers
+        for second in range(-300, 2)
+    ]
+    events = event_frame(spark, events + [event(-1, request_time=value) for value in (None, 0.0, -1.0)])
+    held_out = LatencyModel(spark, str(tmp_path)).fit(events, T0).predict(events.where(F.col("event_sec") >= T0))
+    quality = prediction_quality(held_out).first()
+    assert quality.events == 18 and quality.rmse < 0.01 * quality.log_time_sd
+
+
 def test_held_out_request_times_do_not_change_predictions(spark, tmp_path):
     def predictions(held_out_time):
         events = [event(-5), event(-(10**11), host=None, request_time=4.0), event(-1, request_time=0.0)]

@@ -1,12 +1,12 @@
 """Choosing sources and sinks by address. No broker is involved, and the broker names are made up."""
 
 import pytest
-from pyspark.sql.datasource import DataSource, DataSourceStreamWriter, SimpleDataSourceStreamReader, WriterCommitMessage
+from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
 
 from accesswatch.monitors.rules import COUNTRY_SUCCESSES
 from accesswatch.sources.topics import FolderTopic, KafkaTopic, open_topic
 from accesswatch.streaming.monitors import standard_jobs
-from accesswatch.streaming.runtime import run
+from accesswatch.streaming.runtime import running
 from accesswatch.streaming.sinks import FolderSink, KafkaSink, open_sink
 from tests.support import SMALL_STATE, assert_rows, log_line, moment
 
@@ -38,8 +38,8 @@ def test_mistyped_settings_are_refused(spark, job_dir):
         standard_jobs(spark, job_dir, {"bursts": FolderSink("/results")})
 
 
-def stand_in_connector(values, published_folder):
-    """A data source with the Kafka connector's options and columns: it serves ``values`` and keeps what is written."""
+def stand_in_source(values):
+    """A data source with the Kafka connector's options and columns, which serves ``values``."""
     appended_at = moment(0)
 
     class Reader(SimpleDataSourceStreamReader):
@@ -54,15 +54,6 @@ def stand_in_connector(values, published_folder):
             offsets = range(start["next"], end["next"])
             return iter([(None, values[offset], "access", 3, offset, appended_at) for offset in offsets])
 
-    class Writer(DataSourceStreamWriter):
-        def __init__(self, topic):
-            self.topic = topic
-
-        def write(self, iterator):
-            with open(f"{published_folder}/{self.topic}", "a") as published:
-                published.writelines(f"{row.value}\n" for row in iterator)
-            return WriterCommitMessage()
-
     class StandIn(DataSource):
         def schema(self):
             return "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
@@ -70,19 +61,19 @@ def stand_in_connector(values, published_folder):
         def simpleStreamReader(self, schema):
             return {"access": Reader()}[self.options["subscribe"]]
 
-        def streamWriter(self, schema, overwrite):
-            return Writer(self.options["topic"])
-
     return StandIn
 
 
-def test_jobs_run_from_connector_to_connector(spark, job_dir, tmp_path):
-    spark.dataSource.register(stand_in_connector([log_line(0), None, log_line(1)], str(tmp_path)))
-    source, results = (KafkaTopic("a.example:9092", name, connector="StandIn") for name in ("access", "successes"))
-    sinks = {COUNTRY_SUCCESSES.name: KafkaSink(results)}
-    monitors, archive = standard_jobs(spark, job_dir, sinks, monitors=[COUNTRY_SUCCESSES])
+def test_jobs_run_from_connector_to_connector(spark, job_dir):
+    spark.dataSource.register(stand_in_source([log_line(0), None, log_line(1)]))
+    source = KafkaTopic("a.example:9092", "access", connector="StandIn")
+    sink = KafkaSink(KafkaTopic("a.example:9092", "successes", connector="memory"))
+    monitors, archive = standard_jobs(spark, job_dir, {COUNTRY_SUCCESSES.name: sink}, monitors=[COUNTRY_SUCCESSES])
 
-    run([*monitors, archive], source, SMALL_STATE)
+    with running([*monitors, archive], source, SMALL_STATE) as queries:
+        for query in queries:
+            query.awaitTermination()
 
-    assert (tmp_path / "successes").read_text().endswith('"country":"XA","count":2}\n')
+    ((published,),) = spark.table(queries[0].name).collect()
+    assert published.endswith('"country":"XA","count":2}')
     assert_rows(archive.results().select("doc_id"), [(f"access+3+{offset}",) for offset in range(3)])
