@@ -64,6 +64,7 @@ def coordinated_groups(events: DataFrame, max_requests: int = 10) -> DataFrame:
         .count()
         .where(F.col("count") > max_requests)
     )
+    hammering = materialize(hammering, "hammering")
     leaders = hammering.groupBy("host", "minute").agg(F.min("client_ip").alias("other"))
     links = null_safe_join(hammering, leaders, ["host", "minute"]).select(F.col("client_ip").alias("node"), "other")
     members = connected_components(links).toDF("client_ip", "group_id")

@@ -13,37 +13,46 @@ from accesswatch.sources.tables import POSITION, POSITION_SCHEMA
 from accesswatch.storage.table import Table
 from accesswatch.streaming.runtime import StreamJob
 
-# Twice this many seconds have to fit in a 64-bit mask, and it has to divide an hour.
+# Twice this many seconds have to fit in a 64-bit mask.
 RECOVERY_SECS = 30
 
 _CALL = ["client_ip", "host", "method"]
-_BLOCKS = Windows(size=2 * RECOVERY_SECS, hop=RECOVERY_SECS)
+# A multiple of RECOVERY_SECS that divides an hour.
+_BLOCK_SECS = 300
 
 
 def success_masks(events: DataFrame) -> DataFrame:
-    """For each call's minute-long ``block`` with a failure in its first half, a bit per second with a success.
+    """For each call and ``block`` of time with a failure, bit masks of the seconds in which the call succeeded.
 
-    A stream-stream join would keep every success and pair it with every failure nearby. This state is two numbers
-    per call and block. Each failure also gets a row of its own, the only kind that has a ``position``.
+    A stream-stream join would keep every success and pair it with every failure nearby. This state is one short
+    row per call and block. A mask starts every 30 seconds and covers 60, so one mask has all that a failure needs.
+    Each failure also gets a row of its own, the only kind that has a ``position``.
     """
-    failed = SERVER_ERROR.matches() & (F.col("offset") < RECOVERY_SECS)
-    own_row = F.when(failed, F.struct(*POSITION, "event_sec"))
-    success_bit = F.when(failed, 0).otherwise(F.expr("shiftleft(1L, offset)"))
+    failed = SERVER_ERROR.matches() & (F.col("offset") < _BLOCK_SECS)
+    own_row = F.struct(*POSITION, "event_sec")
+
+    def mask(start: int) -> Column:
+        covered = f"succeeded AND offset >= {start} AND offset < {start + 2 * RECOVERY_SECS}"
+        return F.expr(f"bit_or(if({covered}, shiftleft(1L, offset - {start}), 0))")
+
+    masks = F.array(*map(mask, range(0, _BLOCK_SECS, RECOVERY_SECS)))
     return (
         events.dropna(subset=_CALL)
-        .withColumn("block", _BLOCKS.column())
+        .withColumn("succeeded", SUCCESS.matches())
+        .withColumn("block", Windows(_BLOCK_SECS + RECOVERY_SECS, _BLOCK_SECS).column())
         .withColumn("offset", (F.col("event_sec") - F.unix_seconds("block.start")).cast("int"))
-        .where(failed | SUCCESS.matches())
+        .where(failed | F.col("succeeded"))
         .withColumn("position", F.explode_outer(F.when(failed, F.array(F.lit(None), own_row))))
         .groupBy(*_CALL, "block", "position")
-        .agg(F.bit_or(success_bit).alias("successes"), F.bool_or(failed).alias("failed"))
-        .where("failed")
+        .agg(masks.alias("successes"), F.bool_and("succeeded").alias("flawless"))
+        .where("NOT flawless")
         .withColumn("block", F.unix_seconds("block.start"))
     )
 
 
 def _secs_to_next_success() -> Column:
-    ahead = F.expr(f"shiftright(successes, int(event_sec - block) + 1) & {2**RECOVERY_SECS - 1}")
+    mask = f"successes[int((event_sec - block) div {RECOVERY_SECS})]"
+    ahead = F.expr(f"shiftright({mask}, int(pmod(event_sec, {RECOVERY_SECS})) + 1) & {2**RECOVERY_SECS - 1}")
     # Subtracting one flips every bit up to the lowest that is set, so their number is that bit's place.
     return F.when(ahead != 0, F.bit_count(ahead.bitwiseXOR(ahead - 1)))
 
@@ -75,7 +84,7 @@ class RetryRecoveryJob(StreamJob):
             stored = self.failures.refresh().read(self.failures.partitions_of(changes))
             failures = stored.unionByName(new.join(stored, list(POSITION), "left_anti"), allowMissingColumns=True)
             self.failures.replace(
-                failures.withColumn("block", floor_to("event_sec", RECOVERY_SECS))
+                failures.withColumn("block", floor_to("event_sec", _BLOCK_SECS))
                 .join(masks, [*_CALL, "block"], "left")
                 .withColumn("recovery_secs", F.least("recovery_secs", _secs_to_next_success()))
             )
