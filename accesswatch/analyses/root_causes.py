@@ -15,7 +15,7 @@ from accesswatch.functions.statuses import CLIENT_ERROR, SERVER_ERROR
 from accesswatch.monitors.rules import CLIENT_BURSTS, HOST_ERRORS, CountMonitor
 from accesswatch.operators.joins import null_safe_join
 from accesswatch.operators.ranks import top_per_key
-from accesswatch.operators.spans import merge_spans
+from accesswatch.operators.spans import join_spans, merge_spans
 from accesswatch.session import in_parallel
 from accesswatch.storage.scratch import materialize
 
@@ -27,27 +27,44 @@ _INCIDENT = ["incident_start", "incident_end"]
 _PRIOR_REQUESTS = 20
 
 
-def root_causes(events: DataFrame, ranges: DataFrame, limit: int = 5, max_secs: int = HOUR) -> DataFrame:
+def root_causes(
+    events: DataFrame, ranges: DataFrame, limit: int = 5, min_symptoms: int = 5, max_secs: int = HOUR
+) -> DataFrame:
     """The ``limit`` best explanations of each incident, by ``coverage`` of its symptoms less ``background`` share.
 
-    An incident is a run of minutes with symptoms. On a large fleet some alert is always on, so a longer run is cut
-    into incidents of ``max_secs``.
+    On a large fleet some alert is always on. A kind of symptom therefore counts only in minutes in which it surges:
+    at least ``min_symptoms``, and over twice its share of the median minute. An incident is a run of such minutes,
+    cut after ``max_secs``.
     """
     tallies = materialize(_tally_by_dimension(events, ranges), "tallies")
     whole = F.col("dimension").isNull()
-    incident_minutes = _incident_minutes(tallies.where(whole & (F.col("symptoms") > 0)), max_secs)
+    shares = [F.col(kind) / F.col("requests") for kind in SYMPTOMS]
+    all_requests, *medians = (
+        tallies.where(whole).agg(F.sum("requests"), *[F.percentile_approx(share, 0.5) for share in shares]).first()
+    )
+    surges = [
+        ((F.col(kind) >= min_symptoms) & (share / 2 > median)).cast("int").alias(f"{kind}_surge")
+        for kind, share, median in zip(SYMPTOMS, shares, medians)
+    ]
+    minutes = tallies.where(whole).select("minute", *surges)
+    troubled = _with_incidents(minutes.where(F.greatest(*minutes.columns[1:]) > 0), max_secs)
     in_incidents = (
-        null_safe_join(tallies, incident_minutes, ["minute"])
+        null_safe_join(tallies, troubled, ["minute"])
         .groupBy(*_INCIDENT, "dimension", "value")
-        .agg(*[F.sum(name).alias(name) for name in ("requests", "symptoms", *SYMPTOMS)])
+        .agg(F.sum("healthy").alias("healthy"), *[F.expr(f"sum({kind} * {kind}_surge) AS {kind}") for kind in SYMPTOMS])
+        .withColumn("symptoms", sum(map(F.col, SYMPTOMS)))
     )
+    usual = tallies.groupBy("dimension", "value").agg((F.sum("requests") / all_requests).alias("usual_share"))
+    return _rank(materialize(in_incidents, "incidents"), usual, limit)
+
+
+def _rank(in_incidents: DataFrame, usual: DataFrame, limit: int) -> DataFrame:
+    whole = F.col("dimension").isNull()
     totals = in_incidents.where(whole).select(
-        *_INCIDENT, *SYMPTOMS, F.expr("symptoms AS all_symptoms"), F.expr("requests - symptoms AS all_healthy")
+        *_INCIDENT, *SYMPTOMS, F.col("symptoms").alias("all_symptoms"), F.col("healthy").alias("all_healthy")
     )
-    (all_requests,) = tallies.where(whole).agg(F.sum("requests")).first()
-    usual = tallies.groupBy("dimension", "value").agg((F.sum("requests") / all_requests).alias("usual_share"))
-    healthy = F.col("requests") - F.col("symptoms") + _PRIOR_REQUESTS * F.col("usual_share")
     suspects = in_incidents.where(~whole & (F.col("symptoms") > 0)).drop(*SYMPTOMS)
+    healthy = F.col("healthy") + _PRIOR_REQUESTS * F.col("usual_share")
     candidates = (
         null_safe_join(null_safe_join(suspects, usual, ["dimension", "value"]), totals, _INCIDENT)
         .withColumn("coverage", F.col("symptoms") / F.col("all_symptoms"))
@@ -65,7 +82,7 @@ def _alert_minutes(events: DataFrame, monitor: CountMonitor) -> DataFrame:
 
 
 def _host_alerts(events: DataFrame) -> DataFrame:
-    """Per host and minute with an alert: which kinds are on, and from what time on a request counts as slow."""
+    """Per host and minute with an alert: which kinds are on, and the request time above which one is slow."""
     slow = spikes(events).select(
         "host", F.col("window_start").alias("minute"), F.expr("baseline_mean + baseline_sd").alias("slow_from")
     )
@@ -105,18 +122,16 @@ def _tally_by_dimension(events: DataFrame, ranges: DataFrame) -> DataFrame:
         .groupBy("minute", "dimension", "value")
         .agg(
             F.count("*").alias("requests"),
-            F.count_if(F.greatest(*SYMPTOMS)).alias("symptoms"),
+            F.count_if(~F.greatest(F.lit(False), *SYMPTOMS)).alias("healthy"),
             *[F.count_if(name).alias(name) for name in SYMPTOMS],
         )
     )
 
 
-def _incident_minutes(troubled: DataFrame, max_secs: int) -> DataFrame:
-    """Each troubled minute with the bounds of its incident."""
+def _with_incidents(troubled: DataFrame, max_secs: int) -> DataFrame:
+    """Add to each troubled minute the bounds of its incident."""
     spans = troubled.select(F.col("minute").alias("start"), (F.col("minute") + MINUTE).alias("end"))
     start = F.col("start") + floor_to(F.col("minute") - F.col("start"), max_secs)
-    return (
-        merge_spans(spans, [], MINUTE)
-        .withColumn("minute", F.explode(F.sequence("start", F.col("end") - MINUTE, F.lit(MINUTE))))
-        .select("minute", start.alias("incident_start"), F.least("end", start + max_secs).alias("incident_end"))
+    return join_spans(troubled, merge_spans(spans, [], MINUTE), [], "minute").withColumns(
+        {"incident_start": start, "incident_end": F.least("end", start + max_secs)}
     )

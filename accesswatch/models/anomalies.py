@@ -53,7 +53,7 @@ def host_minutes(events: DataFrame) -> DataFrame:
 
 
 def anomaly_scores(events: DataFrame) -> DataFrame:
-    """Every host and minute with its ``anomaly_score``, about 1 on average, and the signal that deviates most."""
+    """Every host and minute with its ``anomaly_score``, below 1 for most, and the signal that deviates most."""
     minutes = materialize(host_minutes(events), "minutes")
     deviations = _with_deviations(minutes)
     sized = [F.expr(f"struct(abs(z_{name}) AS size, '{name}' AS name, z_{name} AS z)") for name in SIGNALS]

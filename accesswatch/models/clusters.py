@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from accesswatch.functions.statuses import CLIENT_ERROR
 from accesswatch.models.profiles import client_profiles
-from accesswatch.session import cached
 from accesswatch.storage.scratch import materialize
 
 _MAX_STARTS = 5
@@ -28,9 +27,9 @@ def behaviour_clusters(events: DataFrame, clusters: int = 6, max_unexplained: fl
     if not standardised:
         return profiles.withColumn("cluster", F.lit(0))
     point = F.array(*standardised)
-    points = profiles.groupBy(point.alias("point")).count().select(array_to_vector("point").alias("features"), "count")
-    with cached(points):
-        model = _fit(points, clusters, good_cost=max_unexplained * clients * len(standardised))
+    points = materialize(profiles.groupBy(point.alias("point")).count(), "points")
+    good_cost = max_unexplained * clients * len(standardised)
+    model = _fit(points.withColumn("features", array_to_vector("point")), clusters, good_cost)
     return model.transform(profiles.withColumn("features", array_to_vector(point))).drop("features")
 
 

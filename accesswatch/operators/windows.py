@@ -2,7 +2,7 @@
 
 Grouping by a 30-second window that hops every second copies each event 30 times, into the shuffle and into
 streaming state. Here consecutive windows are packed into a *block*: one row with a counter per window. An
-event then lies in two blocks at most, and only blocks that pass the threshold are unpacked again.
+event then lies in two blocks instead of 30 windows, and only blocks that pass the threshold are unpacked.
 """
 
 from collections.abc import Mapping, Sequence

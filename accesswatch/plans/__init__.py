@@ -1,5 +1,5 @@
 """Ready-made runs over a data folder: each is a function of ``(spark, data_dir)`` that returns a DataFrame.
 
 Plans only wire input tables to the library's jobs. Those that store something take an ``out_dir`` as well, and
-without one use a scratch folder that lasts as long as the application.
+without one write to a new folder under ``spark.checkpoint.dir``, whose path they log.
 """

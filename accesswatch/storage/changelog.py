@@ -32,7 +32,7 @@ class Changelog:
     def read(self) -> DataFrame:
         """Every emitted row, with its ``batch_id``."""
         spark, schema = self.folder.spark, f"{self.schema}, batch_id bigint"
-        if not (self.folder / "batch_id=0").exists() and not self.folder.names():
+        if not any(self.folder.names()):
             return no_rows(spark, schema)
         return spark.read.format(self.file_format).schema(schema).load(self.folder.path)
 

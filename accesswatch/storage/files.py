@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers don't offer."""
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -27,10 +28,10 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def names(self) -> list[str]:
+    def names(self) -> Iterator[str]:
         """The folder's entries, without those that Spark's readers ignore."""
         entries = self._fs.listStatus(self._path) if self.exists() else []
-        return sorted(name for entry in entries if not (name := entry.getPath().getName()).startswith(("_", ".")))
+        return (name for entry in entries if not (name := entry.getPath().getName()).startswith(("_", ".")))
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

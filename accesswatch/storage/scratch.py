@@ -1,5 +1,6 @@
 """Working space on shared storage, so that intermediate results outlive any executor."""
 
+import logging
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from accesswatch.storage.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_log = logging.getLogger(__name__)
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -37,5 +40,9 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
-    """The caller's folder, or else a scratch folder."""
-    return str(out_dir) if out_dir else scratch_folder(spark, "output")
+    """The caller's folder, or else a new one under ``spark.checkpoint.dir``. Unlike scratch folders, it stays."""
+    if out_dir:
+        return str(out_dir)
+    folder = Location(spark, _shared_root(spark)).new_child("accesswatch-output-")
+    _log.info("writing to %s", folder.path)
+    return folder.path

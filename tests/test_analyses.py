@@ -96,7 +96,8 @@ def test_a_rollup_replaces_only_the_days_it_covers(spark, tmp_path):
         assert_rows(table.read().select("period_start", "requests"), [(T0, 1), (T0 + 86_400, 5)])
 
 
-def test_planted_causes_rank_first_in_their_incidents(spark):
+@pytest.mark.parametrize("constant_errors", [0, 6], ids=["quiet fleet", "one host always fails"])
+def test_planted_causes_rank_first_in_their_incidents(spark, constant_errors):
     rng = random.Random(2)
 
     def request(minute, **fixed):
@@ -109,6 +110,7 @@ def test_planted_causes_rank_first_in_their_incidents(spark):
         return event(60 * minute + rng.randrange(20, 40), **{**usual, **fixed})
 
     events = [request(minute, request_time=0.2 + minute % 2 / 10) for minute in range(90) for _ in range(40)]
+    events += [request(minute, host="old.example", status=500) for minute in range(90) for _ in range(constant_errors)]
     events += [request(minute, server="web-2", status=503) for minute in (20, 21) for _ in range(40)]
     events += [request(40, client_ip=f"10.9.0.{bot}", status=403) for bot in range(6) for _ in range(20)]
     events += [request(60, host="h1.example", request_time=9.0) for _ in range(20)]
@@ -119,5 +121,6 @@ def test_planted_causes_rank_first_in_their_incidents(spark):
 
     culprits = [("server", "web-2"), ("network", "net-9"), ("host", "h1.example")]
     assert [(row.dimension, row.value) for row in firsts] == culprits
-    assert (firsts[0].incident_start, firsts[0].incident_end, firsts[0].server_errors) == (T0 + 1_200, T0 + 1_320, 80)
+    assert (firsts[0].incident_start, firsts[0].incident_end) == (T0 + 1_200, T0 + 1_320)
+    assert [row.server_errors for row in firsts] == [80 + 2 * constant_errors, 0, 0]
     assert firsts[1].burst_requests == firsts[1].client_errors == 120
