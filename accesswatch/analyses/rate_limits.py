@@ -32,6 +32,7 @@ class TokenBucket:
 
     @property
     def token(self) -> int:
+        """The units in one token, chosen so that a second refills a whole number of them."""
         return self.per_secs // gcd(self.requests, self.per_secs)
 
     @property
@@ -43,6 +44,7 @@ class TokenBucket:
         return F.least(F.lit(self.full), state["level"] + (second - state["at"]) * (self.full // self.per_secs))
 
     def serve_second(self, state: Column, demand: Column) -> Column:
+        """The state after one second's requests."""
         level = self.level_at(state, demand["event_sec"])
         served = F.least(demand["count"], F.floor(level / self.token))
         refused_at = F.when(served < demand["count"], demand["event_sec"])
@@ -55,6 +57,7 @@ class TokenBucket:
         )
 
     def serve_block(self, state: Column, block: Column) -> Column:
+        """The state after a whole block, taken from its outcome for the level that it starts at."""
         place = F.array_position(block["levels"], self.level_at(state, block["first_sec"]))
         outcome = F.element_at(block["outcomes"], place.cast("int"))
         return _state(

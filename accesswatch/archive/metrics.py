@@ -61,7 +61,7 @@ class LatencyMetrics:
                 F.max("delivery").alias("last_delivery"),
             )
             changes = changes.withColumn("hour_start", floor_to("window_start", HOUR))
-            self.totals.upsert(changes, _add_up, marks={_APPLIED: newest})
+            self.totals.merge(changes, _add_up, marks={_APPLIED: newest})
         return newest
 
     def read(self, since_delivery: int = 0) -> DataFrame:

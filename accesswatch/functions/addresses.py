@@ -10,10 +10,12 @@ _ADDRESS_BITS = 32
 
 
 def is_ipv4(text: Column) -> Column:
+    """Whether the text is an address and nothing else."""
     return text.rlike(rf"\A{_ADDRESS}\z")
 
 
 def is_cidr(text: Column) -> Column:
+    """Whether the text is an address, a slash and a prefix length from 0 to 32."""
     return text.rlike(rf"\A{_ADDRESS}/{_PREFIX_LENGTH}\z")
 
 

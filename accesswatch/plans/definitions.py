@@ -12,6 +12,7 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def definition_names() -> list[str]:
+    """The names of all files: those of plans, and those of the steps that several of them share."""
     return sorted(entry.name.removesuffix(".sql") for entry in _FOLDER.iterdir())
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesswatch.archive.inspection import count_documents
+from accesswatch.functions.periods import HOUR
 from accesswatch.monitors.audit import audit_results
 from accesswatch.monitors.backfill import archived_events
 from accesswatch.monitors.rules import CLIENT_BURSTS, COUNTRY_SUCCESSES, HOST_ERRORS, HOST_LATENCY, in_common_columns
@@ -25,20 +26,26 @@ from accesswatch.streaming.runtime import StreamJob, replay, run
 from accesswatch.streaming.sessions import SessionJob
 from accesswatch.streaming.silences import SilenceJob
 from accesswatch.streaming.thresholds import HostLimitJob, LearnedErrorJob
-from accesswatch.streaming.upserts import ClientDocumentsJob, LatestResultsJob
+from accesswatch.streaming.upserts import ClientDocumentsJob, LatestResultsJob, UpsertJob
 
 
 def _topic(spark: SparkSession, data_dir: str, table: str = "log_messages") -> FolderTopic:
     return FolderTopic(table_path(data_dir, table), parse_tasks=tasks_to_fill_cores(read_table(spark, data_dir, table)))
 
 
-def _caught_up(job: StreamJob, data_dir: str, table: str = "log_messages") -> DataFrame:
+def _caught_up(job: StreamJob, data_dir: str) -> DataFrame:
+    run([job], _topic(job.spark, data_dir))
+    return job.results()
+
+
+def _upserted(job: UpsertJob, data_dir: str, table: str) -> DataFrame:
     run([job], _topic(job.spark, data_dir, table))
+    job.compact()
     return job.results()
 
 
-def _replayed(job: StreamJob, data_dir: str, **options: int) -> DataFrame:
-    replay(job, read_table(job.spark, data_dir, "log_messages"), **options)
+def _replayed(job: StreamJob, data_dir: str, period_secs: int = HOUR) -> DataFrame:
+    replay(job, read_table(job.spark, data_dir, "log_messages"), period_secs)
     return job.results()
 
 
@@ -110,7 +117,7 @@ def stream_closed_minutes(spark: SparkSession, data_dir: str, out_dir: str | Non
 def stream_update_changelog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every revision of the per-country success counts, with one batch per quarter of an hour."""
     job = SuccessHistoryJob(spark, output_folder(spark, out_dir))
-    return _replayed(job, data_dir, period_secs=job.period_secs)
+    return _replayed(job, data_dir, job.period_secs)
 
 
 def stream_late_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -168,9 +175,9 @@ def stream_drop_resent_messages(spark: SparkSession, data_dir: str, out_dir: str
 
 def stream_upsert_client_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a table with each client's newest request."""
-    return _caught_up(ClientDocumentsJob(spark, output_folder(spark, out_dir)), data_dir)
+    return _upserted(ClientDocumentsJob(spark, output_folder(spark, out_dir)), data_dir, "log_messages")
 
 
 def stream_upsert_latest_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a table with the latest published value of each window and key."""
-    return _caught_up(LatestResultsJob(spark, output_folder(spark, out_dir)), data_dir, "published_updates")
+    return _upserted(LatestResultsJob(spark, output_folder(spark, out_dir)), data_dir, "published_updates")

@@ -35,6 +35,10 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer changed the same partitions first. Nothing was changed, and the work can be run again."""
 
 
+def _keep_all(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def _partition(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
@@ -96,46 +100,43 @@ class Table:
         return self._scan(self._folders if partitions is None else _within(self._folders, partitions))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows.
+        """Add rows, in the way of an :meth:`upsert` in which no row takes another's place."""
+        self.upsert(rows, _keep_all)
 
-        Whenever a partition has gathered enough writes of one tier, they become one write of the next. So a stream
-        can append for ever: a partition's folders, and the times that a row is copied, grow only logarithmically.
+    def upsert(self, rows: DataFrame, combine: Combine, marks: Marks = None) -> None:
+        """Insert or update rows without rewriting their partitions. Read the table with :meth:`read_combined`.
+
+        ``combine`` reduces rows to one per key, and must accept its own output as input. Whenever a partition has
+        gathered enough writes of one tier, they are combined into one write of the next. So a stream can go on for
+        ever: a partition's folders, and the times that a row is copied, grow only logarithmically.
         """
-        self._commit(self._write(rows))
+        self._commit(self._write(combine(rows)), marks=marks)
         for tier in count():
             of_tier = {folder for folder in self._folders if folder.startswith(f"write={tier}-")}
             if not (crowded := _within(of_tier, _partitions(of_tier, WRITES_PER_TIER))):
                 break
-            self._commit(self._write(self._scan(crowded), tier + 1), crowded)
+            self._commit(self._write(combine(self._scan(crowded)), tier + 1), crowded)
+
+    def merge(self, rows: DataFrame, combine: Combine, marks: Marks = None) -> None:
+        """Like :meth:`upsert`, but rewrites the touched partitions at once, so that :meth:`read` suffices."""
+        with cached(rows):
+            rewritten = _within(self.refresh()._folders, self.partitions_of(rows))
+            self._commit(self._write(combine(self._scan(rewritten).unionByName(rows))), rewritten, marks)
 
     def replace(self, rows: DataFrame, also: Iterable[int] = ()) -> None:
         """Put rows in place of the partitions that they cover, and ``also`` of those that they leave empty."""
         written = self._write(rows)
         self._commit(written, _within(self._folders, {*_partitions(written), *also}))
 
-    def upsert(self, rows: DataFrame, combine: Combine, max_writes: int = 1, marks: Marks = None) -> None:
-        """Merge rows in. ``combine`` reduces rows to one per key, and must accept its own output as input.
-
-        With ``max_writes`` above 1, a partition is rewritten only once it has gathered that many writes, which
-        makes small, frequent changes to large partitions cheap. Read such a table with :meth:`read_combined`.
-        """
-        rows = rows.select(*self.schema.names)
-        if not (full := self.refresh().partitions(max_writes)):
-            self._commit(self._write(combine(rows)), marks=marks)
-            return
-        with cached(rows):
-            rewritten = _within(self._folders, full & self.partitions_of(rows))
-            self._commit(self._write(combine(self._scan(rewritten).unionByName(rows))), rewritten, marks)
-
     def read_combined(self, combine: Combine) -> DataFrame:
         """One row per key. Only partitions with upserts that are still separate pay for combining."""
         split = _within(self._folders, self.partitions(min_writes=2))
         return self._scan(self._folders - split).unionByName(combine(self._scan(split)))
 
-    def compact(self) -> None:
+    def compact(self, combine: Combine = _keep_all) -> None:
         """Rewrite each partition that consists of several writes as one write of few, large files."""
         if split := self.refresh().partitions(min_writes=2):
-            self.replace(self.read(split))
+            self.replace(combine(self.read(split)))
 
     def remove_superseded(self, grace_secs: float = READER_GRACE_SECS) -> None:
         """Delete folders that this very object wrote and later replaced, once readers have had time to finish."""

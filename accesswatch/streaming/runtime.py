@@ -46,11 +46,13 @@ class RunOptions:
     state_partitions: int | None = None
 
     def trigger(self) -> dict[str, str | bool]:
+        """The arguments for ``DataStreamWriter.trigger``."""
         if self.interval_secs is None:
             return {"availableNow": True}
         return {"processingTime": f"{round(self.interval_secs * 1000)} milliseconds"}
 
     def session_settings(self, spark: SparkSession) -> dict[str, str]:
+        """The settings that a query takes over from the session at the moment it starts."""
         values = {name: value for name, value in _ROCKSDB_STATE.items() if spark.conf.get(name, None) is None}
         context = spark.sparkContext
         if self.state_partitions or context.master.startswith("local"):

@@ -34,10 +34,9 @@ class SessionJob(StreamJob):
 
     name = "client_sessions"
 
-    def __init__(self, spark: SparkSession, folder: str, gap_secs: int = 300, rewrite_every: int = 16):
+    def __init__(self, spark: SparkSession, folder: str, gap_secs: int = 300):
         super().__init__(spark, folder)
         self.gap_secs = gap_secs
-        self.rewrite_every = rewrite_every
         self.visits = Table(spark, f"{folder}/visits", _VISITS, "day_start")
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
@@ -58,7 +57,7 @@ class SessionJob(StreamJob):
             ANY_ERROR.tally().alias("errors"),
         )
         with cached(visits):
-            self.visits.upsert(visits, self._link_within_days, self.rewrite_every, {query_id: batch_id})
+            self.visits.upsert(visits, self._link_within_days, {query_id: batch_id})
 
     def results(self) -> DataFrame:
         visits = self.visits.refresh().read()

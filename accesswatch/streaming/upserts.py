@@ -23,7 +23,7 @@ _CLIENT_BUCKETS = 8
 class UpsertJob(StreamJob):
     """Upserts each batch into a table, keeping the row with the greatest ``order`` for each of the ``keys``.
 
-    A partition is rewritten once in ``rewrite_every`` batches that touch it; the others only add their own rows.
+    A batch costs only as much as its own rows. The rows that it replaces are hidden at once and removed later.
     """
 
     schema: str
@@ -31,10 +31,9 @@ class UpsertJob(StreamJob):
     keys: tuple[str, ...]
     order: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, folder: str, rewrite_every: int = 16):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = Table(spark, f"{folder}/table", self.schema, self.partition_by)
-        self.rewrite_every = rewrite_every
 
     @abstractmethod
     def candidates(self, messages: DataFrame) -> DataFrame:
@@ -45,7 +44,11 @@ class UpsertJob(StreamJob):
         return {self.name: candidates.writeStream.foreachBatch(self.store)}
 
     def store(self, candidates: DataFrame, _batch_id: int) -> None:
-        self.table.upsert(candidates, self._newest, self.rewrite_every)
+        self.table.refresh().upsert(candidates, self._newest)
+
+    def compact(self) -> None:
+        """Remove all replaced rows now."""
+        self.table.compact(self._newest)
 
     def rows(self) -> DataFrame:
         """The stored row of each key, with all of its columns."""

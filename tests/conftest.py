@@ -55,3 +55,9 @@ def inbox(tmp_path):
 @pytest.fixture
 def job_dir(tmp_path):
     return str(tmp_path / "job")
+
+
+@pytest.fixture
+def small_tiers(monkeypatch):
+    """Make tables combine their writes after two, so that a short test sees it happen."""
+    monkeypatch.setattr("accesswatch.storage.table.WRITES_PER_TIER", 2)

@@ -55,8 +55,8 @@ def test_only_new_positions_are_added_and_nothing_is_committed_twice(spark, tmp_
     assert table.version == 2
 
 
-def test_many_appends_leave_few_folders(spark, open_table, rows, tmp_path, monkeypatch):
-    monkeypatch.setattr("accesswatch.storage.table.WRITES_PER_TIER", 2)
+@pytest.mark.usefixtures("small_tiers")
+def test_many_appends_leave_few_folders(spark, open_table, rows, tmp_path):
     appended = [("a", amount, 1) for amount in range(5)]
     for row in appended:
         open_table().append(rows(row))
@@ -65,27 +65,30 @@ def test_many_appends_leave_few_folders(spark, open_table, rows, tmp_path, monke
     assert len(stored.inputFiles()) == 2
 
 
-@pytest.mark.parametrize("max_writes", [1, 2])
-def test_upsert_combines_with_stored_rows(open_table, rows, max_writes):
-    open_table().upsert(rows(("old", 7, 0)), add_up, max_writes)
+@pytest.mark.usefixtures("small_tiers")
+@pytest.mark.parametrize(("change", "stored_rows"), [(Table.upsert, 5), (Table.merge, 3)])
+def test_changes_combine_with_stored_rows(open_table, rows, change, stored_rows):
+    change(open_table(), rows(("old", 7, 0)), add_up)
     untouched = open_table().read([0]).inputFiles()
-    for _ in range(4):
-        open_table().upsert(rows(("a", 1, 1), (None, 2, 1)), add_up, max_writes)
-    table = open_table()
-    assert_rows(table.read_combined(add_up), [("old", 7, 0), ("a", 4, 1), (None, 8, 1)])
+    for _ in range(5):
+        change(open_table(), rows(("a", 1, 1), (None, 2, 1)), add_up)
+    table, expected = open_table(), [("old", 7, 0), ("a", 5, 1), (None, 10, 1)]
+    assert_rows(table.read_combined(add_up), expected)
+    assert table.read().count() == stored_rows
+    table.compact(add_up)
+    assert_rows(table.read(), expected)
     assert table.read([0]).inputFiles() == untouched
-    assert not table.partitions(min_writes=max_writes + 1)
 
 
 def test_a_write_that_dies_before_its_commit_changes_nothing(open_table, rows, monkeypatch):
-    open_table().upsert(rows(("a", 1, 1)), add_up, marks={"input": 1})
+    open_table().merge(rows(("a", 1, 1)), add_up, marks={"input": 1})
 
     def die(*_):
         raise OSError("storage went away")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Location, "add_file", die)
-        open_table().upsert(rows(("a", 2, 1)), add_up, marks={"input": 2})
+        open_table().merge(rows(("a", 2, 1)), add_up, marks={"input": 2})
     assert_rows(open_table().read(), [("a", 1, 1)])
     assert open_table().marks == {"input": 1}
 

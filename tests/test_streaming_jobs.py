@@ -25,14 +25,16 @@ from accesswatch.streaming.thresholds import HostLimitJob, LearnedErrorJob
 from accesswatch.streaming.upserts import ClientDocumentsJob, LatestResultsJob
 from tests.support import SMALL_STATE, T0, assert_matches_sql, assert_rows, event, event_frame, frame, log_line, message
 
+pytestmark = pytest.mark.usefixtures("small_tiers")
+
 ANY_ORDER = {
     "stream_archive_documents": ArchiveJob,
     "stream_ingest_with_quarantine": IngestJob,
     "stream_drop_resent_messages": ResendFilterJob,
     "stream_late_alerts": LateAlertsJob,
     "stream_retry_recovery": RetryRecoveryJob,
-    "stream_client_sessions": lambda spark, folder: SessionJob(spark, folder, rewrite_every=2),
-    "stream_upsert_client_documents": lambda spark, folder: ClientDocumentsJob(spark, folder, rewrite_every=2),
+    "stream_client_sessions": SessionJob,
+    "stream_upsert_client_documents": ClientDocumentsJob,
 }
 ARRIVAL_ORDER = {
     "stream_alert_notifications": NotificationJob,
@@ -76,7 +78,7 @@ def test_boundaries_within_a_second_and_crashes_do_not_matter(spark, odd_dir, in
 
 
 def test_an_older_update_never_replaces_a_newer_one(spark, odd_dir, inbox, job_dir):
-    job = LatestResultsJob(spark, job_dir, rewrite_every=2)
+    job = LatestResultsJob(spark, job_dir)
     results = feed_in_parts(inbox, job, stored(odd_dir, "published_updates"))
     assert_matches_sql(results, odd_dir, definition("stream_upsert_latest_results"))
 
