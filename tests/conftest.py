@@ -8,7 +8,7 @@ from tests.odd_tables import write_odd_tables
 from tests.support import Inbox, write_tables
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark():
     session = (
         SparkSession.builder.master("local[*]")
@@ -22,6 +22,7 @@ def spark():
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Some tests look at the size of streaming state.
         .config("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
         # Results must not depend on the zone. This one is off by half hours and changes within the sample data.
         .config("spark.sql.session.timeZone", "America/St_Johns")

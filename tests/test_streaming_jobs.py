@@ -3,6 +3,8 @@
 import gzip
 import os
 import shutil
+from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -23,9 +25,18 @@ from accesswatch.streaming.sessions import SessionJob
 from accesswatch.streaming.silences import SilenceJob
 from accesswatch.streaming.thresholds import HostLimitJob, LearnedErrorJob
 from accesswatch.streaming.upserts import ClientDocumentsJob, LatestResultsJob
-from tests.support import SMALL_STATE, T0, assert_matches_sql, assert_rows, event, event_frame, frame, log_line, message
-
-pytestmark = pytest.mark.usefixtures("small_tiers")
+from tests.support import (
+    SMALL_STATE,
+    T0,
+    Inbox,
+    assert_matches_sql,
+    assert_rows,
+    event,
+    event_frame,
+    frame,
+    log_line,
+    message,
+)
 
 ANY_ORDER = {
     "stream_archive_documents": ArchiveJob,
@@ -51,41 +62,57 @@ def lose_last_commit(job):
             (commits / name).unlink(missing_ok=True)
 
 
-def feed_in_parts(inbox, job, messages):
-    """Feed four uneven batches, with a restart after each and a crash in the second."""
-    cuts = [len(messages) * percent // 100 for percent in (0, 27, 33, 75, 100)]
-    for part in range(4):
-        inbox.feed(job, messages[cuts[part] : cuts[part + 1]])
-        if part == 1:
-            lose_last_commit(job)
-    return job.results().toArrow()
+@pytest.fixture(scope="module")
+def feed_in_parts(spark, tmp_path_factory):
+    """Runs jobs side by side over four uneven batches, with a restart after each and a crash in the second."""
+
+    def feed(job_types, messages):
+        folder = tmp_path_factory.mktemp("parts")
+        inbox = Inbox(folder / "topic")
+        jobs = {name: job_type(spark, str(folder / name)) for name, job_type in job_types.items()}
+        cuts = [len(messages) * percent // 100 for percent in (0, 27, 33, 75, 100)]
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr("accesswatch.storage.table.WRITES_PER_TIER", 3)
+            for part, (start, end) in enumerate(pairwise(cuts)):
+                inbox.deliver(messages[start:end])
+                run(list(jobs.values()), inbox.topic, SMALL_STATE)
+                if part == 1:
+                    for job in jobs.values():
+                        lose_last_commit(job)
+        return {name: job.results().toArrow() for name, job in jobs.items()}
+
+    return feed
 
 
 def stored(data_dir, table="log_messages"):
     return pq.read_table(table_path(data_dir, table)).to_pylist()
 
 
-@pytest.mark.parametrize("name", ANY_ORDER)
-def test_order_boundaries_and_crashes_do_not_matter(spark, odd_dir, inbox, job_dir, name):
-    results = feed_in_parts(inbox, ANY_ORDER[name](spark, job_dir), stored(odd_dir))
-    assert_matches_sql(results, odd_dir, definition(name))
+@pytest.fixture(scope="module")
+def shuffled_results(spark, odd_dir, feed_in_parts):
+    with_limits = partial(HostLimitJob, limits=read_table(spark, odd_dir, "host_limits"))
+    return feed_in_parts({**ANY_ORDER, "stream_host_limit_alerts": with_limits}, stored(odd_dir))
 
 
-@pytest.mark.parametrize("name", ARRIVAL_ORDER)
-def test_boundaries_within_a_second_and_crashes_do_not_matter(spark, odd_dir, inbox, job_dir, name):
-    in_order = sorted(stored(odd_dir), key=lambda row: row["appended_at"])
-    assert_matches_sql(feed_in_parts(inbox, ARRIVAL_ORDER[name](spark, job_dir), in_order), odd_dir, definition(name))
+@pytest.fixture(scope="module")
+def ordered_results(odd_dir, feed_in_parts):
+    return feed_in_parts(ARRIVAL_ORDER, sorted(stored(odd_dir), key=lambda row: row["appended_at"]))
 
 
-def test_an_older_update_never_replaces_a_newer_one(spark, odd_dir, inbox, job_dir):
-    job = LatestResultsJob(spark, job_dir)
-    results = feed_in_parts(inbox, job, stored(odd_dir, "published_updates"))
-    assert_matches_sql(results, odd_dir, definition("stream_upsert_latest_results"))
+@pytest.mark.parametrize("name", [*ANY_ORDER, "stream_host_limit_alerts"])
+def test_order_boundaries_and_crashes_do_not_matter(odd_dir, shuffled_results, name):
+    assert_matches_sql(shuffled_results[name], odd_dir, definition(name))
+
+
+@pytest.mark.parametrize("name", ARRIVAL_ORDER)
+def test_boundaries_within_a_second_and_crashes_do_not_matter(odd_dir, ordered_results, name):
+    assert_matches_sql(ordered_results[name], odd_dir, definition(name))
 
 
-def test_host_limits_apply_across_restarts(spark, odd_dir, inbox, job_dir):
-    job = HostLimitJob(spark, job_dir, read_table(spark, odd_dir, "host_limits"))
-    assert_matches_sql(feed_in_parts(inbox, job, stored(odd_dir)), odd_dir, definition("stream_host_limit_alerts"))
+def test_an_older_update_never_replaces_a_newer_one(odd_dir, feed_in_parts):
+    name = "stream_upsert_latest_results"
+    results = feed_in_parts({name: LatestResultsJob}, stored(odd_dir, "published_updates"))
+    assert_matches_sql(results[name], odd_dir, definition(name))
 
 
 @pytest.mark.parametrize("job_type", [ActiveClientsJob, LateAlertsJob, NotificationJob, RetryRecoveryJob])
