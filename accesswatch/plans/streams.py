@@ -30,7 +30,8 @@ from accesswatch.streaming.upserts import ClientDocumentsJob, LatestResultsJob,
 
 
 def _topic(spark: SparkSession, data_dir: str, table: str = "log_messages") -> FolderTopic:
-    return FolderTopic(table_path(data_dir, table), parse_tasks=tasks_to_fill_cores(read_table(spark, data_dir, table)))
+    path = table_path(data_dir, table)
+    return FolderTopic(path, parse_tasks=tasks_to_fill_cores(spark, path))
 
 
 def _caught_up(job: StreamJob, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from accesswatch.functions.periods import floor_to
 from accesswatch.sources.events import timed, type_records
+from accesswatch.storage.files import Location
 
 POSITION = ("topic", "msg_partition", "msg_offset")
 POSITION_SCHEMA = "topic string, msg_partition int, msg_offset bigint"
@@ -23,6 +24,8 @@ SCHEMAS = {
     "network_ranges": "cidr string, network_name string, is_trusted boolean",
 }
 
+_WORTH_SHARING_BYTES = 1_000_000
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 _ROWS_PER_RUN = 256
 
 
@@ -35,10 +38,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def tasks_to_fill_cores(rows: DataFrame) -> int | None:
-    """The number of cores, if ``rows`` have so few splits that most cores would sit idle. Large inputs give None."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return cores if 2 * rows.rdd.getNumPartitions() < cores else None
+def tasks_to_fill_cores(spark: SparkSession, path: str) -> int | None:
+    """The number of cores, if a table is worth sharing out and yet so small that Spark would read it in few splits."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _WORTH_SHARING_BYTES < Location(spark, path).size() < cores // 2 * _SMALLEST_SPLIT_BYTES else None
 
 
 def spread(messages: DataFrame, tasks: int | None) -> DataFrame:
@@ -48,8 +51,7 @@ def spread(messages: DataFrame, tasks: int | None) -> DataFrame:
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of raw messages. Parsing costs far more than shuffling, so one with few splits is spread out first."""
-    messages = read_table(spark, data_dir, name)
-    return spread(messages, tasks_to_fill_cores(messages))
+    return spread(read_table(spark, data_dir, name), tasks_to_fill_cores(spark, table_path(data_dir, name)))
 
 
 def stored_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in the file, or in all of the folder's files."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

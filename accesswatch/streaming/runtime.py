@@ -119,7 +119,7 @@ def replay(job: StreamJob, messages: DataFrame, period_secs: int = HOUR, options
         by_period.write.partitionBy("period").parquet(draft.path)
         draft.publish_as(waiting)
     topic.make_folder()
-    source = FolderTopic(topic.path, max_bytes_per_batch=None, parse_tasks=tasks_to_fill_cores(messages))
+    source = FolderTopic(topic.path, max_bytes_per_batch=None, parse_tasks=tasks_to_fill_cores(job.spark, folder.path))
     with running([job], source, replace(options, interval_secs=0)) as queries:
         for name in sorted(waiting.names(), key=lambda name: int(name.partition("=")[2])):
             _catch_up(queries)

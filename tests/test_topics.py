@@ -1,12 +1,15 @@
 """Choosing sources and sinks by address. No broker is involved, and the broker names are made up."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
 
 from accesswatch.monitors.rules import COUNTRY_SUCCESSES
+from accesswatch.sources.tables import tasks_to_fill_cores
 from accesswatch.sources.topics import FolderTopic, KafkaTopic, open_topic
-from accesswatch.streaming.monitors import standard_jobs
-from accesswatch.streaming.runtime import running
+from accesswatch.streaming.monitors import MonitorJob, standard_jobs
+from accesswatch.streaming.runtime import run, running
 from accesswatch.streaming.sinks import FolderSink, KafkaSink, open_sink
 from tests.support import SMALL_STATE, assert_rows, log_line, moment
 
@@ -38,6 +41,21 @@ def test_mistyped_settings_are_refused(spark, job_dir):
         standard_jobs(spark, job_dir, {"bursts": FolderSink("/results")})
 
 
+def test_only_middling_inputs_are_spread_over_the_cores(spark, tmp_path):
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=8), _jvm=spark._jvm, _jsc=spark._jsc)
+    for size, tasks in [(1_000, None), (5_000_000, 8), (20_000_000, None)]:
+        (tmp_path / str(size)).write_bytes(bytes(size))
+        assert tasks_to_fill_cores(cluster, str(tmp_path / str(size))) == tasks
+
+
+def test_a_topic_spread_over_tasks_and_batches_loses_nothing(spark, inbox, job_dir):
+    for _ in range(2):
+        inbox.deliver([log_line(0)] * 600)
+    job = MonitorJob(spark, job_dir, COUNTRY_SUCCESSES)
+    run([job], FolderTopic(inbox.topic.path, max_bytes_per_batch=1, parse_tasks=3), SMALL_STATE)
+    assert_rows(job.updates().select("count"), [(600,), (inbox.topic.read(spark).count(),)])
+
+
 def stand_in_source(values):
     """A data source with the Kafka connector's options and columns, which serves ``values``."""
     appended_at = moment(0)
