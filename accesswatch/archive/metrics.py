@@ -30,7 +30,7 @@ class LatencyMetrics:
 
     A merge has two steps, each atomic. First, unseen positions enter a ledger as a numbered delivery. Then all
     deliveries beyond the totals' mark are added to the totals. If a run dies between the two, the next run
-    completes it.
+    completes it. Only one run may use a folder at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -32,7 +32,7 @@ class Archive:
         return self.table.refresh().read().select(document_id().alias("doc_id"), "*").drop("segment")
 
     def expire(self, before_sec: int, grace_secs: float = READER_GRACE_SECS) -> DataFrame:
-        """Drop the documents appended before an epoch second, and combine small files.
+        """Drop the documents appended before an epoch second, and combine small files. Archiving can go on meanwhile.
 
         Returns, per topic partition, how many documents were ``removed`` and ``kept``, and the kept offsets'
         range. ``grace_secs`` is passed on to :meth:`Table.remove_superseded`.
@@ -45,13 +45,14 @@ class Archive:
             .agg(F.count_if(expired).alias("removed"))
         )
         census = materialize(census, "census")
-        if affected := self.table.partitions_of(census.where("removed > 0")):
-            self.table.replace(self.table.read(affected).where(~expired), also=affected)
+        affected = self.table.partitions_of(census.where("removed > 0"))
+        self.table.rewrite(affected, keep=lambda rows: rows.where(~expired))
         self.table.compact()
         self.table.remove_superseded(grace_secs)
 
         log = ["topic", "msg_partition"]
-        kept = self.table.read().groupBy(*log).agg(
+        documents = self.table.read()
+        kept = documents.groupBy(*log).agg(
             F.count("*").alias("kept"),
             F.min("msg_offset").alias("first_offset"),
             F.max("msg_offset").alias("last_offset"),

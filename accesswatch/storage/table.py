@@ -29,6 +29,8 @@ READER_GRACE_SECS = 3_600
 WRITES_PER_TIER = 16
 
 _MAX_VERSIONS = 2**30
+# The tier of folders that hold only rows which the table had before.
+_REWRITTEN = "rewritten"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -48,6 +50,10 @@ def _within(folders: Iterable[str], partitions: Iterable[int]) -> set[str]:
     return {folder for folder in folders if _partition(folder) in wanted}
 
 
+def _of_tier(folders: Iterable[str], tier: int | str) -> set[str]:
+    return {folder for folder in folders if folder.startswith(f"write={tier}-")}
+
+
 def _partitions(folders: Iterable[str], min_writes: int = 1) -> set[int]:
     return {value for value, writes in Counter(map(_partition, folders)).items() if writes >= min_writes}
 
@@ -112,7 +118,7 @@ class Table:
         """
         self._commit(self._write(combine(rows)), marks=marks)
         for tier in count():
-            of_tier = {folder for folder in self._folders if folder.startswith(f"write={tier}-")}
+            of_tier = _of_tier(self._folders, tier)
             if not (crowded := _within(of_tier, _partitions(of_tier, WRITES_PER_TIER))):
                 break
             self._commit(self._write(combine(self._scan(crowded)), tier + 1), crowded)
@@ -133,10 +139,14 @@ class Table:
         split = _within(self._folders, self.partitions(min_writes=2))
         return self._scan(self._folders - split).unionByName(combine(self._scan(split)))
 
+    def rewrite(self, partitions: Iterable[int], keep: Combine) -> None:
+        """Reduce partitions to the rows that ``keep`` returns. Other writers may go on adding rows meanwhile."""
+        if stored := _within(self._folders, partitions):
+            self._commit(self._write(keep(self._scan(stored)), _REWRITTEN), stored)
+
     def compact(self, combine: Combine = _keep_all) -> None:
         """Rewrite each partition that consists of several writes as one write of few, large files."""
-        if split := self.refresh().partitions(min_writes=2):
-            self.replace(combine(self.read(split)))
+        self.rewrite(self.refresh().partitions(min_writes=2), combine)
 
     def remove_superseded(self, grace_secs: float = READER_GRACE_SECS) -> None:
         """Delete folders that this very object wrote and later replaced, once readers have had time to finish."""
@@ -159,7 +169,7 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("basePath", self._data.path)
         return reader.parquet(*(f"{self._data.path}/{folder}" for folder in sorted(folders))).select(*self.schema.names)
 
-    def _write(self, rows: DataFrame, tier: int = 0) -> set[str]:
+    def _write(self, rows: DataFrame, tier: int | str = 0) -> set[str]:
         """Write rows where no reader looks yet. Returns the new folders, one per partition."""
         rows = rows.select(*self.schema.names)
         # Adaptive execution turns this into files of even size. Without it, one task would get a whole partition.
@@ -172,14 +182,17 @@ class Table:
         return set(written)
 
     def _commit(self, added: set[str], dropped: Iterable[str] = (), marks: Marks = None) -> None:
-        """Publish the next version. Other writers may have come first, provided that they changed other partitions."""
-        dropped = set(dropped)
+        """Publish the next version, on top of any that other writers have published meanwhile.
+
+        That fails if they dropped one of the same folders, or brought new rows to a partition that gets new rows here.
+        """
+        dropped, known = set(dropped), self._folders
         if self.version and not (added or dropped or marks):
             return
-        touched = _partitions(added | dropped)
-        as_found = _within(self._folders, touched)
+        growing = _partitions(added - _of_tier(added, _REWRITTEN))
         while not self._add_version((self._folders - dropped) | added, {**self.marks, **(marks or {})}):
-            if _within(self.refresh()._folders, touched) != as_found:
+            theirs = self.refresh()._folders - known
+            if dropped - self._folders or _within(theirs - _of_tier(theirs, _REWRITTEN), growing):
                 raise ConcurrentWriteError(f"another writer changed the same partitions of {self._data.path}")
         self._superseded_at.update(dict.fromkeys(dropped & self._own.keys(), time.monotonic()))
         self.remove_superseded()
@@ -187,6 +200,7 @@ class Table:
     def _add_version(self, folders: set[str], marks: dict[str, int]) -> bool:
         layout = {"schema": self.schema.jsonValue(), "partition_by": self.partition_by}
         content = json.dumps({**layout, "folders": sorted(folders), "marks": marks})
-        if added := self._versions.add_file(f"{self.version + 1}.json", content):
-            self.version, self._folders, self.marks = self.version + 1, folders, marks
+        version = self.version + 1
+        if added := self._versions.add_file(f"{version}.json", content):
+            self.version, self._folders, self.marks = version, folders, marks
         return added

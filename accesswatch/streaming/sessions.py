@@ -45,8 +45,11 @@ class SessionJob(StreamJob):
         return {self.name: events.writeStream.foreachBatch(self.store)}
 
     def store(self, events: DataFrame, batch_id: int) -> None:
-        query_id = running_query_id(events.sparkSession)
-        if self.visits.refresh().marks.get(query_id, -1) >= batch_id:
+        """Add a batch, unless the table's mark shows that an earlier attempt did."""
+        query_id, marks = running_query_id(events.sparkSession), self.visits.refresh().marks
+        if marks and query_id not in marks:
+            raise RuntimeError(f"{self.folder} was written under another checkpoint; its events would count twice")
+        if marks.get(query_id, -1) >= batch_id:
             return
         # Events in a slot as long as the gap are always of one session, so they can be summed before any sorting.
         day, slot = floor_to("event_sec", DAY).alias("day_start"), floor_to("event_sec", self.gap_secs).alias("slot")

@@ -102,6 +102,21 @@ def test_writers_conflict_only_on_the_same_partition(open_table, rows):
     assert_rows(open_table().read(), [("a", 1, 1), ("b", 2, 2)])
 
 
+@pytest.mark.parametrize("rewrite_first", [True, False])
+def test_a_rewrite_and_an_append_to_one_partition_both_succeed(open_table, rows, rewrite_first):
+    open_table().append(rows(("old", 1, 1), ("kept", 2, 1)))
+    cleaner, appender, second_cleaner = open_table(), open_table(), open_table()
+    steps = [
+        lambda: cleaner.rewrite([1], keep=lambda stored: stored.where("key != 'old'")),
+        lambda: appender.append(rows(("new", 3, 1))),
+    ]
+    for step in steps if rewrite_first else reversed(steps):
+        step()
+    with pytest.raises(ConcurrentWriteError):
+        second_cleaner.rewrite([1], keep=add_up)
+    assert_rows(open_table().read(), [("kept", 2, 1), ("new", 3, 1)])
+
+
 def test_only_a_writers_own_folders_are_ever_deleted(open_table, rows, tmp_path):
     open_table().append(rows(("earlier run", 1, 1)))
     (earlier,) = tmp_path.glob("data/*/day=1")

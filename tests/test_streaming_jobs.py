@@ -160,6 +160,13 @@ def test_a_late_event_joins_two_sessions_across_midnight(spark, inbox, job_dir):
     assert_rows(job.results().drop("client_ip"), [(T0 - 300, T0 + 300, 3, 1, 2), (T0 + 601, T0 + 601, 1, 0, 1)])
 
 
+def test_sessions_refuse_to_count_the_topic_again_under_a_new_checkpoint(spark, inbox, job_dir, tmp_path):
+    inbox.feed(SessionJob(spark, job_dir), [log_line(0)])
+    shutil.copytree(Path(job_dir) / "visits", tmp_path / "again" / "visits")
+    with pytest.raises(StreamingQueryException, match="count twice"):
+        run([SessionJob(spark, str(tmp_path / "again"))], inbox.topic, SMALL_STATE)
+
+
 def test_recovery_counts_from_one_to_thirty_seconds(spark, inbox, job_dir):
     job = inbox.feed(RetryRecoveryJob(spark, job_dir), [log_line(second, status=503) for second in (-2, -1, 28, 29)])
     inbox.feed(job, [log_line(29), log_line(5, method="PUT")])
