@@ -8,7 +8,7 @@ from accesswatch.analyses.networks import with_network
 from accesswatch.functions.periods import DAY, HOUR
 from accesswatch.functions.statuses import SUCCESS
 from accesswatch.monitors.rules import CLIENT_BURSTS, CountMonitor
-from accesswatch.operators.joins import null_safe_join
+from accesswatch.operators.joins import null_safe_join, with_copies
 from accesswatch.operators.sequences import with_lookback
 from accesswatch.operators.spans import join_spans, merge_spans
 from accesswatch.storage.scratch import materialize
@@ -43,9 +43,10 @@ def ban_periods(
 
 def ban_impact(events: DataFrame, bans: DataFrame) -> DataFrame:
     """Each ban with the requests that it would have turned away, and how many of those had been successes."""
+    seconds = with_copies(events.withColumn("success", SUCCESS.matches()), "client_ip", "event_sec", "success")
     return (
-        join_spans(events, bans, ["client_ip"], block=3 * HOUR)
-        .unionByName(bans, allowMissingColumns=True)
+        join_spans(seconds, bans, ["client_ip"], block=3 * HOUR)
+        .unionByName(bans.withColumn("copies", F.lit(0)), allowMissingColumns=True)
         .groupBy("client_ip", F.col("start").alias("banned_from"), F.col("end").alias("banned_until"), "episodes")
-        .agg(F.count("event_sec").alias("blocked_requests"), SUCCESS.tally().alias("blocked_successes"))
+        .agg(F.sum("copies").alias("blocked_requests"), F.expr("sum(if(success, copies, 0)) AS blocked_successes"))
     )

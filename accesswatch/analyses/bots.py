@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from accesswatch.functions.periods import DAY, MINUTE, floor_to
 from accesswatch.functions.statuses import CLIENT_ERROR
 from accesswatch.operators.graphs import connected_components, propagate
-from accesswatch.operators.joins import null_safe_join
+from accesswatch.operators.joins import null_safe_join, with_copies
 from accesswatch.operators.sequences import successive_pairs
 from accesswatch.operators.windows import Windows, window_counts, window_distinct_counts
 from accesswatch.storage.scratch import materialize
@@ -20,8 +20,10 @@ def host_scans(events: DataFrame, windows: Windows = SCAN_WINDOWS, max_hosts: in
     """Windows in which a client tried more than ``max_hosts`` different hosts, with its requests and 4xx errors."""
     calls = events.dropna(subset=_CALLER)
     scans = materialize(window_distinct_counts(calls, ["client_ip"], "host", windows, max_hosts), "scans")
-    scanner_calls = null_safe_join(calls, scans.select("client_ip").distinct(), ["client_ip"], "left_semi")
-    volumes = window_counts(scanner_calls, ["client_ip"], windows, max_hosts, {"errors": CLIENT_ERROR.matches()})
+    classified = calls.withColumn("failed", CLIENT_ERROR.matches())
+    seconds = with_copies(classified, "client_ip", "event_sec", "event_time", "failed")
+    of_scanners = null_safe_join(seconds, scans.select("client_ip").distinct(), ["client_ip"], "left_semi")
+    volumes = window_counts(of_scanners, ["client_ip"], windows, max_hosts, {"errors": F.col("failed")}, "copies")
     return scans.join(volumes, ["window_start", "client_ip"]).select(
         "window_start", "client_ip", F.col("distinct").alias("hosts"), F.col("count").alias("requests"), "errors"
     )

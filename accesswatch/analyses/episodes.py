@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accesswatch.monitors.rules import CLIENT_BURSTS, HOST_ERRORS, CountMonitor
+from accesswatch.operators.joins import with_copies
 from accesswatch.operators.spans import join_spans, merge_spans
+from accesswatch.operators.windows import window_counts
 from accesswatch.storage.scratch import materialize
 
 
@@ -12,7 +14,7 @@ def alert_spans(events: DataFrame, monitor: CountMonitor) -> DataFrame:
     """Each key's alert windows, merged where they overlap or touch, as spans with ``start`` and ``end``.
 
     A span has its number of ``alert_windows``, their ``peak_count`` and the first window with it as ``peak_start``.
-    The spans are stored, so that Spark knows their size and needn't shuffle the events to join a few of them.
+    The spans are stored, so that Spark knows their size when it plans a join with them.
     """
     alerts = monitor.evaluate(events).select(
         monitor.key,
@@ -29,10 +31,11 @@ def alert_spans(events: DataFrame, monitor: CountMonitor) -> DataFrame:
 def burst_episodes(events: DataFrame, monitor: CountMonitor = CLIENT_BURSTS) -> DataFrame:
     """One row per unbroken stretch of a client's alerts, with the requests that the client made during it."""
     episode = [monitor.key, "start", "end", "alert_windows", "peak_count", "peak_start"]
+    seconds = with_copies(monitor.watched(events), monitor.key, "event_sec")
     return (
-        join_spans(monitor.watched(events), alert_spans(events, monitor), [monitor.key])
+        join_spans(seconds, alert_spans(events, monitor), [monitor.key])
         .groupBy(*episode)
-        .agg(F.count("*").alias("requests"))
+        .agg(F.sum("copies").alias("requests"))
         .withColumnsRenamed({"start": "episode_start", "end": "episode_end"})
     )
 
@@ -40,11 +43,12 @@ def burst_episodes(events: DataFrame, monitor: CountMonitor = CLIENT_BURSTS) ->
 def error_incidents(events: DataFrame, monitor: CountMonitor = HOST_ERRORS) -> DataFrame:
     """One row per unbroken stretch of a host's alerts, with the status and the client that contribute most."""
     incident = [monitor.key, "start", "end"]
-    errors = join_spans(monitor.watched(events), alert_spans(events, monitor).select(*incident), [monitor.key])
+    seconds = with_copies(monitor.watched(events), monitor.key, "event_sec", "status", "client_ip")
+    errors = join_spans(seconds, alert_spans(events, monitor).select(*incident), [monitor.key])
     # One pass tallies both ways; a row then has either a status or a client.
     tallies = errors.groupingSets(
         [[*incident, "status"], [*incident, "client_ip"]], *incident, "status", "client_ip"
-    ).agg(F.count("*").alias("errors"))
+    ).agg(F.sum("copies").alias("errors"))
     top = {
         name: F.min(F.when(F.col(name).isNotNull(), F.struct((-F.col("errors")).alias("rarity"), name)))
         for name in ("status", "client_ip")
@@ -67,7 +71,9 @@ def errors_apart_from_bursts(
 ) -> DataFrame:
     """Each host alert, with how many of its errors came from bursting clients and whether it stands without them."""
     episodes = alert_spans(events.dropna(subset=[bursts.key]), bursts).select(bursts.key, "start", "end")
-    marked = join_spans(errors.watched(events), episodes, [bursts.key], how="left")
-    alerts = errors.evaluate(marked, subcounts={"burst_count": F.col("start").isNotNull()})
+    seconds = with_copies(errors.watched(events), errors.key, bursts.key, "event_sec", "event_time")
+    marked = join_spans(seconds, episodes, [bursts.key], how="left")
+    in_burst = {"burst_count": F.col("start").isNotNull()}
+    alerts = window_counts(marked, [errors.key], errors.windows, errors.threshold, in_burst, weight="copies")
     ordinary = F.col("count") - F.col("burst_count")
     return alerts.drop("window_end").withColumn("still_alerts", ordinary > errors.threshold)

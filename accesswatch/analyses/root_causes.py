@@ -13,7 +13,7 @@ from accesswatch.analyses.outages import failing_minutes
 from accesswatch.functions.periods import HOUR, MINUTE, floor_to
 from accesswatch.functions.statuses import CLIENT_ERROR, SERVER_ERROR
 from accesswatch.monitors.rules import CLIENT_BURSTS, HOST_ERRORS, CountMonitor
-from accesswatch.operators.joins import null_safe_join
+from accesswatch.operators.joins import null_safe_join, with_copies
 from accesswatch.operators.ranks import top_per_key
 from accesswatch.operators.spans import join_spans, merge_spans
 from accesswatch.session import in_parallel
@@ -104,7 +104,8 @@ def _tally_by_dimension(events: DataFrame, ranges: DataFrame) -> DataFrame:
         with_network(events.select("client_ip").distinct(), ranges).select("client_ip", "network_name").dropna(),
     ]
     bursts, host_alerts, networks = in_parallel(events.sparkSession, lambda rows: materialize(rows, "lookup"), lookups)
-    marked = events.withColumn("minute", floor_to("event_sec", MINUTE))
+    by_minute = events.withColumn("minute", floor_to("event_sec", MINUTE))
+    marked = with_copies(by_minute, "minute", "client_ip", "server", "host", "country", "status", "request_time")
     marked = null_safe_join(marked, bursts, ["client_ip", "minute"], "left")
     marked = null_safe_join(marked, host_alerts, ["host", "minute"], "left")
     marked = marked.join(networks.withColumnRenamed("network_name", "network"), "client_ip", "left")
@@ -117,13 +118,13 @@ def _tally_by_dimension(events: DataFrame, ranges: DataFrame) -> DataFrame:
     facets = [F.struct(F.lit(name).alias("dimension"), F.col(name).alias("value")) for name in DIMENSIONS]
     return (
         marked.withColumns(dict(zip(SYMPTOMS, conditions)))
-        .select("minute", *SYMPTOMS, F.inline(F.array(*facets, F.lit(None))))
+        .withColumn("healthy", ~F.greatest(F.lit(False), *SYMPTOMS))
+        .select("minute", "copies", "healthy", *SYMPTOMS, F.inline(F.array(*facets, F.lit(None))))
         .where(F.col("dimension").isNull() | F.col("value").isNotNull())
         .groupBy("minute", "dimension", "value")
         .agg(
-            F.count("*").alias("requests"),
-            F.count_if(~F.greatest(F.lit(False), *SYMPTOMS)).alias("healthy"),
-            *[F.count_if(name).alias(name) for name in SYMPTOMS],
+            F.sum("copies").alias("requests"),
+            *[F.expr(f"sum(if({name}, copies, 0)) AS {name}") for name in ("healthy", *SYMPTOMS)],
         )
     )
 

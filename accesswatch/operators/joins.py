@@ -23,6 +23,14 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def with_copies(rows: DataFrame, *columns: str) -> DataFrame:
+    """The distinct combinations of ``columns``, each with its number of ``copies``, to be joined in place of rows.
+
+    Adaptive execution finds hot keys by their compressed size, and so would overlook a flood of identical rows.
+    """
+    return rows.groupBy(*columns).agg(F.count("*").alias("copies"))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of several DataFrames with equally named columns."""
     return reduce(lambda left, right: left.unionByName(right), frames)

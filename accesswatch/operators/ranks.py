@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from accesswatch.operators.joins import null_safe_join
+from accesswatch.operators.joins import null_safe_join, with_copies
 
 _BUCKETS_PER_DOUBLING = 16
 
@@ -36,7 +36,7 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], column: str, percent
 
     The rank is ``ceiling(samples * percent / 100)``, counted from 1; nothing is interpolated.
     """
-    histogram = rows.where(F.col(column).isNotNull()).groupBy(*keys, column).agg(F.count("*").alias("copies"))
+    histogram = with_copies(rows.where(F.col(column).isNotNull()), *keys, column)
     return histogram_percentiles(histogram, keys, column, percents)
 
 

@@ -107,16 +107,17 @@ def window_counts(
     windows: Windows,
     above: int = 0,
     subcounts: Mapping[str, Column] | None = None,
+    weight: str = "1",
 ) -> DataFrame:
     """Events per window and key, as ``window_start, window_end, keys, count``, where ``count`` exceeds ``above``.
 
-    Each entry of ``subcounts`` adds a column that counts the events meeting a condition. On a stream in update
-    mode, a batch emits exactly the windows that it changed.
+    Each entry of ``subcounts`` adds a column that counts the events meeting a condition. ``weight`` names a column
+    with the events that a row stands for. On a stream in update mode, a batch emits exactly the windows it changed.
     """
     subcounts = dict(subcounts or {})
     rows = windows.in_blocks(events.withColumns(subcounts))
-    aggregates = [windows.each("sum(int({holds}))").alias("count")]
-    aggregates += [windows.each(f"count_if({{holds}} AND `{name}`)").alias(name) for name in subcounts]
+    aggregates = [windows.each(f"sum(if({{holds}}, {weight}, 0))").alias("count")]
+    aggregates += [windows.each(f"sum(if({{holds}} AND `{name}`, {weight}, 0))").alias(name) for name in subcounts]
     measures = ["count", *subcounts]
     if not events.isStreaming or windows.per_block == 1:
         return windows.unpack(rows.groupBy("block", *keys).agg(*aggregates), keys, measures, above)

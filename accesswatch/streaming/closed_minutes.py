@@ -33,7 +33,7 @@ class ClosedMinutesJob(StreamJob):
         timely = events.where(accepted).withWatermark("event_time", f"{self.close_after_secs} seconds")
         outputs = {
             "minutes": HOST_MINUTES.evaluate(timely).drop("window_end"),
-            "rejected": events.where(~accepted).select(*messages.columns, "event_sec"),
+            "rejected": message_events(messages, []).where(~accepted).select(*messages.columns, "event_sec"),
         }
         return {
             name: rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")

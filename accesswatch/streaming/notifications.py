@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from accesswatch.functions.periods import DAY, arrival_sec, floor_to
 from accesswatch.monitors.rules import CLIENT_BURSTS, CountMonitor
-from accesswatch.operators.joins import null_safe_join
+from accesswatch.operators.joins import null_safe_join, with_copies
 from accesswatch.session import cached
 from accesswatch.sources.events import limit_lateness, message_events
 from accesswatch.storage.table import Table
@@ -25,12 +25,12 @@ def tripping_arrivals(alerts: DataFrame, events: DataFrame, monitor: CountMonito
         .groupBy(*block)
         .agg(windows.each(f"max(if(window_start = block_start + {{i}} * {windows.hop}, count, 0))").alias("final"))
     )
-    seconds = events.groupBy("client_ip", "event_sec", "event_time", "arrival").count()
+    seconds = with_copies(events, "client_ip", "event_sec", "event_time", "arrival")
     placed = windows.in_blocks(seconds).withColumn("block_start", F.unix_seconds("block.start"))
     additions = (
         null_safe_join(placed, finals.select(*block), block, "left_semi")
         .groupBy(*block, "arrival")
-        .agg(windows.each("sum(if({holds}, count, 0))").alias("added"))
+        .agg(windows.each("sum(if({holds}, copies, 0))").alias("added"))
     )
     added_later = "sum(added[{i}]) OVER (PARTITION BY client_ip, block_start ORDER BY arrival DESC) - added[{i}]"
     trips = windows.each(f"added[{{i}}] > 0 AND final[{{i}}] - ({added_later}) > {monitor.threshold}")
