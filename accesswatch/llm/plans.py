@@ -10,10 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesswatch.llm import secret_scan
+from accesswatch.llm import pii_candidates, secret_scan
 from accesswatch.llm.decontamination import find_contamination
+from accesswatch.llm.language_id import fit_language_model, identify_language
 from accesswatch.llm.mixing import mix_sources, plainness, word_count
+from accesswatch.llm.pii import fit_pii_model, pii_spans
+from accesswatch.llm.pii_examples import made_up_examples
 from accesswatch.llm.quality_classifier import fit_quality_model, quality_score
+from accesswatch.llm.quality_rules import apply_quality_rules, fit_log_ratios
 from accesswatch.llm.repeats import remove_repeats
 from accesswatch.llm.simhash import near_duplicate_groups
 from accesswatch.sources.tables import table_path
@@ -48,6 +52,21 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= GOOD_QUALITY).cast("int"))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document: counts and a digest of the certain spans, and all spans."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    found = docs.select("doc_id", pii_spans(fit_pii_model(made_up_examples(spark)), F.col("text")).alias("spans"))
+    return _span_report(found, F.filter("spans", lambda span: span["certain"]), pii_candidates.KINDS)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, as learned from two thirds of them, and whether it was among the others."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(1, 3)
+    guess = identify_language(fit_language_model(docs.where(~held_out)), F.col("text"))
+    guessed = docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
+    return guessed.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score", "guess.bits")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 400-byte strings that occur twice, and a digest of the rest."""
     cut = remove_repeats(read_corpus_table(spark, data_dir, "documents"))
@@ -55,6 +74,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics and whether the quality rules keep it. Those labelled good are the trusted text."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    trusted = read_corpus_table(spark, data_dir, "labels").where(F.col("quality") == 1)
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = apply_quality_rules(docs, fit_log_ratios(docs, trusted))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "log_ratio")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes that weighs the sources 5, 2, 1 in turn, within three epochs."""
     docs, text = read_corpus_table(spark, data_dir, "documents"), F.col("text")

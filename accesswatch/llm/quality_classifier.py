@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accesswatch.llm.boosting import sigmoid
 from accesswatch.llm.texts import NON_SPACE, Texts, Words, byte_class, owners, per_text, segment_sums
 
 HASHED_FEATURES = 2**16
@@ -81,7 +82,7 @@ def quality_score(model: FactorisationMachine, text: Column, metadata: Sequence[
     """
 
     def score(texts: Texts, metadata_ids: pa.Array) -> dict[str, np.ndarray]:
-        return {"score": _sigmoid(model.margins(*_features(texts, metadata_ids)))}
+        return {"score": sigmoid(model.margins(*_features(texts, metadata_ids)))}
 
     return per_text("score double", score, text, _metadata_ids(metadata))["score"]
 
@@ -91,10 +92,6 @@ def _metadata_ids(metadata: Sequence[Column]) -> Column:
     return F.array(*(F.pmod(value, F.lit(HASHED_FEATURES)) for value in hashes)).cast("array<long>")
 
 
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(margins / 2)) / 2
-
-
 def _features(texts: Texts, metadata_ids: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sparse rows. A word's value is the root of its share of the text, so a text's words have length 1."""
     words = Words(texts)
@@ -155,7 +152,7 @@ def _train(examples: pa.Table, rank: int, steps: int) -> FactorisationMachine:
         own, squared = parameters[used], np.square(inputs)
         sums = inputs @ own
         pairwise = np.square(sums[:, 1:]).sum(axis=1) - squared @ np.square(own[:, 1:]).sum(axis=1)
-        errors = (_sigmoid(bias + sums[:, 0] + pairwise / 2) - labels) / _BATCH_ROWS
+        errors = (sigmoid(bias + sums[:, 0] + pairwise / 2) - labels) / _BATCH_ROWS
         sums[:, 0] = 1
         gradient = inputs.T @ (errors[:, None] * sums) + penalty[used, None] * own
         gradient[:, 1:] -= (errors @ squared)[:, None] * own[:, 1:]
