@@ -69,7 +69,10 @@ class Template:
         unsafe = re.compile("|".join([r"\\", *(f"{re.escape(own[0])}(?={re.escape(own[1:])})" for own in control_strings)]))
         self._operations = {**_OPERATIONS, "| escape": lambda text: unsafe.sub(r"\g<0>\\", text)}
         self._constants = constants
-        self.tree = self._fold_block(parse(source))
+        try:
+            self.tree = self._fold_block(parse(source))
+        except (ArithmeticError, AttributeError, TypeError) as error:
+            raise TemplateError(f"a constant expression has no value: {error}") from error
         loops = [place for place, statement in enumerate(self.tree) if isinstance(statement, Loop)]
         if len(loops) != 1:
             raise TemplateError("a template needs exactly one loop over the messages")
