@@ -1,11 +1,12 @@
 """Quality rules: fixed statistics of a text, and how much more it resembles trusted text than the raw corpus.
 
-The resemblance is the log-likelihood ratio of two multinomials over hashed words and word pairs, as in Xie et al.,
-"Data Selection for Language Models via Importance Resampling" (2023), here per n-gram and held against a threshold.
+The resemblance is the log-likelihood ratio of two multinomials over hashed n-grams, as in Xie et al., "Data Selection
+for Language Models via Importance Resampling" (2023), here divided by their number and held against a threshold.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ MOST_REPEATED_PERCENT = 30
 
 _REPEAT_WINDOW = 8
 _SYMBOLS = byte_class(b"#*$%&|<>")
+_PUNCTUATION = byte_class(punctuation.encode())
 _STARTS_WORD_CHARACTER = byte_class(bytes(byte for byte in range(256) if NON_SPACE[byte] and byte >> 6 != 0b10))
 _MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_ratio double"
 
@@ -39,7 +41,7 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = 2**18, sm
     return np.log((target + smoothing) / (raw * (target.sum() / max(1, raw.sum())) + smoothing))
 
 
-def apply_quality_rules(docs: DataFrame, log_ratios: np.ndarray, threshold: float = -0.25) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, log_ratios: np.ndarray, threshold: float = -0.5) -> DataFrame:
     """Add to each row, replacing columns of the same names:
 
     - ``n_words`` (runs between ASCII white space), ``word_chars`` (code points in them) and ``n_symbols``;
@@ -57,18 +59,22 @@ def apply_quality_rules(docs: DataFrame, log_ratios: np.ndarray, threshold: floa
     return measured.withColumns({"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= threshold)})
 
 
-def _ngrams(words: Words, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the bucket of every word and every pair of neighbouring words."""
-    pairs = words.gram_starts(2)
-    hashes = np.concatenate([words.hashes, words.gram_hashes(2)[pairs]])
-    return np.concatenate([words.owner, words.owner[pairs]]), (hashes % np.uint64(buckets)).view(np.int64)
+def _ngrams(texts: Texts, words: Words, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the bucket of every word, pair of neighbouring words and run of punctuation.
+
+    Markup that sticks to words makes each of them too rare to tell anything, but is frequent on its own.
+    """
+    pairs, marks = words.gram_starts(2), Words(texts, _PUNCTUATION)
+    hashes = np.concatenate([words.hashes, words.gram_hashes(2)[pairs], marks.hashes])
+    return np.concatenate([words.owner, words.owner[pairs], marks.owner]), (hashes % np.uint64(buckets)).view(np.int64)
 
 
 def _count_ngrams(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     raw, target = np.zeros((2, buckets), np.int64)
     for batch in batches:
         for block in blocks(batch["text"]):
-            owner, bucket = _ngrams(Words(Texts(batch["text"][block])), buckets)
+            texts = Texts(batch["text"][block])
+            owner, bucket = _ngrams(texts, Words(texts), buckets)
             np.add.at(raw, bucket, 1)
             np.add.at(target, bucket[batch["trusted"][block].to_numpy(zero_copy_only=False)[owner]], 1)
     used = np.flatnonzero(raw)
@@ -77,7 +83,8 @@ def _count_ngrams(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 def _measure(log_ratios: np.ndarray, texts: Texts) -> dict:
     words = Words(texts)
-    owner, bucket = _ngrams(words, len(log_ratios))
+    owner, bucket = _ngrams(texts, words, len(log_ratios))
+    n_ngrams = np.bincount(owner, minlength=len(texts))
     lines = ([line for line in text.split(b"\n") if line.strip()] for text in texts.each)
     return {
         "n_words": words.counts,
@@ -85,7 +92,7 @@ def _measure(log_ratios: np.ndarray, texts: Texts) -> dict:
         "n_symbols": texts.count(_SYMBOLS),
         "n_dup_lines": [len(own) - len(set(own)) for own in lines],
         "n_repeat_words": segment_sums(_in_repeated_window(words), words.offsets),
-        "log_ratio": np.bincount(owner, log_ratios[bucket], len(texts)) / np.maximum(1, 2 * words.counts - 1),
+        "log_ratio": np.bincount(owner, log_ratios[bucket], len(texts)) / np.maximum(1, n_ngrams),
     }
 
 
