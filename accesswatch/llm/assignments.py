@@ -16,8 +16,7 @@ _OPERATOR = r"(?::=|=>|\+=|<-|=(?!=)|:(?![:/]))"
 # What leads up to a value. Each alternative ends in a group of its own that holds the name.
 _TARGET = re.compile(
     rf"""
-      ://[^\s:/@]*+(?P<url>:)(?=[^\s/@]++@)
-    | <(?P<element>{_NAME})>(?=[^<\n]++</)
+      <(?P<element>{_NAME})>(?=[^<\n]++</)
     | \([ ]*+["'](?P<argument>{_NAME})["'][ ]*+,[ ]*+
     | (?<![\w-])--(?P<option>{_NAME})(?:=|[ ]++(?!-))
     | (?<![\w.-])(?P<setter>(?:\w++\.)*+(?:set|with)\w++)\([ ]*+(?!["']{_NAME}["'][ ]*+,)
@@ -26,7 +25,7 @@ _TARGET = re.compile(
     re.VERBOSE | re.ASCII,
 )
 _TERM = re.compile(rf"""{_STRING}|(?P<bare>(?:\$\{{[\w.]++\}}|[^\s"'`,;&<>()\[\]{{}}])++)(?P<call>[(\[])?""", re.ASCII)
-_UP_TO = {"url": re.compile(r"[^@]+"), "element": re.compile(r"[^<]+")}
+_URL_PASSWORD = re.compile(r"://[^\s:/@]*+:([^\s/@]++)@")
 _CONCATENATION = re.compile(r"""[ \t]*+(?:\+|\.\.?(?=[ "'$])|\|\|)\s*+|[ \t]*+\\\n\s*+""")
 _PADDED = re.compile(r"[\w.-]++==?(?![^\s,;])")
 _REFERENCE = re.compile(r"\$?\{([A-Za-z_][\w.]*+)\}|\$([A-Za-z_]\w*+)|%([A-Za-z_]\w*+)%", re.ASCII)
@@ -50,12 +49,11 @@ def read_assignments(text: str) -> Iterator[Assignment]:
     latest: dict[str, Assignment] = {}
     announced, position = None, 0
     while target := _TARGET.search(text, position):
-        syntax, position = target.lastgroup, target.end()
-        name = "password" if syntax == "url" else target[syntax]
+        name, position = target[target.lastgroup], target.end()
         assignment = Assignment(announced if announced and name.lower() == "value" else name)
-        if syntax in _UP_TO:
+        if target["element"]:
             assignment.delimited = True
-            _add_literal(assignment, text, *_UP_TO[syntax].match(text, position).span(), latest)
+            _add_literal(assignment, text, position, text.index("<", position), latest)
         else:
             position = _read_value(assignment, text, position, latest)
         if "+=" in target[0] and name in latest:
@@ -64,6 +62,10 @@ def read_assignments(text: str) -> Iterator[Assignment]:
         announced = text[slice(*assignment.literals[0])] if announces else None
         latest[name] = assignment
         yield assignment
+    for url in _URL_PASSWORD.finditer(text):
+        assignment = Assignment("password", delimited=True)
+        _add_literal(assignment, text, *url.span(1), latest)
+        yield assignment
 
 
 def _read_value(assignment: Assignment, text: str, position: int, latest: dict[str, Assignment]) -> int:

@@ -34,7 +34,8 @@ _SENSITIVITY = {
     **dict.fromkeys(("auth", "authorization", "bearer", "salt"), 0.7),
     "key": 0.55,
 }
-_HINTS = [word.encode() for word in _SENSITIVITY if not any(other in word for other in _SENSITIVITY.keys() - {word})]
+# A text without any of these has no sensitive name and no URL, and needn't be lexed.
+_HINTS = [word.encode() for word in (*_SENSITIVITY, "://") if sum(other in word for other in _SENSITIVITY) <= 1]
 # Last words of a name that only qualify what comes before them.
 _QUALIFIERS = {"value", "string", "str", "text", "plain", "raw", "hex", "base", "b", "prod", "dev", "old", "new"}
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
