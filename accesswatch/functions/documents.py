@@ -1,13 +1,20 @@
 """Strict reading of JSON text, and the identity of a raw message."""
 
 from collections.abc import Iterable
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_TAG = "s"
+# Random, so that no message can contain it.
+_MARK = uuid4().hex
+
+_NUMBER_TOKEN = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*+[,}\]])"
+_UP_TO_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?!{_NUMBER_TOKEN})[0-9.eE+-]++)*+)({_NUMBER_TOKEN})'
+_MAY_END_NUMBER = r"[0-9][\s,}\]]"
 
 
 def message_text(value: Column) -> Column:
@@ -28,12 +35,28 @@ def string_fields(names: Iterable[str]) -> str:
 def json_object(text: Column, data_type: str) -> Column:
     """The text as a struct or map, or null unless it is exactly one valid JSON object.
 
-    ``from_json`` alone ignores whatever follows the first value, and can't tell a broken object from an
-    empty one. As the first item of a two-item array, the text has to be whole for the array to parse.
+    ``from_json`` alone ignores whatever follows the first value, and can't tell a broken object from an empty one.
+    So the text is parsed as the first item of an array, and is whole only if the second and last item is a mark.
     """
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", STANDARD_JSON)
+    item_type = f"{data_type[:-1]}, _end: string>" if data_type.startswith("struct") else data_type
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"_end":"{_MARK}"}}]'))
+    items = F.from_json(wrapped, f"array<{item_type}>", _STANDARD_JSON)
     # The lambda looks at the items twice without parsing them twice.
-    return F.transform(F.array(items), lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))[0]
+    return F.transform(F.array(items), lambda parsed: F.when(F.get(parsed, 1)["_end"] == _MARK, parsed[0]))[0]
+
+
+def protect_numbers(text: Column) -> Column:
+    """Turn the numbers in JSON text into marked strings, because the parser would pass them through a double.
+
+    Broken text stays broken. Messages whose values are all quoted cost only one quick search.
+    """
+    quoted = F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_MARK}$2"')
+    return F.when(text.rlike(_MAY_END_NUMBER), quoted).otherwise(text)
+
+
+def restore_numbers(value: Column) -> Column:
+    """A field that was parsed after :func:`protect_numbers`, with its numbers exactly as they were written."""
+    return F.when(value.contains(_MARK), F.regexp_replace(value, f'"?{_MARK}([^"]+)"?', "$1")).otherwise(value)
 
 
 def tag_strings(text: Column) -> Column:

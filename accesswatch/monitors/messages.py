@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accesswatch.functions.documents import json_object
+from accesswatch.functions.documents import json_object, message_text
 from accesswatch.functions.numbers import finite_number
 from accesswatch.monitors.rules import Measure, Monitor
 
@@ -33,7 +33,8 @@ def decode_results(messages: DataFrame, keys: Sequence[str], measures: Sequence[
     Messages without a well-formed window are skipped.
     """
     fields = ", ".join(f"`{name}`: string" for name in [*keys, *(measure.message_field for measure in measures)])
-    parsed = json_object(F.col("value").cast("string"), f"struct<window: struct<start: string, end: string>, {fields}>")
+    message_type = f"struct<window: struct<start: string, end: string>, {fields}>"
+    parsed = json_object(message_text(F.col("value")), message_type)
     decoded = F.struct(
         _epoch_second(F.col("message.window.start")).alias("window_start"),
         _epoch_second(F.col("message.window.end")).alias("window_end"),

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accesswatch.functions.documents import json_object, string_fields
+from accesswatch.functions.documents import json_object, message_text, protect_numbers, restore_numbers, string_fields
 from accesswatch.functions.numbers import epoch_second, finite_number, status_code
 from accesswatch.functions.periods import MAX_CLOCK_LEAD_SECS, lag_secs
 
@@ -14,7 +14,6 @@ FIELDS = ("server", "client_ip", "method", "status", "request_time", "host", "co
 TIME_FIELD = "@timestamp"
 
 _CONVERSIONS = {"status": status_code, "request_time": finite_number}
-_UNQUOTED_TIME = rf'"{TIME_FIELD}"\s*:\s*(-?[0-9][0-9.eE+-]*)'
 
 
 def decode_records(messages: DataFrame, fields: Sequence[str] = FIELDS, column: str = "value") -> DataFrame:
@@ -22,26 +21,21 @@ def decode_records(messages: DataFrame, fields: Sequence[str] = FIELDS, column:
 
     A message that isn't one JSON object gets nulls. Bytes that aren't UTF-8 become U+FFFD.
     """
-    text = F.col(column).cast("string")
     record = F.col("record")
     decoded = F.struct(
-        *[record[name].alias(name) for name in fields],
-        _time_as_written(record[TIME_FIELD], text).alias("ts_text"),
+        *[restore_numbers(record[name]).alias(name) for name in fields],
+        restore_numbers(record[TIME_FIELD]).alias("ts_text"),
         record.isNotNull().alias("is_object"),
     )
     # Filters can't be pushed through a generator. Without it, each one would parse the message again.
-    return messages.withColumn("record", json_object(text, string_fields([*fields, TIME_FIELD]))).select(
-        *messages.columns, F.inline(F.array(decoded))
+    return (
+        messages.withColumn("record", message_text(F.col(column)))
+        .withColumn("record", protect_numbers(record))
+        .withColumn("record", json_object(record, string_fields([*fields, TIME_FIELD])))
+        .select(*messages.columns, F.inline(F.array(decoded)))
     )
 
 
-def _time_as_written(parsed_time: Column, text: Column) -> Column:
-    """Spark passes an unquoted time through a double, which can move it into the next second. Undo that."""
-    unquoted = F.regexp_extract(text, _UNQUOTED_TIME, 1)
-    was_unquoted = parsed_time.contains("E") & (unquoted.try_cast("double") == parsed_time.try_cast("double"))
-    return F.when(was_unquoted, unquoted).otherwise(parsed_time)
-
-
 def type_records(records: DataFrame) -> DataFrame:
     """Convert ``status`` and ``request_time`` where present, and turn ``ts_text`` into ``event_sec``.
 

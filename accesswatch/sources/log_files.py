@@ -3,10 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
-from accesswatch.functions.documents import STANDARD_JSON, string_fields
-from accesswatch.sources.events import FIELDS, TIME_FIELD
+from accesswatch.sources.events import decode_records
 from accesswatch.sources.topics import DEFAULT_BATCH_BYTES, file_stream_options
 
 
@@ -18,7 +17,6 @@ class LogFiles:
     max_bytes_per_batch: int | None = DEFAULT_BATCH_BYTES
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """Untyped records, with the time as ``ts_text``. A broken line gives a record of nulls."""
-        reader = spark.readStream.schema(StructType.fromDDL(string_fields([*FIELDS, TIME_FIELD])))
-        records = reader.options(**STANDARD_JSON, **file_stream_options(self.max_bytes_per_batch)).json(self.path)
-        return records.withColumnRenamed(TIME_FIELD, "ts_text")
+        """Untyped records, with the time as ``ts_text``. A broken line gives a record of nulls, a blank one none."""
+        lines = spark.readStream.options(**file_stream_options(self.max_bytes_per_batch)).text(self.path)
+        return decode_records(lines.where(F.trim("value") != "")).drop("value", "is_object")

@@ -12,7 +12,7 @@ from accesswatch.functions.numbers import epoch_second, finite_number, status_co
 from accesswatch.functions.periods import epoch_of, floor_to
 from accesswatch.session import settings
 from accesswatch.sources.events import parse_messages
-from tests.support import T0, frame
+from tests.support import T0, assert_rows, frame
 
 NOT_NUMBERS = [None, "", " ", "-", ".", "e5", "1e", "0,25", "1, 2", "NaN", "Infinity", "0x1F", "1f", "1\n", "\t1"]
 NOT_NUMBERS += ["\N{FULLWIDTH DIGIT TWO}"]
@@ -114,6 +114,12 @@ def test_objects_are_read_field_by_field(any_mode):
         b'{"@timestamp": 1700000000.9999999}': (None, None, 1700000000),
         b'{"old": {"@timestamp": 1.5e9}, "@timestamp": "1.7E9"}': (None, None, 1700000000),
         b"{}": (None, None, None),
+        b'{"host": 10.10, "status": 399.99999999999999999, "@timestamp": 19.99999999999999999}': ("10.10", 399, 19),
+        b'{"host":1e3 ,"status":-0}': ("1e3", 0, None),
+        b'{"host": {"a": [1.10, "2.50", -0.0\n]}}': ('{"a":[1.10,"2.50",-0.0]}', None, None),
+        b'{"host": "\\": 1.10, \\\\", "status": 2e2}': ('": 1.10, \\', 200, None),
+        b'{"old": {"@timestamp": 1.5}, "@timestamp": 1700000000.9999999}': (None, None, 1700000000),
+        b'{"@timestamp": 1.5, "@timestamp": 1700000000.9999999}': (None, None, 1700000000),
     }
     assert parsed(any_mode, expected) == {value: (True, *fields) for value, fields in expected.items()}
 
@@ -122,9 +128,20 @@ def test_anything_but_one_whole_object_gives_nulls(any_mode):
     whole = b'{"host": "a", "status": "200", "@timestamp": "5"}'
     values = [None, b"", b" ", b"nope", b"null", b"7", b'""', whole[:-1], whole[:20], whole + b"x", whole + whole]
     values += [b"[" + whole + b"]", whole + b"," + whole, whole + b"]", whole.replace(b'"', b"'"), b'{"status": NaN}']
+    values += [whole + b',{"host":"b"}]', whole + b",null] junk", whole + b',{"_end":""}]', b"{1.5: 2}", b"1.5,"]
+    values += [b'{"status": 0200}', b'{"status": 2.}', b'{"status": +2.5}', b'{"status": 1.5 2.5}', b'{"status": --2}']
     assert parsed(any_mode, values) == dict.fromkeys(values, (False, None, None, None))
 
 
+def test_live_and_archived_messages_give_the_same_keys(spark):
+    values = [b'{"host": "a' + bad + b'"}' for bad in (b"\xed\xa0\x80", b"\xf4\x90\x80\x80", b"\xe0\x80")]
+    live = frame(spark, [(value,) for value in values], "value binary")
+    archived = live.select(message_text(F.col("value")).alias("payload"))
+    expected = [(value.decode(errors="replace")[10:-2],) for value in values]
+    assert_rows(parse_messages(live).select("host"), expected)
+    assert_rows(parse_messages(archived, column="payload").select("host"), expected)
+
+
 def test_message_text_replaces_each_invalid_sequence(spark):
     values = [b"a\xffb", b"\xe2\x82", b"\xf0\x9f\x98", b"\xc0\x80", "é\U0001f600".encode(), b""]
     expected = {value: value.decode(errors="replace") for value in values}
