@@ -23,7 +23,14 @@ def hourly_percentiles(events: DataFrame) -> DataFrame:
 
 def spikes(events: DataFrame, baseline_secs: int = DAY, min_minutes: int = 10, max_z: float = 3.0) -> DataFrame:
     """Minutes whose mean lies more than ``max_z`` deviations above the host's minutes of the preceding period."""
-    minutes = HOST_LATENCY.evaluate(events).drop("window_end").dropna(subset=["avg_request_time"])
+    return spiking_minutes(HOST_LATENCY.evaluate(events).drop("window_end"), baseline_secs, min_minutes, max_z)
+
+
+def spiking_minutes(
+    means: DataFrame, baseline_secs: int = DAY, min_minutes: int = 10, max_z: float = 3.0
+) -> DataFrame:
+    """:func:`spikes` for one row ``(window_start, host, avg_request_time)`` per host and minute."""
+    minutes = means.dropna(subset=["avg_request_time"])
     names = {"trailing_count": "baseline_minutes", "trailing_mean": "baseline_mean", "trailing_sd": "baseline_sd"}
     return (
         with_trailing_moments(minutes, ["host"], "window_start", "avg_request_time", baseline_secs)

@@ -46,10 +46,14 @@ def budget_burn(
     )
 
 
-def failing_minutes(events: DataFrame, min_errors: int = 3, max_share: float = 0.2) -> DataFrame:
-    """Each host's minutes with at least ``min_errors`` 5xx responses that make up more than ``max_share``."""
-    errors = F.col("errors")
-    return _server_errors_per_minute(events).where((errors >= min_errors) & (errors / F.col("requests") > max_share))
+def is_failing(errors: Column, requests: Column, min_errors: int = 3, max_share: float = 0.2) -> Column:
+    """Whether there are at least ``min_errors`` 5xx responses, and they make up more than ``max_share``."""
+    return (errors >= min_errors) & (errors / requests > max_share)
+
+
+def failing_minutes(events: DataFrame) -> DataFrame:
+    """Each host's minutes in which it :func:`is_failing`."""
+    return _server_errors_per_minute(events).where(is_failing(F.col("errors"), F.col("requests")))
 
 
 def joint_failures(events: DataFrame, min_shared: int = 2) -> DataFrame:

@@ -1,138 +1,180 @@
-"""Simultaneous alerts of all kinds as one incident, with the likeliest culprits.
+"""Related alerts of all kinds as one incident, with the likeliest culprits.
 
-The requests behind an incident's alerts are its *symptoms*. A good explanation is a server, host, network or
-country that has a large share of the symptoms and a small share of the healthy requests at the same time.
+An *episode* is a run of minutes, however long, in which one client bursts or one host refuses, fails or is slow. The
+requests behind its alerts are its *symptoms*. Two episodes are related if they share a minute and most symptoms of both
+have the same server, host or network. An *incident* is a chain of related episodes, so every alert is in exactly one.
+A good explanation is a server, host, network or country with a larger share of its symptoms than of all traffic.
+
+The events are read twice: once for all alerts and usual shares, and once to pick out the symptoms.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accesswatch.analyses.latency import spikes
+from accesswatch.analyses.latency import spiking_minutes
 from accesswatch.analyses.networks import with_network
-from accesswatch.analyses.outages import failing_minutes
-from accesswatch.functions.periods import HOUR, MINUTE, floor_to
+from accesswatch.analyses.outages import is_failing
+from accesswatch.functions.periods import MINUTE, floor_to
 from accesswatch.functions.statuses import CLIENT_ERROR, SERVER_ERROR
 from accesswatch.monitors.rules import CLIENT_BURSTS, HOST_ERRORS, CountMonitor
-from accesswatch.operators.joins import null_safe_join, with_copies
+from accesswatch.operators.graphs import connected_components
+from accesswatch.operators.joins import null_safe_join, union_all
 from accesswatch.operators.ranks import top_per_key
 from accesswatch.operators.spans import join_spans, merge_spans
+from accesswatch.operators.windows import window_counts
 from accesswatch.session import in_parallel
+from accesswatch.sources.events import timed
 from accesswatch.storage.scratch import materialize
 
 DIMENSIONS = ("server", "host", "network", "country")
 SYMPTOMS = ("burst_requests", "client_errors", "server_errors", "slow_requests")
 
-_INCIDENT = ["incident_start", "incident_end"]
-# When few healthy requests fall into an incident, a value's share of all history fills in with this weight.
-_PRIOR_REQUESTS = 20
+_FACET = ["dimension", "value"]
 
 
-def root_causes(
-    events: DataFrame, ranges: DataFrame, limit: int = 5, min_symptoms: int = 5, max_secs: int = HOUR
-) -> DataFrame:
+def root_causes(events: DataFrame, ranges: DataFrame, limit: int = 5) -> DataFrame:
     """The ``limit`` best explanations of each incident, by ``coverage`` of its symptoms less ``background`` share.
 
-    On a large fleet some alert is always on. A kind of symptom therefore counts only in minutes in which it surges:
-    at least ``min_symptoms``, and over twice its share of the median minute. An incident is a run of such minutes,
-    cut after ``max_secs``.
+    ``alert_minutes`` counts each client's and host's minutes with an alert. An incident whose symptoms have only null
+    values gets one row without an explanation.
     """
-    tallies = materialize(_tally_by_dimension(events, ranges), "tallies")
-    whole = F.col("dimension").isNull()
-    shares = [F.col(kind) / F.col("requests") for kind in SYMPTOMS]
-    all_requests, *medians = (
-        tallies.where(whole).agg(F.sum("requests"), *[F.percentile_approx(share, 0.5) for share in shares]).first()
+    tallies = materialize(_tally(events), "tallies")
+    totals = tallies.groupBy(*_FACET).agg(F.sum("requests").alias("requests"))
+    clients = with_network(totals.where("dimension = 'client_ip'").withColumnRenamed("value", "client_ip"), ranges)
+    lookups = [_alert_minutes(tallies), clients.select("client_ip", F.col("network_name").alias("network"), "requests")]
+    alerts, networks = in_parallel(events.sparkSession, lambda rows: materialize(rows, "lookup"), lookups)
+    alerts = materialize(_with_episodes(alerts), "alerts")
+    symptoms = materialize(_symptoms(events, alerts, networks), "symptoms")
+
+    roots = connected_components(_relations(alerts, symptoms)).toDF("episode", "incident_id")
+
+    def by_incident(rows: DataFrame, *keys: str):
+        labelled = null_safe_join(rows, roots, ["episode"], "left")
+        return labelled.groupBy(F.coalesce("incident_id", "episode").alias("incident_id"), *keys)
+
+    incidents = by_incident(alerts).agg(
+        F.min("start").alias("incident_start"), F.max("end").alias("incident_end"), F.count("*").alias("alert_minutes")
     )
-    surges = [
-        ((F.col(kind) >= min_symptoms) & (share / 2 > median)).cast("int").alias(f"{kind}_surge")
-        for kind, share, median in zip(SYMPTOMS, shares, medians)
-    ]
-    minutes = tallies.where(whole).select("minute", *surges)
-    troubled = _with_incidents(minutes.where(F.greatest(*minutes.columns[1:]) > 0), max_secs)
-    in_incidents = (
-        null_safe_join(tallies, troubled, ["minute"])
-        .groupBy(*_INCIDENT, "dimension", "value")
-        .agg(F.sum("healthy").alias("healthy"), *[F.expr(f"sum({kind} * {kind}_surge) AS {kind}") for kind in SYMPTOMS])
-        .withColumn("symptoms", sum(map(F.col, SYMPTOMS)))
+    evidence = by_incident(symptoms, *_FACET).agg(*[F.sum(name).alias(name) for name in ("symptoms", *SYMPTOMS)])
+    by_network = networks.groupBy(F.lit("network").alias("dimension"), F.col("network").alias("value"))
+    traffic = totals.where("dimension != 'client_ip'").unionByName(by_network.agg(F.sum("requests").alias("requests")))
+    (all_requests,) = totals.where("dimension = 'server'").agg(F.sum("requests")).first()
+    usual = traffic.select(*_FACET, (F.col("requests") / all_requests).alias("background"))
+    return _rank(incidents, evidence, usual, limit)
+
+
+def _facet(dimension: str | None, *more: Column) -> Column:
+    value = F.col(dimension) if dimension else F.lit(None)
+    return F.struct(F.lit(dimension).alias("dimension"), value.alias("value"), *more)
+
+
+def _tally(events: DataFrame) -> DataFrame:
+    """Totals per client, host, server and country, each by as coarse a time as the alerts on it allow."""
+    second = F.col("event_sec")
+    times = {
+        "client_ip": second,
+        "host": F.when(CLIENT_ERROR.matches(), second).otherwise(floor_to(second, MINUTE)),
+        "server": F.lit(None),
+        "country": F.lit(None),
+    }
+    facets = F.array(*(_facet(dimension, time.alias("event_sec")) for dimension, time in times.items()))
+    return (
+        events.select("status", "request_time", F.inline(facets))
+        .groupBy(*_FACET, "event_sec")
+        .agg(
+            F.count("*").alias("requests"),
+            CLIENT_ERROR.tally().alias("refusals"),
+            SERVER_ERROR.tally().alias("failures"),
+            F.sum("request_time").alias("time_sum"),
+            F.count("request_time").alias("time_count"),
+        )
     )
-    usual = tallies.groupBy("dimension", "value").agg((F.sum("requests") / all_requests).alias("usual_share"))
-    return _rank(materialize(in_incidents, "incidents"), usual, limit)
 
 
-def _rank(in_incidents: DataFrame, usual: DataFrame, limit: int) -> DataFrame:
-    whole = F.col("dimension").isNull()
-    totals = in_incidents.where(whole).select(
-        *_INCIDENT, *SYMPTOMS, F.col("symptoms").alias("all_symptoms"), F.col("healthy").alias("all_healthy")
-    )
-    suspects = in_incidents.where(~whole & (F.col("symptoms") > 0)).drop(*SYMPTOMS)
-    healthy = F.col("healthy") + _PRIOR_REQUESTS * F.col("usual_share")
-    candidates = (
-        null_safe_join(null_safe_join(suspects, usual, ["dimension", "value"]), totals, _INCIDENT)
-        .withColumn("coverage", F.col("symptoms") / F.col("all_symptoms"))
-        .withColumn("background", healthy / (F.col("all_healthy") + _PRIOR_REQUESTS))
-        .withColumn("score", F.col("coverage") - F.col("background"))
-    )
-    return top_per_key(candidates, _INCIDENT, [F.desc("score"), "dimension", "value"], limit).select(
-        *_INCIDENT, *SYMPTOMS, "place", "dimension", "value", "coverage", "background", "score"
-    )
+def _alert_minutes(tallies: DataFrame) -> DataFrame:
+    """Per client or host and minute with an alert: which kinds are on, and the request time above which one is slow."""
 
+    def alerts(rows: DataFrame, dimension: str, kind: str, slow_from: Column | None = None) -> DataFrame:
+        constants = {"dimension": dimension, "kind": kind, "slow_from": slow_from}
+        return rows.select("value", "minute", *(F.lit(value).alias(name) for name, value in constants.items()))
 
-def _alert_minutes(events: DataFrame, monitor: CountMonitor) -> DataFrame:
-    minutes = F.sequence(floor_to("window_start", MINUTE), floor_to(F.col("window_end") - 1, MINUTE), F.lit(MINUTE))
-    return monitor.evaluate(events).select(monitor.key, F.explode(minutes).alias("minute")).distinct()
+    def counted(monitor: CountMonitor, weight: str, kind: str) -> DataFrame:
+        seconds = timed(tallies.where((F.col("dimension") == monitor.key) & (F.col(weight) > 0)))
+        windows = window_counts(seconds, ["value"], monitor.windows, monitor.threshold, weight=weight)
+        minutes = F.sequence(floor_to("window_start", MINUTE), floor_to(F.col("window_end") - 1, MINUTE), F.lit(MINUTE))
+        return alerts(windows.withColumn("minute", F.explode(minutes)), monitor.key, kind)
 
-
-def _host_alerts(events: DataFrame) -> DataFrame:
-    """Per host and minute with an alert: which kinds are on, and the request time above which one is slow."""
-    slow = spikes(events).select(
-        "host", F.col("window_start").alias("minute"), F.expr("baseline_mean + baseline_sd").alias("slow_from")
-    )
-    return (
-        _alert_minutes(events, HOST_ERRORS)
-        .withColumn("refusing", F.lit(True))
-        .unionByName(failing_minutes(events).withColumn("failing", F.lit(True)), allowMissingColumns=True)
-        .unionByName(slow, allowMissingColumns=True)
-        .groupBy("host", "minute")
-        .agg(*[F.max(name).alias(name) for name in ("refusing", "failing", "slow_from")])
+    hosts = (
+        tallies.where("dimension = 'host'")
+        .groupBy("value", floor_to("event_sec", MINUTE).alias("minute"))
+        .agg(
+            is_failing(F.sum("failures"), F.sum("requests")).alias("failing"),
+            F.try_divide(F.sum("time_sum"), F.sum("time_count")).alias("avg_request_time"),
+        )
     )
+    slow = spiking_minutes(hosts.withColumns({"host": F.col("value"), "window_start": F.col("minute")}))
+    kinds = [
+        counted(CLIENT_BURSTS, "requests", "bursting"),
+        counted(HOST_ERRORS, "refusals", "refusing"),
+        alerts(hosts.where("failing"), "host", "failing"),
+        alerts(slow, "host", "slow", F.col("baseline_mean") + F.col("baseline_sd")),
+    ]
+    flags = [F.bool_or(F.col("kind") == kind).alias(kind) for kind in ("bursting", "refusing", "failing")]
+    return union_all(kinds).groupBy(*_FACET, "minute").agg(*flags, F.max("slow_from").alias("slow_from"))
 
 
-def _tally_by_dimension(events: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Requests and symptoms per minute and non-null value of each dimension. A null dimension is the whole minute."""
-    lookups = [
-        _alert_minutes(events, CLIENT_BURSTS).withColumn("bursting", F.lit(True)),
-        _host_alerts(events),
-        with_network(events.select("client_ip").distinct(), ranges).select("client_ip", "network_name").dropna(),
-    ]
-    bursts, host_alerts, networks = in_parallel(events.sparkSession, lambda rows: materialize(rows, "lookup"), lookups)
-    by_minute = events.withColumn("minute", floor_to("event_sec", MINUTE))
-    marked = with_copies(by_minute, "minute", "client_ip", "server", "host", "country", "status", "request_time")
-    marked = null_safe_join(marked, bursts, ["client_ip", "minute"], "left")
-    marked = null_safe_join(marked, host_alerts, ["host", "minute"], "left")
-    marked = marked.join(networks.withColumnRenamed("network_name", "network"), "client_ip", "left")
+def _with_episodes(alerts: DataFrame) -> DataFrame:
+    """Add to each alert minute the ``start``, ``end`` and id of its ``episode``."""
+    spans = alerts.select(*_FACET, F.col("minute").alias("start"), (F.col("minute") + MINUTE).alias("end"))
+    within = join_spans(alerts, merge_spans(spans, _FACET, MINUTE), _FACET, "minute")
+    return within.withColumn("episode", F.xxhash64(*_FACET, "start"))
+
+
+def _symptoms(events: DataFrame, alerts: DataFrame, networks: DataFrame) -> DataFrame:
+    """Each episode's symptoms per non-null value of each dimension. A null dimension stands for all of them."""
     conditions = (
         F.col("bursting"),
         F.col("refusing") & CLIENT_ERROR.matches(),
         F.col("failing") & SERVER_ERROR.matches(),
         F.col("request_time") > F.col("slow_from"),
     )
-    facets = [F.struct(F.lit(name).alias("dimension"), F.col(name).alias("value")) for name in DIMENSIONS]
+    subjects = F.inline(F.array(_facet("client_ip"), _facet("host")))
+    suspects = events.select("*", floor_to("event_sec", MINUTE).alias("minute"), subjects)
+    counts = {"symptoms": F.count("*"), **dict(zip(SYMPTOMS, map(F.count_if, conditions)))}
+    found = (
+        null_safe_join(suspects, alerts, [*_FACET, "minute"])
+        .where(F.greatest(*conditions))
+        .groupBy("episode", "client_ip", "server", "host", "country")
+        .agg(*[count.alias(name) for name, count in counts.items()])
+    )
     return (
-        marked.withColumns(dict(zip(SYMPTOMS, conditions)))
-        .withColumn("healthy", ~F.greatest(F.lit(False), *SYMPTOMS))
-        .select("minute", "copies", "healthy", *SYMPTOMS, F.inline(F.array(*facets, F.lit(None))))
+        found.join(networks, "client_ip", "left")
+        .select("episode", *counts, F.inline(F.array(*map(_facet, (*DIMENSIONS, None)))))
         .where(F.col("dimension").isNull() | F.col("value").isNotNull())
-        .groupBy("minute", "dimension", "value")
-        .agg(
-            F.sum("copies").alias("requests"),
-            *[F.expr(f"sum(if({name}, copies, 0)) AS {name}") for name in ("healthy", *SYMPTOMS)],
-        )
+        .groupBy("episode", *_FACET)
+        .agg(*[F.sum(name).alias(name) for name in counts])
     )
 
 
-def _with_incidents(troubled: DataFrame, max_secs: int) -> DataFrame:
-    """Add to each troubled minute the bounds of its incident."""
-    spans = troubled.select(F.col("minute").alias("start"), (F.col("minute") + MINUTE).alias("end"))
-    start = F.col("start") + floor_to(F.col("minute") - F.col("start"), max_secs)
-    return join_spans(troubled, merge_spans(spans, [], MINUTE), [], "minute").withColumns(
-        {"incident_start": start, "incident_end": F.least("end", start + max_secs)}
+def _relations(alerts: DataFrame, symptoms: DataFrame) -> DataFrame:
+    """Edges between related episodes. Each is linked to the least one of a minute and value, not to all of them."""
+    totals = symptoms.where("dimension IS NULL").select("episode", F.col("symptoms").alias("all_symptoms"))
+    shared = null_safe_join(symptoms.where("dimension != 'country'"), totals, ["episode"])
+    leading = shared.where("2 * symptoms > all_symptoms").select("episode", *_FACET)
+    meetings = alerts.select("episode", "minute").join(leading, "episode")
+    firsts = meetings.groupBy(*_FACET, "minute").agg(F.min("episode").alias("other"))
+    return null_safe_join(meetings, firsts, [*_FACET, "minute"]).select(F.col("episode").alias("node"), "other")
+
+
+def _rank(incidents: DataFrame, evidence: DataFrame, usual: DataFrame, limit: int) -> DataFrame:
+    whole = F.col("dimension").isNull()
+    totals = evidence.where(whole).select("incident_id", *SYMPTOMS, F.col("symptoms").alias("all_symptoms"))
+    suspects = evidence.where(~whole).drop(*SYMPTOMS).join(usual, _FACET)
+    scored = (
+        null_safe_join(suspects, totals.drop(*SYMPTOMS), ["incident_id"])
+        .withColumn("coverage", F.col("symptoms") / F.col("all_symptoms"))
+        .withColumn("score", F.col("coverage") - F.col("background"))
     )
+    best = top_per_key(scored, ["incident_id"], [F.desc("score"), *_FACET], limit)
+    causes = best.select("incident_id", "place", *_FACET, "coverage", "background", "score")
+    return incidents.join(totals.drop("all_symptoms"), "incident_id").join(causes, "incident_id", "left")

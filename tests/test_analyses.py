@@ -11,7 +11,7 @@ from accesswatch.analyses.health import write_health_tables
 from accesswatch.analyses.latency import change_points, clipped_baseline, server_slowdowns
 from accesswatch.analyses.rate_limits import TokenBucket, refusals
 from accesswatch.analyses.root_causes import root_causes
-from accesswatch.plans.definitions import definition
+from accesswatch.plans.definitions import definition, self_contained
 from accesswatch.sources.tables import SCHEMAS, read_table, stored_events
 from tests.support import T0, assert_rows, event, event_frame, frame, rows_of, run_sql
 
@@ -119,8 +119,48 @@ def test_planted_causes_rank_first_in_their_incidents(spark, constant_errors):
 
     firsts = root_causes(event_frame(spark, events), ranges).where("place = 1").orderBy("incident_start").collect()
 
+    if constant_errors:
+        lasting = firsts.pop(0)
+        assert (lasting.value, lasting.alert_minutes, lasting.server_errors) == ("old.example", 90, 90 * constant_errors)
     culprits = [("server", "web-2"), ("network", "net-9"), ("host", "h1.example")]
     assert [(row.dimension, row.value) for row in firsts] == culprits
     assert (firsts[0].incident_start, firsts[0].incident_end) == (T0 + 1_200, T0 + 1_320)
-    assert [row.server_errors for row in firsts] == [80 + 2 * constant_errors, 0, 0]
+    assert [row.server_errors for row in firsts] == [80, 0, 0]
     assert firsts[1].burst_requests == firsts[1].client_errors == 120
+
+
+def test_long_and_simultaneous_outages_are_each_one_incident(spark):
+    outages = {"a.example": range(-20, 50), "b.example": range(-60, 90), "c.example": range(0)}
+    events = [
+        event(60 * minute + 15 * turn, host=host, client_ip=None, server=f"web-{turn}", status=503 if minute in down else 200)
+        for host, down in outages.items()
+        for minute in range(-60, 120)
+        for turn in range(4)
+    ]
+    nameless = [event(0, host=None, server=None, country=None, client_ip="-", status=500)] * 3
+    causes = root_causes(event_frame(spark, events + nameless), frame(spark, [], SCHEMAS["network_ranges"]), limit=1)
+    assert_rows(
+        causes.select("value", "incident_start", "incident_end", "server_errors"),
+        [("a.example", T0 - 1_200, T0 + 3_000, 280), ("b.example", T0 - 3_600, T0 + 5_400, 600), (None, T0, T0 + 60, 3)],
+    )
+
+
+def test_every_alert_minute_is_in_an_incident_after_two_passes_over_the_events(spark, sample_dir):
+    passes = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            passes.add(len(batch))
+            yield batch
+
+    events = stored_events(spark, sample_dir)
+    counted = events.mapInArrow(counting, events.schema)
+    incidents = root_causes(counted, read_table(spark, sample_dir, "network_ranges"), limit=1).toPandas()
+    alert_minutes = """-- uses: stored_events, client_burst_alerts, host_error_alerts, host_latency_spikes
+        SELECT 'client', client_ip, floor(unnest([window_start, window_end - 1]) / 60) FROM client_burst_alerts
+        UNION SELECT 'host', host, floor(unnest([window_start, window_end - 1]) / 60) FROM host_error_alerts
+        UNION SELECT 'host', host, window_start / 60 FROM host_latency_spikes
+        UNION SELECT 'host', host, minute_start / 60 FROM stored_events GROUP BY ALL
+              HAVING count(*) FILTER (status BETWEEN 500 AND 599) > greatest(2, count(*) / 5)"""
+    assert incidents.alert_minutes.sum() == run_sql(sample_dir, self_contained(alert_minutes)).num_rows
+    assert passes.value == 2 * events.count()
