@@ -16,10 +16,15 @@ SCAN_WINDOWS = Windows(size=30, hop=1)
 _CALLER = ["client_ip", "host"]
 
 
+def scan_windows(events: DataFrame, windows: Windows = SCAN_WINDOWS, max_hosts: int = 10) -> DataFrame:
+    """Windows in which a client tried more than ``max_hosts`` hosts, with their ``distinct`` number."""
+    return window_distinct_counts(events.dropna(subset=_CALLER), ["client_ip"], "host", windows, max_hosts)
+
+
 def host_scans(events: DataFrame, windows: Windows = SCAN_WINDOWS, max_hosts: int = 10) -> DataFrame:
-    """Windows in which a client tried more than ``max_hosts`` different hosts, with its requests and 4xx errors."""
+    """The :func:`scan_windows`, with the client's requests and 4xx errors in each."""
     calls = events.dropna(subset=_CALLER)
-    scans = materialize(window_distinct_counts(calls, ["client_ip"], "host", windows, max_hosts), "scans")
+    scans = materialize(scan_windows(events, windows, max_hosts), "scans")
     classified = calls.withColumn("failed", CLIENT_ERROR.matches())
     seconds = with_copies(classified, "client_ip", "event_sec", "event_time", "failed")
     of_scanners = null_safe_join(seconds, scans.select("client_ip").distinct(), ["client_ip"], "left_semi")

@@ -40,7 +40,8 @@ def loss_curve(events: DataFrame, allowances: Sequence[int] = CANDIDATE_ALLOWANC
         .groupBy(F.unix_micros("appended_at").alias("arrival"), "event_sec")
         .count()
     )
-    ordered = with_max_before(materialize(arrivals, "arrivals"), "arrival", "event_sec", [_MICROS, DAY * _MICROS])
+    blocks = [_MICROS // 1000, _MICROS, DAY * _MICROS]
+    ordered = with_max_before(materialize(arrivals, "arrivals"), "arrival", "event_sec", blocks)
     delay = F.coalesce(F.col("max_before") - F.col("event_sec"), F.lit(0))
     points = [
         F.struct(

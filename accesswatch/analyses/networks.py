@@ -51,16 +51,31 @@ def bursting_networks(events: DataFrame, ranges: DataFrame, monitor: CountMonito
 
 def subnet_bursts(events: DataFrame, threshold: int = 30, monitor: CountMonitor = CLIENT_BURSTS) -> DataFrame:
     """Windows in which a /24 range's quiet clients, those under the monitor's threshold, exceed ``threshold``."""
-    windows = monitor.windows
-    quiet = f"requests[{{i}}] BETWEEN 1 AND {monitor.threshold}"
-    blocks = (
-        windows.in_blocks(monitor.watched(events).where(is_ipv4(F.col("client_ip"))))
+    subnets = _subnet_blocks(_quiet_blocks(events, monitor), monitor)
+    return monitor.windows.unpack(subnets, ["subnet"], ["count", "clients"], threshold).drop("window_end")
+
+
+def subnet_burst_clients(events: DataFrame, threshold: int = 30, monitor: CountMonitor = CLIENT_BURSTS) -> DataFrame:
+    """The clients that count in any of the :func:`subnet_bursts`."""
+    clients = _quiet_blocks(events, monitor)
+    bursting = _subnet_blocks(clients, monitor).where(F.array_max("count") > threshold)
+    takes_part = F.array_contains(monitor.windows.each(f"quiet[{{i}}] > 0 AND count[{{i}}] > {threshold}"), True)
+    return null_safe_join(clients, bursting, ["block", "subnet"], "left_semi", takes_part).select("client_ip").distinct()
+
+
+def _quiet_blocks(events: DataFrame, monitor: CountMonitor) -> DataFrame:
+    """Each client's requests in the windows of a block, with 0 where they are too many to be ``quiet``."""
+    quiet = monitor.windows.each(f"if(sum(int({{holds}})) <= {monitor.threshold}, sum(int({{holds}})), 0)")
+    return (
+        monitor.windows.in_blocks(monitor.watched(events).where(is_ipv4(F.col("client_ip"))))
         .groupBy("block", "client_ip")
-        .agg(windows.each("sum(int({holds}))").alias("requests"))
-        .groupBy("block", subnet_24(F.col("client_ip")).alias("subnet"))
-        .agg(
-            windows.each(f"sum(if({quiet}, requests[{{i}}], 0))").alias("count"),
-            windows.each(f"sum(int({quiet}))").alias("clients"),
-        )
+        .agg(quiet.alias("quiet"))
+        .withColumn("subnet", subnet_24(F.col("client_ip")))
+    )
+
+
+def _subnet_blocks(clients: DataFrame, monitor: CountMonitor) -> DataFrame:
+    return clients.groupBy("block", "subnet").agg(
+        monitor.windows.each("sum(quiet[{i}])").alias("count"),
+        monitor.windows.each("sum(int(quiet[{i}] > 0))").alias("clients"),
     )
-    return windows.unpack(blocks, ["subnet"], ["count", "clients"], threshold).drop("window_end")

@@ -1,6 +1,7 @@
 """Questions to the archive. Payloads have no schema, so fields and their types are found at query time."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,23 +21,25 @@ from accesswatch.functions.periods import arrival_sec
 from accesswatch.functions.statuses import ANY_ERROR
 from accesswatch.sources.events import parse_messages
 
+_ID_SEGMENT = r"(?i)(?<=/)(?:[0-9]+|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{16,})(?=(?:\.[a-z]\w*)?(?:/|\z))"
+
 
 def count_documents(documents: DataFrame) -> DataFrame:
     """The number of documents per topic. While archiving works, it keeps rising."""
     return documents.groupBy("topic").count()
 
 
-def field_profile(documents: DataFrame) -> DataFrame:
-    """Each top-level field and JSON type per topic: how many documents have it, and from when until when."""
+def field_profile(documents: DataFrame, within: Sequence[str] = ("topic",)) -> DataFrame:
+    """Each top-level field and JSON type per ``within``: how many documents have it, and from when until when."""
     fields = json_object(tag_strings(F.col("payload")), "map<string, string>")
     # The parsed map keeps a repeated name each time it occurs; only the last occurrence counts.
     is_last = F.array_position("reversed_names", F.col("name")) == F.size("reversed_names") - F.col("place")
     return (
-        documents.select("topic", arrival_sec().alias("arrival"), F.explode(F.array(fields)).alias("fields"))
+        documents.select(*within, arrival_sec().alias("arrival"), F.explode(F.array(fields)).alias("fields"))
         .withColumn("reversed_names", F.reverse(F.map_keys("fields")))
-        .select("topic", "arrival", "reversed_names", F.posexplode("fields").alias("place", "name", "content"))
+        .select(*within, "arrival", "reversed_names", F.posexplode("fields").alias("place", "name", "content"))
         .where(is_last)
-        .groupBy("topic", tagged_string(F.col("name")).alias("field"), tagged_type(F.col("content")).alias("json_type"))
+        .groupBy(*within, tagged_string(F.col("name")).alias("field"), tagged_type(F.col("content")).alias("json_type"))
         .agg(
             F.count("*").alias("documents"),
             F.min("arrival").alias("first_seen"),
@@ -45,7 +48,7 @@ def field_profile(documents: DataFrame) -> DataFrame:
     )
 
 
-def search(documents: DataFrame, path_term: str, agent_term: str) -> DataFrame:
+def search(documents: DataFrame, path_term: str, agent_term: str, keep: Sequence[str] = ()) -> DataFrame:
     """The documents whose ``path`` or ``user_agent`` contains its term, in any ASCII case, with a few details."""
     payload = F.col("payload")
     # Without a backslash nothing is escaped, so a match must show in the raw text. Most documents are never parsed.
@@ -56,9 +59,10 @@ def search(documents: DataFrame, path_term: str, agent_term: str) -> DataFrame:
     upstream = json_object(F.col(tagged_name("upstream")), string_fields([tries]))
     return (
         documents.where(may_match)
-        .select(document_id().alias("doc_id"), F.inline(F.array(record)))
+        .select(document_id().alias("doc_id"), *keep, F.inline(F.array(record)))
         .select(
             "doc_id",
+            *keep,
             *[tagged_string(F.col(tagged_name(name))).alias(name) for name in names],
             tagged_integer(upstream[tries]).alias("upstream_tries"),
         )
@@ -69,11 +73,12 @@ def search(documents: DataFrame, path_term: str, agent_term: str) -> DataFrame:
 def endpoint_report(documents: DataFrame) -> DataFrame:
     """Requests, errors, time, size and cache hits per host and endpoint, from the documents that log a ``path``.
 
-    An endpoint is a path without its query, and with ``{n}`` for each number: ``/v2/parcels/{n}``.
+    An endpoint is a path without its query, and with ``{id}`` for each segment that, but for a file extension, is a
+    number, a UUID or 16 or more hexadecimal digits: ``/v2/parcels/{id}``.
     """
     fields = ["host", "status", "request_time", "path", "bytes_sent", "cached"]
     may_have_path = F.col("payload").contains('"path"') | F.col("payload").contains("\\")
-    endpoint = F.regexp_replace(F.substring_index("path", "?", 1), r"(?<!\w)[0-9]+(?!\w)", "{n}")
+    endpoint = F.regexp_replace(F.substring_index("path", "?", 1), _ID_SEGMENT, "{id}")
     return (
         parse_messages(documents.where(may_have_path), fields, "payload")
         .dropna(subset=["path"])

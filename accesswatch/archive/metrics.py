@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from accesswatch.functions.periods import HOUR, MINUTE, floor_to
 from accesswatch.sources.events import parse_messages
-from accesswatch.sources.tables import POSITION_SCHEMA
-from accesswatch.storage.positions import at_new_positions, with_segment
+from accesswatch.sources.tables import POSITION, POSITION_SCHEMA
+from accesswatch.storage.positions import add_new_positions, with_segment
 from accesswatch.storage.table import Table
 
+FIRST_DELIVERY = 1
+
 _LEDGER = f"{POSITION_SCHEMA}, event_sec bigint, host string, request_time float, delivery int, segment bigint"
 _TOTALS = (
     "topic string, window_start bigint, host string, count bigint, latency_sum double, latency_count bigint,"
@@ -34,7 +36,7 @@ class LatencyMetrics:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.ledger = Table(spark, f"{folder}/ledger", _LEDGER, "segment")
+        self.ledger = Table(spark, f"{folder}/ledger", _LEDGER, "segment", POSITION)
         self.totals = Table(spark, f"{folder}/totals", _TOTALS, "hour_start")
 
     def merge(self, documents: DataFrame) -> int:
@@ -44,9 +46,12 @@ class LatencyMetrics:
 
     def record(self, documents: DataFrame) -> None:
         """Enter unseen positions in the ledger. Documents that are already there are not even parsed."""
-        unseen = at_new_positions(with_segment(documents), self.ledger)
-        entries = parse_messages(unseen, ["host", "request_time"], "payload")
-        self.ledger.append(entries.withColumn("delivery", F.lit(self.ledger.version + 1)))
+
+        def entries(unseen: DataFrame) -> DataFrame:
+            delivery = F.lit(FIRST_DELIVERY + self.ledger.version)
+            return parse_messages(unseen, ["host", "request_time"], "payload").withColumn("delivery", delivery)
+
+        add_new_positions(self.ledger, with_segment(documents), entries)
 
     def apply_pending(self) -> int:
         """Add the recorded deliveries that the totals lack. Returns the number of the newest delivery."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from accesswatch.functions.documents import document_id, message_text
 from accesswatch.functions.periods import arrival_sec
 from accesswatch.sources.tables import DOCUMENT_SCHEMA, POSITION
-from accesswatch.storage.positions import at_new_positions, with_segment
+from accesswatch.storage.positions import add_new_positions, with_segment
 from accesswatch.storage.scratch import materialize
 from accesswatch.storage.table import READER_GRACE_SECS, Table
 
@@ -20,19 +20,18 @@ class Archive:
     """A table with at most one document per position."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, f"{DOCUMENT_SCHEMA}, origin string, segment bigint", "segment")
+        self.table = Table(spark, path, f"{DOCUMENT_SCHEMA}, origin string, segment bigint", "segment", POSITION)
 
     def add(self, documents: DataFrame, origin: str) -> None:
         """Store the documents at positions not yet taken, labelled with their ``origin``. Safe to repeat."""
-        labelled = with_segment(documents).withColumn("origin", F.lit(origin))
-        self.table.append(at_new_positions(labelled, self.table))
+        add_new_positions(self.table, with_segment(documents).withColumn("origin", F.lit(origin)))
 
     def read(self) -> DataFrame:
         """All documents, with their ``doc_id``."""
         return self.table.refresh().read().select(document_id().alias("doc_id"), "*").drop("segment")
 
     def expire(self, before_sec: int, grace_secs: float = READER_GRACE_SECS) -> DataFrame:
-        """Drop the documents appended before an epoch second, and combine small files. Archiving can go on meanwhile.
+        """Drop the documents appended before an epoch second, and combine small files. Nothing else may write meanwhile.
 
         Returns, per topic partition, how many documents were ``removed`` and ``kept``, and the kept offsets'
         range. ``grace_secs`` is passed on to :meth:`Table.remove_superseded`.

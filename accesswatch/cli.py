@@ -8,12 +8,14 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accesswatch.archive.inspection import count_documents
-from accesswatch.archive.store import Archive
+from accesswatch.archive.audit import offset_gaps, reconcile
+from accesswatch.archive.inspection import count_documents, endpoint_report, field_profile, search
+from accesswatch.archive.store import Archive, as_documents
 from accesswatch.functions.periods import epoch_of
 from accesswatch.monitors.backfill import backfill
 from accesswatch.plans.catalog import PLANS
 from accesswatch.sources.log_files import LogFiles
+from accesswatch.sources.tables import read_table, stored_events
 from accesswatch.sources.topics import open_topic
 from accesswatch.streaming.aggregates import ActiveClientsJob, LateAlertsJob, SuccessHistoryJob
 from accesswatch.streaming.closed_minutes import ClosedMinutesJob
@@ -21,15 +23,15 @@ from accesswatch.streaming.ingest import ArchiveJob, IngestJob, LogFileJob, Rese
 from accesswatch.streaming.monitors import standard_jobs
 from accesswatch.streaming.notifications import NotificationJob
 from accesswatch.streaming.retries import RetryRecoveryJob
-from accesswatch.streaming.runtime import RunOptions, run
+from accesswatch.streaming.runtime import RunOptions, StreamJob, run
 from accesswatch.streaming.sessions import SessionJob
 from accesswatch.streaming.silences import SilenceJob
 from accesswatch.streaming.sinks import open_sink
+from accesswatch.streaming.thresholds import HostLimitJob, LearnedErrorJob
 from accesswatch.streaming.upserts import ClientDocumentsJob, LatestResultsJob
 
 _SHOWN_ROWS = 50
 
-# The jobs that need nothing but a topic.
 _STREAM_JOBS = {
     job.name: job
     for job in (
@@ -37,9 +39,11 @@ _STREAM_JOBS = {
         ArchiveJob,
         ClientDocumentsJob,
         ClosedMinutesJob,
+        HostLimitJob,
         IngestJob,
         LateAlertsJob,
         LatestResultsJob,
+        LearnedErrorJob,
         NotificationJob,
         ResendFilterJob,
         RetryRecoveryJob,
@@ -55,8 +59,11 @@ def _spark() -> SparkSession:
     return SparkSession.builder.appName("accesswatch").getOrCreate()
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=60)
+def _show(rows: DataFrame, save_as: str | None = None) -> None:
+    if save_as:
+        rows.write.parquet(save_as)
+    else:
+        rows.show(_SHOWN_ROWS, truncate=60)
 
 
 def _monitor(args: argparse.Namespace) -> None:
@@ -70,8 +77,18 @@ def _load_files(args: argparse.Namespace) -> None:
     run([LogFileJob(_spark(), args.folder)], LogFiles(args.files), RunOptions(args.every))
 
 
-def _count(args: argparse.Namespace) -> None:
-    _show(count_documents(Archive(_spark(), args.archive).read()))
+def _report(args: argparse.Namespace) -> None:
+    _show(args.report(Archive(_spark(), args.archive).read()), args.save)
+
+
+def _search(args: argparse.Namespace) -> None:
+    _show(search(Archive(_spark(), args.archive).read(), args.path_term, args.agent_term), args.save)
+
+
+def _audit(args: argparse.Namespace) -> None:
+    live = as_documents(open_topic(args.source, dict(args.source_option)).read(_spark()))
+    for name, audit in {"outcomes": reconcile, "gaps": offset_gaps}.items():
+        _show(audit(Archive(_spark(), args.archive).read(), live), args.save and f"{args.save}/{name}")
 
 
 def _expire(args: argparse.Namespace) -> None:
@@ -102,18 +119,25 @@ def _parameters(target: Callable, settings: Sequence[tuple[str, str]]) -> dict[s
     return {name: types[name](text) for name, text in settings}
 
 
+def _stream_job(args: argparse.Namespace) -> StreamJob:
+    spark, job_type = _spark(), _STREAM_JOBS[args.job]
+    if job_type in (HostLimitJob, LearnedErrorJob) and not args.data:
+        raise SystemExit(f"{args.job} needs --data")
+    tables = [read_table(spark, args.data, "host_limits")] if job_type is HostLimitJob else []
+    job = job_type(spark, args.folder, *tables, **_parameters(job_type, args.set))
+    if isinstance(job, LearnedErrorJob):
+        job.learn(stored_events(spark, args.data))
+    return job
+
+
 def _stream(args: argparse.Namespace) -> None:
-    job = _STREAM_JOBS[args.job](_spark(), args.folder, **_parameters(_STREAM_JOBS[args.job], args.set))
+    job = _stream_job(args)
     run([job], open_topic(args.source, dict(args.source_option)), RunOptions(args.every, args.state_partitions))
     _show(job.results())
 
 
 def _run_plan(args: argparse.Namespace) -> None:
-    result = PLANS[args.plan](_spark(), args.data_dir, **_parameters(PLANS[args.plan], args.set))
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        _show(result)
+    _show(PLANS[args.plan](_spark(), args.data_dir, **_parameters(PLANS[args.plan], args.set)), args.save)
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -128,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     pairs = {"type": _pair, "action": "append", "default": [], "metavar": "NAME=VALUE"}
     every = {"type": float, "metavar": "SECS", "help": "keep running at this interval (default: catch up and stop)"}
+    save = {"metavar": "PATH", "help": "write the result as Parquet instead of showing its first rows"}
 
     monitor = commands.add_parser("monitor", help="run the four monitors and the raw archive over a topic")
     monitor.set_defaults(action=_monitor)
@@ -139,6 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.set_defaults(action=_stream)
     stream.add_argument("job", choices=_STREAM_JOBS)
     stream.add_argument("--set", **pairs, help="a parameter of the job, such as lateness_secs")
+    stream.add_argument("--data", metavar="DIR", help="input tables, for the jobs that need host limits or history")
 
     for live in (monitor, stream):
         live.add_argument("source", help="kafka://host:port/topic, or a folder of Parquet messages")
@@ -153,11 +179,24 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("folder", help="shared folder for the checkpoint and the table")
     load.add_argument("--every", **every)
 
-    count = commands.add_parser("count", help="count an archive's documents")
-    count.set_defaults(action=_count)
-    count.add_argument("archive")
-
-    expire = commands.add_parser("expire", help="drop an archive's old documents and combine its small files")
+    def on_archive(name: str, purpose: str, **defaults: Callable) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=purpose)
+        command.set_defaults(**defaults)
+        command.add_argument("archive")
+        command.add_argument("--save", **save)
+        return command
+
+    on_archive("count", "count an archive's documents", action=_report, report=count_documents)
+    on_archive("profile", "list the fields and types in an archive", action=_report, report=field_profile)
+    on_archive("endpoints", "report an archive's traffic by endpoint", action=_report, report=endpoint_report)
+    find = on_archive("search", "find an archive's documents by path or user agent", action=_search)
+    find.add_argument("path_term")
+    find.add_argument("agent_term")
+    audit = on_archive("audit", "compare an archive with its topic and list lost offsets", action=_audit)
+    audit.add_argument("source", help="kafka://host:port/topic, or a folder of Parquet messages")
+    audit.add_argument("--source-option", **pairs, help="option of the Kafka reader")
+
+    expire = commands.add_parser("expire", help="drop old documents from an archive that no job is writing")
     expire.set_defaults(action=_expire)
     expire.add_argument("archive")
     expire.add_argument("before", type=epoch_of, help="a time such as 2025-11-04T00:00:00Z")
@@ -174,7 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     plan.add_argument("plan", choices=PLANS, metavar="plan")
     plan.add_argument("data_dir")
     plan.add_argument("--set", **pairs, help="a parameter of the plan, such as out_dir")
-    plan.add_argument("--save", metavar="PATH", help="write the result as Parquet instead of showing its first rows")
+    plan.add_argument("--save", **save)
     return parser
 
 

@@ -1,5 +1,7 @@
 """Kinds of client, such as browsers, probes, scanners and flooders, found without labels."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -11,6 +13,8 @@ from accesswatch.storage.scratch import materialize
 
 _MAX_STARTS = 5
 
+_log = logging.getLogger(__name__)
+
 
 def behaviour_clusters(events: DataFrame, clusters: int = 6, max_unexplained: float = 0.4) -> DataFrame:
     """Each client's volume, hosts, peak and 4xx share, with the k-means ``cluster`` of their standardised values.
@@ -47,4 +51,6 @@ def _fit(points: DataFrame, clusters: int, good_cost: float) -> KMeansModel:
         models.append(estimator.setSeed(seed).fit(points))
         if models[-1].summary.trainingCost <= good_cost:
             break
+    else:
+        _log.warning("none of %d starts of k-means explained enough of the variance; the best is used", _MAX_STARTS)
     return min(models, key=lambda model: model.summary.trainingCost)

@@ -10,6 +10,7 @@ from accesswatch.monitors.messages import encode_results
 from accesswatch.monitors.rules import MONITORS, Monitor
 from accesswatch.session import in_parallel
 from accesswatch.sources.events import parse_messages, timed
+from accesswatch.storage.files import Location
 from accesswatch.storage.scratch import materialize
 from accesswatch.storage.table import Table
 
@@ -36,12 +37,17 @@ def backfill(documents: DataFrame, folder: str, monitors: Sequence[Monitor] = MO
 
 
 def export_messages(events: DataFrame, folder: str, monitors: Sequence[Monitor] = MONITORS) -> dict[Monitor, DataFrame]:
-    """Write each monitor's final messages to a new folder of its name, one per line, and read them back."""
+    """Write each monitor's final messages, one per line, to ``edition=<n>/<name>`` in a folder, and read them back."""
     spark = events.sparkSession
-
-    def export(monitor: Monitor) -> DataFrame:
-        path = f"{folder}/{monitor.name}"
-        encode_results(monitor.evaluate(events), monitor).write.text(path)
-        return spark.read.text(path).select(F.lit(monitor.name).alias("monitor"), "value")
-
-    return dict(zip(monitors, in_parallel(spark, export, monitors)))
+    editions = Location(spark, folder)
+    with editions.draft() as draft:
+
+        def export(monitor: Monitor) -> None:
+            encode_results(monitor.evaluate(events), monitor).write.text((draft / monitor.name).path)
+
+        in_parallel(spark, export, monitors)
+        draft.publish_as(edition := editions.next_edition())
+    return {
+        monitor: spark.read.text((edition / monitor.name).path).select(F.lit(monitor.name).alias("monitor"), "value")
+        for monitor in monitors
+    }

@@ -24,7 +24,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return top_per_key(rows, keys, [F.desc(name) for name in order], 1).drop("place")
 
 
-def _magnitude_bucket(value: Column) -> Column:
+def magnitude_bucket(value: Column) -> Column:
     """A bucket number that never falls as the value rises. Each bucket spans about 4% of its magnitude."""
     # No double is smaller than 2^-1074, so the shifted logarithm is positive and the sign can mirror it.
     steps = F.floor((F.log2(F.abs(value)) + 1075) * _BUCKETS_PER_DOUBLING)
@@ -48,7 +48,7 @@ def histogram_percentiles(
     No group is sorted whole: counts per magnitude bucket show which bucket holds a rank, and only that is sorted.
     """
     value = F.col(column)
-    histogram = histogram.withColumn("bucket", _magnitude_bucket(value))
+    histogram = histogram.withColumn("bucket", magnitude_bucket(value))
     group = Window.partitionBy(*keys)
     rank = {name: F.expr(f"(samples * {percent} + 99) div 100") for name, percent in percents.items()}
     holds_a_rank = F.exists(

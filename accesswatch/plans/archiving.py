@@ -1,13 +1,22 @@
 """Keeping, checking and querying the raw archive."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from accesswatch.archive import audit, inspection
-from accesswatch.archive.metrics import LatencyMetrics
+from accesswatch.archive.metrics import FIRST_DELIVERY, LatencyMetrics
+from accesswatch.archive.reports import inspect_archive, summarise_inspection
 from accesswatch.archive.store import Archive, as_documents
 from accesswatch.functions.periods import epoch_of
-from accesswatch.sources.tables import POSITION, read_for_parsing, read_table
+from accesswatch.operators.joins import union_all
+from accesswatch.sources.tables import POSITION, read_table, table_path
+from accesswatch.sources.topics import Arrivals, FolderTopic
+from accesswatch.storage.files import Location
 from accesswatch.storage.scratch import output_folder
+from accesswatch.streaming.ingest import ArchiveJob
+from accesswatch.streaming.runtime import run
 
 
 def _archived(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,8 +28,10 @@ def _live(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _import_archive(spark: SparkSession, data_dir: str, out_dir: str | None) -> Archive:
+    """Only a new archive is filled. Importing into one that is in use would bring expired documents back."""
     archive = Archive(spark, output_folder(spark, out_dir))
-    archive.add(_archived(spark, data_dir), origin="stored")
+    if not archive.table.version:
+        archive.add(_archived(spark, data_dir), origin="stored")
     return archive
 
 
@@ -31,7 +42,7 @@ def archive_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that archived payloads really have, which shows changes in the log format."""
-    return inspection.field_profile(read_for_parsing(spark, data_dir, "archived_messages"))
+    return inspection.field_profile(read_table(spark, data_dir, "archived_messages"))
 
 
 def archive_search(
@@ -68,12 +79,37 @@ def archive_retention(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = "2025-11-04T22:50:00Z"
 ) -> DataFrame:
     """Import the archive, expire the documents appended before a cut-off, and report what went and what stays."""
-    return _import_archive(spark, data_dir, out_dir).expire(epoch_of(cutoff), grace_secs=0)
+    report = _import_archive(spark, data_dir, out_dir).expire(epoch_of(cutoff), grace_secs=0)
+    imported = _archived(spark, data_dir).select("topic", "msg_partition").distinct()
+    return report.join(imported, imported.columns, "full").fillna({"removed": 0, "kept": 0})
 
 
 def merge_new_messages_into_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build per-minute latency metrics from the archive, then add the topic's messages that they don't cover yet."""
     metrics = LatencyMetrics(spark, output_folder(spark, out_dir))
-    first_load = metrics.merge(_archived(spark, data_dir))
+    metrics.merge(_archived(spark, data_dir))
     metrics.merge(_live(spark, data_dir))
-    return metrics.read(since_delivery=first_load)
+    return metrics.read(since_delivery=FIRST_DELIVERY)
+
+
+def live_archive_inspection(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    archive_dir: str | None = None,
+    pause_at: str = "2025-11-05T00:00:00Z",
+    path_term: str = "admin",
+    agent_term: str = "probe",
+) -> DataFrame:
+    """Stream the topic into the archive up to a time and then to its end, and inspect the archive after each stage."""
+    folder = output_folder(spark, out_dir)
+    archive_dir, reports = archive_dir or f"{folder}/archive", Location(spark, f"{folder}/reports")
+    archive = _import_archive(spark, data_dir, archive_dir)
+    topic = FolderTopic(table_path(data_dir, "log_messages"))
+    summaries = []
+    for stage, period in enumerate(pairwise([None, epoch_of(pause_at), None]), 1):
+        if not (report := reports / f"stage-{stage}").exists():
+            run([ArchiveJob(spark, f"{folder}/{report.name}", archive_dir)], Arrivals(topic, *period))
+            inspect_archive(archive.read(), _live(spark, data_dir), reports, report.name, path_term, agent_term)
+        summaries.append(summarise_inspection(report).select(F.lit(stage).alias("stage"), "*"))
+    return union_all(summaries)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accesswatch.analyses import blocklist, bots, episodes, networks, rate_limits
+from accesswatch.analyses import blocklist, bots, episodes, networks, rate_limits, scorecard
 from accesswatch.sources.tables import read_table, stored_events
 
 
@@ -51,3 +51,8 @@ def coordinated_client_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suspicion spread from known abusers to other clients that fail on the same hosts."""
     return bots.spread_risk(stored_events(spark, data_dir), read_table(spark, data_dir, "client_labels"))
+
+
+def detector_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clients that each abuse detector catches, misses or wrongly accuses, by the analysts' verdicts."""
+    return scorecard.scorecard(stored_events(spark, data_dir), read_table(spark, data_dir, "client_labels"))

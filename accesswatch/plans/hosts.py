@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesswatch.analyses import episodes, health, latency, outages, root_causes, sketches
+from accesswatch.analyses import drift, episodes, health, latency, outages, root_causes, sketches
 from accesswatch.operators.joins import union_all
+from accesswatch.sources.events import message_events
 from accesswatch.sources.tables import read_table, stored_events
 from accesswatch.storage.scratch import output_folder
 
@@ -29,9 +30,10 @@ def hosts_failing_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return outages.joint_failures(stored_events(spark, data_dir))
 
 
-def incident_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Simultaneous alerts as incidents, each with the servers, hosts, networks or countries that explain it best."""
-    return root_causes.root_causes(stored_events(spark, data_dir), read_table(spark, data_dir, "network_ranges"))
+def incident_root_causes(spark: SparkSession, data_dir: str, causes: int = 5) -> DataFrame:
+    """Related alerts as incidents, each with the servers, hosts, networks or countries that explain it best."""
+    ranges = read_table(spark, data_dir, "network_ranges")
+    return root_causes.root_causes(stored_events(spark, data_dir), ranges, causes)
 
 
 def host_health_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -70,3 +72,9 @@ def host_latency_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def slow_servers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's daily request time against that of its peers on the same hosts."""
     return latency.server_slowdowns(stored_events(spark, data_dir))
+
+
+def traffic_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each host's live servers, methods, countries, statuses and request times are from its history."""
+    live = message_events(read_table(spark, data_dir, "log_messages"), ["host", *drift.CATEGORIES, drift.MEASURE])
+    return drift.traffic_drift(stored_events(spark, data_dir), live)

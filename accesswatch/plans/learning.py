@@ -1,4 +1,7 @@
-"""Plans that learn from stored history: classifiers, clusters, forecasts and anomaly scores."""
+"""Plans that learn from stored history: classifiers, clusters, forecasts and anomaly scores.
+
+A plan that saves a model publishes it, with its held-out quality, as the next ``edition=<n>`` of its ``out_dir``.
+"""
 
 import json
 import logging
@@ -13,7 +16,7 @@ from accesswatch.models.clusters import behaviour_clusters
 from accesswatch.models.expected_latency import LatencyModel, prediction_quality
 from accesswatch.models.forecast import forecast_next_day
 from accesswatch.sources.tables import read_table, stored_events
-from accesswatch.storage.files import Location
+from accesswatch.storage.files import Location, OwnLocation
 from accesswatch.storage.scratch import materialize, output_folder
 
 QUALITY_FILE = "quality.json"
@@ -21,23 +24,25 @@ QUALITY_FILE = "quality.json"
 _log = logging.getLogger(__name__)
 
 
-def _report(quality: DataFrame, folder: str) -> None:
+def _publish(draft: OwnLocation, quality: DataFrame, editions: Location) -> None:
     report = json.dumps(quality.first().asDict())
-    _log.info("held-out quality of the model in %s: %s", folder, report)
-    Location(quality.sparkSession, folder).add_file(QUALITY_FILE, report)
+    draft.add_file(QUALITY_FILE, report)
+    draft.publish_as(edition := editions.next_edition())
+    _log.info("held-out quality of the model in %s: %s", edition.path, report)
 
 
 def abusive_client_classifier(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = "2025-11-07T00:00:00Z"
 ) -> DataFrame:
     """Train on the verdicts before a cut-off, save the model and its held-out quality, and score every client."""
-    folder = output_folder(spark, out_dir)
+    editions = Location(spark, output_folder(spark, out_dir))
     labels = read_table(spark, data_dir, "client_labels")
     events = stored_events(spark, data_dir)
     examples = materialize(abuse.labelled_examples(events, labels, epoch_of(cutoff)), "examples")
-    abuse.train(examples, f"{folder}/model")
-    scored = abuse.score(examples, f"{folder}/model")
-    _report(abuse.holdout_quality(scored), folder)
+    with editions.draft() as draft:
+        abuse.train(examples, f"{draft.path}/model")
+        scored = abuse.score(examples, f"{draft.path}/model")
+        _publish(draft, abuse.holdout_quality(scored), editions)
     return scored.drop("label")
 
 
@@ -45,12 +50,13 @@ def expected_latency_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = "2025-11-03T00:00:00Z"
 ) -> DataFrame:
     """Learn request times up to a cut-off, save the model and its held-out quality, and predict the later ones."""
-    folder = output_folder(spark, out_dir)
+    editions = Location(spark, output_folder(spark, out_dir))
     events = stored_events(spark, data_dir)
-    model = LatencyModel(spark, f"{folder}/model").fit(events, epoch_of(cutoff))
-    predictions = model.predict(events.where(F.col("event_sec") >= epoch_of(cutoff)))
-    predictions = materialize(predictions.select("record_id", "log_time", "predicted_log_time"), "predictions")
-    _report(prediction_quality(predictions), folder)
+    with editions.draft() as draft:
+        model = LatencyModel(spark, f"{draft.path}/model").fit(events, epoch_of(cutoff))
+        predictions = model.predict(events.where(F.col("event_sec") >= epoch_of(cutoff)))
+        predictions = materialize(predictions.select("record_id", "log_time", "predicted_log_time"), "predictions")
+        _publish(draft, prediction_quality(predictions), editions)
     return predictions
 
 

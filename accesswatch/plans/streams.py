@@ -1,7 +1,7 @@
 """The streaming jobs, each run over a stored topic until it has caught up.
 
 Most jobs give the same result in any order and read the table in place. Those that depend on arrival order get
-it replayed period by period. Run again on the same ``out_dir``, a job resumes.
+it replayed in batches of ``period_secs``. Run again on the same ``out_dir``, a job resumes with what is new.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from accesswatch.monitors.audit import audit_results
 from accesswatch.monitors.backfill import archived_events
 from accesswatch.monitors.rules import CLIENT_BURSTS, COUNTRY_SUCCESSES, HOST_ERRORS, HOST_LATENCY, in_common_columns
 from accesswatch.operators.joins import union_all
-from accesswatch.sources.tables import read_table, stored_events, table_path, tasks_to_fill_cores
+from accesswatch.sources.tables import read_table, stored_events, table_path
 from accesswatch.sources.topics import FolderTopic
 from accesswatch.storage.scratch import output_folder
 from accesswatch.streaming.aggregates import ActiveClientsJob, LateAlertsJob, SuccessHistoryJob
@@ -29,30 +29,29 @@ from accesswatch.streaming.thresholds import HostLimitJob, LearnedErrorJob
 from accesswatch.streaming.upserts import ClientDocumentsJob, LatestResultsJob, UpsertJob
 
 
-def _topic(spark: SparkSession, data_dir: str, table: str = "log_messages") -> FolderTopic:
-    path = table_path(data_dir, table)
-    return FolderTopic(path, parse_tasks=tasks_to_fill_cores(spark, path))
+def _topic(data_dir: str, table: str = "log_messages") -> FolderTopic:
+    return FolderTopic(table_path(data_dir, table))
 
 
 def _caught_up(job: StreamJob, data_dir: str) -> DataFrame:
-    run([job], _topic(job.spark, data_dir))
+    run([job], _topic(data_dir))
     return job.results()
 
 
 def _upserted(job: UpsertJob, data_dir: str, table: str) -> DataFrame:
-    run([job], _topic(job.spark, data_dir, table))
+    run([job], _topic(data_dir, table))
     job.compact()
     return job.results()
 
 
-def _replayed(job: StreamJob, data_dir: str, period_secs: int = HOUR) -> DataFrame:
+def _replayed(job: StreamJob, data_dir: str, period_secs: int) -> DataFrame:
     replay(job, read_table(job.spark, data_dir, "log_messages"), period_secs)
     return job.results()
 
 
 def _run_standard_jobs(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[list[MonitorJob], ArchiveJob]:
     monitor_jobs, archive_job = standard_jobs(spark, output_folder(spark, out_dir))
-    run([*monitor_jobs, archive_job], _topic(spark, data_dir))
+    run([*monitor_jobs, archive_job], _topic(data_dir))
     return monitor_jobs, archive_job
 
 
@@ -78,9 +77,7 @@ def stream_host_latency_per_minute(spark: SparkSession, data_dir: str, out_dir:
 
 def stream_archive_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive every raw message once, under its position."""
-    job = ArchiveJob(spark, output_folder(spark, out_dir))
-    run([job], FolderTopic(table_path(data_dir, "log_messages")))
-    return job.results()
+    return _caught_up(ArchiveJob(spark, output_folder(spark, out_dir)), data_dir)
 
 
 def run_all_monitors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -103,16 +100,18 @@ def live_results_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def stream_bounded_state_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, lateness_secs: int = 600
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, lateness_secs: int = 600, period_secs: int = HOUR
 ) -> DataFrame:
     """Publish the host 4xx alerts on bounded state, giving up on events that are too late."""
     job = MonitorJob(spark, output_folder(spark, out_dir), HOST_ERRORS, lateness_secs=lateness_secs)
-    return _replayed(job, data_dir)
+    return _replayed(job, data_dir, period_secs)
 
 
-def stream_closed_minutes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_closed_minutes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, period_secs: int = HOUR
+) -> DataFrame:
     """Append each host's minute once it is final, and set aside events that come too late."""
-    return _replayed(ClosedMinutesJob(spark, output_folder(spark, out_dir)), data_dir)
+    return _replayed(ClosedMinutesJob(spark, output_folder(spark, out_dir)), data_dir, period_secs)
 
 
 def stream_update_changelog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -126,9 +125,11 @@ def stream_late_alerts(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _caught_up(LateAlertsJob(spark, output_folder(spark, out_dir)), data_dir)
 
 
-def stream_alert_notifications(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_alert_notifications(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, period_secs: int = HOUR
+) -> DataFrame:
     """Notify of each bursting client at most once in five minutes."""
-    return _replayed(NotificationJob(spark, output_folder(spark, out_dir)), data_dir)
+    return _replayed(NotificationJob(spark, output_folder(spark, out_dir)), data_dir, period_secs)
 
 
 def stream_host_limit_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -149,9 +150,11 @@ def stream_approx_active_clients(spark: SparkSession, data_dir: str, out_dir: st
     return _caught_up(ActiveClientsJob(spark, output_folder(spark, out_dir)), data_dir)
 
 
-def stream_silent_servers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_silent_servers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, period_secs: int = HOUR
+) -> DataFrame:
     """Each gap of more than two minutes in a server's messages, including those still open."""
-    return _replayed(SilenceJob(spark, output_folder(spark, out_dir)), data_dir)
+    return _replayed(SilenceJob(spark, output_folder(spark, out_dir)), data_dir, period_secs)
 
 
 def stream_client_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,9 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accesswatch.functions.periods import floor_to
 from accesswatch.sources.events import timed, type_records
-from accesswatch.storage.files import Location
 
 POSITION = ("topic", "msg_partition", "msg_offset")
 POSITION_SCHEMA = "topic string, msg_partition int, msg_offset bigint"
@@ -24,10 +22,6 @@ SCHEMAS = {
     "network_ranges": "cidr string, network_name string, is_trusted boolean",
 }
 
-_WORTH_SHARING_BYTES = 1_000_000
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_ROWS_PER_RUN = 256
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -38,22 +32,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def tasks_to_fill_cores(spark: SparkSession, path: str) -> int | None:
-    """The number of cores, if a table is worth sharing out and yet so small that Spark would read it in few splits."""
-    cores = spark.sparkContext.defaultParallelism
-    return cores if _WORTH_SHARING_BYTES < Location(spark, path).size() < cores // 2 * _SMALLEST_SPLIT_BYTES else None
-
-
-def spread(messages: DataFrame, tasks: int | None) -> DataFrame:
-    """Deal a Parquet scan's rows out to that many tasks, if any, in short runs so that neighbours stay together."""
-    return messages.repartition(tasks, floor_to("_metadata.row_index", _ROWS_PER_RUN)) if tasks else messages
-
-
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of raw messages. Parsing costs far more than shuffling, so one with few splits is spread out first."""
-    return spread(read_table(spark, data_dir, name), tasks_to_fill_cores(spark, table_path(data_dir, name)))
-
-
 def stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """All of the stored history, typed."""
     return type_records(read_table(spark, data_dir, "access_records"))

@@ -7,10 +7,15 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesswatch.sources.tables import MESSAGE_SCHEMA, spread
+from accesswatch.functions.periods import arrival_sec, floor_to
+from accesswatch.sources.tables import MESSAGE_SCHEMA
 
 KAFKA_SCHEME = "kafka://"
 DEFAULT_BATCH_BYTES = 64 * 2**30
+DEFAULT_BATCH_MESSAGES = 100_000_000
+
+# Rows are spread in short runs, so that neighbours stay together.
+_ROWS_PER_RUN = 256
 
 
 def file_stream_options(max_bytes_per_batch: int | None) -> dict[str, str]:
@@ -40,7 +45,8 @@ class FolderTopic:
         pattern = re.sub(r"([^/]+)/*$", r"{\1}", self.path)
         options = file_stream_options(self.max_bytes_per_batch)
         messages = spark.readStream.schema(MESSAGE_SCHEMA).options(**options).parquet(pattern)
-        return spread(messages, self.parse_tasks)
+        run = floor_to("_metadata.row_index", _ROWS_PER_RUN)
+        return messages.repartition(self.parse_tasks, run) if self.parse_tasks else messages
 
 
 @dataclass(frozen=True)
@@ -65,13 +71,27 @@ class KafkaTopic:
         return from_kafka_columns(spark.read.format(self.connector).options(**self.reader_options()).load())
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The topic from its earliest message on."""
-        return from_kafka_columns(spark.readStream.format(self.connector).options(**self.reader_options()).load())
+        """The topic from its earliest message on. A backlog is worked off in batches of bounded size."""
+        options = {"maxOffsetsPerTrigger": str(DEFAULT_BATCH_MESSAGES), **self.reader_options()}
+        return from_kafka_columns(spark.readStream.format(self.connector).options(**options).load())
 
 
 Topic = FolderTopic | KafkaTopic
 
 
+@dataclass(frozen=True)
+class Arrivals:
+    """The messages of a topic that were appended from ``start_sec`` on and before ``end_sec``; None is no bound."""
+
+    topic: Topic
+    start_sec: int | None
+    end_sec: int | None
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        outside = (arrival_sec() < self.start_sec) | (arrival_sec() >= self.end_sec)
+        return self.topic.stream(spark).where(~outside.eqNullSafe(True))
+
+
 def from_kafka_columns(records: DataFrame) -> DataFrame:
     """The Kafka connector's columns under this library's names. Message keys play no part."""
     return records.select(

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers don't offer."""
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -25,10 +26,6 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def size(self) -> int:
-        """The bytes in the file, or in all of the folder's files."""
-        return self._fs.getContentSummary(self._path).getLength()
-
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -56,6 +53,20 @@ class Location:
         """A name in this folder that nothing has had before."""
         return OwnLocation(self.spark, f"{self.path}/{prefix}{uuid4().hex}")
 
+    @contextmanager
+    def draft(self) -> Iterator["OwnLocation"]:
+        """A new place in this folder that readers ignore. Whatever is still there after the block is removed."""
+        draft = self.new_child("_draft-")
+        try:
+            yield draft
+        finally:
+            draft.remove()
+
+    def next_edition(self) -> "Location":
+        """The folder ``edition=<n>`` after the last one here. Publishing a draft there leaves earlier runs intact."""
+        numbers = (int(name.removeprefix("edition=")) for name in self.names() if name.startswith("edition="))
+        return self / f"edition={max(numbers, default=0) + 1}"
+
     def add_file(self, name: str, text: str) -> bool:
         """Make a file appear in this folder, whole, unless the name is taken. Tells whether it did."""
         draft = self.new_child("_draft-")
@@ -70,8 +81,11 @@ class Location:
 class OwnLocation(Location):
     """A location that this process invented, and thus the only kind that the library ever removes."""
 
+    def __truediv__(self, name: str) -> "OwnLocation":
+        return OwnLocation(self.spark, f"{self.path}/{name}")
+
     def children(self) -> list["OwnLocation"]:
-        return [OwnLocation(self.spark, f"{self.path}/{name}") for name in self.names()]
+        return [self / name for name in self.names()]
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)

@@ -1,6 +1,10 @@
 """Storing each position of a topic once, at a cost that depends on the new rows and not on the table."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_, or_
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from accesswatch.functions.periods import floor_to
@@ -8,8 +12,8 @@ from accesswatch.sources.tables import POSITION
 from accesswatch.storage.table import Table
 
 OFFSETS_PER_SEGMENT = 2**24
-# Beyond this, testing each stored row against all ranges would cost more than joining it.
-MAX_PUSHED_RANGES = 256
+
+_FILTER_TERMS = 32
 
 
 def with_segment(rows: DataFrame) -> DataFrame:
@@ -21,22 +25,44 @@ def with_segment(rows: DataFrame) -> DataFrame:
     return rows.withColumn("segment", floor_to("msg_offset", OFFSETS_PER_SEGMENT))
 
 
-def at_new_positions(rows: DataFrame, table: Table) -> DataFrame:
-    """One of ``rows`` for each position that the table lacks. A position must always lie in the same partition.
+def add_new_positions(table: Table, rows: DataFrame, prepare: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Append one of ``rows`` for each position that the table lacks, after ``prepare`` has worked on just those.
 
-    A first pass over ``rows`` finds their range of offsets in each partition and segment. Only those partitions are
-    opened, and Parquet's statistics skip whatever in them lies outside the ranges.
+    The table's marks hold the highest offset of each topic partition. Rows above it are new without looking, so a
+    batch of fresh offsets reads nothing. For the others, only their partitions are opened, and Parquet's statistics
+    skip what lies outside their ranges. A position must always lie in the same partition of the table.
     """
-    distinct = rows.dropDuplicates(list(POSITION))
-    if not table.refresh().partitions():
-        return distinct
-    extents = (
-        with_segment(rows)
-        .groupBy(F.col(table.partition_by).alias("partition"), "segment")
-        .agg(F.min("msg_offset").alias("low"), F.max("msg_offset").alias("high"))
-        .collect()
+    highest, extents = table.refresh().marks, _extents(rows)
+    if table.partitions() and not highest:
+        highest = {log: extent.high for log, extent in _extents(table.read()).items()}
+    revisited = sorted(
+        (extent.topic, extent.msg_partition, extent.low, min(extent.high, highest[log]))
+        for log, extent in extents.items()
+        if log in highest and extent.low <= highest[log]
     )
-    stored = table.read(extent.partition for extent in extents)
-    if 0 < len(extents) <= MAX_PUSHED_RANGES:
-        stored = stored.where(" OR ".join(f"msg_offset BETWEEN {extent.low} AND {extent.high}" for extent in extents))
-    return distinct.join(stored, list(POSITION), "left_anti")
+    new = rows.dropDuplicates(list(POSITION))
+    if revisited:
+        within = _covering(revisited)
+        stored = table.read(table.partitions_of(rows.where(within))).where(within)
+        new = new.join(stored, list(POSITION), "left_anti")
+    reached = {log: max(extent.high, highest.get(log, extent.high)) for log, extent in extents.items()}
+    table.append(prepare(new) if prepare else new, {**highest, **reached})
+
+
+def _extents(rows: DataFrame) -> dict[str, Row]:
+    """The ``low`` and ``high`` offset of each topic partition, under the name of its mark."""
+    offsets = F.min("msg_offset").alias("low"), F.max("msg_offset").alias("high")
+    extents = rows.groupBy("topic", "msg_partition").agg(*offsets).collect()
+    return {f"{extent.topic}+{extent.msg_partition}": extent for extent in extents}
+
+
+def _covering(ranges: Sequence[tuple[str, int, int, int]]) -> Column:
+    """A filter of bounded size that holds for all sorted ``(topic, partition, low, high)``. Neighbours share a term."""
+
+    def box(neighbours: Sequence[tuple]) -> Column:
+        topics, partitions, lows, highs = zip(*neighbours)
+        sides = zip(POSITION, (topics, partitions, lows + highs))
+        return reduce(and_, (F.col(name).between(min(values), max(values)) for name, values in sides))
+
+    step = -(-len(ranges) // _FILTER_TERMS)
+    return reduce(or_, (box(ranges[first : first + step]) for first in range(0, len(ranges), step)))

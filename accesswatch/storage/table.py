@@ -7,13 +7,16 @@ rows. Here each write goes to a new folder, and then one small version file list
     <table>/_versions/<number>.json
 
 All merging is ordinary DataFrame code, limited to the partitions that the incoming rows touch.
+
+A table has one writer at a time and any number of readers. Nothing arbitrates between writers, so upkeep has to run
+inside the writing job or while that is stopped.
 """
 
 import json
 import time
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,14 +32,10 @@ READER_GRACE_SECS = 3_600
 WRITES_PER_TIER = 16
 
 _MAX_VERSIONS = 2**30
-# The tier of folders that hold only rows which the table had before.
+# The tier of folders that hold only rows which the table had before. Upserts leave them alone.
 _REWRITTEN = "rewritten"
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another writer changed the same partitions first. Nothing was changed, and the work can be run again."""
-
-
 def _keep_all(rows: DataFrame) -> DataFrame:
     return rows
 
@@ -50,7 +49,7 @@ def _within(folders: Iterable[str], partitions: Iterable[int]) -> set[str]:
     return {folder for folder in folders if _partition(folder) in wanted}
 
 
-def _of_tier(folders: Iterable[str], tier: int | str) -> set[str]:
+def _of_tier(folders: Iterable[str], tier: int) -> set[str]:
     return {folder for folder in folders if folder.startswith(f"write={tier}-")}
 
 
@@ -59,16 +58,19 @@ def _partitions(folders: Iterable[str], min_writes: int = 1) -> set[int]:
 
 
 class Table:
-    """One table, divided by a non-null integer column.
+    """One table, divided by a non-null integer column, with its files in the order of ``sort_by``.
 
     A write can carry *marks*: named numbers that are committed with its rows. A job records in them how much
     of its input the table reflects, and so never applies the same input twice.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, partition_by: str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | StructType, partition_by: str, sort_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
+        self.sort_by = sort_by
         self.version = 0
         self.marks: dict[str, int] = {}
         self._folders: set[str] = set()
@@ -85,7 +87,7 @@ class Table:
         return cls(spark, path, StructType.fromJson(first["schema"]), first["partition_by"])
 
     def refresh(self) -> "Table":
-        """Catch up with versions that other writers have committed."""
+        """Catch up with the newest version."""
         if self._version_file(self.version + 1).exists():
             numbers = range(1, _MAX_VERSIONS)
             self.version = bisect_left(numbers, True, key=lambda number: not self._version_file(number).exists())
@@ -105,9 +107,9 @@ class Table:
         """The rows of the version at hand, or only those of some partitions."""
         return self._scan(self._folders if partitions is None else _within(self._folders, partitions))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, marks: Marks = None) -> None:
         """Add rows, in the way of an :meth:`upsert` in which no row takes another's place."""
-        self.upsert(rows, _keep_all)
+        self.upsert(rows, _keep_all, marks)
 
     def upsert(self, rows: DataFrame, combine: Combine, marks: Marks = None) -> None:
         """Insert or update rows without rewriting their partitions. Read the table with :meth:`read_combined`.
@@ -140,7 +142,7 @@ class Table:
         return self._scan(self._folders - split).unionByName(combine(self._scan(split)))
 
     def rewrite(self, partitions: Iterable[int], keep: Combine) -> None:
-        """Reduce partitions to the rows that ``keep`` returns. Other writers may go on adding rows meanwhile."""
+        """Reduce partitions to the rows that ``keep`` returns."""
         if stored := _within(self._folders, partitions):
             self._commit(self._write(keep(self._scan(stored)), _REWRITTEN), stored)
 
@@ -176,31 +178,22 @@ class Table:
         if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             rows = rows.hint("rebalance", self.partition_by)
         target = self._data.new_child(f"write={tier}-")
-        rows.write.partitionBy(self.partition_by).parquet(target.path)
+        in_order = rows.sortWithinPartitions(self.partition_by, *self.sort_by)
+        in_order.write.partitionBy(self.partition_by).parquet(target.path)
         written = {f"{target.name}/{part.name}": part for part in target.children()}
         self._own.update(written)
         return set(written)
 
     def _commit(self, added: set[str], dropped: Iterable[str] = (), marks: Marks = None) -> None:
-        """Publish the next version, on top of any that other writers have published meanwhile.
-
-        That fails if they dropped one of the same folders, or brought new rows to a partition that gets new rows here.
-        """
-        dropped, known = set(dropped), self._folders
-        if self.version and not (added or dropped or marks):
+        """Publish the next version, unless it would be the same as this one."""
+        dropped = set(dropped)
+        folders, marks = (self._folders - dropped) | added, {**self.marks, **(marks or {})}
+        if self.version and (folders, marks) == (self._folders, self.marks):
             return
-        growing = _partitions(added - _of_tier(added, _REWRITTEN))
-        while not self._add_version((self._folders - dropped) | added, {**self.marks, **(marks or {})}):
-            theirs = self.refresh()._folders - known
-            if dropped - self._folders or _within(theirs - _of_tier(theirs, _REWRITTEN), growing):
-                raise ConcurrentWriteError(f"another writer changed the same partitions of {self._data.path}")
-        self._superseded_at.update(dict.fromkeys(dropped & self._own.keys(), time.monotonic()))
-        self.remove_superseded()
-
-    def _add_version(self, folders: set[str], marks: dict[str, int]) -> bool:
         layout = {"schema": self.schema.jsonValue(), "partition_by": self.partition_by}
         content = json.dumps({**layout, "folders": sorted(folders), "marks": marks})
-        version = self.version + 1
-        if added := self._versions.add_file(f"{version}.json", content):
-            self.version, self._folders, self.marks = version, folders, marks
-        return added
+        if not self._versions.add_file(f"{self.version + 1}.json", content):
+            raise RuntimeError(f"{self._data.path} has changed since it was opened; it may have only one writer")
+        self.version, self._folders, self.marks = self.version + 1, folders, marks
+        self._superseded_at.update(dict.fromkeys(dropped & self._own.keys(), time.monotonic()))
+        self.remove_superseded()

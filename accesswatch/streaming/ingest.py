@@ -1,19 +1,24 @@
 """Jobs that load the stream into tables, each row once.
 
-They keep no streaming state. A batch is compared with the stored partitions that it touches, so copies are
+Those that go by position keep no streaming state. They compare a batch with the table itself, so copies are
 recognised after a retry, after a restart, and even when the topic is read again under a new checkpoint.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from accesswatch.archive.store import Archive, as_documents
-from accesswatch.functions.periods import DAY, HOUR, MINUTE, floor_to
+from accesswatch.functions.periods import DAY, MINUTE, arrival_sec, floor_to
 from accesswatch.session import cached
 from accesswatch.sources.events import message_events, parse_messages, type_records
 from accesswatch.sources.tables import MESSAGE_SCHEMA, POSITION, POSITION_SCHEMA
-from accesswatch.storage.positions import at_new_positions, with_segment
+from accesswatch.storage.changelog import Changelog
+from accesswatch.storage.positions import add_new_positions, with_segment
 from accesswatch.storage.table import Table
 from accesswatch.streaming.runtime import StreamJob
 
@@ -24,19 +29,32 @@ EVENT_SCHEMA = (
 
 
 class ArchiveJob(StreamJob):
-    """Stores every message, unparsed and unfiltered, as one document per position."""
+    """Stores every message, unparsed and unfiltered, as one document per position.
+
+    The archive is at ``archive_dir``, by default in the job's folder. With ``retention_secs`` the job also expires
+    documents between its batches, a day of them at a time, once they are that far behind the newest arrival.
+    """
 
     name = "archive_documents"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, archive_dir: str | None = None, retention_secs: int | None = None
+    ):
         super().__init__(spark, folder)
-        self.archive = Archive(spark, f"{folder}/archive")
+        self.archive = Archive(spark, archive_dir or f"{folder}/archive")
+        self.retention_secs = retention_secs
+        self._expired_before = float("-inf")
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         return {self.name: messages.writeStream.foreachBatch(self.store)}
 
     def store(self, messages: DataFrame, _batch_id: int) -> None:
         self.archive.add(as_documents(messages), origin="stream")
+        if self.retention_secs is not None:
+            (cutoff,) = messages.agg(floor_to(F.max(arrival_sec()) - self.retention_secs, DAY)).first()
+            if cutoff is not None and cutoff > self._expired_before:
+                self.archive.expire(cutoff)
+                self._expired_before = cutoff
 
     def results(self) -> DataFrame:
         return self.archive.read().select("doc_id", *POSITION, "payload")
@@ -61,9 +79,9 @@ class IngestJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.events = Table(spark, f"{folder}/events", f"{POSITION_SCHEMA}, {EVENT_SCHEMA}", "day_start")
+        self.events = Table(spark, f"{folder}/events", f"{POSITION_SCHEMA}, {EVENT_SCHEMA}", "day_start", POSITION)
         self.quarantine = Table(
-            spark, f"{folder}/quarantine", f"{MESSAGE_SCHEMA}, verdict string, segment bigint", "segment"
+            spark, f"{folder}/quarantine", f"{MESSAGE_SCHEMA}, verdict string, segment bigint", "segment", POSITION
         )
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
@@ -75,7 +93,7 @@ class IngestJob(StreamJob):
             sound = judged.where("verdict = 'ok'").withColumn("day_start", floor_to("event_sec", DAY))
             faulty = with_segment(judged.where("verdict != 'ok'"))
             for table, rows in ((self.events, sound), (self.quarantine, faulty)):
-                table.append(at_new_positions(rows, table))
+                add_new_positions(table, rows)
 
     def results(self) -> DataFrame:
         """Each position's verdict, with the day under which a sound one is kept."""
@@ -85,34 +103,32 @@ class IngestJob(StreamJob):
 
 
 class ResendFilterJob(StreamJob):
-    """Writes a cleaned stream in which messages with equal bytes occur once, however far apart they arrived."""
+    """Writes a cleaned stream in which messages with equal bytes occur once, however far apart they arrived.
+
+    The job's state is the set of digests seen, so a batch costs one lookup per message and reads nothing stored.
+    """
 
     name = "resend_filter"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        # Equal bytes have equal event times, so a copy need only be looked for in its own hour.
-        schema = f"{MESSAGE_SCHEMA}, digest binary, host string, event_sec bigint, hour_start bigint"
-        self.requests = Table(spark, f"{folder}/requests", schema, "hour_start")
+        self.requests = Changelog(spark, f"{folder}/requests", f"{MESSAGE_SCHEMA}, host string, event_sec bigint")
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        requests = message_events(messages, ["host"]).withColumns(
-            {"digest": F.unhex(F.sha2("value", 256)), "hour_start": floor_to("event_sec", HOUR)}
-        )
-        return {self.name: requests.select(*self.requests.schema.names).writeStream.foreachBatch(self.store)}
+        def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """A stream drops duplicates only after the shuffle, where a flood of one message would fill a task."""
+            for batch in batches:
+                yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
 
-    def store(self, requests: DataFrame, _batch_id: int) -> None:
-        table, distinct = self.requests.refresh(), requests.dropDuplicates(["digest"])
-        if not table.partitions():
-            table.append(distinct)
-            return
-        with cached(distinct):
-            table.append(distinct.join(table.read(table.partitions_of(distinct)), "digest", "left_anti"))
+        digested = messages.dropna(subset=["value"]).withColumn("digest", F.unhex(F.sha2("value", 256)))
+        first_seen = digested.mapInArrow(thin_out, digested.schema).dropDuplicates(["digest"])
+        requests = message_events(first_seen, ["host"]).select(*messages.columns, "host", "event_sec")
+        return {self.name: requests.writeStream.foreachBatch(self.requests.write_batch)}
 
     def results(self) -> DataFrame:
         """The distinct requests per minute and host."""
         minute = floor_to("event_sec", MINUTE).alias("window_start")
-        return self.requests.refresh().read().groupBy(minute, "host").agg(F.count("*").alias("requests"))
+        return self.requests.read().groupBy(minute, "host").agg(F.count("*").alias("requests"))
 
 
 class LogFileJob(StreamJob):
@@ -126,8 +142,8 @@ class LogFileJob(StreamJob):
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         events = type_records(messages).withColumn("day_start", floor_to("event_sec", DAY))
-        writer = events.writeStream.format("parquet").partitionBy("day_start").option("path", f"{self.folder}/events")
-        return {self.name: writer}
+        writer = events.hint("rebalance", "day_start").writeStream.format("parquet").partitionBy("day_start")
+        return {self.name: writer.option("path", f"{self.folder}/events")}
 
     def events(self) -> DataFrame:
         return self.spark.read.schema(EVENT_SCHEMA).parquet(f"{self.folder}/events")

@@ -1,41 +1,43 @@
 """From a flood of burst alerts to one notification per client and pause."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from accesswatch.functions.periods import DAY, arrival_sec, floor_to
+from accesswatch.functions.periods import HOUR, arrival_sec, floor_to
 from accesswatch.monitors.rules import CLIENT_BURSTS, CountMonitor
-from accesswatch.operators.joins import null_safe_join, with_copies
+from accesswatch.operators.joins import null_safe_join
 from accesswatch.session import cached
 from accesswatch.sources.events import limit_lateness, message_events
 from accesswatch.storage.table import Table
 from accesswatch.streaming.runtime import StreamJob
 
 
-def tripping_arrivals(alerts: DataFrame, events: DataFrame, monitor: CountMonitor) -> DataFrame:
+def arrival_counts(events: DataFrame, monitor: CountMonitor) -> DataFrame:
+    """Each client's ``counts`` for the windows of a block: in all, with a null ``arrival``, and per arrival second."""
+    windows = monitor.windows
+    return (
+        windows.in_blocks(events)
+        .withColumn("arrival", F.explode(F.array(F.lit(None), arrival_sec())))
+        .groupBy("client_ip", "block", "arrival")
+        .agg(windows.each("sum(int({holds}))").alias("counts"))
+        .where(F.col("arrival").isNotNull() | (F.array_max("counts") > monitor.threshold))
+        .withColumn("block", F.unix_seconds("block.start"))
+    )
+
+
+def tripping_arrivals(changes: DataFrame, monitor: CountMonitor) -> DataFrame:
     """The arrival seconds in one batch at which a client's event found one of its windows above the threshold.
 
-    ``alerts`` has the counts as they stand after the batch. Taking away what arrived later in the batch gives the
-    count at each arrival, which makes the outcome independent of where batches begin and end.
+    ``changes`` has the :func:`arrival_counts` as they stand after the batch. Taking away what arrived later in the
+    batch gives the count at each arrival, which makes the outcome independent of where batches begin and end.
     """
-    windows, block = monitor.windows, ["client_ip", "block_start"]
-    finals = (
-        alerts.withColumn("block_start", floor_to("window_start", windows.block_stride))
-        .groupBy(*block)
-        .agg(windows.each(f"max(if(window_start = block_start + {{i}} * {windows.hop}, count, 0))").alias("final"))
-    )
-    seconds = with_copies(events, "client_ip", "event_sec", "event_time", "arrival")
-    placed = windows.in_blocks(seconds).withColumn("block_start", F.unix_seconds("block.start"))
-    additions = (
-        null_safe_join(placed, finals.select(*block), block, "left_semi")
-        .groupBy(*block, "arrival")
-        .agg(windows.each("sum(if({holds}, copies, 0))").alias("added"))
-    )
-    added_later = "sum(added[{i}]) OVER (PARTITION BY client_ip, block_start ORDER BY arrival DESC) - added[{i}]"
-    trips = windows.each(f"added[{{i}}] > 0 AND final[{{i}}] - ({added_later}) > {monitor.threshold}")
+    block = ["client_ip", "block"]
+    finals = changes.where("arrival IS NULL").select(*block, F.col("counts").alias("final"))
+    added_later = "sum(counts[{i}]) OVER (PARTITION BY client_ip, block ORDER BY arrival DESC) - counts[{i}]"
+    trips = monitor.windows.each(f"counts[{{i}}] > 0 AND final[{{i}}] - ({added_later}) > {monitor.threshold}")
     return (
-        null_safe_join(additions, finals, block)
+        null_safe_join(changes.where("arrival IS NOT NULL"), finals, block)
         .withColumn("trips", trips)
         .where(F.array_contains("trips", True))
         .select("client_ip", "arrival")
@@ -52,23 +54,17 @@ def throttle(trips: DataFrame, earlier_notices: DataFrame, pause_secs: int) -> D
         previous = F.coalesce(F.try_element_at(notices, F.lit(-1)), F.col("last_sec"))
         return F.when(arrival < previous + pause_secs, notices).otherwise(F.array_append(notices, arrival))
 
-    latest = earlier_notices.groupBy("client_ip").agg(
-        F.max("notified_sec").alias("last_sec"), F.max("notice_no").alias("last_no")
-    )
+    latest = earlier_notices.groupBy("client_ip").agg(F.max("notified_sec").alias("last_sec"))
     per_client = trips.groupBy("client_ip").agg(F.sort_array(F.collect_set("arrival")).alias("arrivals"))
-    due = F.aggregate("arrivals", F.array().cast("array<bigint>"), notify)
-    return (
-        null_safe_join(per_client, latest, ["client_ip"], "left")
-        .select("client_ip", "last_no", F.posexplode(due).alias("place", "notified_sec"))
-        .select("client_ip", "notified_sec", (F.coalesce("last_no", F.lit(0)) + F.col("place") + 1).alias("notice_no"))
-    )
+    due = F.explode(F.aggregate("arrivals", F.array().cast("array<bigint>"), notify))
+    return null_safe_join(per_client, latest, ["client_ip"], "left").select("client_ip", due.alias("notified_sec"))
 
 
 class NotificationJob(StreamJob):
     """Notifies of a bursting client at most once per pause, by arrival time. Needs a topic in arrival order.
 
-    The stored notices are the record of the pauses. A retried batch adds nothing, because all of its trips fall
-    into the pauses of its first attempt.
+    The stored notices are the record of the pauses, and a batch reads only those whose pause reaches into it. A
+    retried batch adds nothing, because all of its trips fall into the pauses of its first attempt.
     """
 
     name = "alert_notifications"
@@ -85,25 +81,27 @@ class NotificationJob(StreamJob):
         self.pause_secs = pause_secs
         self.monitor = monitor
         self.lateness_secs = lateness_secs
-        schema = "client_ip string, notified_sec bigint, notice_no bigint, day_start bigint"
-        self.notices = Table(spark, f"{folder}/notices", schema, "day_start")
+        schema = "client_ip string, notified_sec bigint, hour_start bigint"
+        self.notices = Table(spark, f"{folder}/notices", schema, "hour_start", ["notified_sec"])
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         events = limit_lateness(self.monitor.watched(message_events(messages, self.monitor.fields)), self.lateness_secs)
-        arrivals = events.select("client_ip", "event_sec", "event_time", arrival_sec().alias("arrival"))
-        both = self.monitor.evaluate(events).drop("window_end").unionByName(arrivals, allowMissingColumns=True)
-        return {self.name: both.writeStream.outputMode("update").foreachBatch(self.store)}
-
-    def store(self, batch: DataFrame, _batch_id: int) -> None:
-        """``batch`` mixes the alerts that changed with the events that changed them."""
-        with cached(batch):
-            # Fill the cache first, or the branches below would race to update the same state.
-            batch.count()
-            alerts = batch.dropna(subset=["window_start"]).select("client_ip", "window_start", "count")
-            events = batch.dropna(subset=["arrival"]).drop("window_start", "count")
-            trips = tripping_arrivals(alerts, events, self.monitor)
-            due = throttle(trips, self.notices.refresh().read(), self.pause_secs)
-            self.notices.append(due.withColumn("day_start", floor_to("notified_sec", DAY)))
+        changes = arrival_counts(events, self.monitor)
+        return {self.name: changes.writeStream.outputMode("update").foreachBatch(self.store)}
+
+    def store(self, changes: DataFrame, _batch_id: int) -> None:
+        with cached(changes):
+            # This also fills the cache. Otherwise the branches below would race to update the same state.
+            (first_arrival,) = changes.agg(F.min("arrival")).first()
+            if first_arrival is None:
+                return
+            since = first_arrival - self.pause_secs
+            hours = [hour for hour in self.notices.refresh().partitions() if hour + HOUR > since]
+            pausing = self.notices.read(hours).where(F.col("notified_sec") > since)
+            due = throttle(tripping_arrivals(changes, self.monitor), pausing, self.pause_secs)
+            self.notices.append(due.withColumn("hour_start", floor_to("notified_sec", HOUR)))
 
     def results(self) -> DataFrame:
-        return self.notices.refresh().read().drop("day_start")
+        """All notices, numbered per client."""
+        notice_no = F.row_number().over(Window.partitionBy("client_ip").orderBy("notified_sec")).cast("bigint")
+        return self.notices.refresh().read().select("client_ip", "notified_sec", notice_no.alias("notice_no"))

@@ -1,28 +1,24 @@
 """Matching each server error with the caller's next success, in whatever order the two arrive."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from accesswatch.functions.periods import HOUR, floor_to
 from accesswatch.functions.statuses import SERVER_ERROR, SUCCESS
+from accesswatch.operators.joins import null_safe_join
 from accesswatch.operators.windows import Windows
-from accesswatch.session import cached
-from accesswatch.sources.events import limit_lateness, message_events
 from accesswatch.sources.tables import POSITION, POSITION_SCHEMA
-from accesswatch.storage.table import Table
-from accesswatch.streaming.runtime import StreamJob
+from accesswatch.streaming.aggregates import ChangelogJob
 
 # Twice this many seconds have to fit in a 64-bit mask.
 RECOVERY_SECS = 30
 
 _CALL = ["client_ip", "host", "method"]
-# A multiple of RECOVERY_SECS that divides an hour.
-_BLOCK_SECS = 300
+_MASK_SECS = 2 * RECOVERY_SECS
+_BLOCK_SECS = 5 * _MASK_SECS
 
 
-def success_masks(events: DataFrame) -> DataFrame:
-    """For each call and ``block`` of time with a failure, bit masks of the seconds in which the call succeeded.
+def outcome_masks(events: DataFrame) -> DataFrame:
+    """For each call and ``block`` of time with a failure, bit masks of the seconds with successes and with failures.
 
     A stream-stream join would keep every success and pair it with every failure nearby. This state is one short
     row per call and block. A mask starts every 30 seconds and covers 60, so one mask has all that a failure needs.
@@ -31,11 +27,10 @@ def success_masks(events: DataFrame) -> DataFrame:
     failed = SERVER_ERROR.matches() & (F.col("offset") < _BLOCK_SECS)
     own_row = F.struct(*POSITION, "event_sec")
 
-    def mask(start: int) -> Column:
-        covered = f"succeeded AND offset >= {start} AND offset < {start + 2 * RECOVERY_SECS}"
-        return F.expr(f"bit_or(if({covered}, shiftleft(1L, offset - {start}), 0))")
+    def masks(outcome: str, every: int) -> Column:
+        bits = f"bit_or(if({outcome} AND offset - {{0}} BETWEEN 0 AND {_MASK_SECS - 1}, shiftleft(1L, offset - {{0}}), 0))"
+        return F.array(*(F.expr(bits.format(start)) for start in range(0, _BLOCK_SECS, every)))
 
-    masks = F.array(*map(mask, range(0, _BLOCK_SECS, RECOVERY_SECS)))
     return (
         events.dropna(subset=_CALL)
         .withColumn("succeeded", SUCCESS.matches())
@@ -44,8 +39,8 @@ def success_masks(events: DataFrame) -> DataFrame:
         .where(failed | F.col("succeeded"))
         .withColumn("position", F.explode_outer(F.when(failed, F.array(F.lit(None), own_row))))
         .groupBy(*_CALL, "block", "position")
-        .agg(masks.alias("successes"), F.bool_and("succeeded").alias("flawless"))
-        .where("NOT flawless")
+        .agg(masks("succeeded", RECOVERY_SECS).alias("successes"), masks("NOT succeeded", _MASK_SECS).alias("failures"))
+        .where(F.array_max("failures") > 0)
         .withColumn("block", F.unix_seconds("block.start"))
     )
 
@@ -57,37 +52,30 @@ def _secs_to_next_success() -> Column:
     return F.when(ahead != 0, F.bit_count(ahead.bitwiseXOR(ahead - 1)))
 
 
-class RetryRecoveryJob(StreamJob):
-    """Keeps a table of 5xx responses, each with the seconds until the same call succeeded, if within 30."""
+class RetryRecoveryJob(ChangelogJob):
+    """Tells for each 5xx response the seconds until the same call succeeded, if within 30.
 
-    name = "retry_recovery"
+    The changelog has a row with the position of each failure, and rows without one that say how soon a call recovered
+    from a second with failures. A batch writes these for the blocks that it changes, and reads nothing stored.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, lateness_secs: int | None = None):
-        super().__init__(spark, folder)
-        self.lateness_secs = lateness_secs
-        schema = (
-            f"{POSITION_SCHEMA}, client_ip string, host string, method string, event_sec bigint,"
-            " recovery_secs bigint, hour_start bigint"
+    name = "retry_recovery"
+    schema = f"{POSITION_SCHEMA}, client_ip string, host string, method string, event_sec bigint, recovery_secs bigint"
+    keys = (*_CALL, "event_sec")
+
+    def updates(self, messages: DataFrame) -> DataFrame:
+        failed = f"getbit(failures[int((sec - block) div {_MASK_SECS})], int((sec - block) % {_MASK_SECS})) = 1"
+        failing_seconds = F.expr(f"filter(sequence(block, block + {_BLOCK_SECS - 1}), sec -> {failed})")
+        seconds = F.when(F.col("position").isNull(), failing_seconds).otherwise(F.array("position.event_sec"))
+        position = [f"position.{name}" for name in POSITION]
+        return (
+            outcome_masks(self.events(messages, [*_CALL, "status"]))
+            .withColumn("event_sec", F.explode(seconds))
+            .select(*position, *self.keys, _secs_to_next_success().cast("bigint").alias("recovery_secs"))
         )
-        self.failures = Table(spark, f"{folder}/failures", schema, "hour_start")
-
-    def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        events = limit_lateness(message_events(messages, [*_CALL, "status"]), self.lateness_secs)
-        changes = success_masks(events).withColumn("hour_start", floor_to("block", HOUR))
-        return {self.name: changes.writeStream.outputMode("update").foreachBatch(self.store)}
-
-    def store(self, changes: DataFrame, _batch_id: int) -> None:
-        """Add the new failures, and revise those whose block has changed."""
-        with cached(changes):
-            masks = changes.where("position IS NULL").select(*_CALL, "block", "successes")
-            new = changes.where("position IS NOT NULL").select(*_CALL, "position.*", "hour_start")
-            stored = self.failures.refresh().read(self.failures.partitions_of(changes))
-            failures = stored.unionByName(new.join(stored, list(POSITION), "left_anti"), allowMissingColumns=True)
-            self.failures.replace(
-                failures.withColumn("block", floor_to("event_sec", _BLOCK_SECS))
-                .join(masks, [*_CALL, "block"], "left")
-                .withColumn("recovery_secs", F.least("recovery_secs", _secs_to_next_success()))
-            )
 
     def results(self) -> DataFrame:
-        return self.failures.refresh().read().drop("method", "hour_start")
+        updates, is_failure = self.changelog.read(), F.col("msg_offset").isNotNull()
+        failures = updates.where(is_failure).select(*POSITION, *self.keys).distinct()
+        recoveries = updates.where(~is_failure).groupBy(*self.keys).agg(F.min("recovery_secs").alias("recovery_secs"))
+        return null_safe_join(failures, recoveries, self.keys).drop("method")

@@ -8,11 +8,13 @@ from typing import Protocol
 from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from accesswatch.functions.periods import HOUR, arrival_sec, floor_to
+from accesswatch.operators.joins import with_copies
 from accesswatch.session import settings
-from accesswatch.sources.tables import tasks_to_fill_cores
+from accesswatch.sources.tables import POSITION, POSITION_SCHEMA
 from accesswatch.sources.topics import FolderTopic
 from accesswatch.storage.files import Location
 
@@ -24,6 +26,7 @@ _ROCKSDB_STATE = {
     # This metric costs a lookup for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _POLL_SECS = 1
 
 
@@ -39,7 +42,7 @@ class RunOptions:
 
     ``interval_secs`` is the time between micro-batches; without it a job works off what is there and stops.
     ``state_partitions`` is fixed by a job's first start. It defaults to the session's shuffle partitions, or to
-    the number of cores on a local master. State lives in RocksDB, off the heap, unless the session names a store.
+    the number of cores if a local session sets none. State lives in RocksDB unless the session names a store.
     """
 
     interval_secs: float | None = None
@@ -55,8 +58,8 @@ class RunOptions:
         """The settings that a query takes over from the session at the moment it starts."""
         values = {name: value for name, value in _ROCKSDB_STATE.items() if spark.conf.get(name, None) is None}
         context = spark.sparkContext
-        if self.state_partitions or context.master.startswith("local"):
-            values["spark.sql.shuffle.partitions"] = str(self.state_partitions or context.defaultParallelism)
+        if self.state_partitions or (context.master.startswith("local") and spark.conf.get(_PARTITIONS, None) is None):
+            values[_PARTITIONS] = str(self.state_partitions or context.defaultParallelism)
         return values
 
 
@@ -105,28 +108,40 @@ def run(jobs: Sequence[StreamJob], source: Source, options: RunOptions = RunOpti
 
 
 def replay(job: StreamJob, messages: DataFrame, period_secs: int = HOUR, options: RunOptions = RunOptions()) -> None:
-    """Feed stored messages to a job in their order of arrival, one micro-batch per period.
+    """Feed a job the stored messages that it hasn't had yet, in their order of arrival, one micro-batch per period.
 
-    A table has no order, but some jobs need one. So the messages are first copied into the job's folder, by
-    period. Each period's folder, of however many files, is then renamed into the topic once the one before is
-    processed. Called again for the same job, this goes on with the periods that are left of that copy.
+    A table has no order, but some jobs need one. So the messages are staged by period, beside a list of their
+    positions. One rename delivers a period together with its list. Once the job has committed the batch, the staged
+    messages are removed, and only the list stays to tell a later call what is new.
     """
-    folder = Location(job.spark, f"{job.folder}/replay")
-    waiting, topic = folder / "waiting", folder / "topic"
-    if not waiting.exists():
-        draft = folder.new_child("_draft-")
-        by_period = messages.withColumn("period", floor_to(arrival_sec(), period_secs))
-        by_period.write.partitionBy("period").parquet(draft.path)
-        draft.publish_as(waiting)
-    topic.make_folder()
-    source = FolderTopic(topic.path, max_bytes_per_batch=None, parse_tasks=tasks_to_fill_cores(job.spark, folder.path))
-    with running([job], source, replace(options, interval_secs=0)) as queries:
-        for name in sorted(waiting.names(), key=lambda name: int(name.partition("=")[2])):
+    deliveries = Location(job.spark, f"{job.folder}/deliveries")
+    source = FolderTopic(f"{deliveries.path}/delivery-*/part=messages", max_bytes_per_batch=None)
+    parts = _undelivered(messages, deliveries).withColumn("period", floor_to(arrival_sec(), period_secs))
+    parts = parts.hint("rebalance", "period").withColumn("part", F.explode(F.lit(["messages", "positions"])))
+    content = {name: F.when(F.col("part") == "messages", F.col(name)) for name in ("appended_at", "value")}
+    with deliveries.draft() as staged:
+        parts.withColumns(content).write.partitionBy("period", "part").parquet(staged.path)
+        with running([job], source, replace(options, interval_secs=0)) as queries:
             _catch_up(queries)
-            (waiting / name).move_to(topic / name)
-        _catch_up(queries)
+            for period in sorted(staged.children(), key=lambda folder: int(folder.name.partition("=")[2])):
+                period.publish_as(delivery := deliveries.new_child("delivery-"))
+                _catch_up(queries)
+                (delivery / "part=messages").remove()
+
+
+def _undelivered(messages: DataFrame, deliveries: Location) -> DataFrame:
+    """The messages beyond those delivered. Rows at one position are copies, and each copy is delivered once."""
+    if not any(deliveries.names()):
+        return messages
+    reader = messages.sparkSession.read.schema(POSITION_SCHEMA).option("recursiveFileLookup", "true")
+    delivered = reader.parquet(f"{deliveries.path}/delivery-*/part=positions").groupBy(*POSITION).count()
+    due = (F.col("copies") - F.coalesce("count", F.lit(0))).cast("int")
+    pending = with_copies(messages, *POSITION).join(delivered, list(POSITION), "left").where(due > 0)
+    once = messages.join(pending, list(POSITION)).dropDuplicates(list(POSITION))
+    return once.withColumn("copy", F.explode(F.sequence(F.lit(1), due))).select(*messages.columns)
 
 
 def _catch_up(queries: Sequence[StreamingQuery]) -> None:
-    for query in queries:
+    """A query may answer the first call from a look at its source that it began earlier, but not the second."""
+    for query in (*queries, *queries):
         query.processAllAvailable()

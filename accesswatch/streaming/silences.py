@@ -17,19 +17,21 @@ _WATERMARK_SECS = 1
 
 
 class SilenceJob(ChangelogJob):
-    """Reports each gap of over ``max_gap_secs`` in a server's messages. Needs a topic in arrival order.
+    """Reports each gap of over ``max_gap_secs`` in a server's messages.
 
-    The clock is the newest arrival from any sender. An open silence is reported again after every batch, with a
-    null ``heard_again``, until the server returns.
+    The clock is ``max_lag_secs`` behind the newest arrival from any sender. That is how far one topic partition may
+    be read behind the others; older signs of life are dropped. An open silence is reported again after every batch,
+    with a null ``heard_again``, until the server returns.
     """
 
     name = "silent_servers"
     schema = "server string, last_heard bigint, heard_again bigint, silent_secs bigint"
     keys = ("server", "last_heard")
 
-    def __init__(self, spark: SparkSession, folder: str, max_gap_secs: int = 120):
+    def __init__(self, spark: SparkSession, folder: str, max_gap_secs: int = 120, max_lag_secs: int = 0):
         super().__init__(spark, folder)
         self.max_gap_secs = max_gap_secs
+        self.max_lag_secs = max_lag_secs
 
     def updates(self, messages: DataFrame) -> DataFrame:
         arrivals = decode_records(messages, ["server"]).select(
@@ -41,12 +43,12 @@ class SilenceJob(ChangelogJob):
         return (
             arrivals.mapInArrow(_slot_summariser(), arrivals.schema)
             .withColumn("heard_at", F.timestamp_seconds("last_sec"))
-            .withWatermark("heard_at", f"{_WATERMARK_SECS} seconds")
+            .withWatermark("heard_at", f"{self.max_lag_secs + _WATERMARK_SECS} seconds")
             .groupBy("server")
             .applyInPandasWithState(
                 _silence_tracker(self.max_gap_secs),
                 self.schema,
-                "last_heard bigint",
+                "spells array<array<bigint>>",
                 "update",
                 GroupStateTimeout.EventTimeTimeout,
             )
@@ -72,24 +74,29 @@ def _slot_summariser() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
 
 
 def _silence_tracker(max_gap_secs: int) -> Callable[..., Iterator[pd.DataFrame]]:
-    """Follows one server. Its state is the last arrival, and a timeout wakes it while it is silent."""
+    """Follows one server. Its state is its spells of activity from the clock on, and a timeout wakes it in between."""
 
     def track(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        slots = sorted(slot for frame in frames for slot in frame[["first_sec", "last_sec"]].to_numpy().tolist())
+        slots = [slot for frame in frames for slot in frame[["first_sec", "last_sec"]].dropna().to_numpy().tolist()]
         (server,) = key
         if server is None:
             return
         watermark_ms = state.getCurrentWatermarkMs()
-        last_heard = state.get[0] if state.exists else slots[0][0]
+        clock = watermark_ms // 1000 + _WATERMARK_SECS
+        spells = []
+        for first_sec, last_sec in sorted(map(list, [*slots, *(state.get[0] if state.exists else ())])):
+            if spells and first_sec - spells[-1][1] <= max_gap_secs:
+                spells[-1][1] = max(spells[-1][1], last_sec)
+            else:
+                spells.append([first_sec, last_sec])
         silences = []
-        if state.hasTimedOut:
-            silences.append((server, last_heard, None, watermark_ms // 1000 + _WATERMARK_SECS - last_heard))
-        else:
-            for first_sec, last_sec in slots:
-                if first_sec - last_heard > max_gap_secs:
-                    silences.append((server, last_heard, first_sec, first_sec - last_heard))
-                last_heard = max(last_heard, last_sec)
-        state.update((last_heard,))
+        while len(spells) > 1 and spells[1][0] <= clock:
+            (_, last_heard), (heard_again, _) = spells.pop(0), spells[0]
+            silences.append((server, last_heard, heard_again, heard_again - last_heard))
+        last_heard = spells[0][1]
+        if clock - last_heard > max_gap_secs:
+            silences.append((server, last_heard, None, clock - last_heard))
+        state.update((spells,))
         # A timeout fires once the watermark is strictly past it.
         overdue_ms = (last_heard + max_gap_secs - _WATERMARK_SECS) * 1000
         state.setTimeoutTimestamp(max(overdue_ms, watermark_ms))

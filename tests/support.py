@@ -2,8 +2,11 @@
 
 import json
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from tempfile import TemporaryDirectory
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -96,7 +99,8 @@ class Inbox:
                 self.next_offset += 1
             rows.append(item)
         name = f"{len(list(self.folder.iterdir()))}.parquet"
-        pq.write_table(arrow_table(rows, MESSAGE_SCHEMA), self.folder / name)
+        pq.write_table(arrow_table(rows, MESSAGE_SCHEMA), self.folder / f"_{name}")
+        (self.folder / f"_{name}").rename(self.folder / name)
 
     def feed(self, job, messages):
         """Deliver messages, start the job from its checkpoint, and let it catch up and stop."""
@@ -105,6 +109,30 @@ class Inbox:
         return job
 
 
+@contextmanager
+def rows_moved(spark):
+    """Gives an object that afterwards has how many rows the block ``read`` from files and ``wrote``, by an event log."""
+    context, jvm, moved = spark.sparkContext._jsc.sc(), spark._jvm, SimpleNamespace(read=0, wrote=0)
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "log", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), plain
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield moved
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        for entry in map(json.loads, Path(folder, "log").read_text().splitlines()):
+            if metrics := entry.get("Task Metrics"):
+                moved.read += metrics["Input Metrics"]["Records Read"]
+                moved.wrote += metrics["Output Metrics"]["Records Written"]
+
+
 def rows_of(result):
     """A DataFrame's or Arrow table's rows as tuples, in a fixed order."""
     table = result if isinstance(result, pa.Table) else result.toArrow()

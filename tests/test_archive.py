@@ -1,8 +1,10 @@
 """Keeping, expiring and querying raw documents. The payloads, broken ones included, are made up for the tests."""
 
+from uuid import UUID
+
 import pytest
 
-from accesswatch.archive.inspection import field_profile, search
+from accesswatch.archive.inspection import endpoint_report, field_profile, search
 from accesswatch.archive.metrics import LatencyMetrics
 from accesswatch.archive.store import Archive, as_documents
 from accesswatch.sources.tables import MESSAGE_SCHEMA
@@ -69,6 +71,13 @@ def test_search_matches_whole_unescaped_strings_in_ascii_case_only(documents):
     )
 
 
+def test_paths_that_differ_only_in_an_id_are_one_endpoint(documents):
+    paths = [f"/o/{UUID(int=number * 7**40 % 2**128)}" for number in range(1_000)]
+    paths += ["/o/12?page=3", "/o/0123456789ABCDEF", "/img/7.png", "/v2/1.5/a-1/cafe"]
+    report = endpoint_report(documents(*[message(offset, log_line(0, path=path)) for offset, path in enumerate(paths)]))
+    assert_rows(report.select("endpoint", "requests"), [("/o/{id}", 1_002), ("/img/{id}.png", 1), (paths[-1], 1)])
+
+
 def test_metrics_count_each_position_once_even_if_a_merge_stops_halfway(spark, documents, tmp_path):
     old = [message(0, log_line(0, request_time=1)), message(1, b'{"cut'), message(2, log_line(60))]
     new = [old[0], message(1, log_line(0)), *[message(3, log_line(1, request_time=2))] * 2, message(4, log_line(7_200))]

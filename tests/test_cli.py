@@ -4,7 +4,7 @@ import pytest
 
 from accesswatch.cli import main
 from accesswatch.plans.catalog import PLANS
-from tests.support import T0, log_line
+from tests.support import T0, assert_rows, log_line, message, moment, write_tables
 
 
 def test_monitor_then_count_backfill_and_expire(spark, inbox, job_dir, tmp_path, capsys):
@@ -31,6 +31,33 @@ def test_stream_runs_a_job_with_its_parameters(spark, inbox, job_dir, capsys):
     assert f"{T0}| {T0 + 400}|       2|" in capsys.readouterr().out
 
 
+def test_the_live_archive_can_be_searched_profiled_and_audited(spark, inbox, job_dir, tmp_path):
+    def result(command, *arguments):
+        main([command, f"{job_dir}/archive", *arguments, "--save", str(tmp_path / command)])
+        return spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true").parquet(str(tmp_path / command))
+
+    inbox.deliver([log_line(0, path="/login/7"), log_line(1)])
+    main(["stream", "archive_documents", inbox.topic.path, job_dir])
+    inbox.deliver([message(5, log_line(2))])
+    assert_rows(result("search", "LOGIN", "none").select("doc_id"), [("access+0+0",)])
+    assert_rows(result("profile").where("field = 'path'").select("json_type", "documents"), [("string", 1)])
+    assert_rows(result("endpoints").select("endpoint"), [("/login/{id}",)])
+    audit = result("audit", inbox.topic.path).select("matching", "pending", "gap_start", "gap_end")
+    assert_rows(audit, [(2, 1, None, None), (None, None, 2, 4)])
+
+
+def test_stream_gives_jobs_their_limits_and_their_history(spark, inbox, tmp_path, capsys):
+    history = [{"record_id": number, "host": "a.example", "status": "200", "ts_text": "1"} for number in range(90)]
+    data_dir = write_tables(tmp_path, host_limits=[("a.example", moment(0), 4)], access_records=history)
+    inbox.deliver([log_line(0, status=404)] * 5)
+    main(["stream", "host_limit_alerts", inbox.topic.path, str(tmp_path / "limits"), "--data", data_dir])
+    assert f"{T0}|a.example|    5|        4|" in capsys.readouterr().out
+    main(["stream", "learned_error_alerts", inbox.topic.path, str(tmp_path / "learned"), "--data", data_dir])
+    assert "|     5|       0.01|" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="needs --data"):
+        main(["stream", "host_limit_alerts", inbox.topic.path, str(tmp_path / "limits")])
+
+
 def test_run_passes_parameters_and_saves_the_result(spark, odd_dir, tmp_path):
     saved = str(tmp_path / "found")
     main(["run", "archive_search", odd_dir, "--set", "path_term=sys", "--set", "agent_term=none", "--save", saved])

@@ -38,7 +38,8 @@ def test_the_classifier_ranks_held_out_abusers_first(spark, sample_dir, history,
     margins = np.subtract.outer(held_out.score[held_out.abusive].values, held_out.score[~held_out.abusive].values)
     auc = (np.sign(margins).mean() + 1) / 2
     assert auc >= 0.8
-    assert json.loads((tmp_path / learning.QUALITY_FILE).read_text())["auc"] == pytest.approx(auc, abs=0.005)
+    reported = json.loads((tmp_path / "edition=1" / learning.QUALITY_FILE).read_text())
+    assert reported["auc"] == pytest.approx(auc, abs=0.005)
 
 
 def scores_for(spark, verdicts, model_path):
@@ -130,7 +131,8 @@ def test_expected_latency_beats_the_host_means(spark, sample_dir, history, tmp_p
     host_means = held_out.host.map(training.groupby("host").log_time.mean()).fillna(training.log_time.mean())
     rmse = np.sqrt(np.mean((predictions.predicted_log_time - predictions.log_time).values ** 2))
     assert rmse <= 0.93 * np.sqrt(np.mean((host_means - held_out.log_time) ** 2))
-    assert json.loads((tmp_path / learning.QUALITY_FILE).read_text())["rmse"] == pytest.approx(rmse)
+    reported = json.loads((tmp_path / "edition=1" / learning.QUALITY_FILE).read_text())
+    assert reported["rmse"] == pytest.approx(rmse)
 
 
 def test_planted_factors_are_recovered(spark, tmp_path):

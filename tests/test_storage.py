@@ -1,4 +1,4 @@
-"""Tables, changelogs and scratch space under retries, crashes and other writers."""
+"""Tables, changelogs and scratch space under retries, crashes and reruns."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from accesswatch.session import settings
-from accesswatch.sources.tables import POSITION_SCHEMA
+from accesswatch.sources.tables import POSITION, POSITION_SCHEMA
 from accesswatch.storage.changelog import Changelog
 from accesswatch.storage.files import Location
-from accesswatch.storage.positions import at_new_positions, with_segment
+from accesswatch.storage.positions import add_new_positions, with_segment
 from accesswatch.storage.scratch import CHECKPOINT_SETTING, scratch_folder
-from accesswatch.storage.table import ConcurrentWriteError, Table
-from tests.support import assert_rows, frame
+from accesswatch.storage.table import Table
+from tests.support import assert_rows, frame, rows_moved
 
 SCHEMA = "key string, amount bigint, day bigint"
 
@@ -39,12 +39,10 @@ def test_replace_touches_only_the_partitions_it_is_given(open_table, rows):
     assert_rows(open_table().read([2, 9]), [("d", 4, 2)])
 
 
-@pytest.mark.parametrize("max_ranges", [1, 100])
-def test_only_new_positions_are_added_and_nothing_is_committed_twice(spark, tmp_path, monkeypatch, max_ranges):
+def test_only_new_positions_are_added_and_nothing_is_committed_twice(spark, tmp_path):
     def add(*positions):
-        table.append(at_new_positions(with_segment(frame(spark, positions, POSITION_SCHEMA)), table))
+        add_new_positions(table, with_segment(frame(spark, positions, POSITION_SCHEMA)))
 
-    monkeypatch.setattr("accesswatch.storage.positions.MAX_PUSHED_RANGES", max_ranges)
     table = Table(spark, str(tmp_path), f"{POSITION_SCHEMA}, segment bigint", "segment")
     first, second = [("a", 0, 5), ("a", 0, 9), ("a", 0, 2**40)], [("a", 1, 5), ("A", 0, 5), ("a", 0, -1)]
     add(*first, *first)
@@ -55,6 +53,35 @@ def test_only_new_positions_are_added_and_nothing_is_committed_twice(spark, tmp_
     assert table.version == 2
 
 
+def test_fresh_offsets_read_nothing_however_many_partitions_there_are(spark, tmp_path):
+    def rows_read_to_add(positions):
+        with rows_moved(spark) as moved:
+            add_new_positions(table, with_segment(frame(spark, positions, POSITION_SCHEMA)))
+        return moved.read
+
+    table = Table(spark, str(tmp_path), f"{POSITION_SCHEMA}, segment bigint", "segment", POSITION)
+    filled = {partition: 3 + partition % 37 for partition in range(300)}
+    old = [("a", partition, offset) for partition, count in filled.items() for offset in range(count)]
+    fresh = [("a", partition, count + ahead) for partition, count in filled.items() for ahead in (0, 1)]
+    far = [("a", partition, 1_000) for partition in filled]
+    missed = old.pop(1_000)
+    assert [rows_read_to_add(positions) for positions in (old, fresh, far)] == [0, 0, 0]
+    assert rows_read_to_add(far) == len(far)
+    rows_read_to_add(old + fresh)
+    assert table.version == 3
+    rows_read_to_add([missed, *fresh])
+    assert_rows(table.read().drop("segment"), [*old, missed, *fresh, *far])
+
+
+def test_a_table_without_marks_still_knows_its_positions(spark, tmp_path):
+    table = Table(spark, str(tmp_path), f"{POSITION_SCHEMA}, segment bigint", "segment")
+    positions = with_segment(frame(spark, [("a", 0, 1), ("a", 1, 2)], POSITION_SCHEMA))
+    table.append(positions)
+    for partition in (0, 1):
+        add_new_positions(table, positions.where(F.col("msg_partition") == partition))
+    assert table.read().count() == 2
+
+
 @pytest.mark.usefixtures("small_tiers")
 def test_many_appends_leave_few_folders(spark, open_table, rows, tmp_path):
     appended = [("a", amount, 1) for amount in range(5)]
@@ -93,28 +120,25 @@ def test_a_write_that_dies_before_its_commit_changes_nothing(open_table, rows, m
     assert open_table().marks == {"input": 1}
 
 
-def test_writers_conflict_only_on_the_same_partition(open_table, rows):
-    first, second, third = open_table(), open_table(), open_table()
+def test_a_writer_that_missed_a_commit_is_refused(open_table, rows):
+    first, outdated = open_table(), open_table()
     first.append(rows(("a", 1, 1)))
-    second.append(rows(("b", 2, 2)))
-    with pytest.raises(ConcurrentWriteError):
-        third.replace(rows(("c", 3, 1)))
-    assert_rows(open_table().read(), [("a", 1, 1), ("b", 2, 2)])
-
-
-@pytest.mark.parametrize("rewrite_first", [True, False])
-def test_a_rewrite_and_an_append_to_one_partition_both_succeed(open_table, rows, rewrite_first):
-    open_table().append(rows(("old", 1, 1), ("kept", 2, 1)))
-    cleaner, appender, second_cleaner = open_table(), open_table(), open_table()
-    steps = [
-        lambda: cleaner.rewrite([1], keep=lambda stored: stored.where("key != 'old'")),
-        lambda: appender.append(rows(("new", 3, 1))),
-    ]
-    for step in steps if rewrite_first else reversed(steps):
-        step()
-    with pytest.raises(ConcurrentWriteError):
-        second_cleaner.rewrite([1], keep=add_up)
-    assert_rows(open_table().read(), [("kept", 2, 1), ("new", 3, 1)])
+    with pytest.raises(RuntimeError, match="only one writer"):
+        outdated.append(rows(("b", 2, 2)))
+    assert_rows(open_table().read(), [("a", 1, 1)])
+
+
+def test_a_draft_is_published_whole_or_leaves_nothing(spark, tmp_path):
+    folder = Location(spark, str(tmp_path))
+    with pytest.raises(KeyError), folder.draft() as draft:
+        draft.add_file("half", "done")
+        raise KeyError
+    for text in ("first", "second"):
+        with folder.draft() as draft:
+            draft.add_file("result", text)
+            draft.publish_as(folder.next_edition())
+    published = {path.name: (path / "result").read_text() for path in tmp_path.iterdir()}
+    assert published == {"edition=1": "first", "edition=2": "second"}
 
 
 def test_only_a_writers_own_folders_are_ever_deleted(open_table, rows, tmp_path):

@@ -20,7 +20,7 @@ from accesswatch.streaming.closed_minutes import ClosedMinutesJob
 from accesswatch.streaming.ingest import ArchiveJob, IngestJob, LogFileJob, ResendFilterJob
 from accesswatch.streaming.notifications import NotificationJob
 from accesswatch.streaming.retries import RetryRecoveryJob
-from accesswatch.streaming.runtime import replay, run, running
+from accesswatch.streaming.runtime import RunOptions, replay, run, running
 from accesswatch.streaming.sessions import SessionJob
 from accesswatch.streaming.silences import SilenceJob
 from accesswatch.streaming.thresholds import HostLimitJob, LearnedErrorJob
@@ -36,6 +36,7 @@ from tests.support import (
     frame,
     log_line,
     message,
+    rows_moved,
 )
 
 ANY_ORDER = {
@@ -137,6 +138,45 @@ def test_an_interrupted_replay_goes_on_with_the_periods_that_are_left(spark, job
     assert_rows(job.results(), [(T0 + 900 * period, T0, "XA", period + 1) for period in range(4)])
 
 
+def test_a_second_replay_delivers_what_is_new_and_no_copy_of_the_messages_stays(spark, job_dir):
+    first = [message(0, log_line(0), 0), message(2, log_line(0), 900)]
+    added = [message(2, log_line(0), 900), message(1, log_line(0), 901), message(3, log_line(0), 1_800)]
+    job = SuccessHistoryJob(spark, job_dir)
+    for messages in (first, first + added, first + added):
+        replay(job, frame(spark, messages, MESSAGE_SCHEMA), 900, SMALL_STATE)
+    assert_rows(job.results().select("batch_start", "count"), [(T0, 1), (T0 + 900, 2), (T0 + 900, 4), (T0 + 1_800, 5)])
+    kept = [pq.ParquetFile(path).read() for path in Path(job_dir).glob("deliveries/**/*.parquet")]
+    assert sum(map(len, kept)) == sum(table["value"].null_count for table in kept) == 5
+
+
+@pytest.mark.parametrize("job_type", [NotificationJob, RetryRecoveryJob, ResendFilterJob, ArchiveJob, IngestJob])
+def test_a_batch_costs_the_same_however_much_is_stored(spark, inbox, job_dir, job_type):
+    costs = []
+    with running([job_type(spark, job_dir)], inbox.topic, RunOptions(0, state_partitions=1)) as (query,):
+        for start in range(0, 2_000, 400):
+            with rows_moved(spark) as moved:
+                burst = [log_line(start + second, status=(200, 503)[second % 2]) for second in range(12)]
+                inbox.deliver([(line, start + 12) for line in [*burst, log_line(start - 400, host="late.example")]])
+                query.processAllAvailable()
+                query.processAllAvailable()
+            costs.append((moved.read, moved.wrote))
+    assert costs[1] == costs[-1] and min(costs[-1]) > 0
+
+
+def test_the_archive_job_expires_documents_between_its_batches(spark, inbox, job_dir):
+    job = ArchiveJob(spark, job_dir, retention_secs=86_400)
+    inbox.feed(job, [(b"first day", 86_399), (b"second day", 86_400), (b"second night", 2 * 86_400 - 1)])
+    assert job.results().count() == 3
+    inbox.feed(job, [(b"third day", 2 * 86_400)])
+    assert_rows(job.results().select("payload"), [("second day",), ("second night",), ("third day",)])
+
+
+def test_a_partition_that_is_read_late_causes_no_false_silence(spark, inbox, job_dir):
+    job = inbox.feed(SilenceJob(spark, job_dir, max_lag_secs=300), [(log_line(0), 0), (log_line(0), 200)])
+    inbox.feed(job, [(log_line(0), 100), (log_line(0), 400), (None, 700)])
+    assert_rows(job.changelog.read().drop("batch_id"), [("web-1", T0 + 200, T0 + 400, 200)])
+
+
 def test_a_replay_under_a_new_checkpoint_adds_no_document(spark, inbox, job_dir, tmp_path):
     inbox.feed(ArchiveJob(spark, job_dir), [b'{"unknown":  1}', b'{"unknown":  1}', None])
     shutil.copytree(Path(job_dir) / "archive", tmp_path / "again" / "archive")
@@ -212,10 +252,11 @@ def test_only_new_log_files_are_loaded_however_old_their_date(spark, job_dir, tm
     folder = tmp_path / "logs"
     folder.mkdir()
     job, files = LogFileJob(spark, job_dir), LogFiles(str(folder))
-    # The last line is cut short on purpose.
-    (folder / "access-1.log").write_bytes(b"\n".join([log_line(0), log_line(0), log_line(0)[:30]]))
+    # The last three lines are broken on purpose.
+    lines = [log_line(0), b"", log_line(0), log_line(0)[:30], log_line(0) + b"junk", log_line(0) * 2]
+    (folder / "access-1.log").write_bytes(b"\n".join(lines))
     run([job], files)
     (folder / "access-0.log.gz").write_bytes(gzip.compress(log_line(-1, status="-")))
     os.utime(folder / "access-0.log.gz", (1, 1))
     run([job], files)
-    assert_rows(job.events().select("day_start", "status"), [(T0, 200), (T0, 200), (None, None), (T0 - 86_400, None)])
+    assert_rows(job.events().select("day_start", "status"), [(T0, 200)] * 2 + [(None, None)] * 3 + [(T0 - 86_400, None)])

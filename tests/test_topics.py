@@ -1,17 +1,14 @@
 """Choosing sources and sinks by address. No broker is involved, and the broker names are made up."""
 
-from types import SimpleNamespace
-
 import pytest
-from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
+from pyspark.sql.datasource import DataSource, DataSourceReader, SimpleDataSourceStreamReader
 
 from accesswatch.monitors.rules import COUNTRY_SUCCESSES
-from accesswatch.sources.tables import tasks_to_fill_cores
 from accesswatch.sources.topics import FolderTopic, KafkaTopic, open_topic
 from accesswatch.streaming.monitors import MonitorJob, standard_jobs
 from accesswatch.streaming.runtime import run, running
 from accesswatch.streaming.sinks import FolderSink, KafkaSink, open_sink
-from tests.support import SMALL_STATE, assert_rows, log_line, moment
+from tests.support import SMALL_STATE, T0, assert_rows, log_line, moment
 
 
 def test_a_path_is_a_folder():
@@ -41,13 +38,6 @@ def test_mistyped_settings_are_refused(spark, job_dir):
         standard_jobs(spark, job_dir, {"bursts": FolderSink("/results")})
 
 
-def test_only_middling_inputs_are_spread_over_the_cores(spark, tmp_path):
-    cluster = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=8), _jvm=spark._jvm, _jsc=spark._jsc)
-    for size, tasks in [(1_000, None), (5_000_000, 8), (20_000_000, None)]:
-        (tmp_path / str(size)).write_bytes(bytes(size))
-        assert tasks_to_fill_cores(cluster, str(tmp_path / str(size))) == tasks
-
-
 def test_a_topic_spread_over_tasks_and_batches_loses_nothing(spark, inbox, job_dir):
     for _ in range(2):
         inbox.deliver([log_line(0)] * 600)
@@ -72,11 +62,19 @@ def stand_in_source(values):
             offsets = range(start["next"], end["next"])
             return iter([(None, values[offset], "access", 3, offset, appended_at) for offset in offsets])
 
+    class Whole(DataSourceReader):
+        def read(self, partition):
+            return Reader().read({"next": 0})[0]
+
     class StandIn(DataSource):
         def schema(self):
             return "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
 
+        def reader(self, schema):
+            return {"access": Whole()}[self.options["subscribe"]]
+
         def simpleStreamReader(self, schema):
+            assert int(self.options["maxOffsetsPerTrigger"]) > 0
             return {"access": Reader()}[self.options["subscribe"]]
 
     return StandIn
@@ -95,3 +93,12 @@ def test_jobs_run_from_connector_to_connector(spark, job_dir):
     ((published,),) = spark.table(queries[0].name).collect()
     assert published.endswith('"country":"XA","count":2}')
     assert_rows(archive.results().select("doc_id"), [(f"access+3+{offset}",) for offset in range(3)])
+
+
+def test_a_broker_topic_is_read_as_a_table_and_as_a_sink_in_order(spark, job_dir):
+    window = '"window":{"start":"2024-01-01T00:00:00.000Z","end":"2024-01-01T00:01:00.000Z"}'
+    updates = [f'{{{window},"country":"XA","count":{count}}}'.encode() for count in (9, 4)]
+    spark.dataSource.register(stand_in_source(updates))
+    topic = KafkaTopic("a.example:9092", "access", connector="StandIn")
+    assert_rows(topic.read(spark).drop("appended_at"), [("access", 3, *update) for update in enumerate(updates)])
+    assert_rows(MonitorJob(spark, job_dir, COUNTRY_SUCCESSES, KafkaSink(topic)).results(), [(T0, T0 + 60, "XA", 4)])
