@@ -4,8 +4,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructType
 
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 16 * 2**20
+
+_FIELD_BYTES = 8
 
 
 def row_key() -> Column:
@@ -29,8 +32,20 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Count narrow rows and hint a broadcast if they are few. More are left to a shuffle join with the same result."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+    """Measure rows of numbers, strings and structs, and hint a broadcast only if they are small.
+
+    Larger ones are left to a shuffle join, which gives the same result.
+    """
+    (size,) = rows.agg(F.sum(_bytes(F.struct("*"), rows.schema))).first()
+    return F.broadcast(rows) if (size or 0) <= MAX_BROADCAST_BYTES else rows
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), F.lit(_FIELD_BYTES))
+    if isinstance(kind, StringType):
+        return F.coalesce(F.octet_length(value), F.lit(0)) + _FIELD_BYTES
+    return F.lit(_FIELD_BYTES)
 
 
 def match_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:

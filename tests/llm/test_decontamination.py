@@ -57,9 +57,9 @@ def test_neither_the_gram_nor_a_full_bitmap_changes_the_result(spark, gram, filt
     assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), brute_force(rows, ITEMS))
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [0, 100])
-def test_only_contaminated_rows_go_even_where_ids_repeat(spark, monkeypatch, max_broadcast_rows):
-    monkeypatch.setattr("accesswatch.llm.rows.MAX_BROADCAST_ROWS", max_broadcast_rows)
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 1_000])
+def test_only_contaminated_rows_go_even_where_ids_repeat(spark, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr("accesswatch.llm.rows.MAX_BROADCAST_BYTES", max_broadcast_bytes)
     clean = [(1, prose(1)), (1, prose(1)), (None, None)]
     docs = documents(spark, [*clean, (1, "lonely"), (None, "lonely")], clashing=True)
     kept = drop_contaminated(docs, frame(spark, ITEMS, SCHEMAS["benchmark"]))
