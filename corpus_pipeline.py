@@ -5,6 +5,8 @@ Every stage reads texts whole, treats a null text as an empty one, accepts nulls
 columns through, and gives no rows for no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("out_dir", help="new folder for the mix")
+    args = parser.parse_args(argv)
+    run(SparkSession.builder.appName("corpus-pipeline").getOrCreate(), args.data_dir).write.parquet(args.out_dir)
+
+
+if __name__ == "__main__":
+    main()
