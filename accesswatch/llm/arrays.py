@@ -17,9 +17,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     Appending to an array copies it, so the results are built in runs of about the root of n.
     """
 
+    def appended(results: Column, value: Column) -> Column:
+        return F.array_append(results, combine(F.element_at(results, -1), value))
+
     def extended(results: Column, run: Column) -> Column:
-        last = F.slice(results, -1, 1)
-        scanned = F.aggregate(run, last, lambda done, value: F.array_append(done, combine(F.element_at(done, -1), value)))
+        scanned = F.aggregate(run, F.slice(results, -1, 1), appended)
         return F.concat(results, F.slice(scanned, 2, F.size(run)))
 
     def scan(items: Column) -> Column:

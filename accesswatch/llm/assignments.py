@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 
 _NAME = r"[A-Za-z_][\w.-]*+"
 _STRING = r"""[rbfuRBFU]{0,2}(?P<quote>\"\"\"|'''|["'`])(?P<string>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)"""
+_ANNOTATION = r"[ ]*+:[ ]*+&?(?i:str|string|bytes)(?=[ ]*+=)"
 _OPERATOR = r"(?::=|=>|\+=|<-|=(?!=)|:(?![:/]))"
 
 # What leads up to a value. Each alternative ends in a group of its own that holds the name.
@@ -20,7 +21,7 @@ _TARGET = re.compile(
     | \([ ]*+["'](?P<argument>{_NAME})["'][ ]*+,[ ]*+
     | (?<![\w-])--(?P<option>{_NAME})(?:=|[ ]++(?!-))
     | (?<![\w.-])(?P<setter>(?:\w++\.)*+(?:set|with)\w++)\([ ]*+(?!["']{_NAME}["'][ ]*+,)
-    | (?<![\w.-])[.-]*+(?P<name>{_NAME})["']?\]?(?:[ ]*+:[ ]*+&?(?i:str|string|bytes)(?=[ ]*+=))?[ \t]*+{_OPERATOR}[ \t]*+
+    | (?<![\w.-])[.-]*+(?P<name>{_NAME})["']?\]?(?:{_ANNOTATION})?[ \t]*+{_OPERATOR}[ \t]*+
     """,
     re.VERBOSE | re.ASCII,
 )

@@ -23,10 +23,10 @@ class BoostedTrees:
         """The log-odds of each row of integer features."""
         rows, total = np.arange(len(features)), np.zeros(len(features))
         for tree in self.trees:
-            nodes = np.zeros(len(features), np.int64)
+            feature, bound, nodes = np.array(tree["feature"]), np.array(tree["bound"]), np.zeros_like(rows)
             for _ in range(self.depth):
-                nodes = 2 * nodes + 1 + (features[rows, np.take(tree["feature"], nodes)] > np.take(tree["bound"], nodes))
-            total += np.take(tree["leaf"], nodes - len(tree["bound"]))
+                nodes = 2 * nodes + 1 + (features[rows, feature[nodes]] > bound[nodes])
+            total += np.take(tree["leaf"], nodes - len(bound))
         return total
 
     def margin(self, features: Column) -> Column:
@@ -46,7 +46,9 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2
 
 
-def fit_trees(features: np.ndarray, labels: np.ndarray, count: int = 60, depth: int = 5, rate: float = 0.3) -> BoostedTrees:
+def fit_trees(
+    features: np.ndarray, labels: np.ndarray, count: int = 60, depth: int = 5, rate: float = 0.3
+) -> BoostedTrees:
     """Boost on the logistic loss with Newton steps (Chen and Guestrin, 2016). Features are small integers from 0 on."""
     trees, margins = [], np.zeros(len(labels))
     for _ in range(count):

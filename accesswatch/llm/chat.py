@@ -1,7 +1,7 @@
 """Formatting conversations for fine-tuning: marked-up text, and the spans of it that the loss is computed on."""
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from hashlib import sha256
 from itertools import batched, groupby
@@ -50,7 +50,8 @@ def format_conversations(turns: DataFrame, template: Template = ROLE_TAGS, turns
     columns are ignored, and no rows give no rows.
     """
     role, text = (F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))) for name in ("role", "text"))
-    part = F.struct(F.col("conv_id").cast("long").alias("conv_id"), F.floor(F.col("turn") / turns_per_piece).alias("range"))
+    turn_range = F.floor(F.col("turn") / turns_per_piece)
+    part = F.struct(F.col("conv_id").cast("long").alias("conv_id"), turn_range.alias("range"))
     rows = turns.select(part.alias("part"), "turn", role.alias("role"), text.alias("text"))
 
     conversation = Window.partitionBy("part.conv_id")
@@ -76,7 +77,7 @@ def read_back(pieces: DataFrame) -> DataFrame:
     return _map_rows(pieces.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn"), _digest, _DIGESTS)
 
 
-def _map_rows(rows: DataFrame, function, schema: str) -> DataFrame:
+def _map_rows(rows: DataFrame, function: Callable[[Iterable[dict]], Iterable[tuple]], schema: str) -> DataFrame:
     """Pass each partition through a function from dictionaries to tuples, with few rows in memory at a time."""
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 

@@ -34,9 +34,8 @@ def find_contamination(
 
     ``gram`` and the bitmap's size of 2 ** ``filter_bits`` bits only decide how much reaches the join.
     """
-    tests = benchmark.select("item_id", per_text(_WINDOWS, partial(_item_windows, window, gram), F.col("text")).alias("of"))
-    tests = tests.select("item_id", F.inline("of.windows")).drop("start").distinct()
-    tests = materialize(tests, "benchmark")
+    windows = per_text(_WINDOWS, partial(_item_windows, window, gram), F.col("text"))["windows"]
+    tests = materialize(benchmark.select("item_id", F.inline(windows)).drop("start").distinct(), "benchmark")
     sizes = sorted(tests.agg(F.collect_set("size")).first()[0])
     probe = partial(_document_windows, sizes, gram, _bitmap(tests, filter_bits))
     scanned = docs.select(row_key().alias("key"), per_text(_WINDOWS, probe, F.col("text")).alias("of"))
@@ -73,7 +72,8 @@ def _covered(hits: Column) -> Column:
 
     def add(so_far: Column, hit: Column) -> Column:
         end = F.greatest(so_far["end"], hit["start"] + hit["size"])
-        return F.struct((so_far["words"] + end - F.greatest(so_far["end"], hit["start"])).alias("words"), end.alias("end"))
+        words = so_far["words"] + end - F.greatest(so_far["end"], hit["start"])
+        return F.struct(words.alias("words"), end.alias("end"))
 
     zero = F.lit(0).cast("long")
     return F.aggregate(hits, F.struct(zero.alias("words"), zero.alias("end")), add)["words"]

@@ -114,6 +114,6 @@ def _plan_sources(keys: DataFrame, weights: Weights, share: float, max_epochs: i
     contenders = null_safe_join(banded, last_bands, ["source", "band"])
     contenders = contenders.groupBy("source", "band", "budget", "key").agg(F.sum("size").alias("size"))
     fits = contenders.withColumn("fits", F.col("size") / 2 <= budget_left("key"))
-    below_band = F.min("key") * (1 - 2.0**-52)
-    cutoffs = fits.groupBy("source").agg(F.coalesce(F.max(F.when(F.col("fits"), F.col("key"))), below_band).alias("cutoff"))
+    last_that_fits, just_below_band = F.max(F.when(F.col("fits"), F.col("key"))), F.min("key") * (1 - 2.0**-52)
+    cutoffs = fits.groupBy("source").agg(F.coalesce(last_that_fits, just_below_band).alias("cutoff"))
     return null_safe_join(targets, cutoffs, ["source"], "left")

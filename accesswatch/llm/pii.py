@@ -5,7 +5,7 @@ Boosted trees score the others from format and context, and a threshold on the c
 them. All of it is one built-in expression over the text, so a corpus is read once and nothing is shuffled.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -74,7 +74,8 @@ def pii_spans(model: PiiModel, text: Column, miss_costs: Mapping[str, float] = M
 
         return let(_reach(spans), beyond)
 
-    likely = F.filter(F.transform(candidates(text), scored), lambda span: span["probability"] >= thresholds[span["kind"]])
+    proposed = F.transform(candidates(text), scored)
+    likely = F.filter(proposed, lambda span: span["probability"] >= thresholds[span["kind"]])
     selected = let(_sorted_by(likely, lambda span: (span["start"], -span["end"], ~span["certain"])), outermost)
     ordered = _sorted_by(selected, lambda span: (span["start"], span["kind"]))
     return F.transform(ordered, lambda span: span.withField("kind", F.lit(list(KINDS))[span["kind"]]))
@@ -97,8 +98,12 @@ def redact_spans(text: Column, spans: Column) -> Column:
 
         return F.concat(F.array_join(F.transform(found, tagged), ""), between(F.element_at(reach, -1), F.length(text)))
 
+    def if_any(found: Column) -> Column:
+        changed = let(_reach(found), lambda reach: let(encoded, lambda wide: redacted(found, reach, wide)))
+        return F.when(F.size(found) > 0, changed).otherwise(text)
+
     encoded = F.encode(text, "UTF-32")
-    return let(spans, lambda found: let(_reach(found), lambda reach: let(encoded, lambda wide: redacted(found, reach, wide))))
+    return let(spans, if_any)
 
 
 def _reach(spans: Column) -> Column:
@@ -106,5 +111,5 @@ def _reach(spans: Column) -> Column:
     return running(spans["end"], F.greatest)
 
 
-def _sorted_by(spans: Column, key) -> Column:
+def _sorted_by(spans: Column, key: Callable[[Column], tuple[Column, ...]]) -> Column:
     return F.sort_array(F.transform(spans, lambda span: F.struct(F.struct(*key(span)), span.alias("span"))))["span"]

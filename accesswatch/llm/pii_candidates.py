@@ -104,7 +104,10 @@ def _matches(text: Column, generator: int) -> Column:
             )
 
         steps = F.transform(values, lambda value, number: F.length(gaps[number]) + F.length(value))
-        return let(running(steps, operator.add), lambda ends: F.transform(values, lambda v, n: match(v, n, ends[n + 1])))
+        return let(
+            running(steps, operator.add),
+            lambda ends: F.transform(values, lambda value, number: match(value, number, ends[number + 1])),
+        )
 
     def if_any(values: Column) -> Column:
         found = let(F.split(text, pattern), lambda gaps: placed(values, gaps))

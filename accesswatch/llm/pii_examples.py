@@ -14,29 +14,29 @@ from accesswatch.llm.pii_candidates import passes_luhn
 # What each placeholder in a format stands for. A final "!" stands for the Luhn check digit.
 _PLACEHOLDERS = {"#": "0123456789", "%": "23456789", "?": "abcdefghijklmnopqrstuvwxyz", "&": "0123456789abcdef"}
 
-_CALL = ("call ", "Call me on ", "phone: ", "Tel. ", "mobile number ", "fax ", "reach us at ", "WhatsApp ")
-_THING = ("order ", "Order no. ", "invoice #", "tracking number ", "serial: ", "SKU ", "ticket ", "part number ", "ref ")
+_CALL = "call |Call me on |phone: |Tel. |mobile number |fax |reach us at |WhatsApp "
+_THING = "order |Order no. |invoice #|tracking number |serial: |SKU |ticket |part number |ref "
 
-# The kind of personal data (none for look-alikes), formats of the value, and words that lead up to it.
+# The kind of personal data (none for look-alikes), formats of the value, and words that lead up to it, if any.
 _FAMILIES = (
-    ("email", ("????.##@????#.example", "??é??@????.example", "????? @ ????.example"), ("", "email: ", "write to ")),
-    ("email", ("???? [at] ????? [dot] org", "???.??(at)?????.example", "????? at ???? dot net"), ("", "contact ")),
-    ("ip", ("2001:db8:&&&&:&&&:&&:&&&&:&&&:&&&&", "2001:db8::&&&&", "fe80::&&&:&&&&", "1##.%#.#.%#"), ("", "IP ", "from ")),
-    ("card", ("4##############!", "5### #### #### ###!", "4###.####.####.###!", "37## ###### ####!"), ("", "card ")),
-    ("card", ("################", "####-####-####-####", "#### #### #### ####"), ("", "", "Visa ", "card number: ")),
-    ("card", ("4###########!", "37############!"), ("credit card ", "paid with ")),
-    ("phone", ("+1 (###) ###-####", "(%##) ###-####", "%##-###-####", "%##.###.####", "1-8##-###-####"), ("", "", *_CALL)),
-    ("phone", ("+1 (###) ###-####", "+%# ## #### ####", "+%# ### ####", "0# ## ## ## ##", "0%# #### ####"), ("", "tel ")),
-    ("phone", ("%#########", "0##########", "%##-####", "0%## / ######", "0%### ######", "%## ### ###"), _CALL),
-    (None, ("################", "#############", "##########", "########", "%##-###-####", "####-####-####-####"), _THING),
-    (None, ("##########", "#######", "#########", "############", "1############", "%#################"), ("", "id ")),
-    (None, ("20##-0%-1#", "1#.0%.19##", "0%/2#/20##", "20##-0%-2# 1#:3#:0#", "19##-20##", "20##0%1#1#3#0#"), ("", "dated ")),
-    (None, ("1#:2#:4#", "&&:&&:&&:&&:&&:&&", "0#:1#:3#", "dead::beef"), ("", "at ", "time ", "MAC ")),
-    (None, ("978-#-###-#####-#", "978##########", "#-###-#####-#", "%#.#.#####.###"), ("", "ISBN ", "version ", "build ")),
-    (None, ("% ### ###", "%#.### ###", "#.##########", "%####.##", "%#.###.###", "#.###############"), ("", "total ")),
-    (None, ("1 2 3 4 5 6 7 8", "%# %# %# %#", "19## 19## 20## 20##", "%# %## # %# %## %# %#"), ("", "pages ", "years ")),
-    (None, ("?????@#.#.#", "????@%x.png", "?????@#.##"), ("", "install ", "logo ")),
-    (None, ("???? at ??????.example", "?????? at %.##"), ("", "we ")),
+    ("email", "????.##@????#.example|??é??@????.example|????? @ ????.example", "|email: |write to "),
+    ("email", "???? [at] ????? [dot] org|???.??(at)?????.example|????? at ???? dot net", "|contact "),
+    ("ip", "2001:db8:&&&&:&&&:&&:&&&&:&&&:&&&&|2001:db8::&&&&|fe80::&&&:&&&&|1##.%#.#.%#", "|IP |from "),
+    ("card", "4##############!|5### #### #### ###!|4###.####.####.###!|37## ###### ####!", "|card "),
+    ("card", "################|####-####-####-####|#### #### #### ####", "||Visa |card number: "),
+    ("card", "4###########!|37############!", "credit card |paid with "),
+    ("phone", "+1 (###) ###-####|(%##) ###-####|%##-###-####|%##.###.####|1-8##-###-####", f"||{_CALL}"),
+    ("phone", "+1 (###) ###-####|+%# ## #### ####|+%# ### ####|0# ## ## ## ##|0%# #### ####", "|tel "),
+    ("phone", "%#########|0##########|%##-####|0%## / ######|0%### ######|%## ### ###", _CALL),
+    (None, "################|#############|##########|########|%##-###-####|####-####-####-####", _THING),
+    (None, "##########|#######|#########|############|1############|%#################", "|id "),
+    (None, "20##-0%-1#|1#.0%.19##|0%/2#/20##|20##-0%-2# 1#:3#:0#|19##-20##|20##0%1#1#3#0#", "|dated "),
+    (None, "1#:2#:4#|&&:&&:&&:&&:&&:&&|0#:1#:3#|dead::beef", "|at |time |MAC "),
+    (None, "978-#-###-#####-#|978##########|#-###-#####-#|%#.#.#####.###", "|ISBN |version |build "),
+    (None, "% ### ###|%#.### ###|#.##########|%####.##|%#.###.###|#.###############", "|total "),
+    (None, "1 2 3 4 5 6 7 8|%# %# %# %#|19## 19## 20## 20##|%# %## # %# %## %# %#", "|pages |years "),
+    (None, "?????@#.#.#|????@%x.png|?????@#.##", "|install |logo "),
+    (None, "???? at ??????.example|?????? at %.##", "|we "),
 )
 _OPENINGS = ("", "Here it is, ", "Notes follow.\n", "and so the ", "It was ", "(", "see*** ")
 _JOINTS = (" ", " ", ", ", ". Then came ", "\n", " and also ", "; ", "!! ")
@@ -51,8 +51,8 @@ def made_up_examples(spark: SparkSession, count: int = 4000) -> DataFrame:
     up_to_second = F.concat(up_to_first, _pick(_JOINTS, "joint"), second["lead"], second["value"])
 
     def span(phrase: Column, so_far: Column) -> Column:
-        end = F.length(so_far)
-        return F.struct(phrase["kind"].alias("kind"), (end - F.length(phrase["value"])).alias("start"), end.alias("end"))
+        start, end = F.length(so_far) - F.length(phrase["value"]), F.length(so_far)
+        return F.struct(phrase["kind"].alias("kind"), start.alias("start"), end.alias("end"))
 
     spans = F.array(span(first, up_to_first), span(second, up_to_second))
     text = F.concat(up_to_second, _pick(_CLOSINGS, "closing"))
@@ -79,13 +79,13 @@ def _phrase(purpose: str) -> Column:
         tries = F.transform(F.lit(list("0123456789")), lambda digit: F.replace(value, F.lit("!"), digit))
         return F.when(value.endswith("!"), F.filter(tries, lambda own: passes_luhn(own, 13))[0]).otherwise(value)
 
-    def phrase(family: Column) -> Column:
-        form, lead = (family[field][_draw(F.size(family[field]), purpose, field)] for field in ("formats", "leads"))
+    def phrase(chosen: Column) -> Column:
+        form, lead = (chosen[field][_draw(F.size(chosen[field]), purpose, field)] for field in ("formats", "leads"))
         value = let(F.array_join(F.transform(F.split(form, ""), fill), ""), with_check_digit)
-        return F.struct(family["kind"].alias("kind"), lead.alias("lead"), value.alias("value"))
+        return F.struct(chosen["kind"].alias("kind"), lead.alias("lead"), value.alias("value"))
 
-    families = [
-        F.struct(F.lit(kind).cast("string").alias("kind"), F.lit([*formats]).alias("formats"), F.lit([*leads]).alias("leads"))
-        for kind, formats, leads in _FAMILIES
-    ]
-    return let(_pick(families, purpose), phrase)
+    def family(kind: str | None, *alternatives: str) -> Column:
+        formats, leads = (F.split(F.lit(own), r"\|") for own in alternatives)
+        return F.struct(F.lit(kind).cast("string").alias("kind"), formats.alias("formats"), leads.alias("leads"))
+
+    return let(_pick([family(*own) for own in _FAMILIES], purpose), phrase)

@@ -32,7 +32,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def learned_quality(docs: DataFrame, labels: DataFrame) -> Column:
-    """The score of a classifier fitted on three quarters of the labels. Its metadata is the magnitude of ``n_chars``."""
+    """The score of a classifier fitted on three quarters of the labels, with the size of ``n_chars`` as metadata."""
     metadata = [F.floor(F.log2(F.col("n_chars").cast("double")))]
     model = fit_quality_model(docs, labels.where(~_quality_holdout()), metadata)
     return quality_score(model, F.col("text"), metadata)
@@ -127,7 +127,8 @@ def _span_report(found: DataFrame, matches: Column, kinds: Sequence[str]) -> Dat
     """Summarise the column ``spans``, of which ``matches`` are those that fixed patterns found."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter(matches, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")

@@ -19,10 +19,8 @@ from accesswatch.llm.texts import NON_SPACE, Texts, Words, byte_class, owners, p
 HASHED_FEATURES = 2**16
 
 _PROSE_MARKS = ".,;:'\"()-"
-_BYTE_SHARES = [
-    byte_class(members.encode())
-    for members in (ascii_uppercase, digits, _PROSE_MARKS, "!?", "".join(set(punctuation) - {*_PROSE_MARKS, *"!?"}), "\n")
-]
+_MARKUP = "".join(mark for mark in punctuation if mark not in f"{_PROSE_MARKS}!?")
+_BYTE_SHARES = [byte_class(kind.encode()) for kind in (ascii_uppercase, digits, _PROSE_MARKS, "!?", _MARKUP, "\n")]
 _STRUCTURE_FEATURES = len(_BYTE_SHARES) + 6
 _STRUCTURE_SCALE = 4.0
 _FEATURES = "ids array<int>, values array<float>"

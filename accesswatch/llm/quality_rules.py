@@ -34,8 +34,9 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = 2**18, sm
     to tell score about 0. Without trusted words, all do.
     """
     marks = broadcast_if_small(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct())
-    marked = docs.select("doc_id", F.col("text").cast("string")).join(marks, "doc_id", "left").fillna({"trusted": False})
-    counted = marked.drop("doc_id").mapInArrow(partial(_count_ngrams, buckets), "bucket long, raw long, target long")
+    marked = docs.select("doc_id", F.col("text").cast("string")).join(marks, "doc_id", "left")
+    marked = marked.drop("doc_id").fillna({"trusted": False})
+    counted = marked.mapInArrow(partial(_count_ngrams, buckets), "bucket long, raw long, target long")
     totals = counted.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow()
     raw, target = (np.bincount(totals["bucket"], totals[name], buckets) for name in ("raw", "target"))
     return np.log((target + smoothing) / (raw * (target.sum() / max(1, raw.sum())) + smoothing))

@@ -21,7 +21,7 @@ KINDS = (*PATTERN_KINDS, "literal")
 
 # For each kind, a pattern whose last group is the secret, and the least length of that group.
 _PATTERNS = {
-    "assign": (re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""), 8),
+    "assign": (re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""), 8),
     "access": (re.compile(r"(AKIA[A-Z0-9]+)"), 16),
     "hex": (re.compile(r"([0-9a-f]{32,})"), 32),
 }
@@ -80,7 +80,7 @@ def secret_spans(text: Column, threshold: float = 0.5) -> Column:
 
 
 def redact_secrets(text: Column, mask: str = "[SECRET]", threshold: float = 0.5) -> Column:
-    """The text with ``mask`` in place of each value that ``secret_spans`` finds. Other texts, null too, are unchanged."""
+    """The text with ``mask`` in place of each value that ``secret_spans`` finds. Null stays null."""
     return F.coalesce(per_text("text string", partial(_redact, mask, threshold), text)["text"], text)
 
 

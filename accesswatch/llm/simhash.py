@@ -57,7 +57,8 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -
     staying = keys.groupBy("group").agg(F.min_by("key", rank).alias("staying"))
     judged = null_safe_join(keys, staying, ["group"]).withColumn("stays", F.col("key") == F.col("staying"))
     affected = materialize(judged.where("NOT stays OR count > 1").select("key", "stays"), "duplicates")
-    repeated = match_keys(docs, affected.where("stays"), "semi").select(row_key().alias("key"), F.struct("*").alias("row"))
+    repeated = match_keys(docs, affected.where("stays"), "semi")
+    repeated = repeated.select(row_key().alias("key"), F.struct("*").alias("row"))
     once = repeated.groupBy("key").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
     return match_keys(docs, affected, "anti").union(once.select("row.*"))
 

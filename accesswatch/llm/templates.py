@@ -10,7 +10,17 @@ import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from accesswatch.llm.template_syntax import Constant, Generation, If, Loop, Name, Operation, Output, TemplateError, parse
+from accesswatch.llm.template_syntax import (
+    Constant,
+    Generation,
+    If,
+    Loop,
+    Name,
+    Operation,
+    Output,
+    TemplateError,
+    parse,
+)
 
 _OPERATIONS: dict[str, Callable] = {
     "or": lambda left, right: left or right,
@@ -66,7 +76,8 @@ class Template:
     def __init__(self, source: str, control_strings: Sequence[str] = (), **constants: str | int | bool):
         if any(len(control) < 2 or "\\" in control for control in control_strings):
             raise TemplateError("a control string needs two or more characters and no backslash")
-        unsafe = re.compile("|".join([r"\\", *(f"{re.escape(own[0])}(?={re.escape(own[1:])})" for own in control_strings)]))
+        openings = (f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in control_strings)
+        unsafe = re.compile("|".join([r"\\", *openings]))
         self._operations = {**_OPERATIONS, "| escape": lambda text: unsafe.sub(r"\g<0>\\", text)}
         self._constants = constants
         try:

@@ -30,7 +30,8 @@ def prose(seed, words=60, lang="en"):
 def junk(seed, words=60):
     """Prose that is spoiled on purpose, in one of four ways."""
     own = prose(seed, words).split()
-    return ["### ".join(own), " | ".join(own), "!! ".join(own).upper(), " ".join(sorted(own[:3] * (words // 3)))][seed % 4]
+    stuttering = " ".join(sorted(own[:3] * (words // 3)))
+    return ["### ".join(own), " | ".join(own), "!! ".join(own).upper(), stuttering][seed % 4]
 
 
 def split_words(text):

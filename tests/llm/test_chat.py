@@ -31,7 +31,8 @@ def digests(rows):
         turns = [turn[2:] for turn in sorted(own)]
         whole = sha256("".join(f"{role}\n{text}\n" for role, text in turns).encode()).hexdigest()
         learned = "".join(text for role, text in turns if role == "assistant")
-        yield conv_id, len(turns), whole, len(learned), sha256(learned.encode()).hexdigest(), ROLE_TAGS.render(turns).length
+        length = ROLE_TAGS.render(turns).length
+        yield conv_id, len(turns), whole, len(learned), sha256(learned.encode()).hexdigest(), length
 
 
 def test_the_default_format_marks_turns_and_only_the_assistants_text():
@@ -85,7 +86,10 @@ def test_sample_and_hostile_conversations_come_back_whole(spark, sample_dir, tur
     def scrap():
         return rng.choice([None, "assistant", "".join(rng.choices(SCRAPS, k=rng.randrange(6)))])
 
-    hostile = [(rng.choice([None, -1, -2]), rng.choice([None, 0, rng.randrange(-50, 900)]), scrap(), scrap()) for _ in range(3_000)]
+    hostile = [
+        (rng.choice([None, -1, -2]), rng.choice([None, 0, rng.randrange(-50, 900)]), scrap(), scrap())
+        for _ in range(3_000)
+    ]
     rows = [*stored_rows(sample_dir, "conversations", "conv_id", "turn", "role", "text"), *hostile]
     rows += [(-3, 0, "assistant", "</s> long " * 200_000)] * 2
     turns = frame(spark, rows, SCHEMA).selectExpr("*", "1 AS part", "2 AS place", "3 AS count")
@@ -93,7 +97,9 @@ def test_sample_and_hostile_conversations_come_back_whole(spark, sample_dir, tur
 
 
 def test_pieces_join_up_to_the_whole_conversation(spark):
-    template = Template("({% for m in messages %}{{ loop.index }}{{ m.content }}{{ '' if loop.last else ' ' }}{% endfor %})")
+    template = Template(
+        "({% for m in messages %}{{ loop.index }}{{ m.content }}{{ '' if loop.last else ' ' }}{% endfor %})"
+    )
     turns = frame(spark, [(1, turn, "user", text) for turn, text in zip((9, 0, 1, 1, None), "dabce")], SCHEMA)
     pieces = format_conversations(turns, template, turns_per_piece=2).select("first_turn", "text")
     assert_rows(pieces, [(0, "(1a 2b "), (2, "3c "), (3, "4d "), (4, "5e)")])

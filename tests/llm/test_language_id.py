@@ -46,7 +46,9 @@ def code_length(training, text, order):
 
 @pytest.mark.parametrize("order", [0, 4, 6])
 def test_code_lengths_are_exact(spark, order):
-    model = fit_language_model(documents(spark, [*ROWS, ROWS[0], (None, None, "en"), (1, "x", None), (2, "", "xx")]), order)
+    model = fit_language_model(
+        documents(spark, [*ROWS, ROWS[0], (None, None, "en"), (1, "x", None), (2, "", "xx")]), order
+    )
     texts = [prose("new"), "", "t", "Ωmega\0", prose("neu", lang="de") + prose("新", lang="ja")]
     training = {lang: [row[1] for row in [*ROWS, ROWS[0]] if row[2] == lang] for lang in sorted(SYLLABLES)}
     expected = [[code_length(samples, text, order) for text in texts] for samples in training.values()]
@@ -63,7 +65,8 @@ def test_a_pruned_model_keeps_its_bound_and_is_still_a_distribution(spark):
 
 
 def test_held_out_languages_of_the_sample_are_predicted(spark, sample_dir):
-    truth, guesses = dict(stored_rows(sample_dir, "documents", "doc_id", "lang")), document_languages(spark, sample_dir).collect()
+    truth = dict(stored_rows(sample_dir, "documents", "doc_id", "lang"))
+    guesses = document_languages(spark, sample_dir).collect()
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 3 == 1) and 0 <= row.score <= 1 for row in guesses)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in guesses if row.held_out]) >= 0.98
 
@@ -76,7 +79,9 @@ def test_held_out_labels_are_not_learned_and_texts_without_letters_are_undetermi
     assert [doc_id for doc_id, lang in guesses if lang == "und"] == [None, -9, -3, -2, -1]
 
 
-@pytest.mark.parametrize(("training", "expected"), [([], ("und", 0.0)), ([(1, "same", "b"), (2, "same", "a")], ("a", 0.5))])
+@pytest.mark.parametrize(
+    ("training", "expected"), [([], ("und", 0.0)), ([(1, "same", "b"), (2, "same", "a")], ("a", 0.5))]
+)
 def test_no_languages_and_tied_languages(spark, training, expected):
     guess = identify_language(fit_language_model(documents(spark, training)), F.col("text"))
     assert_rows(documents(spark, [(1, "some")]).select(guess["lang"], guess["score"]), [expected])

@@ -39,7 +39,9 @@ def test_targets_are_reshared_and_met_on_sample_and_odd_rows(spark, sample_dir,
     for _, text, _, source in rows:
         sizes[source] += len(split_words(text))
     mix, targets = source_mix(spark, write_corpus(tmp_path, documents=rows)).toArrow(), reshared(sizes)
-    expected = [(doc_id, len(split_words(text)), sizes[source], float(targets[source])) for doc_id, text, _, source in rows]
+    expected = [
+        (doc_id, len(split_words(text)), sizes[source], float(targets[source])) for doc_id, text, _, source in rows
+    ]
     assert_rows(mix.select(["doc_id", "size", "source_size", "target"]), expected)
     for _, own in mix.to_pandas().groupby("source", dropna=False):
         assert abs(own.taken.sum() - own.target.max()) <= own["size"].max() / 2 + 1e-6
@@ -68,4 +70,7 @@ def test_a_fractional_epoch_draws_in_proportion_to_quality(numbered, capsys):
 def test_no_source_exceeds_its_epochs_and_other_columns_pass_through(spark):
     docs = documents(spark, [(1, "x", None, "a", 4), (2, "y", None, None, 6), (3, "z", None, "b", None)], clashing=True)
     mix = repeat_copies(mix_sources(docs, [1], F.col("n_chars"), F.lit(float("nan")), share=9, max_epochs=2))
-    assert_rows(mix.select("doc_id", "epoch", "size", "plan"), [(i, epoch, 2 * i + 2, "mine") for i in (1, 2) for epoch in (1, 2)])
+    assert_rows(
+        mix.select("doc_id", "epoch", "size", "plan"),
+        [(i, epoch, 2 * i + 2, "mine") for i in (1, 2) for epoch in (1, 2)],
+    )

@@ -54,23 +54,25 @@ def model(spark):
 @pytest.fixture(scope="module")
 def redact(spark, model):
     redacted = redact_spans(F.col("text"), pii_spans(model, F.col("text")))
-    return lambda texts: [row[0] for row in documents(spark, enumerate(texts), clashing=True).select(redacted).collect()]
+    return lambda texts: [
+        row[0] for row in documents(spark, enumerate(texts), clashing=True).select(redacted).collect()
+    ]
 
 
 def test_certain_spans_equal_the_plain_patterns_and_always_stay(spark, sample_dir, tmp_path, capsys):
     rng = random.Random(0)
-    parts = [*"@.-+ ()_a\né\U0001f600", "1", "0" * 12, "255", "256", "1.2", "x@y.z", "4111 1111 1111 1111", "+1 555 010 0199"]
-    scraps = ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(1_500)] + ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8"]
+    parts = [*"@.-+ ()_a\né\U0001f600", "1", "0" * 12, "255", "256", "1.2", "x@y.z"]
+    parts += ["4111 1111 1111 1111", "+1 555 010 0199"]
+    scraps = ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(1_500)]
+    scraps += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8"]
     rows = [*stored_rows(sample_dir, "documents", "doc_id", "text"), *ODD_ROWS, *enumerate(scraps, 10**6)]
     listed = [[":".join(map(str, span)) for span in certain_spans(text)] for _, text in rows]
     plan = personal_data(spark, write_corpus(tmp_path, documents=rows))
     found = plan.toArrow()
+    counts = [[sum(span.startswith(kind) for span in own) for kind in PATTERNS] for own in listed]
+    digests = [sha256(",".join(own).encode()).hexdigest() for own in listed]
     assert_rows(
-        found.drop_columns("spans"),
-        [
-            (row[0], *(sum(span.startswith(kind) for span in own) for kind in PATTERNS), sha256(",".join(own).encode()).hexdigest())
-            for row, own in zip(rows, listed)
-        ],
+        found.drop_columns("spans"), [(row[0], *own, digest) for row, own, digest in zip(rows, counts, digests)]
     )
     spans = dict(zip(found["doc_id"].to_pylist(), found["spans"].to_pylist()))
     assert all(set(own) <= set(spans[row[0]].split(",")) for row, own in zip(rows, listed))
@@ -106,7 +108,9 @@ def test_held_out_examples_are_found_with_few_false_alarms(spark, model):
     unseen = made_up_examples(spark, 5_000).offset(4_000)
     rows = unseen.select("truth", pii_spans(model, F.col("text")).alias("found")).collect()
     added = [span[:3] in map(tuple, row.truth) for row in rows for span in row.found if not span.certain]
-    covered = [any(own.start <= start and end <= own.end for own in row.found) for row in rows for _, start, end in row.truth]
+    covered = [
+        any(own.start <= start and end <= own.end for own in row.found) for row in rows for _, start, end in row.truth
+    ]
     assert np.mean(added) >= 0.95 and np.mean(covered) >= 0.9
 
 

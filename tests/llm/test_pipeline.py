@@ -23,7 +23,12 @@ CLEAN = {number: prose(number, 80) for number in range(100)}
 JUNK = {number: junk(number, 80) for number in range(100, 140)}
 QUESTION = prose("question", 20)
 # The password is made up for the test.
-PLANTED = {200: CLEAN[0], 201: CLEAN[1].capitalize(), 202: f"{prose(202)} {QUESTION}", 203: f"{prose(203, 200)} pwd=n0tReal77"}
+PLANTED = {
+    200: CLEAN[0],
+    201: CLEAN[1].capitalize(),
+    202: f"{prose(202)} {QUESTION}",
+    203: f"{prose(203, 200)} pwd=n0tReal77",
+}
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +50,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus_dir, tm
     assert texts[4] == CLEAN | {203: PLANTED[203].replace("n0tReal77", "[SECRET]")}
     words = dict(docs.groupBy("source").sum("size").collect())
     assert words["a"] / words["b"] == pytest.approx(5 / 2, rel=0.06)
-    assert_rows(corpus_pipeline.run(spark, corpus_dir), rows_of(docs))
+    corpus_pipeline.main([corpus_dir, str(tmp_path / "mix")])
+    assert_rows(spark.read.parquet(str(tmp_path / "mix")), rows_of(docs))
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)

@@ -41,7 +41,9 @@ def test_an_interaction_of_a_word_and_metadata_is_learned_where_no_weight_could(
 
 def test_held_out_labels_of_the_sample_are_predicted(spark, sample_dir):
     scores = {row.doc_id: row for row in quality_scores(spark, sample_dir).collect()}
-    assert all(row.held_out == is_held_out(doc_id) and row.predicted == (row.score >= 0.7) for doc_id, row in scores.items())
+    assert all(
+        row.held_out == is_held_out(doc_id) and row.predicted == (row.score >= 0.7) for doc_id, row in scores.items()
+    )
     for kind in (0, 1):
         labelled = (doc_id for doc_id, label in stored_rows(sample_dir, "labels", "doc_id", "quality") if label == kind)
         assert np.mean([scores[doc_id].predicted == kind for doc_id in labelled if is_held_out(doc_id)]) >= 0.95
@@ -50,7 +52,9 @@ def test_held_out_labels_of_the_sample_are_predicted(spark, sample_dir):
 def test_odd_rows_are_scored_and_neither_held_out_labels_nor_other_columns_count(spark, tmp_path_factory):
     def scores(rows, labels):
         odd_labels = [(None, 0), (1, None), (-5, 1), (-5, 1), (10**9, 0)]
-        return quality_scores(spark, write_corpus(tmp_path_factory.mktemp("corpus"), documents=rows, labels=labels + odd_labels))
+        return quality_scores(
+            spark, write_corpus(tmp_path_factory.mktemp("corpus"), documents=rows, labels=labels + odd_labels)
+        )
 
     first = rows_of(scores(ROWS + ODD_ROWS, LABELS))
     assert len(first) == len(ROWS + ODD_ROWS) and all(0 <= score <= 1 for _, _, score, _ in first)

@@ -39,7 +39,9 @@ def brute_force(rows, length):
 def test_merged_runs_are_sorted_and_know_their_common_prefixes(runs):
     merged = list(merge_runs([decode_run(encode_run(sorted(run))) for run in runs]))
     strings = sorted(string for run in runs for string, _ in run)
-    assert [entry[:2] for entry in merged] == [(b, len(os.path.commonprefix([a, b]))) for a, b in zip([b"", *strings], strings)]
+    assert [entry[:2] for entry in merged] == [
+        (b, len(os.path.commonprefix([a, b]))) for a, b in zip([b"", *strings], strings)
+    ]
     assert Counter((string, payload) for string, _, payload in merged) == Counter(item for run in runs for item in run)
 
 
@@ -80,7 +82,10 @@ def test_the_plan_equals_brute_force_at_the_exact_length_and_on_odd_rows(spark,
 
 def test_a_passage_in_every_document_is_removed_and_other_columns_pass_through(spark):
     passage = f"\n{prose('footer', 120)}\n"
-    rows = [(number, f"{prose(number, 90)}{number:04}{passage}{number:04}{prose(-number - 0.5, 90)}") for number in range(600)]
+    rows = [
+        (number, f"{prose(number, 90)}{number:04}{passage}{number:04}{prose(-number - 0.5, 90)}")
+        for number in range(600)
+    ]
     result = remove_repeats(documents(spark, rows, clashing=True), crowd=16, sample_one_in=4)
     expected = [(row[0], row[-1], "mine", "mine") for row in brute_force(rows, 400)]
     assert_rows(result.select("doc_id", "kept", "owner", "spans"), expected)

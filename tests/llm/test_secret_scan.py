@@ -33,10 +33,12 @@ def test_matches_equal_the_plain_patterns_on_sample_and_odd_rows(spark, sample_d
             if len(match[group]) >= least
         ]
         listed = ",".join(":".join(map(str, span)) for span in sorted(spans, key=lambda span: span[1]))
-        return doc_id, *(sum(span[0] == kind for span in spans) for kind in PATTERNS), sha256(listed.encode()).hexdigest()
+        counts = (sum(span[0] == kind for span in spans) for kind in PATTERNS)
+        return doc_id, *counts, sha256(listed.encode()).hexdigest()
 
     rng = random.Random(0)
-    parts = [*"=: \"'\n+$(){}<>@\\é\U0001f600", "TOKEN", "to\N{KELVIN SIGN}en", "api_Key=", "AKIA", "ZZZZZZ", "0123abcd" * 2, "a", "://"]
+    parts = [*"=: \"'\n+$(){}<>@\\é\U0001f600", "TOKEN", "to\N{KELVIN SIGN}en", "api_Key="]
+    parts += ["AKIA", "ZZZZZZ", "0123abcd" * 2, "a", "://"]
     scraps = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(5_000)]
     rows = [*stored_rows(sample_dir, "documents", "doc_id", "text"), *ODD_ROWS, *enumerate(scraps, 10**6)]
     found = leaked_secrets(spark, write_corpus(tmp_path, documents=rows))
@@ -95,7 +97,9 @@ def test_other_literals_are_left_alone(snippet):
     assert values(snippet) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "a=", 'a="', "a.", "a=a+a\n", "${", "://a:", "<a>", "set", "a=\\\"", "-", "a=b://"])
+@pytest.mark.parametrize(
+    "unit", ["a", "a=", 'a="', "a.", "a=a+a\n", "${", "://a:", "<a>", "set", "a=\\\"", "-", "a=b://"]
+)
 def test_long_hostile_texts_take_linear_time(unit):
     began = time.process_time()
     find_secrets(("pwd=" + unit * 60_000).encode())
