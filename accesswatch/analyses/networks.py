@@ -60,7 +60,8 @@ def subnet_burst_clients(events: DataFrame, threshold: int = 30, monitor: CountM
     clients = _quiet_blocks(events, monitor)
     bursting = _subnet_blocks(clients, monitor).where(F.array_max("count") > threshold)
     takes_part = F.array_contains(monitor.windows.each(f"quiet[{{i}}] > 0 AND count[{{i}}] > {threshold}"), True)
-    return null_safe_join(clients, bursting, ["block", "subnet"], "left_semi", takes_part).select("client_ip").distinct()
+    involved = null_safe_join(clients, bursting, ["block", "subnet"], "left_semi", takes_part)
+    return involved.select("client_ip").distinct()
 
 
 def _quiet_blocks(events: DataFrame, monitor: CountMonitor) -> DataFrame:

@@ -26,7 +26,8 @@ def scorecard(events: DataFrame, labels: DataFrame) -> DataFrame:
     client that no other detector flags.
     """
     flags = union_all(
-        detect(events).select("client_ip", F.lit(1 << bit).alias("flags")) for bit, detect in enumerate(DETECTORS.values())
+        detect(events).select("client_ip", F.lit(1 << bit).alias("flags"))
+        for bit, detect in enumerate(DETECTORS.values())
     )
     seen = events.select("client_ip", F.lit(0).alias("flags")).unionByName(flags).dropna()
     verdicts = latest_per_key(labels.dropna(), ["client_ip"], ["labeled_at", "abusive"])

@@ -21,7 +21,8 @@ from accesswatch.functions.periods import arrival_sec
 from accesswatch.functions.statuses import ANY_ERROR
 from accesswatch.sources.events import parse_messages
 
-_ID_SEGMENT = r"(?i)(?<=/)(?:[0-9]+|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{16,})(?=(?:\.[a-z]\w*)?(?:/|\z))"
+_UUID = "[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
+_ID_SEGMENT = rf"(?i)(?<=/)(?:[0-9]+|{_UUID}|[0-9a-f]{{16,}})(?=(?:\.[a-z]\w*)?(?:/|\z))"
 
 
 def count_documents(documents: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ class Archive:
         return self.table.refresh().read().select(document_id().alias("doc_id"), "*").drop("segment")
 
     def expire(self, before_sec: int, grace_secs: float = READER_GRACE_SECS) -> DataFrame:
-        """Drop the documents appended before an epoch second, and combine small files. Nothing else may write meanwhile.
+        """As the archive's only writer, drop the documents appended before an epoch second and combine small files.
 
         Returns, per topic partition, how many documents were ``removed`` and ``kept``, and the kept offsets'
         range. ``grace_secs`` is passed on to :meth:`Table.remove_superseded`.

@@ -2,7 +2,8 @@
 SELECT host,
        array_to_string(list_transform(string_split(split_part(object ->> 'path', '?', 1), '/'), lambda segment, place:
            if(place = 1, segment, regexp_replace(
-               segment, '^(?:[0-9]+|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{16,})(\.[a-z]\w*)?$', '{id}\1', 'i'
+               segment, '^(?:[0-9]+|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{16,})(\.[a-z]\w*)?$',
+               '{id}\1', 'i'
            ))
        ), '/') AS endpoint,
        count(*) AS requests, count(*) FILTER (status BETWEEN 400 AND 599) AS errors,

@@ -13,7 +13,9 @@ entries AS (
     SELECT stage, topic, msg_partition, msg_offset, entry.key AS field, entry.value ->> '$' AS content,
            if(entry.type IN ('BIGINT', 'UBIGINT'), 'DOUBLE', entry.type) AS type
     FROM held, LATERAL json_each(object) AS entry
-    QUALIFY row_number() OVER (PARTITION BY stage, topic, msg_partition, msg_offset, entry.key ORDER BY entry.id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY stage, topic, msg_partition, msg_offset, entry.key ORDER BY entry.id DESC
+    ) = 1
 ),
 contents AS (
     SELECT stage, topic, msg_partition, count(DISTINCT (field, type)) AS fields,
@@ -31,6 +33,7 @@ extents AS (
 SELECT stage, topic, msg_partition, documents, coalesce(hits, 0) AS hits, coalesce(fields, 0) AS fields,
        high - low + 1 - documents AS missing_offsets,
        (SELECT count(*) FROM sent
-        WHERE sent.topic = extents.topic AND sent.msg_partition = extents.msg_partition AND msg_offset > high) AS pending
+        WHERE sent.topic = extents.topic AND sent.msg_partition = extents.msg_partition AND msg_offset > high
+       ) AS pending
 FROM extents
 LEFT JOIN contents USING (stage, topic, msg_partition)

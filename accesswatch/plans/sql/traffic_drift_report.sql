@@ -17,7 +17,8 @@ counts AS (
 ),
 shares AS (
     SELECT *, nullif(sum(history) OVER whole, 0) AS all_history, nullif(sum(live) OVER whole, 0) AS all_live,
-           sum(history) OVER (whole ORDER BY number) AS history_so_far, sum(live) OVER (whole ORDER BY number) AS live_so_far
+           sum(history) OVER (whole ORDER BY number) AS history_so_far,
+           sum(live) OVER (whole ORDER BY number) AS live_so_far
     FROM counts
     WINDOW whole AS (PARTITION BY host, field)
 )

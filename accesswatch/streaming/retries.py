@@ -28,7 +28,8 @@ def outcome_masks(events: DataFrame) -> DataFrame:
     own_row = F.struct(*POSITION, "event_sec")
 
     def masks(outcome: str, every: int) -> Column:
-        bits = f"bit_or(if({outcome} AND offset - {{0}} BETWEEN 0 AND {_MASK_SECS - 1}, shiftleft(1L, offset - {{0}}), 0))"
+        covered = f"{outcome} AND offset - {{0}} BETWEEN 0 AND {_MASK_SECS - 1}"
+        bits = f"bit_or(if({covered}, shiftleft(1L, offset - {{0}}), 0))"
         return F.array(*(F.expr(bits.format(start)) for start in range(0, _BLOCK_SECS, every)))
 
     return (

@@ -111,7 +111,7 @@ class Inbox:
 
 @contextmanager
 def rows_moved(spark):
-    """Gives an object that afterwards has how many rows the block ``read`` from files and ``wrote``, by an event log."""
+    """Gives an object that afterwards has the rows that the block ``read`` and ``wrote``, from an event log."""
     context, jvm, moved = spark.sparkContext._jsc.sc(), spark._jvm, SimpleNamespace(read=0, wrote=0)
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with TemporaryDirectory() as folder:

@@ -121,7 +121,8 @@ def test_planted_causes_rank_first_in_their_incidents(spark, constant_errors):
 
     if constant_errors:
         lasting = firsts.pop(0)
-        assert (lasting.value, lasting.alert_minutes, lasting.server_errors) == ("old.example", 90, 90 * constant_errors)
+        assert (lasting.value, lasting.alert_minutes) == ("old.example", 90)
+        assert lasting.server_errors == 90 * constant_errors
     culprits = [("server", "web-2"), ("network", "net-9"), ("host", "h1.example")]
     assert [(row.dimension, row.value) for row in firsts] == culprits
     assert (firsts[0].incident_start, firsts[0].incident_end) == (T0 + 1_200, T0 + 1_320)
@@ -132,7 +133,7 @@ def test_planted_causes_rank_first_in_their_incidents(spark, constant_errors):
 def test_long_and_simultaneous_outages_are_each_one_incident(spark):
     outages = {"a.example": range(-20, 50), "b.example": range(-60, 90), "c.example": range(0)}
     events = [
-        event(60 * minute + 15 * turn, host=host, client_ip=None, server=f"web-{turn}", status=503 if minute in down else 200)
+        event(60 * minute + 15 * turn, host=host, server=str(turn), status=503 if minute in down else 200)
         for host, down in outages.items()
         for minute in range(-60, 120)
         for turn in range(4)
@@ -141,7 +142,11 @@ def test_long_and_simultaneous_outages_are_each_one_incident(spark):
     causes = root_causes(event_frame(spark, events + nameless), frame(spark, [], SCHEMAS["network_ranges"]), limit=1)
     assert_rows(
         causes.select("value", "incident_start", "incident_end", "server_errors"),
-        [("a.example", T0 - 1_200, T0 + 3_000, 280), ("b.example", T0 - 3_600, T0 + 5_400, 600), (None, T0, T0 + 60, 3)],
+        [
+            ("a.example", T0 - 1_200, T0 + 3_000, 280),
+            ("b.example", T0 - 3_600, T0 + 5_400, 600),
+            (None, T0, T0 + 60, 3),
+        ],
     )
 
 

@@ -34,7 +34,7 @@ def test_stream_runs_a_job_with_its_parameters(spark, inbox, job_dir, capsys):
 def test_the_live_archive_can_be_searched_profiled_and_audited(spark, inbox, job_dir, tmp_path):
     def result(command, *arguments):
         main([command, f"{job_dir}/archive", *arguments, "--save", str(tmp_path / command)])
-        return spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true").parquet(str(tmp_path / command))
+        return spark.read.parquet(str(tmp_path / command), recursiveFileLookup=True, mergeSchema=True)
 
     inbox.deliver([log_line(0, path="/login/7"), log_line(1)])
     main(["stream", "archive_documents", inbox.topic.path, job_dir])

@@ -259,4 +259,6 @@ def test_only_new_log_files_are_loaded_however_old_their_date(spark, job_dir, tm
     (folder / "access-0.log.gz").write_bytes(gzip.compress(log_line(-1, status="-")))
     os.utime(folder / "access-0.log.gz", (1, 1))
     run([job], files)
-    assert_rows(job.events().select("day_start", "status"), [(T0, 200)] * 2 + [(None, None)] * 3 + [(T0 - 86_400, None)])
+    assert_rows(
+        job.events().select("day_start", "status"), [(T0, 200)] * 2 + [(None, None)] * 3 + [(T0 - 86_400, None)]
+    )

@@ -86,7 +86,11 @@ def test_the_longest_range_wins_and_then_the_trusted_and_the_first_name(plan):
     events = [event(0, client_ip=client) for client in ("10.1.0.1", "10.2.0.1", "10.01.0.1", None) for _ in range(11)]
     assert_rows(
         plan("burst_client_networks", events + [event(0)] * 10, network_ranges=ranges),
-        [("10.1.0.1", 20, 11, 16, "a", False), ("10.2.0.1", 20, 11, 16, "z", True), ("10.01.0.1", 20, 11, None, None, False)],
+        [
+            ("10.1.0.1", 20, 11, 16, "a", False),
+            ("10.2.0.1", 20, 11, 16, "z", True),
+            ("10.01.0.1", 20, 11, None, None, False),
+        ],
     )
 
 
@@ -144,9 +148,12 @@ def test_a_budget_burns_only_above_a_tenth_in_both_periods(plan):
     def minute(second, host, errors, others):
         return [event(second, host=host, status=status) for status in [500] * errors + [200] * others]
 
-    events = minute(0, None, 3, 17) + minute(0, "a tenth", 2, 18) + minute(0, "few", 9, 10) + [event(0, host="few", status=None)]
-    events += minute(0, "over", 10, 0) + minute(300, "over", 1, 9) + minute(0, "goes on", 10, 0) + minute(240, "goes on", 0, 10)
-    events += minute(0, "long ago", 0, 19) + minute(3_600, "long ago", 5, 0) + minute(60, "lately", 0, 15) + minute(3_600, "lately", 5, 0)
+    events = minute(0, None, 3, 17) + minute(0, "a tenth", 2, 18)
+    events += minute(0, "few", 9, 10) + [event(0, host="few", status=None)]
+    events += minute(0, "over", 10, 0) + minute(300, "over", 1, 9)
+    events += minute(0, "goes on", 10, 0) + minute(240, "goes on", 0, 10)
+    events += minute(0, "long ago", 0, 19) + minute(3_600, "long ago", 5, 0)
+    events += minute(60, "lately", 0, 15) + minute(3_600, "lately", 5, 0)
     assert_rows(
         plan("host_error_budget_burn", events),
         [(T0 + 60, None, 20, 0.15, 0.15), (T0 + 300, "goes on", 20, 0.5, 0.5), (T0 + 3_660, "lately", 20, 1.0, 0.25)],
@@ -175,7 +182,12 @@ def test_a_client_is_retained_only_from_the_day_just_before(plan):
     events = [event(second, client_ip=client, host=None) for client, seconds in visits.items() for second in seconds]
     assert_rows(
         plan("new_and_returning_clients", [*events, event(DAY, client_ip="daily")]),
-        [(T0, None, 2, 2, 0), (T0 + DAY, None, 1, 0, 1), (T0 + 2 * DAY, None, 2, 0, 1), (T0 + DAY, "a.example", 1, 1, 0)],
+        [
+            (T0, None, 2, 2, 0),
+            (T0 + DAY, None, 1, 0, 1),
+            (T0 + 2 * DAY, None, 2, 0, 1),
+            (T0 + DAY, "a.example", 1, 1, 0),
+        ],
     )
 
 
@@ -206,7 +218,9 @@ def test_a_limit_holds_for_windows_that_begin_under_it(plan):
 
 
 def test_the_scorecard_goes_by_the_latest_verdict_on_clients_that_were_seen(plan):
-    events = [event(0, client_ip=client, host=host) for client, host in ["aX", "bX", "cY", (None, "Z")] for _ in range(11)]
+    events = [
+        event(0, client_ip=client, host=host) for client, host in ["aX", "bX", "cY", (None, "Z")] for _ in range(11)
+    ]
     verdicts = [("a", 0, True), ("a", 0, False), ("b", 0, True), ("b", 1, False), ("c", 0, True), ("c", 1, None)]
     verdicts += [("calm", 0, True), ("never seen", 0, True)]
     labels = [(client, moment(second), abusive) for client, second, abusive in verdicts]
@@ -215,17 +229,31 @@ def test_the_scorecard_goes_by_the_latest_verdict_on_clients_that_were_seen(plan
         [
             *[(name, 3, 2, 1, 1, 1, 2 / 3, 2 / 3) for name in ("client_burst_alerts", "any")],
             ("coordinated_client_groups", 2, 1, 1, 2, 0, 0.5, 1 / 3),
-            *[(name, 0, 0, 0, 3, 0, None, 0.0) for name in ("host_scan_alerts", "periodic_clients", "subnet_burst_alerts")],
+            *[
+                (name, 0, 0, 0, 3, 0, None, 0.0)
+                for name in ("host_scan_alerts", "periodic_clients", "subnet_burst_alerts")
+            ],
         ],
     )
 
 
 def test_drift_is_zero_for_equal_shares_and_null_for_a_missing_side(plan):
-    history = [event(0, host=None, request_time=time, status=status) for time, status in [(1, 200), (1.01, 200), (4, 500)]]
-    live = [message(offset, log_line(0, host=None, country=None, request_time=time)) for offset, time in enumerate((1.005, 9))]
+    history = [
+        event(0, host=None, request_time=time, status=status) for time, status in [(1, 200), (1.01, 200), (4, 500)]
+    ]
+    live = [
+        message(offset, log_line(0, host=None, country=None, request_time=time))
+        for offset, time in enumerate((1.005, 9))
+    ]
     assert_rows(
         plan("traffic_drift_report", history, log_messages=live).drop("host"),
-        [("server", 3, 2, 0.0), ("method", 3, 2, 0.0), ("country", 3, 0, None), ("status", 3, 2, 1 / 3), ("request_time", 3, 2, 0.5)],
+        [
+            ("server", 3, 2, 0.0),
+            ("method", 3, 2, 0.0),
+            ("country", 3, 0, None),
+            ("status", 3, 2, 1 / 3),
+            ("request_time", 3, 2, 0.5),
+        ],
     )
 
 
