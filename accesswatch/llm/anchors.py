@@ -20,8 +20,10 @@ from accesswatch.llm.texts import GOLDEN, Texts, sliding_argmin
 # The bytes of consecutive windows, the anchor's offset in them, and how many offsets an anchor can have in a window.
 Stretch = tuple[bytes, int, int]
 
+# A crowded stretch is cut into at most this many.
+CUTS = 7
+
 _RANKED_BYTES = 8
-_CUTS = 7
 _WINDOWS_AT_ONCE = 2**16
 
 
@@ -37,7 +39,7 @@ class Anchoring:
 
     @property
     def shortest_core(self) -> int:
-        return max(_RANKED_BYTES, self.length // _CUTS + 1)
+        return max(_RANKED_BYTES, self.length // CUTS + 1)
 
     def stretches(self, texts: Texts) -> Iterator[tuple[int, int, Stretch]]:
         """Each stretch with the number of its text and its start there. The anchor is the 8-gram of least hash."""
@@ -61,7 +63,7 @@ class Anchoring:
     def narrower(self, stretch: Stretch) -> Iterator[tuple[int, Stretch]]:
         """The same windows in several stretches, by their distance from the anchor, each with its start in this one."""
         data, anchor, reach = stretch
-        reach = -(-reach // _CUTS)
+        reach = -(-reach // CUTS)
         last_window = len(data) - self.length
         for new_anchor in range(anchor, -1, -reach):
             first, last = max(0, new_anchor - reach + 1), min(new_anchor, last_window)

@@ -2,38 +2,45 @@
 
 Each task sorts the suffixes that start at its texts' anchors (see ``anchors``) and sends them to their buckets as
 front-coded runs. A bucket merges its runs into its part of the sparse suffix array, which gives the common prefixes
-of neighbours for free, and reads the repeats off those. Hashes only steer bytes to tasks; matches are exact.
+of neighbours for free, and reads the repeats off those.
+
+As in Bingmann, Sanders and Schimek, "Communication-Efficient String Sorting" (2020), hashes of the suffixes' first
+bytes are exchanged beforehand, and a suffix that those already tell from all others isn't sent. Hashes thus only decide
+what goes where. Every match is found by comparing bytes.
 """
 
 import struct
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from accesswatch.llm.anchors import Anchoring, Stretch
+from accesswatch.llm.anchors import CUTS, Anchoring, Stretch
 from accesswatch.llm.rows import merged, outside, spare_name, with_fields
 from accesswatch.llm.sorted_runs import Entry, common_prefix, decode_run, encode_run, merge_runs
 from accesswatch.llm.texts import Texts, blocks, per_text
 from accesswatch.storage.scratch import materialize
 
 SORT_BUFFER_BYTES = 24 * 2**20
-BUCKET_BYTES = 16 * 2**20
+BUCKET_BYTES = 32 * 2**20
 MAX_CROWDED_CORES = 500_000
 
+# Names a text by hashes of its id and its content. Rows that share both have the same repeats.
+Owner = tuple[int, int]
+
 _ROWS_PER_BATCH = 50_000
 _SPAN_BYTES = 128
-_PLACE = "<16sq"
+_PLACE = "<3q"
 _PLACE_BYTES = struct.calcsize(_PLACE)
-_SPAN = "<16sqq"
+_SPAN = "<4q"
 _RUNS = pa.schema({"bucket": pa.int64(), "run": pa.binary(), "repeats": pa.binary()})
-_SPANS = pa.schema({"owner": pa.binary(), "start": pa.int64(), "end": pa.int64()})
+_OWNER = ("id_hash", "text_hash")
+_SPANS = pa.schema(dict.fromkeys((*_OWNER, "start", "end"), pa.int64()))
 _RESULT = "n_bytes long, n_removed long, removed array<struct<start: long, end: long>>, kept binary"
 
 
@@ -49,14 +56,13 @@ def remove_repeats(docs: DataFrame, length: int = 400, crowd: int = 1024, sample
     find the cores that more than about ``crowd`` different stretches share.
     """
     anchoring = Anchoring(length)
-    owner = F.concat(*(F.unhex(F.lpad(F.hex(F.xxhash64(name)), 16, "0")) for name in ("doc_id", "text")))
-    texts = docs.select(owner.alias("owner"), F.col("text").cast("string"))
+    texts = docs.select(*_owner(), F.col("text").cast("string"))
     buckets, crowded = _estimate_load(texts, anchoring, crowd, sample_one_in)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buffer = _SortBuffer(anchoring, buckets, crowded)
-        for key, start, stretch in _stretches(anchoring, batches):
-            buffer.add(key, start, stretch)
+        for owner, start, stretch in _stretches(anchoring, batches):
+            buffer.add(owner, start, stretch)
             if buffer.size >= SORT_BUFFER_BYTES:
                 yield buffer.drain()
         if buffer.size:
@@ -68,26 +74,76 @@ def remove_repeats(docs: DataFrame, length: int = 400, crowd: int = 1024, sample
         spans += struct.iter_unpack(_SPAN, b"".join(bucket["repeats"].to_pylist()))
         return pa.table(list(zip(*spans)), schema=_SPANS) if spans else _SPANS.empty_table()
 
-    runs = texts.mapInArrow(sort, "bucket long, run binary, repeats binary")
-    spans = runs.groupBy("bucket").applyInArrow(merge, "owner binary, start long, end long")
-    key, found = spare_name(docs, "owner"), spare_name(docs, "spans")
-    by_text = spans.groupBy(F.col("owner").alias(key)).agg(F.collect_set(F.array("start", "end")).alias(found))
-    joined = docs.join(by_text, owner.eqNullSafe(F.col(key)), "left")
-    return with_fields(joined, per_text(_RESULT, _cut, F.col("text"), F.col(found))).drop(key, found)
+    found = spare_name(docs, "found")
+    screened = _attach(docs, _unique_stretches(texts, anchoring), F.collect_list("start").alias(found))
+    screened = screened.select(*_owner(), F.col("text").cast("string"), F.col(found).alias("unique"))
+    # With a fixed order, a task that is run again after a loss sends every bucket the same as before.
+    runs = screened.sortWithinPartitions(*_OWNER).mapInArrow(sort, "bucket long, run binary, repeats binary")
+    spans = runs.groupBy("bucket").applyInArrow(merge, ", ".join(f"{name} long" for name in _SPANS.names))
+    marked = _attach(docs, spans, F.collect_set(F.array("start", "end")).alias(found))
+    return with_fields(marked, per_text(_RESULT, _cut, F.col("text"), F.col(found))).drop(found)
+
+
+def _owner() -> list[Column]:
+    return [F.xxhash64(column).alias(name) for column, name in zip(("doc_id", "text"), _OWNER)]
+
+
+def _attach(docs: DataFrame, details: DataFrame, aggregate: Column) -> DataFrame:
+    """Add to each document an aggregate of its ``details``. Two such joins can share one shuffle of the texts."""
+    names = [spare_name(docs, name) for name in _OWNER]
+    by_text = details.groupBy(*(F.col(old).alias(new) for old, new in zip(_OWNER, names))).agg(aggregate)
+    return docs.join(by_text, [own == F.col(name) for own, name in zip(_owner(), names)], "left").drop(*names)
 
 
-def _stretches(anchoring: Anchoring, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, int, Stretch]]:
+def _stretches(anchoring: Anchoring, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Owner, int, Stretch]]:
+    """The stretches of all texts with their starts, but for those that a column ``unique`` lists."""
     for batch in batches:
-        for block in blocks(batch["text"]):
-            keys = batch["owner"][block].to_pylist()
-            for number, start, stretch in anchoring.stretches(Texts(batch["text"][block])):
-                yield keys[number], start, stretch
+        for rows in (batch[block] for block in blocks(batch["text"])):
+            details = rows.drop_columns(["text"]).to_pylist()
+            owners = [(row["id_hash"], row["text_hash"]) for row in details]
+            skipped = [set(row.get("unique") or ()) for row in details]
+            for number, start, stretch in anchoring.stretches(Texts(rows["text"])):
+                if start not in skipped[number]:
+                    yield owners[number], start, stretch
+
+
+def _describe_stretches(texts: DataFrame, anchoring: Anchoring, describe: Callable, *names: str) -> DataFrame:
+    """The rows of longs that ``describe(owner, start, stretch)`` gives for every stretch."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for placed in _stretches(anchoring, batches) for row in describe(*placed))
+        for some in batched(rows, _ROWS_PER_BATCH):
+            yield pa.record_batch(list(zip(*some)), names=names)
+
+    return texts.mapInArrow(run, ", ".join(f"{name} long" for name in names))
+
+
+def _unique_stretches(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
+    """The owner and ``start`` of each stretch whose core no other has."""
+
+    def describe(owner: Owner, start: int, stretch: Stretch) -> list[tuple]:
+        return [(anchoring.core(stretch), *owner, start)]
+
+    place = (*_OWNER, "start")
+    cores = _describe_stretches(texts, anchoring, describe, "core", *place).groupBy("core")
+    return cores.agg(F.count("*").alias("count"), *(F.max(name).alias(name) for name in place)).where("count = 1")
 
 
 def _estimate_load(texts: DataFrame, anchoring: Anchoring, crowd: int, one_in: int) -> tuple[int, frozenset[int]]:
     """The number of buckets and the most crowded cores. Like a sample sort's splitters, neither affects the result."""
-    sample = texts.sample(1 / one_in, seed=0)
-    cores = sample.mapInArrow(partial(_sampled_cores, anchoring), "core long, stretch long, size long")
+
+    def with_narrower(stretch: Stretch, size: int) -> Iterator[tuple[int, int, int]]:
+        data, anchor, reach = stretch
+        yield anchoring.core(stretch), xxh3_64_intdigest(data, anchor) >> 1, size
+        if reach > CUTS:
+            for _, part in anchoring.narrower(stretch):
+                yield from with_narrower(part, 0)
+
+    def describe(_owner: Owner, _start: int, stretch: Stretch) -> Iterator[tuple]:
+        """The stretch and the narrower ones that it could become, which add no size."""
+        return with_narrower(stretch, len(stretch[0]))
+
+    cores = _describe_stretches(texts.sample(1 / one_in, seed=0), anchoring, describe, "core", "stretch", "size")
     distinct = cores.groupBy("core", "stretch").agg(F.sum("size").alias("size"))
     load = materialize(distinct.groupBy("core").agg(F.count("*").alias("crowd"), F.sum("size").alias("size")), "cores")
     size = (load.agg(F.sum("size")).first()[0] or 0) * one_in
@@ -97,33 +153,17 @@ def _estimate_load(texts: DataFrame, anchoring: Anchoring, crowd: int, one_in: i
     return max(least, size // BUCKET_BYTES), frozenset(chosen)
 
 
-def _sampled_cores(anchoring: Anchoring, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Core and digest of each stretch and of the narrower ones that it could become. Only the former have a size."""
-
-    def described(stretch: Stretch, size: int) -> Iterator[tuple[int, int, int]]:
-        data, anchor, _ = stretch
-        yield anchoring.core(stretch), xxh3_64_intdigest(data, anchor) >> 1, size
-        for _, part in anchoring.narrower(stretch):
-            if part[2] == 1:
-                break
-            yield from described(part, 0)
-
-    rows = (row for _, _, stretch in _stretches(anchoring, batches) for row in described(stretch, len(stretch[0])))
-    for some in batched(rows, _ROWS_PER_BATCH):
-        yield pa.record_batch(list(zip(*some)), names=["core", "stretch", "size"])
-
-
 class _SortBuffer:
     """Stretches waiting to be sorted. Equal ones are repeats already, so only the first of them is sent on."""
 
     def __init__(self, anchoring: Anchoring, buckets: int, crowded: frozenset[int]):
         self.anchoring, self.buckets, self.crowded = anchoring, buckets, crowded
         self.size = 0
-        self.first_seen: dict[Stretch, tuple[bytes, int]] = {}
+        self.first_seen: dict[Stretch, tuple[Owner, int]] = {}
         self.outgoing: dict[int, list[Stretch]] = defaultdict(list)
-        self.repeats: dict[bytes, set[tuple[int, int]]] = defaultdict(set)
+        self.repeats: dict[Owner, set[tuple[int, int]]] = defaultdict(set)
 
-    def add(self, owner: bytes, start: int, stretch: Stretch) -> None:
+    def add(self, owner: Owner, start: int, stretch: Stretch) -> None:
         data, _, reach = stretch
         if earlier := self.first_seen.get(stretch):
             for key, at in (earlier, (owner, start)):
@@ -142,7 +182,7 @@ class _SortBuffer:
     def drain(self) -> pa.RecordBatch:
         """One sorted run for each bucket. The repeats found here are dealt over the rows, to ride along."""
         runs = [encode_run(sorted(map(self._suffix, stretches))) for stretches in self.outgoing.values()]
-        spans = [struct.pack(_SPAN, owner, *span) for owner, found in self.repeats.items() for span in merged(found)]
+        spans = [struct.pack(_SPAN, *owner, *span) for owner, found in self.repeats.items() for span in merged(found)]
         riders = [b"".join(spans[row :: len(runs)]) for row in range(len(runs))]
         batch = pa.record_batch([list(self.outgoing), runs, riders], schema=_RUNS)
         for held in (self.first_seen, self.outgoing, self.repeats):
@@ -154,7 +194,7 @@ class _SortBuffer:
         """The bytes from the anchor on, with the anchor's place and the bytes before it as payload."""
         data, anchor, _ = stretch
         owner, start = self.first_seen[stretch]
-        return data[anchor:], struct.pack(_PLACE, owner, start + anchor) + data[:anchor]
+        return data[anchor:], struct.pack(_PLACE, *owner, start + anchor) + data[:anchor]
 
 
 def _groups(suffixes: Iterable[Entry], least_shared: int) -> Iterator[list[Entry]]:
@@ -170,7 +210,7 @@ def _groups(suffixes: Iterable[Entry], least_shared: int) -> Iterator[list[Entry
         yield group
 
 
-def _repeats(group: list[Entry], length: int) -> Iterator[tuple[bytes, int, int]]:
+def _repeats(group: list[Entry], length: int) -> Iterator[tuple[int, ...]]:
     """For each suffix of a group, the span around its anchor that matches of at least ``length`` bytes cover.
 
     A match is a common prefix of two suffixes plus what they share before their anchors. Neighbouring intervals of
@@ -194,8 +234,8 @@ def _repeats(group: list[Entry], length: int) -> Iterator[tuple[bytes, int, int]
         members[first], other_end[first], other_end[last] = larger, last, first
     for (_, _, payload), behind, ahead in zip(group, before, after):
         if ahead:
-            owner, anchor = struct.unpack_from(_PLACE, payload)
-            yield owner, anchor - behind, anchor + ahead
+            *owner, anchor = struct.unpack_from(_PLACE, payload)
+            yield *owner, anchor - behind, anchor + ahead
 
 
 def _cut(texts: Texts, spans: pa.Array) -> dict[str, list]:
