@@ -36,18 +36,18 @@ ROLE_TAGS = Template(
 
 _ROLE_TAGS_TURN = re.compile(r"<\|(.*?)\|>\n(.*?)</s>\n", re.DOTALL)
 _ROWS_AT_ONCE = 128
-_PIECES = "conv_id long, first_turn long, text string, loss_spans array<struct<start: long, end: long>>"
-_DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+_PIECES = "conv_id long, first_turn long, whole boolean, text string, loss_spans array<struct<start: long, end: long>>"
+_DIGEST = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
 def format_conversations(turns: DataFrame, template: Template = ROLE_TAGS, turns_per_piece: int = 256) -> DataFrame:
-    """Render rows ``(conv_id, turn, role, text)`` as pieces ``(conv_id, first_turn, text, loss_spans)``.
+    """Render rows ``(conv_id, turn, role, text)`` as pieces ``(conv_id, first_turn, whole, text, loss_spans)``.
 
     A conversation is its pieces in the order of ``first_turn``, which counts from 0. Each range of ``turns_per_piece``
-    turn numbers is rendered apart, so most conversations are one piece and none has to fit into one task. Spans are
-    code points of the piece's text. Rows are ordered by turn, null last, and then by role and text; each row is a turn,
-    repeated or not. Null roles and texts are empty, a null id is a conversation, texts may have any length, other
-    columns are ignored, and no rows give no rows.
+    turn numbers is rendered apart, so most conversations are one ``whole`` piece and none has to fit into one task.
+    Spans are code points of the piece's text. Rows are ordered by turn, null last, and then by role and text; each row
+    is a turn, repeated or not. Null roles and texts are empty, a null id is a conversation, texts may have any length,
+    other columns are ignored, and no rows give no rows.
     """
     role, text = (F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))) for name in ("role", "text"))
     turn_range = F.floor(F.col("turn") / turns_per_piece)
@@ -71,10 +71,12 @@ def read_back(pieces: DataFrame) -> DataFrame:
     """Parse pieces in the ``ROLE_TAGS`` format and digest each conversation, to show that formatting lost nothing.
 
     ``turns_sha256`` covers each turn's role and text, each followed by a line feed. ``loss_sha256`` and ``loss_chars``
-    cover the unescaped text in the loss spans. A digest can only be taken in order, so a conversation's pieces stream
-    through one task, in constant memory.
+    cover the unescaped text in the loss spans. A whole piece is digested where it is. A digest can only be taken in
+    order, so the pieces of a longer conversation stream through one task, in constant memory.
     """
-    return _map_rows(pieces.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn"), _digest, _DIGESTS)
+    unfinished = _map_rows(pieces, _digest_whole, f"{_PIECES}, digest struct<{_DIGEST}>")
+    in_order = unfinished.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return _map_rows(in_order, _digest_rest, f"conv_id long, digest struct<{_DIGEST}>").select("conv_id", "digest.*")
 
 
 def _map_rows(rows: DataFrame, function: Callable[[Iterable[dict]], Iterable[tuple]], schema: str) -> DataFrame:
@@ -92,20 +94,29 @@ def _map_rows(rows: DataFrame, function: Callable[[Iterable[dict]], Iterable[tup
 def _render(template: Template, pieces: Iterable[dict]) -> Iterator[tuple]:
     for piece in pieces:
         out = template.render([(turn["role"], turn["text"]) for turn in piece["turns"]], piece["first"], piece["total"])
-        yield piece["conv_id"], piece["first"], out.text, out.generated
-
-
-def _digest(pieces: Iterable[dict]) -> Iterator[tuple]:
-    for conv_id, own in groupby(pieces, itemgetter("conv_id")):
-        turns, loss = sha256(), sha256()
-        n_turns = loss_chars = formatted_chars = 0
-        for piece in own:
-            formatted_chars += len(piece["text"])
-            for role, text in _ROLE_TAGS_TURN.findall(piece["text"]):
-                n_turns += 1
-                turns.update(f"{unescape(role)}\n{unescape(text)}\n".encode())
-            for span in piece["loss_spans"]:
-                learned = unescape(piece["text"][span["start"] : span["end"]])
-                loss_chars += len(learned)
-                loss.update(learned.encode())
-        yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+        yield piece["conv_id"], piece["first"], len(piece["turns"]) == piece["total"], out.text, out.generated
+
+
+def _digest_whole(pieces: Iterable[dict]) -> Iterator[tuple]:
+    for piece in pieces:
+        content = (None, None, _digest([piece])) if piece["whole"] else (piece["text"], piece["loss_spans"], None)
+        yield piece["conv_id"], piece["first_turn"], piece["whole"], *content
+
+
+def _digest_rest(pieces: Iterable[dict]) -> Iterator[tuple]:
+    for (conv_id, digest), own in groupby(pieces, itemgetter("conv_id", "digest")):
+        yield conv_id, digest or _digest(own)
+
+
+def _digest(pieces: Iterable[dict]) -> dict:
+    turns, loss, counts = sha256(), sha256(), dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
+    for piece in pieces:
+        counts["formatted_chars"] += len(piece["text"])
+        for role, text in _ROLE_TAGS_TURN.findall(piece["text"]):
+            counts["n_turns"] += 1
+            turns.update(f"{unescape(role)}\n{unescape(text)}\n".encode())
+        for span in piece["loss_spans"]:
+            learned = unescape(piece["text"][span["start"] : span["end"]])
+            counts["loss_chars"] += len(learned)
+            loss.update(learned.encode())
+    return {**counts, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
