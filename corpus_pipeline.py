@@ -15,7 +15,8 @@ from accesswatch.llm.mixing import mix_sources, plainness, repeat_copies, word_c
 from accesswatch.llm.plans import GOOD_QUALITY, SOURCE_WEIGHTS, learned_quality, read_corpus_table
 from accesswatch.llm.secret_scan import redact_secrets
 from accesswatch.llm.simhash import drop_near_duplicates
-from accesswatch.storage.scratch import materialize
+from accesswatch.storage.files import Location
+from accesswatch.storage.scratch import scratch_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,10 +60,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix of a folder's ``documents``. Each stage's result is written to shared storage and read back."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """The training mix of a folder's ``documents``.
+
+    Each stage's result is written to shared scratch space and read back, and is removed once the next one is written.
+    """
+    docs, previous = read_corpus_table(spark, sf_dir, "documents"), None
+    scratch = Location(spark, scratch_folder(spark, "pipeline"))
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        result, table = stage(spark, docs, sf_dir), scratch.new_child(f"{name}-")
+        result.write.parquet(table.path)
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.schema(result.schema).parquet(table.path), table
     return docs
 
 
