@@ -14,7 +14,8 @@ _MARK = uuid4().hex
 
 _NUMBER_TOKEN = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*+[,}\]])"
 _UP_TO_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?!{_NUMBER_TOKEN})[0-9.eE+-]++)*+)({_NUMBER_TOKEN})'
-_MAY_END_NUMBER = r"[0-9][\s,}\]]"
+# Other integers come out of the parser as they were written.
+_MAY_BE_REWRITTEN = r"[:,\[]\s*+(?:-?[0-9]++[.eE]|-0)"
 
 
 def message_text(value: Column) -> Column:
@@ -48,10 +49,10 @@ def json_object(text: Column, data_type: str) -> Column:
 def protect_numbers(text: Column) -> Column:
     """Turn the numbers in JSON text into marked strings, because the parser would pass them through a double.
 
-    Broken text stays broken. Messages whose values are all quoted cost only one quick search.
+    Broken text stays broken. A message without an unquoted fraction or exponent costs only one quick search.
     """
     quoted = F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_MARK}$2"')
-    return F.when(text.rlike(_MAY_END_NUMBER), quoted).otherwise(text)
+    return F.when(text.rlike(_MAY_BE_REWRITTEN), quoted).otherwise(text)
 
 
 def restore_numbers(value: Column) -> Column:

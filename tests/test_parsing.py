@@ -115,6 +115,8 @@ def test_objects_are_read_field_by_field(any_mode):
         b'{"old": {"@timestamp": 1.5e9}, "@timestamp": "1.7E9"}': (None, None, 1700000000),
         b"{}": (None, None, None),
         b'{"host": 10.10, "status": 399.99999999999999999, "@timestamp": 19.99999999999999999}': ("10.10", 399, 19),
+        b'{"host": -123456789012345678901234567890}': ("-123456789012345678901234567890", None, None),
+        b'{"host":\n-0}': ("-0", None, None),
         b'{"host":1e3 ,"status":-0}': ("1e3", 0, None),
         b'{"host": {"a": [1.10, "2.50", -0.0\n]}}': ('{"a":[1.10,"2.50",-0.0]}', None, None),
         b'{"host": "\\": 1.10, \\\\", "status": 2e2}': ('": 1.10, \\', 200, None),
