@@ -1,6 +1,6 @@
 """From raw documents to a training mix: filter by quality, deduplicate, decontaminate, redact secrets and mix.
 
-A stage takes ``(spark, docs, sf_dir)``, where the folder ``sf_dir`` holds the ``labels`` and ``benchmark`` tables.
+A stage takes ``(spark, docs, sf_dir)``, where the folder ``sf_dir`` holds ``documents``, ``labels`` and ``benchmark``.
 Every stage reads texts whole, treats a null text as an empty one, accepts nulls in all other columns, passes extra
 columns through, and gives no rows for no rows.
 """
@@ -20,8 +20,12 @@ from accesswatch.storage.scratch import scratch_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. Repeated rows share their fate, and without labels all rows stay."""
-    return docs.where(learned_quality(docs, read_corpus_table(spark, sf_dir, "labels")) >= GOOD_QUALITY)
+    """Drop what a classifier fitted on the folder's labelled documents rejects.
+
+    Repeated rows share their fate, and without labels all rows stay.
+    """
+    examples, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return docs.where(learned_quality(examples, labels) >= GOOD_QUALITY)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
