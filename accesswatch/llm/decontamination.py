@@ -19,6 +19,7 @@ from accesswatch.operators.joins import null_safe_join
 from accesswatch.storage.scratch import materialize
 
 _WINDOWS = "n_words long, windows array<struct<fingerprint: long, words: binary, start: long, size: int>>"
+_WINDOW_KEY = ["fingerprint", "words", "size"]
 
 
 def find_contamination(
@@ -34,14 +35,8 @@ def find_contamination(
 
     ``gram`` and the bitmap's size of 2 ** ``filter_bits`` bits only decide how much reaches the join.
     """
-    windows = per_text(_WINDOWS, partial(_item_windows, window, gram), F.col("text"))["windows"]
-    tests = materialize(benchmark.select("item_id", F.inline(windows)).drop("start").distinct(), "benchmark")
-    sizes = sorted(tests.agg(F.collect_set("size")).first()[0])
-    probe = partial(_document_windows, sizes, gram, _bitmap(tests, filter_bits))
-    scanned = docs.select(row_key().alias("key"), per_text(_WINDOWS, probe, F.col("text")).alias("of"))
-    scanned = materialize(scanned.select("key", "of.*"), "windows")
-
-    matches = scanned.select("key", F.inline("windows")).join(tests, ["fingerprint", "words", "size"])
+    scanned, tests = _fingerprint(docs, benchmark, window, gram, filter_bits)
+    matches = scanned.select("key", F.inline("windows")).join(tests, _WINDOW_KEY)
     found = matches.groupBy("key").agg(
         F.array_sort(F.collect_set(F.struct("start", "size"))).alias("hits"),
         F.array_sort(F.collect_set("item_id")).alias("item_ids"),
@@ -51,10 +46,28 @@ def find_contamination(
     return report.select("key.doc_id", "key", "n_words", "hits", _covered(F.col("hits")).alias("n_hit"), "item_ids")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The rows in which ``find_contamination`` finds nothing, unchanged and with all their columns."""
-    contaminated = find_contamination(docs, benchmark, window).where(F.size("hits") > 0)
-    return match_keys(docs, materialize(contaminated.select("key").distinct(), "contaminated"), "anti")
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 6, filter_bits: int = 26
+) -> DataFrame:
+    """The rows in which ``find_contamination`` finds nothing, unchanged and with all their columns.
+
+    It doesn't matter here which items have a window, so one that very many share costs no more than any other.
+    """
+    scanned, tests = _fingerprint(docs, benchmark, window, gram, filter_bits)
+    matches = scanned.select("key", F.inline("windows")).join(tests, _WINDOW_KEY, "semi")
+    return match_keys(docs, materialize(matches.select("key").distinct(), "contaminated"), "anti")
+
+
+def _fingerprint(
+    docs: DataFrame, benchmark: DataFrame, window: int, gram: int, filter_bits: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each document with its ``windows`` whose fingerprint the benchmark may have, and the benchmark's windows."""
+    windows = per_text(_WINDOWS, partial(_item_windows, window, gram), F.col("text"))["windows"]
+    tests = materialize(benchmark.select("item_id", F.inline(windows)).drop("start").distinct(), "benchmark")
+    sizes = sorted(tests.agg(F.collect_set("size")).first()[0])
+    probe = partial(_document_windows, sizes, gram, _bitmap(tests, filter_bits))
+    scanned = docs.select(row_key().alias("key"), per_text(_WINDOWS, probe, F.col("text")).alias("of"))
+    return materialize(scanned.select("key", "of.*"), "windows"), tests
 
 
 def _bitmap(tests: DataFrame, bits: int) -> np.ndarray:

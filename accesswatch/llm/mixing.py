@@ -78,6 +78,7 @@ def source_targets(sizes: DataFrame, weights: Weights, share: float, max_epochs:
 
     Resharing the excess again and again ends at ``min(cap, level * weight)`` for one level. Sources reach their caps
     in the order of cap per weight, and the level is the highest that capping any first few of them leaves the rest.
+    The windows here see one row for each source, never documents.
     """
     if isinstance(weights, Mapping):
         named = (F.when(F.col("source").eqNullSafe(name), float(weight)) for name, weight in weights.items())
