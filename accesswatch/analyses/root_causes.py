@@ -1,14 +1,15 @@
 """Related alerts of all kinds as one incident, with the likeliest culprits.
 
 An *episode* is a run of minutes, however long, in which one client bursts or one host refuses, fails or is slow. The
-requests behind its alerts are its *symptoms*. Two episodes are related if they share a minute and most symptoms of both
-have the same server, host or network. An *incident* is a chain of related episodes, so every alert is in exactly one.
-A good explanation is a server, host, network or country with a larger share of its symptoms than of all traffic.
+requests behind its alerts are its *symptoms*. Two episodes are related if they share a minute and point at the same
+server, host or network: by being about it, or by having most symptoms there and more than chance would give. An
+*incident* is a chain of related episodes, so every alert is in exactly one. A good explanation is a server, host,
+network or country with a larger share of the incident's symptoms than of all traffic.
 
 The events are read twice: once for all alerts and usual shares, and once to pick out the symptoms.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from accesswatch.analyses.latency import spiking_minutes
@@ -30,6 +31,8 @@ DIMENSIONS = ("server", "host", "network", "country")
 SYMPTOMS = ("burst_requests", "client_errors", "server_errors", "slow_requests")
 
 _FACET = ["dimension", "value"]
+# A log-likelihood ratio of about a thousand to one.
+_BEYOND_CHANCE = 7
 
 
 def root_causes(events: DataFrame, ranges: DataFrame, limit: int = 5) -> DataFrame:
@@ -45,10 +48,10 @@ def root_causes(events: DataFrame, ranges: DataFrame, limit: int = 5) -> DataFra
     alerts, networks = in_parallel(events.sparkSession, lambda rows: materialize(rows, "lookup"), lookups)
     alerts = materialize(_with_episodes(alerts), "alerts")
     symptoms = materialize(_symptoms(events, alerts, networks), "symptoms")
+    usual = _usual_shares(totals, networks)
+    roots = connected_components(_relations(alerts, symptoms, usual)).toDF("episode", "incident_id")
 
-    roots = connected_components(_relations(alerts, symptoms)).toDF("episode", "incident_id")
-
-    def by_incident(rows: DataFrame, *keys: str):
+    def by_incident(rows: DataFrame, *keys: str) -> GroupedData:
         labelled = null_safe_join(rows, roots, ["episode"], "left")
         return labelled.groupBy(F.coalesce("incident_id", "episode").alias("incident_id"), *keys)
 
@@ -56,10 +59,6 @@ def root_causes(events: DataFrame, ranges: DataFrame, limit: int = 5) -> DataFra
         F.min("start").alias("incident_start"), F.max("end").alias("incident_end"), F.count("*").alias("alert_minutes")
     )
     evidence = by_incident(symptoms, *_FACET).agg(*[F.sum(name).alias(name) for name in ("symptoms", *SYMPTOMS)])
-    by_network = networks.groupBy(F.lit("network").alias("dimension"), F.col("network").alias("value"))
-    traffic = totals.where("dimension != 'client_ip'").unionByName(by_network.agg(F.sum("requests").alias("requests")))
-    (all_requests,) = totals.where("dimension = 'server'").agg(F.sum("requests")).first()
-    usual = traffic.select(*_FACET, (F.col("requests") / all_requests).alias("background"))
     return _rank(incidents, evidence, usual, limit)
 
 
@@ -91,6 +90,14 @@ def _tally(events: DataFrame) -> DataFrame:
     )
 
 
+def _usual_shares(totals: DataFrame, networks: DataFrame) -> DataFrame:
+    """Each value's ``background``, its share of all requests."""
+    by_network = networks.groupBy(F.lit("network").alias("dimension"), F.col("network").alias("value"))
+    traffic = totals.where("dimension != 'client_ip'").unionByName(by_network.agg(F.sum("requests").alias("requests")))
+    (all_requests,) = totals.where("dimension = 'server'").agg(F.sum("requests")).first()
+    return traffic.select(*_FACET, (F.col("requests") / all_requests).alias("background"))
+
+
 def _alert_minutes(tallies: DataFrame) -> DataFrame:
     """Per client or host and minute with an alert: which kinds are on, and the request time above which one is slow."""
 
@@ -156,11 +163,17 @@ def _symptoms(events: DataFrame, alerts: DataFrame, networks: DataFrame) -> Data
     )
 
 
-def _relations(alerts: DataFrame, symptoms: DataFrame) -> DataFrame:
+def _relations(alerts: DataFrame, symptoms: DataFrame, usual: DataFrame) -> DataFrame:
     """Edges between related episodes. Each is linked to the least one of a minute and value, not to all of them."""
     totals = symptoms.where("dimension IS NULL").select("episode", F.col("symptoms").alias("all_symptoms"))
-    shared = null_safe_join(symptoms.where("dimension != 'country'"), totals, ["episode"])
-    leading = shared.where("2 * symptoms > all_symptoms").select("episode", *_FACET)
+    leading = (
+        null_safe_join(symptoms.where("dimension != 'country'").join(usual, _FACET), totals, ["episode"])
+        .where("2 * symptoms > all_symptoms")
+        .where(f"symptoms * ln(symptoms / all_symptoms / background) > {_BEYOND_CHANCE}")
+        .select("episode", *_FACET)
+        .union(alerts.select("episode", *_FACET))
+        .distinct()
+    )
     meetings = alerts.select("episode", "minute").join(leading, "episode")
     firsts = meetings.groupBy(*_FACET, "minute").agg(F.min("episode").alias("other"))
     return null_safe_join(meetings, firsts, [*_FACET, "minute"]).select(F.col("episode").alias("node"), "other")

@@ -61,8 +61,9 @@ def test_an_endpoint_averages_only_what_was_logged(plan):
 def test_reconciling_tells_missed_from_pending_by_the_last_archived_offset(plan):
     archive = [document(0, "gone"), document(1, None), document(2, "same"), document(4, "cut")]
     topic = [message(1, None), *[message(2, b"same")] * 2, message(3, b"a"), message(4, b"cut off"), message(5, b"b")]
-    report = plan("archive_reconcile", archived_messages=archive, log_messages=[*topic, message(0, b"c", partition=1)])
-    assert_rows(report, [("access", 0, 2, 1, 1, 1, 1), ("access", 1, 0, 0, 0, 1, 0)])
+    topic += [message(6, b"c"), message(0, b"d", partition=1)]
+    report = plan("archive_reconcile", archived_messages=archive, log_messages=topic)
+    assert_rows(report, [("access", 0, 2, 1, 1, 2, 1), ("access", 1, 0, 0, 0, 1, 0)])
 
 
 def test_gaps_lie_between_offsets_that_either_side_has(plan):
