@@ -111,22 +111,22 @@ def replay(job: StreamJob, messages: DataFrame, period_secs: int = HOUR, options
     """Feed a job the stored messages that it hasn't had yet, in their order of arrival, one micro-batch per period.
 
     A table has no order, but some jobs need one. So the messages are staged by period, beside a list of their
-    positions. One rename delivers a period together with its list. Once the job has committed the batch, the staged
-    messages are removed, and only the list stays to tell a later call what is new.
+    positions. One rename delivers a period together with its list. When the job has stopped, the messages of committed
+    batches are removed, and only the lists stay to tell a later call what is new.
     """
     deliveries = Location(job.spark, f"{job.folder}/deliveries")
     source = FolderTopic(f"{deliveries.path}/delivery-*/part=messages", max_bytes_per_batch=None)
     parts = _undelivered(messages, deliveries).withColumn("period", floor_to(arrival_sec(), period_secs))
     parts = parts.hint("rebalance", "period").withColumn("part", F.explode(F.lit(["messages", "positions"])))
     content = {name: F.when(F.col("part") == "messages", F.col(name)) for name in ("appended_at", "value")}
-    with deliveries.draft() as staged:
+    with deliveries.draft() as staged, ExitStack() as once_stopped:
         parts.withColumns(content).write.partitionBy("period", "part").parquet(staged.path)
         with running([job], source, replace(options, interval_secs=0)) as queries:
             _catch_up(queries)
             for period in sorted(staged.children(), key=lambda folder: int(folder.name.partition("=")[2])):
                 period.publish_as(delivery := deliveries.new_child("delivery-"))
                 _catch_up(queries)
-                (delivery / "part=messages").remove()
+                once_stopped.callback((delivery / "part=messages").remove)
 
 
 def _undelivered(messages: DataFrame, deliveries: Location) -> DataFrame:
