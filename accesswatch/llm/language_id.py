@@ -3,6 +3,9 @@
 Each language has a tree of byte contexts with the counts of what followed them. A byte is coded in the longest context
 that has seen it, after an escape from each longer one. A text's language is the one that codes it in the fewest bits.
 The counts are frozen while coding, so a text's code length is a sum over its byte n-grams.
+
+No context is ever pruned. The common ones are sent to every task. Those that don't fit stay in a table of what each
+adds to the code length that its shorter contexts give, and are joined with the few n-grams that need them.
 """
 
 from collections.abc import Iterator
@@ -12,16 +15,20 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from accesswatch.llm.rows import broadcast_if_small
+from accesswatch.llm.rows import match_keys, row_key
 from accesswatch.llm.texts import Texts, blocks, per_text, segment_sums
+from accesswatch.operators.joins import null_safe_join
 from accesswatch.storage.scratch import materialize
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
 
+_EMPTY_CONTEXT = 1
+_BANDS_PER_OCTAVE = 8
+
 
 class ContextTree:
     """One language's counts. A key is a 1 bit followed by a context's bytes and the byte that came next.
@@ -30,17 +37,16 @@ class ContextTree:
     of all 256 bytes add up to exactly 1 after any context.
     """
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, context_counts: np.ndarray):
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
         self.keys, self.counts = keys, counts
-        self.contexts, firsts, branches = np.unique(keys >> 8, return_index=True, return_counts=True)
-        self.totals = context_counts[firsts] + branches
-        self.escapes = self.totals - np.add.reduceat(counts, firsts)
+        self.contexts, firsts, self.escapes = np.unique(keys >> 8, return_index=True, return_counts=True)
+        self.totals = np.add.reduceat(counts, firsts) + self.escapes
         in_shorter_context = np.zeros_like(counts)
         for order in range(1, MAX_ORDER + 1):
             own = keys >> 8 * (order + 1) == 1
             in_shorter_context[own] = counts[np.searchsorted(keys, _key(keys[own], order - 1))]
         self.excluded = np.add.reduceat(in_shorter_context, firsts)
-        self.unseen_bytes = max(1, 256 - branches[0])
+        self.unseen_bytes = max(1, 256 - self.escapes[0])
 
     def code_lengths(self, grams: np.ndarray, max_order: int) -> np.ndarray:
         """The bits that the last byte of each n-gram takes, given the others."""
@@ -60,68 +66,134 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A tree for each language, in code point order."""
+    """A tree of the common contexts for each language, in code point order, and the ``rare`` ones' terms, if any."""
 
     order: int
     trees: dict[str, ContextTree]
-
-    def code_lengths(self, texts: Texts) -> np.ndarray:
-        """The bits of each text (columns) in each language (rows). Each distinct n-gram is coded once."""
-        grams = pa.array(_grams(texts, self.order)).dictionary_encode()
-        distinct, ranks = np.unique(grams.dictionary.to_numpy(), return_inverse=True)
-        places = ranks[grams.indices.to_numpy()]
-        each = (tree.code_lengths(distinct, self.order)[places] for tree in self.trees.values())
-        return np.array([segment_sums(bits, texts.offsets) for bits in each])
+    rare: DataFrame | None
 
 
 def fit_language_model(docs: DataFrame, order: int = 4, max_entries: int = 4_000_000) -> LanguageModel:
     """Count the contexts of up to ``order`` bytes in every whole ``text`` that has a ``lang``; repeats count again.
 
-    So that the model fits into every task, the trees have at most ``max_entries`` branches together. Each language and
-    order has an equal part of them, q, and keeps the branches that make up at least 1 / q of the language's bytes.
-    The counts of rarer ones go to their context's escape.
+    The trees in memory have at most ``max_entries`` branches below their roots. That only decides how much of the
+    model is joined rather than sent to every task; code lengths are the same.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
     labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
     counted = labelled.mapInArrow(partial(_count_grams, order), "lang string, gram long, count long")
-    grams = materialize(counted.groupBy("lang", "gram").agg(F.sum("count").alias("count")), "grams")
-    sizes = materialize(grams.groupBy("lang").agg(F.sum("count").alias("n_bytes")), "languages")
-    quota = max_entries / (order + 1) / max(1, sizes.count())
-
+    grams = counted.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     markers = (256 ** (shorter + 1) for shorter in range(order + 1))
     keys = grams.withColumn("key", F.explode(F.array(*(F.col("gram") % marker + marker for marker in markers))))
-    branches = keys.groupBy("lang", "key").agg(F.sum("count").alias("count"))
-    context_count = F.sum("count").over(Window.partitionBy("lang", F.shiftright("key", 8)))
-    branches = branches.withColumn("context_count", context_count).join(broadcast_if_small(sizes), "lang")
-    kept = branches.where(F.col("count") * quota >= F.col("n_bytes")).drop("n_bytes").toArrow().sort_by("key")
+    branches = materialize(keys.groupBy("lang", "key").agg(F.sum("count").alias("count")), "branches")
+    common, rare = (branches, None) if branches.count() <= max_entries else _set_rare_apart(branches, max_entries)
+    held = common.toArrow().sort_by("key")
 
     def tree(lang: str) -> ContextTree:
-        own = kept.filter(pc.equal(kept["lang"], lang))
-        return ContextTree(*(own[name].to_numpy() for name in ("key", "count", "context_count")))
+        own = held.filter(pc.equal(held["lang"], lang))
+        return ContextTree(own["key"].to_numpy(), own["count"].to_numpy())
+
+    return LanguageModel(order, {lang: tree(lang) for lang in sorted(held["lang"].unique().to_pylist())}, rare)
+
+
+def code_lengths(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """For each row its ``key``, ``has_letter`` and ``lengths``, the bits of its text in each of the model's languages."""
+    text = F.col("text")
+    trees = list(model.trees.values())
+    common = None if model.rare is None else np.unique(np.concatenate([tree.contexts for tree in trees]))
+    coded = per_text("lengths array<double>, terms array<long>", partial(_code, model.order, trees, common), text)
+    has_letter = text.rlike(r"\p{L}").eqNullSafe(True).alias("has_letter")
+    rows = docs.select(row_key().alias("key"), has_letter, coded.alias("of")).select("key", "has_letter", "of.*")
+    if model.rare is None:
+        return rows.drop("terms")
+
+    rows = materialize(rows, "lengths")
+    wanted = rows.where(F.size("terms") > 0).dropDuplicates(["key"]).select("key", F.explode("terms").alias("term"))
+    sums = wanted.join(model.rare, "term").groupBy("key", "lang").agg(F.sum("bits").cast("double").alias("bits"))
+    added = sums.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("lang", "bits"))).alias("added"))
+    lengths = F.zip_with(
+        "lengths", F.lit(list(model.trees)), lambda bits, lang: bits + F.coalesce(F.col("added")[lang], F.lit(0.0))
+    )
+    return null_safe_join(rows, added, ["key"], "left").select("key", "has_letter", lengths.alias("lengths"))
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each text's likeliest language ``lang_pred``, its posterior ``score`` among equally likely ones, and ``bits``.
+
+    Returns these with ``doc_id`` and the row ``key`` for each input row, repeated ones and null ids too. Only the text
+    counts, and it is coded whole. Of tied languages the first wins. A text that is null or has no letter is ``und``
+    with score 0 and null bits, and so is every text if the model has learned no language. No rows give no rows.
+    """
+    coded = code_lengths(docs, model).withColumn("bits", F.when(F.col("has_letter"), F.array_min("lengths")))
+    bits, names = F.col("bits"), F.lit(list(model.trees)).cast("array<string>")
+    lang = F.coalesce(F.get(names, (F.array_position("lengths", bits) - 1).cast("int")), F.lit(UNDETERMINED))
+    odds = F.aggregate("lengths", F.lit(0.0), lambda total, length: total + F.pow(2.0, bits - length))
+    score = F.when(bits.isNotNull(), 1 / odds).otherwise(0.0)
+    return coded.select("key.doc_id", "key", lang.alias("lang_pred"), score.alias("score"), "bits")
+
 
-    return LanguageModel(order, {lang: tree(lang) for lang in sorted(kept["lang"].unique().to_pylist())})
+def keep_languages(docs: DataFrame, model: LanguageModel, *languages: str) -> DataFrame:
+    """The rows that ``identify_languages`` gives one of ``languages``, unchanged and with all their columns."""
+    others = identify_languages(docs, model).where(~F.col("lang_pred").isin(*languages))
+    return match_keys(docs, materialize(others.select("key").distinct(), "languages"), "anti")
 
 
-def identify_language(model: LanguageModel, text: Column) -> Column:
-    """A struct of a text's likeliest ``lang``, its posterior ``score`` among equally likely languages, and ``bits``.
+def _set_rare_apart(branches: DataFrame, max_entries: int) -> tuple[DataFrame, DataFrame]:
+    """The branches of the most used contexts, and the terms of all others.
 
-    Only the text counts, and it is coded whole. Of tied languages the first wins. A text that is null or has no letter
-    is ``und`` with score 0 and null bits, and so is every text if the model has learned no language.
+    A context is common in all languages or in none. It is never used more than its shorter ones, so the common
+    contexts form whole trees. Only the number of branches in each of a few hundred bands of usage is collected.
+    """
+    nodes = branches.withColumn("context", F.shiftright("key", 8))
+    band = F.floor(F.log2(F.sum("count").over(Window.partitionBy("context"))) * _BANDS_PER_OCTAVE)
+    node = Window.partitionBy("context", "lang")
+    escapes = F.count("*").over(node)
+    nodes = nodes.withColumns({"band": band, "escapes": escapes, "total": F.sum("count").over(node) + escapes})
+    nodes = materialize(nodes, "contexts")
+    below_root = F.col("context") != _EMPTY_CONTEXT
+    sizes = nodes.where(below_root).groupBy("band").count().toArrow().sort_by([("band", "descending")])
+    left_out = sizes["band"].to_numpy()[np.cumsum(sizes["count"].to_numpy()) > max_entries]
+    is_rare = below_root & (F.col("band") <= int(left_out.max(initial=-1)))
+    return nodes.where(~is_rare).select(branches.columns), materialize(_terms(nodes.where(is_rare), nodes), "terms")
+
+
+def _terms(rare: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Rows ``(term, lang, bits)``: what knowing a context adds to a byte's code length in the next shorter one.
+
+    The negated context costs every byte after it an escape, less what exclusion saves. A branch's key takes that back
+    and swaps the shorter context's probability for its own. Bits are decimals, so their sums don't depend on order.
     """
-    names = np.array([*model.trees, UNDETERMINED], object)
-
-    def identify(texts: Texts, has_letter: pa.Array) -> dict:
-        known = has_letter.to_numpy(zero_copy_only=False) & bool(model.trees)
-        bits = model.code_lengths(texts) if model.trees else np.zeros((1, len(texts)))
-        fewest = bits.min(axis=0)
-        return {
-            "lang": names[np.where(known, bits.argmin(axis=0), -1)],
-            "score": known / np.exp2(fewest - bits).sum(axis=0),
-            "bits": np.ma.array(fewest, mask=~known),
-        }
-
-    return per_text("lang string, score double, bits double", identify, text, text.rlike(r"\p{L}").eqNullSafe(True))
+    key, markers = F.col("key"), (256**order for order in range(MAX_ORDER, 0, -1))
+    shorter = F.coalesce(*(F.when(key >= 256 * marker, key % marker + marker) for marker in markers))
+    parents = nodes.select("lang", key.alias("shorter"), F.struct("count", "total").alias("parent"))
+    excluded = F.sum("parent.count").over(Window.partitionBy("context", "lang"))
+    escape = F.log2(F.col("total") / F.col("escapes") * ((F.col("parent.total") - excluded) / F.col("parent.total")))
+    gain = F.log2(F.col("count") / F.col("total") * (F.col("parent.total") / F.col("parent.count")))
+    priced = rare.withColumn("shorter", shorter).join(parents, ["lang", "shorter"]).withColumn("escape", escape)
+    of_contexts = priced.select((-F.col("context")).alias("term"), "lang", F.col("escape").alias("bits")).distinct()
+    terms = of_contexts.union(priced.select(key, "lang", -gain - F.col("escape")))
+    return terms.withColumn("bits", F.col("bits").cast("decimal(15, 12)"))
+
+
+def _code(order: int, trees: list[ContextTree], common: np.ndarray | None, texts: Texts) -> dict:
+    """Each text's bits in each tree, and the terms that it needs beyond them. Each distinct n-gram is coded once."""
+    grams = pa.array(_grams(texts, order)).dictionary_encode()
+    distinct, ranks = np.unique(grams.dictionary.to_numpy(), return_inverse=True)
+    places = ranks[grams.indices.to_numpy()]
+    lengths = [segment_sums(tree.code_lengths(distinct, order)[places], texts.offsets) for tree in trees]
+    terms = [[]] * len(texts) if common is None else _rare_terms(distinct, places, texts.offsets, order, common)
+    return {"lengths": np.reshape(lengths, (len(trees), len(texts))).T.tolist(), "terms": terms}
+
+
+def _rare_terms(grams: np.ndarray, places: np.ndarray, offsets: np.ndarray, order: int, common: np.ndarray) -> list:
+    """For each text, whose n-grams are ``grams[places]``, both terms of every use of a context that isn't common."""
+    keys = np.column_stack([_key(grams, shorter) for shorter in range(order + 1)])
+    rare = ~_look_up(common, keys >> 8)[1]
+    uses = np.flatnonzero(rare[:, -1][places])
+    use, shorter = np.nonzero(rare[places[uses]])
+    wanted = keys[places[uses[use]], shorter]
+    return np.split(np.column_stack([wanted, -(wanted >> 8)]).ravel(), 2 * np.searchsorted(uses[use], offsets[1:-1]))
 
 
 def _key(grams: np.ndarray, order: int) -> np.ndarray:

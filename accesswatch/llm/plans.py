@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from accesswatch.llm import pii_candidates, secret_scan
 from accesswatch.llm.decontamination import find_contamination
-from accesswatch.llm.language_id import fit_language_model, identify_language
+from accesswatch.llm.language_id import fit_language_model, identify_languages
 from accesswatch.llm.mixing import mix_sources, plainness, word_count
 from accesswatch.llm.pii import fit_pii_model, pii_spans
 from accesswatch.llm.pii_examples import made_up_examples
@@ -62,9 +62,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, as learned from two thirds of them, and whether it was among the others."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(1, 3)
-    guess = identify_language(fit_language_model(docs.where(~held_out)), F.col("text"))
-    guessed = docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
-    return guessed.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score", "guess.bits")
+    guesses = identify_languages(docs, fit_language_model(docs.where(~held_out)))
+    return guesses.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,10 @@ from math import log2
 from zlib import crc32
 
 import numpy as np
-import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
-from accesswatch.llm.language_id import fit_language_model, identify_language
+from accesswatch.llm.language_id import code_lengths, fit_language_model, identify_languages, keep_languages
 from accesswatch.llm.plans import document_languages
-from accesswatch.llm.texts import Texts
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, prose, stored_rows, write_corpus
 from tests.support import assert_rows, rows_of
 
@@ -44,20 +41,28 @@ def code_length(training, text, order):
     return bits
 
 
-@pytest.mark.parametrize("order", [0, 4, 6])
-def test_code_lengths_are_exact(spark, order):
-    model = fit_language_model(
-        documents(spark, [*ROWS, ROWS[0], (None, None, "en"), (1, "x", None), (2, "", "xx")]), order
-    )
-    texts = [prose("new"), "", "t", "Ωmega\0", prose("neu", lang="de") + prose("新", lang="ja")]
+@pytest.mark.parametrize(("order", "max_entries"), [(0, 0), (4, 10**6), (6, 10**6), (4, 900), (6, 0)])
+def test_code_lengths_are_exact_however_little_of_the_model_fits_in_memory(spark, order, max_entries):
+    labelled = documents(spark, [*ROWS, ROWS[0], (None, None, "en"), (1, "x", None), (2, "", "xx")])
+    model = fit_language_model(labelled, order, max_entries)
+    texts = [prose("new"), "", "t", "Ωmega\0", prose("neu", lang="de") + prose("新", lang="ja"), ROWS[1][1]]
+    rows = [*enumerate(texts), (0, texts[0]), (0, texts[4]), (None, texts[0]), (None, None)]
     training = {lang: [row[1] for row in [*ROWS, ROWS[0]] if row[2] == lang] for lang in sorted(SYLLABLES)}
-    expected = [[code_length(samples, text, order) for text in texts] for samples in training.values()]
-    assert model.code_lengths(Texts(pa.array(texts))) == pytest.approx(np.array(expected))
+    expected = [[code_length(samples, text or "", order) for samples in training.values()] for _, text in rows]
+    lengths = [row.lengths for row in code_lengths(documents(spark, rows, clashing=True), model).collect()]
+    assert np.array(sorted(lengths)) == pytest.approx(np.array(sorted(expected)), rel=1e-9)
 
 
-def test_a_pruned_model_keeps_its_bound_and_is_still_a_distribution(spark):
-    model = fit_language_model(documents(spark, ROWS, clashing=True), order=2, max_entries=900)
-    assert sum(len(tree.keys) for tree in model.trees.values()) <= 900
+def test_rows_of_the_wanted_languages_stay_as_they_are(spark):
+    docs = documents(spark, [*ROWS, ROWS[1], (None, prose("ohne", lang="de"), "de"), (-1, None)], clashing=True)
+    kept = keep_languages(docs, fit_language_model(documents(spark, ROWS), max_entries=900), "de", "ja")
+    assert_rows(kept, rows_of(docs.where("lang != 'en'")))
+
+
+def test_the_trees_in_memory_keep_their_bound_and_are_distributions(spark):
+    model = fit_language_model(documents(spark, ROWS, clashing=True), order=2, max_entries=500)
+    assert 0 < sum(np.count_nonzero(tree.keys >> 8 > 1) for tree in model.trees.values()) <= 500
+    assert not model.rare.isEmpty()
     for tree in model.trees.values():
         for context in (b"th", b"\xff\xff", b"zz", b"ch"):
             grams = int.from_bytes(context) * 256 + np.arange(256)
@@ -83,5 +88,5 @@ def test_held_out_labels_are_not_learned_and_texts_without_letters_are_undetermi
     ("training", "expected"), [([], ("und", 0.0)), ([(1, "same", "b"), (2, "same", "a")], ("a", 0.5))]
 )
 def test_no_languages_and_tied_languages(spark, training, expected):
-    guess = identify_language(fit_language_model(documents(spark, training)), F.col("text"))
-    assert_rows(documents(spark, [(1, "some")]).select(guess["lang"], guess["score"]), [expected])
+    guesses = identify_languages(documents(spark, [(1, "some")]), fit_language_model(documents(spark, training)))
+    assert_rows(guesses.select("lang_pred", "score"), [expected])
