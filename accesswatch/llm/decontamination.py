@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accesswatch.llm.bitmaps import Bitmap
 from accesswatch.llm.rows import match_keys, row_key
 from accesswatch.llm.texts import ALPHANUMERIC, Texts, Words, per_text, sliding_argmin
 from accesswatch.operators.joins import null_safe_join
@@ -65,21 +66,11 @@ def _fingerprint(
     windows = per_text(_WINDOWS, partial(_item_windows, window, gram), F.col("text"))["windows"]
     tests = materialize(benchmark.select("item_id", F.inline(windows)).drop("start").distinct(), "benchmark")
     sizes = sorted(tests.agg(F.collect_set("size")).first()[0])
-    probe = partial(_document_windows, sizes, gram, _bitmap(tests, filter_bits))
+    probe = partial(_document_windows, sizes, gram, Bitmap(tests, F.col("fingerprint"), filter_bits))
     scanned = docs.select(row_key().alias("key"), per_text(_WINDOWS, probe, F.col("text")).alias("of"))
     return materialize(scanned.select("key", "of.*"), "windows"), tests
 
 
-def _bitmap(tests: DataFrame, bits: int) -> np.ndarray:
-    """2 ** ``bits`` bits, with those set that the low bits of a test fingerprint name."""
-    slot = F.pmod("fingerprint", F.lit(2**bits))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
-    filled = tests.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    bitmap = np.zeros(2**bits // 64, np.int64)
-    bitmap[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return bitmap
-
-
 def _covered(hits: Column) -> Column:
     """How many words lie in any of the sorted hits."""
 
@@ -119,12 +110,11 @@ def _item_windows(window: int, gram: int, texts: Texts) -> dict:
     return {"n_words": words.counts, "windows": windows}
 
 
-def _document_windows(sizes: Sequence[int], gram: int, bitmap: np.ndarray, texts: Texts) -> dict:
+def _document_windows(sizes: Sequence[int], gram: int, bitmap: Bitmap, texts: Texts) -> dict:
     words = Words(texts, ALPHANUMERIC, fold_case=True)
     windows: list[list] = [[] for _ in texts.each]
     for size in sizes:
         starts, fingerprints = _winnow(words, size, gram)
-        slots = fingerprints & (64 * len(bitmap) - 1)
-        hit = np.flatnonzero(bitmap[slots >> 6] >> (slots & 63) & 1)
+        hit = np.flatnonzero(bitmap.may_hold(fingerprints))
         _extend(words, size, starts[hit], fingerprints[hit], windows)
     return {"n_words": words.counts, "windows": windows}

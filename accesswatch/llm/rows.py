@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
+from accesswatch.llm.bitmaps import Bitmap
+
 MAX_BROADCAST_BYTES = 16 * 2**20
+KEY_BITMAP_BITS = 28
 
 _FIELD_BYTES = 8
 
@@ -36,8 +39,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     Larger ones are left to a shuffle join, which gives the same result.
     """
+    return F.broadcast(rows) if _is_small(rows) else rows
+
+
+def _is_small(rows: DataFrame) -> bool:
     (size,) = rows.agg(F.sum(_bytes(F.struct("*"), rows.schema))).first()
-    return F.broadcast(rows) if (size or 0) <= MAX_BROADCAST_BYTES else rows
+    return (size or 0) <= MAX_BROADCAST_BYTES
 
 
 def _bytes(value: Column, kind: DataType) -> Column:
@@ -48,10 +55,18 @@ def _bytes(value: Column, kind: DataType) -> Column:
     return F.lit(_FIELD_BYTES)
 
 
-def match_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """A ``semi`` or ``anti`` join of documents with a column ``key`` of their ``row_key`` values."""
-    name = spare_name(docs, "key")
-    return docs.join(broadcast_if_small(keys.select(F.col("key").alias(name))), row_key() == F.col(name), how)
+def match_keys(docs: DataFrame, keys: DataFrame, how: str, key: Column | None = None) -> DataFrame:
+    """A ``semi`` or ``anti`` join of documents with a column ``key`` of their ``row_key`` values, or of another key.
+
+    Few keys are broadcast. Of more, a bitmap is, and only the documents that it can't rule out are shuffled.
+    """
+    name, key = spare_name(docs, "key"), row_key() if key is None else key
+    keys, same = keys.select(F.col("key").alias(name)), key == F.col(name)
+    if _is_small(keys):
+        return docs.join(F.broadcast(keys), same, how)
+    possible = Bitmap(keys, F.xxhash64(name), KEY_BITMAP_BITS).admits(F.xxhash64(key))
+    joined = docs.where(possible).join(keys, same, how)
+    return joined if how == "semi" else joined.union(docs.where(~possible))
 
 
 def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
