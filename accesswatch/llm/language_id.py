@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesswatch.llm.rows import match_keys, row_key
-from accesswatch.llm.texts import Texts, blocks, per_text, segment_sums
+from accesswatch.llm.texts import GOLDEN, Texts, blocks, per_text, segment_sums
 from accesswatch.operators.joins import null_safe_join
 from accesswatch.storage.scratch import materialize
 
@@ -28,6 +28,7 @@ MAX_ORDER = 6
 
 _EMPTY_CONTEXT = 1
 _BANDS_PER_OCTAVE = 8
+_CACHE_BITS = 21
 
 
 class ContextTree:
@@ -64,6 +65,39 @@ class ContextTree:
         return bits + uncoded * np.log2(self.unseen_bytes)
 
 
+class Coder:
+    """Codes texts in all languages. The most used n-grams are priced once, so that few bytes need a walk in a tree."""
+
+    def __init__(self, trees: list[ContextTree], order: int):
+        self.trees, self.order = trees, order
+        keys, counts = np.hstack([np.empty((2, 0), np.int64), *([tree.keys, tree.counts] for tree in trees)])
+        marker = 256 ** (order + 1)
+        grams, which = np.unique(keys[keys >= marker] - marker, return_inverse=True)
+        most_used = np.argsort(-np.bincount(which, counts[keys >= marker]))[: 2**_CACHE_BITS // max(1, len(trees))]
+        # Empty slots point to a first entry that no n-gram equals.
+        self.grams = np.append(-1, grams[most_used])
+        self.slots = np.zeros(2**_CACHE_BITS, np.int32)
+        taken, entries = np.unique(_slot(self.grams), return_index=True)
+        self.slots[taken] = entries
+        in_order, places = np.unique(self.grams, return_inverse=True)
+        self.prices = [tree.code_lengths(in_order, order)[places] for tree in trees]
+
+    def code(self, common: np.ndarray | None, texts: Texts) -> dict:
+        """Each text's ``lengths`` in the trees, and the ``terms`` that it needs for contexts that aren't ``common``."""
+        grams = _grams(texts, self.order)
+        entries = self.slots.take(_slot(grams)).astype(np.int64)
+        missed = np.flatnonzero(self.grams.take(entries) != grams)
+        unpriced, places = np.unique(grams[missed], return_inverse=True)
+        lengths = np.zeros((len(texts), len(self.trees)))
+        for column, (tree, prices) in enumerate(zip(self.trees, self.prices)):
+            bits = prices.take(entries)
+            bits[missed] = tree.code_lengths(unpriced, self.order)[places]
+            lengths[:, column] = segment_sums(bits, texts.offsets)
+        offsets = np.searchsorted(missed, texts.offsets)
+        terms = [[]] * len(texts) if common is None else _rare_terms(unpriced, places, offsets, self.order, common)
+        return {"lengths": lengths.tolist(), "terms": terms}
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A tree of the common contexts for each language, in code point order, and the ``rare`` ones' terms, if any."""
@@ -98,11 +132,12 @@ def fit_language_model(docs: DataFrame, order: int = 4, max_entries: int = 4_000
 
 
 def code_lengths(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """For each row its ``key``, ``has_letter`` and ``lengths``, the bits of its text in each of the model's languages."""
+    """For each row its ``key``, ``has_letter`` and ``lengths``, the bits of its text in each language."""
     text = F.col("text")
     trees = list(model.trees.values())
     common = None if model.rare is None else np.unique(np.concatenate([tree.contexts for tree in trees]))
-    coded = per_text("lengths array<double>, terms array<long>", partial(_code, model.order, trees, common), text)
+    code = partial(Coder(trees, model.order).code, common)
+    coded = per_text("lengths array<double>, terms array<long>", code, text)
     has_letter = text.rlike(r"\p{L}").eqNullSafe(True).alias("has_letter")
     rows = docs.select(row_key().alias("key"), has_letter, coded.alias("of")).select("key", "has_letter", "of.*")
     if model.rare is None:
@@ -176,16 +211,6 @@ def _terms(rare: DataFrame, nodes: DataFrame) -> DataFrame:
     return terms.withColumn("bits", F.col("bits").cast("decimal(15, 12)"))
 
 
-def _code(order: int, trees: list[ContextTree], common: np.ndarray | None, texts: Texts) -> dict:
-    """Each text's bits in each tree, and the terms that it needs beyond them. Each distinct n-gram is coded once."""
-    grams = pa.array(_grams(texts, order)).dictionary_encode()
-    distinct, ranks = np.unique(grams.dictionary.to_numpy(), return_inverse=True)
-    places = ranks[grams.indices.to_numpy()]
-    lengths = [segment_sums(tree.code_lengths(distinct, order)[places], texts.offsets) for tree in trees]
-    terms = [[]] * len(texts) if common is None else _rare_terms(distinct, places, texts.offsets, order, common)
-    return {"lengths": np.reshape(lengths, (len(trees), len(texts))).T.tolist(), "terms": terms}
-
-
 def _rare_terms(grams: np.ndarray, places: np.ndarray, offsets: np.ndarray, order: int, common: np.ndarray) -> list:
     """For each text, whose n-grams are ``grams[places]``, both terms of every use of a context that isn't common."""
     keys = np.column_stack([_key(grams, shorter) for shorter in range(order + 1)])
@@ -201,6 +226,10 @@ def _key(grams: np.ndarray, order: int) -> np.ndarray:
     return grams & (marker - 1) | marker
 
 
+def _slot(grams: np.ndarray) -> np.ndarray:
+    return (grams.view(np.uint64) * GOLDEN >> np.uint64(64 - _CACHE_BITS)).view(np.int64)
+
+
 def _look_up(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     places = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
     return places, known[places] == wanted
