@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accesswatch.llm.rows import broadcast_if_small, with_fields
+from accesswatch.llm.rows import match_keys, with_fields
 from accesswatch.llm.texts import NON_SPACE, Texts, Words, blocks, byte_class, per_text, segment_sums
 
 FEWEST_WORDS = 20
@@ -33,12 +33,16 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = 2**18, sm
     A bucket gets ``smoothing`` extra counts in the target and the same share in the corpus, so that n-grams too rare
     to tell score about 0. Without trusted words, all do.
     """
-    marks = broadcast_if_small(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct())
-    marked = docs.select("doc_id", F.col("text").cast("string")).join(marks, "doc_id", "left")
-    marked = marked.drop("doc_id").fillna({"trusted": False})
-    counted = marked.mapInArrow(partial(_count_ngrams, buckets), "bucket long, raw long, target long")
-    totals = counted.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow()
-    raw, target = (np.bincount(totals["bucket"], totals[name], buckets) for name in ("raw", "target"))
+    doc_id = F.col("doc_id").cast("long")
+    trusted_docs = match_keys(docs, trusted.select(doc_id.alias("key")).distinct(), "semi", doc_id)
+
+    def counts(some: DataFrame, first_cell: int) -> DataFrame:
+        texts = some.select(F.col("text").cast("string"))
+        counted = texts.mapInArrow(partial(_count_ngrams, buckets), "bucket long, count long")
+        return counted.select((first_cell + F.col("bucket")).alias("cell"), "count")
+
+    totals = counts(docs, 0).union(counts(trusted_docs, buckets)).groupBy("cell").agg(F.sum("count")).toArrow()
+    raw, target = np.bincount(*totals.columns, 2 * buckets).reshape(2, -1)
     return np.log((target + smoothing) / (raw * (target.sum() / max(1, raw.sum())) + smoothing))
 
 
@@ -71,15 +75,13 @@ def _ngrams(texts: Texts, words: Words, buckets: int) -> tuple[np.ndarray, np.nd
 
 
 def _count_ngrams(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    raw, target = np.zeros((2, buckets), np.int64)
+    counts = np.zeros(buckets, np.int64)
     for batch in batches:
         for block in blocks(batch["text"]):
             texts = Texts(batch["text"][block])
-            owner, bucket = _ngrams(texts, Words(texts), buckets)
-            np.add.at(raw, bucket, 1)
-            np.add.at(target, bucket[batch["trusted"][block].to_numpy(zero_copy_only=False)[owner]], 1)
-    used = np.flatnonzero(raw)
-    yield pa.record_batch({"bucket": used, "raw": raw[used], "target": target[used]})
+            np.add.at(counts, _ngrams(texts, Words(texts), buckets)[1], 1)
+    used = np.flatnonzero(counts)
+    yield pa.record_batch({"bucket": used, "count": counts[used]})
 
 
 def _measure(log_ratios: np.ndarray, texts: Texts) -> dict:
