@@ -3,9 +3,11 @@
 Each window of words is fingerprinted by the least hash among its k-grams, so a document and a test item that share
 a window are sure to share a fingerprint. A document's fingerprints are first held against a fixed-size bitmap of the
 benchmark's. Only the hits are extended to the windows around them and joined with the benchmark, on the fingerprint
-and the words themselves. The result is exact, and a common phrase can't pair every document with every item.
+and the words themselves. The result is exact, and a common phrase can't pair every document with every item. A window
+meets its items once for each document, however often that repeats it.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
 
@@ -19,7 +21,7 @@ from accesswatch.llm.texts import ALPHANUMERIC, Texts, Words, per_text, sliding_
 from accesswatch.operators.joins import null_safe_join
 from accesswatch.storage.scratch import materialize
 
-_WINDOWS = "n_words long, windows array<struct<fingerprint: long, words: binary, start: long, size: int>>"
+_WINDOWS = "n_words long, windows array<struct<fingerprint: long, words: binary, size: int, starts: array<long>>>"
 _WINDOW_KEY = ["fingerprint", "words", "size"]
 
 
@@ -37,9 +39,13 @@ def find_contamination(
     ``gram`` and the bitmap's size of 2 ** ``filter_bits`` bits only decide how much reaches the join.
     """
     scanned, tests = _fingerprint(docs, benchmark, window, gram, filter_bits)
-    matches = scanned.select("key", F.inline("windows")).join(tests, _WINDOW_KEY)
+    windows = scanned.select("key", F.inline("windows"))
+    places = windows.join(tests, _WINDOW_KEY, "semi").withColumn("start", F.explode("starts"))
+    hits = places.select("key", F.struct("start", "size").alias("hit"))
+    items = windows.drop("starts").join(tests, _WINDOW_KEY).select("key", "item_id")
+    matches = hits.unionByName(items, allowMissingColumns=True)
     found = matches.groupBy("key").agg(
-        F.array_sort(F.collect_set(F.struct("start", "size"))).alias("hits"),
+        F.array_sort(F.collect_set("hit")).alias("hits"),
         F.array_sort(F.collect_set("item_id")).alias("item_ids"),
     )
     report = null_safe_join(scanned.drop("windows"), found, ["key"], "left")
@@ -64,7 +70,7 @@ def _fingerprint(
 ) -> tuple[DataFrame, DataFrame]:
     """Each document with its ``windows`` whose fingerprint the benchmark may have, and the benchmark's windows."""
     windows = per_text(_WINDOWS, partial(_item_windows, window, gram), F.col("text"))["windows"]
-    tests = materialize(benchmark.select("item_id", F.inline(windows)).drop("start").distinct(), "benchmark")
+    tests = materialize(benchmark.select("item_id", F.inline(windows)).drop("starts").distinct(), "benchmark")
     sizes = sorted(tests.agg(F.collect_set("size")).first()[0])
     probe = partial(_document_windows, sizes, gram, Bitmap(tests, F.col("fingerprint"), filter_bits))
     scanned = docs.select(row_key().alias("key"), per_text(_WINDOWS, probe, F.col("text")).alias("of"))
@@ -91,12 +97,15 @@ def _winnow(words: Words, size: int, gram: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def _extend(words: Words, size: int, starts: np.ndarray, fingerprints: np.ndarray, windows: list[list]) -> None:
-    """Add to each text's ``windows`` those that start at the given places, spelled out."""
+    """Add to each text's ``windows`` the distinct ones that start at the given places, spelled out."""
     spelled = map(b" ".join, words.vocabulary[words.codes[starts[:, None] + np.arange(size)]].tolist())
     owners = words.owner[starts]
     places = (starts - words.offsets[owners]).tolist()
-    for owner, fingerprint, text, place in zip(owners.tolist(), fingerprints.tolist(), spelled, places):
-        windows[owner].append((fingerprint, text, place, size))
+    occurrences = defaultdict(list)
+    for window, place in zip(zip(owners.tolist(), fingerprints.tolist(), spelled), places):
+        occurrences[window].append(place)
+    for (owner, fingerprint, text), own_places in occurrences.items():
+        windows[owner].append((fingerprint, text, size, own_places))
 
 
 def _item_windows(window: int, gram: int, texts: Texts) -> dict:

@@ -65,3 +65,11 @@ def test_only_contaminated_rows_go_even_where_ids_repeat(spark, monkeypatch, max
     kept = drop_contaminated(docs, frame(spark, ITEMS, SCHEMAS["benchmark"]))
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), clean)
+
+
+def test_a_dump_of_items_with_one_preamble_does_not_pair_each_occurrence_with_each_item(spark):
+    count = 12_000
+    items = [(number, f"{' '.join(COUNTING[:11])} q{number}") for number in range(count)]
+    dump = documents(spark, [(1, "\n".join(text for _, text in items))])
+    found = find_contamination(dump, frame(spark, items, SCHEMAS["benchmark"]))
+    assert_rows(found.select("n_words", "n_hit", "item_ids"), [(12 * count, 12 * count, list(range(count)))])
