@@ -2,7 +2,8 @@
 
 One tolerant lexer serves all syntaxes. It knows ``name = value`` with the usual operators, quoted and subscripted
 names, type annotations, concatenation, ``$NAME`` and ``{name}`` references, setter and ``define`` calls, XML elements,
-command-line options, and the credentials in URLs.
+command-line options, and the credentials in URLs. Values may span lines as triple-quoted or back-quoted strings,
+adjacent strings in parentheses, YAML block scalars and here-documents, which is how private keys are usually written.
 """
 
 import re
@@ -10,7 +11,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 _NAME = r"[A-Za-z_][\w.-]*+"
-_STRING = r"""[rbfuRBFU]{0,2}(?P<quote>\"\"\"|'''|["'`])(?P<string>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)"""
+_QUOTE = r"""[rbfuRBFU]{0,2}(?P<quote>(?P<multiline>\"\"\"|'''|`)|["'])"""
+_STRING = rf"{_QUOTE}(?P<string>(?:\\(?s:.)|(?!(?P=quote))(?(multiline)[^\\]|[^\\\n]))*+)(?P=quote)"
 _ANNOTATION = r"[ ]*+:[ ]*+&?(?i:str|string|bytes)(?=[ ]*+=)"
 _OPERATOR = r"(?::=|=>|\+=|<-|=(?!=)|:(?![:/]))"
 
@@ -28,6 +30,16 @@ _TARGET = re.compile(
 _TERM = re.compile(rf"""{_STRING}|(?P<bare>(?:\$\{{[\w.]++\}}|[^\s"'`,;&<>()\[\]{{}}])++)(?P<call>[(\[])?""", re.ASCII)
 _URL_PASSWORD = re.compile(r"://[^\s:/@]*+:([^\s/@]++)@")
 _CONCATENATION = re.compile(r"""[ \t]*+(?:\+|\.\.?(?=[ "'$])|\|\|)\s*+|[ \t]*+\\\n\s*+""")
+_PARENTHESIS = re.compile(rf"\(\s*+(?={_QUOTE})")
+_ADJACENCY = re.compile(rf"\s*+(?:\+\s*+)?(?={_QUOTE})")
+# A block ends where one within it begins, so that no part of a text is read more than a few times.
+_BLOCK_LINE = r"(?:(?!:[ \t]*+[|>])[^\r\n])++"
+_BLOCK_SCALAR = re.compile(
+    rf"[|>][+-]?[ \t]*+\r?\n(?P<indent>[ ]++)(?P<body>{_BLOCK_LINE}(?:[\r\n]++(?P=indent){_BLOCK_LINE})*+)"
+)
+_HERE_DOCUMENT = re.compile(
+    r"""<<[<~-]?["']?(?P<tag>\w++)["']?\r?\n[ \t]*+(?P<body>(?:(?!<<).)+?)\r?\n[ \t]*+(?P=tag)\b""", re.DOTALL
+)
 _PADDED = re.compile(r"[\w.-]++==?(?![^\s,;])")
 _REFERENCE = re.compile(r"\$?\{([A-Za-z_][\w.]*+)\}|\$([A-Za-z_]\w*+)|%([A-Za-z_]\w*+)%", re.ASCII)
 
@@ -55,6 +67,9 @@ def read_assignments(text: str) -> Iterator[Assignment]:
         if target["element"]:
             assignment.delimited = True
             _add_literal(assignment, text, position, text.index("<", position), latest)
+        elif block := _block_after(text, target):
+            assignment.delimited = True
+            _add_literal(assignment, text, *block.span("body"), latest)
         else:
             position = _read_value(assignment, text, position, latest)
         if "+=" in target[0] and name in latest:
@@ -69,11 +84,21 @@ def read_assignments(text: str) -> Iterator[Assignment]:
         yield assignment
 
 
+def _block_after(text: str, target: re.Match) -> re.Match | None:
+    """The here-document after a target, or the block scalar, which must be indented further than its name."""
+    if target[0].rstrip().endswith(":") and (block := _BLOCK_SCALAR.match(text, target.end())):
+        column = target.start() - text.rfind("\n", 0, target.start()) - 1
+        return block if len(block["indent"]) > column else None
+    return _HERE_DOCUMENT.match(text, target.end())
+
+
 def _read_value(assignment: Assignment, text: str, position: int, latest: dict[str, Assignment]) -> int:
     """Add the concatenated terms at ``position``. Returns where to look for the next name.
 
     That is inside the last term if it is a string, because connection strings and commands hold assignments too.
     """
+    if parenthesis := _PARENTHESIS.match(text, position):
+        position = parenthesis.end()
     resume = position
     while not _starts_assignment(text, position) and (term := _TERM.match(text, position)):
         if term["call"]:
@@ -87,7 +112,8 @@ def _read_value(assignment: Assignment, text: str, position: int, latest: dict[s
                 assignment.sources.append(latest[term["bare"]])
             elif not (assignment.delimited or assignment.sources):
                 _add_literal(assignment, text, *term.span("bare"), latest)
-        if not (joint := _CONCATENATION.match(text, term.end())):
+        adjacent = parenthesis and _ADJACENCY.match(text, term.end())
+        if not (joint := adjacent or _CONCATENATION.match(text, term.end())):
             break
         position = joint.end()
     return resume

@@ -72,6 +72,33 @@ def test_a_literal_under_a_sensitive_name_is_found_in_any_syntax(snippet):
     assert values(snippet.format("n0t~Real#77")) == ["n0t~Real#77"]
 
 
+@pytest.mark.parametrize("newline", ["\n", "\r\n"])
+@pytest.mark.parametrize(
+    "snippet",
+    [
+        'PRIVATE_KEY = """{}"""\nport = 8080',
+        "const signingKey = `{}`;",
+        "private_key: |\n  {}\nport: 8080",
+        "pem: >-\n  {}\n\nsecret: ${{pem}}",
+        "private_key = <<-EOT\n  {}\n  EOT\nport = 8080",
+        "$privateKey = <<<'PEM'\n{}\nPEM;",
+    ],
+)
+def test_a_value_of_several_lines_is_found_whole(snippet, newline):
+    key = "-----BEGIN MADE UP KEY-----\n  bWFkZSB1cCAx+/\n\n  Zm9yIGEgdGVzdA==\n  -----END MADE UP KEY-----"
+    assert values(snippet.format(key).replace("\n", newline)) == [key.replace("\n", newline)]
+
+
+def test_blocks_are_read_for_assignments_of_their_own():
+    assert values("app.yml: |\n  user: kim\n  pwd: |\n    n0t~Real#77\n  port: 8080") == ["n0t~Real#77"]
+    assert values('script = """\nexport PASS=n0t~Real#77\n"""') == ["n0t~Real#77"]
+
+
+def test_adjacent_strings_are_one_value_only_in_parentheses():
+    assert values('pwd = (\n    "n0t~"\n    "Real#77"\n)\n"other"') == ["n0t~", "Real#77"]
+    assert values('pwd = "n0t~Real#77"\n"other"') == ["n0t~Real#77"]
+
+
 def test_constants_are_folded_through_concatenation_and_reassignment():
     assert values('a = "n0t"\nb = a + "~Re"\nb += "al"\npwd = f"{b}#7"') == ["n0t", "~Re", "al", "#7"]
     assert values('a = "0ld~value"\na = "n3w~value"\npwd = a') == ["n3w~value"]
@@ -91,6 +118,9 @@ def test_constants_are_folded_through_concatenation_and_reassignment():
         "if pwd == other2024:",
         "The key: remember that it is a secret: nobody knows.",
         'sort_key = "created_at"',
+        "db:\n  pwd: |\n  host: db2.example",
+        "secret: |\n  Nobody knows what it is,\n  and nobody asks.",
+        "pwd = <<EOT\nn3ver closed",
     ],
 )
 def test_other_literals_are_left_alone(snippet):
@@ -98,7 +128,11 @@ def test_other_literals_are_left_alone(snippet):
 
 
 @pytest.mark.parametrize(
-    "unit", ["a", "a=", 'a="', "a.", "a=a+a\n", "${", "://a:", "<a>", "set", "a=\\\"", "-", "a=b://"]
+    "unit",
+    [
+        *["a", "a=", 'a="', "a.", "a=a+a\n", "${", "://a:", "<a>", "set", 'a=\\"', "-", "a=b://"],
+        *['a="""\n', "a=`\n", "a=<<A\n", "a: |\n ", "a:>\n ", 'a=("b" ', "a=(\n"],
+    ],
 )
 def test_long_hostile_texts_take_linear_time(unit):
     began = time.process_time()
