@@ -7,6 +7,7 @@ from accesswatch.functions.addresses import ipv4_number, is_cidr, is_ipv4, leadi
 from accesswatch.monitors.rules import CLIENT_BURSTS, CountMonitor
 from accesswatch.operators.joins import null_safe_join
 from accesswatch.operators.ranks import top_per_key
+from accesswatch.operators.windows import busy_events
 
 
 def with_network(clients: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -51,27 +52,32 @@ def bursting_networks(events: DataFrame, ranges: DataFrame, monitor: CountMonito
 
 def subnet_bursts(events: DataFrame, threshold: int = 30, monitor: CountMonitor = CLIENT_BURSTS) -> DataFrame:
     """Windows in which a /24 range's quiet clients, those under the monitor's threshold, exceed ``threshold``."""
-    subnets = _subnet_blocks(_quiet_blocks(events, monitor), monitor)
+    subnets = _subnet_blocks(_quiet_blocks(events, threshold, monitor), monitor)
     return monitor.windows.unpack(subnets, ["subnet"], ["count", "clients"], threshold).drop("window_end")
 
 
 def subnet_burst_clients(events: DataFrame, threshold: int = 30, monitor: CountMonitor = CLIENT_BURSTS) -> DataFrame:
     """The clients that count in any of the :func:`subnet_bursts`."""
-    clients = _quiet_blocks(events, monitor)
+    clients = _quiet_blocks(events, threshold, monitor)
     bursting = _subnet_blocks(clients, monitor).where(F.array_max("count") > threshold)
     takes_part = F.array_contains(monitor.windows.each(f"quiet[{{i}}] > 0 AND count[{{i}}] > {threshold}"), True)
     involved = null_safe_join(clients, bursting, ["block", "subnet"], "left_semi", takes_part)
     return involved.select("client_ip").distinct()
 
 
-def _quiet_blocks(events: DataFrame, monitor: CountMonitor) -> DataFrame:
-    """Each client's requests in the windows of a block, with 0 where they are too many to be ``quiet``."""
+def _quiet_blocks(events: DataFrame, threshold: int, monitor: CountMonitor) -> DataFrame:
+    """Each client's requests in the windows of a block, with 0 where they are too many to be ``quiet``.
+
+    Requests may be missing from windows in which the whole subnet has no more than ``threshold``.
+    """
+    client = F.col("client_ip")
+    requests = monitor.watched(events).where(is_ipv4(client)).withColumn("subnet", subnet_24(client))
     quiet = monitor.windows.each(f"if(sum(int({{holds}})) <= {monitor.threshold}, sum(int({{holds}})), 0)")
     return (
-        monitor.windows.in_blocks(monitor.watched(events).where(is_ipv4(F.col("client_ip"))))
+        monitor.windows.in_blocks(busy_events(requests, ["subnet"], monitor.windows, threshold))
         .groupBy("block", "client_ip")
         .agg(quiet.alias("quiet"))
-        .withColumn("subnet", subnet_24(F.col("client_ip")))
+        .withColumn("subnet", subnet_24(client))
     )
 
 

@@ -12,6 +12,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accesswatch.functions.periods import floor_to
+
 # Keeps a block's counters within the width that Spark compiles, and its windows within one bit mask.
 _MAX_PER_BLOCK = 32
 _STAMP_STEP = _MAX_PER_BLOCK + 1
@@ -87,6 +89,29 @@ class Windows:
         )
 
 
+def busy_events(events: DataFrame, keys: Sequence[str], windows: Windows, above: int) -> DataFrame:
+    """Thin out events, but keep all those of every window in which their key has more than ``above``.
+
+    Most keys are far below a threshold most of the time, and a block of counters for each of their events would fill
+    a task's memory. So events are first counted per *slot*: a key's period of one block stride, named by one number.
+    A window over the threshold has more than an even share in one of its slots, and only the slots near such a one
+    are kept. Keys whose hashes collide just keep more events. A stream comes back whole, as its counts aren't final.
+    """
+    spanned = 1 + ceil((windows.size - windows.hop) / windows.block_stride)
+    if events.isStreaming or above < spanned:
+        return events
+    slot = F.shiftright(F.xxhash64(F.lit(0), *keys), 1) + floor_to("event_sec", windows.block_stride)
+    near = [F.col("slot") + step * windows.block_stride for step in range(1 - spanned, spanned)]
+    kept = (
+        events.groupBy(slot.alias("slot"))
+        .count()
+        .where(F.col("count") > above // spanned)
+        .select(F.explode(F.array(*near)).alias("kept_slot"))
+    )
+    # A hash join holds only the kept slots, where a merge join would sort all events.
+    return events.join(kept.hint("shuffle_hash"), slot == F.col("kept_slot"), "left_semi")
+
+
 def window_aggregate(events: DataFrame, keys: Sequence[str], windows: Windows, **measures: Column) -> DataFrame:
     """Any aggregates per window and key, as ``window_start, window_end, keys, measures``."""
     return (

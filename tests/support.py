@@ -111,8 +111,11 @@ class Inbox:
 
 @contextmanager
 def rows_moved(spark):
-    """Gives an object that afterwards has the rows that the block ``read`` and ``wrote``, from an event log."""
-    context, jvm, moved = spark.sparkContext._jsc.sc(), spark._jvm, SimpleNamespace(read=0, wrote=0)
+    """Gives an object that afterwards has the rows that the block ``read`` and ``wrote``, from an event log.
+
+    Its ``task_bytes`` are the most memory that one task took for them.
+    """
+    context, jvm, moved = spark.sparkContext._jsc.sc(), spark._jvm, SimpleNamespace(read=0, wrote=0, task_bytes=0)
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with TemporaryDirectory() as folder:
         log = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -131,6 +134,7 @@ def rows_moved(spark):
             if metrics := entry.get("Task Metrics"):
                 moved.read += metrics["Input Metrics"]["Records Read"]
                 moved.wrote += metrics["Output Metrics"]["Records Written"]
+                moved.task_bytes = max(moved.task_bytes, metrics["Peak Execution Memory"])
 
 
 def rows_of(result):

@@ -13,7 +13,7 @@ from accesswatch.operators.overlaps import overlapping_sets
 from accesswatch.operators.ranks import exact_percentiles
 from accesswatch.operators.sequences import successive_pairs, with_max_before, with_trailing_moments
 from accesswatch.operators.spans import join_spans, merge_spans, overlap_levels
-from accesswatch.operators.windows import Windows, window_aggregate, window_counts, window_distinct_counts
+from accesswatch.operators.windows import Windows, busy_events, window_aggregate, window_counts, window_distinct_counts
 from tests.support import T0, assert_rows, event, event_frame, frame, rows_of
 
 KEYS = ["hot", "hot", "", None]
@@ -56,6 +56,24 @@ def test_packed_windows_equal_plain_windows(spark, rng, windows):
     )
 
 
+@pytest.mark.parametrize("windows", [Windows(20, 1), Windows(7, 3), Windows(60, 60), Windows(100, 1)], ids=str)
+def test_thinning_keeps_every_event_of_windows_over_the_threshold(spark, rng, windows):
+    rows = [event(1_000 * number, host="lone") for number in range(20)]
+    for host in [None, "", *map(str, range(150))]:
+        start = rng.randrange(-100, 100) * windows.hop + rng.choice([0, -T0])
+        inside = [0, windows.size - 1, *(rng.randrange(windows.size) for _ in range(9))]
+        around = [rng.randrange(-3 * windows.size, 4 * windows.size) for _ in range(3)]
+        rows += [event(start + sec, host=host) for sec in inside + around]
+    events = event_frame(spark, rows)
+    busy = busy_events(events, ["host"], windows, 10)
+
+    def over_threshold(some):
+        return window_aggregate(some, ["host"], windows, count=F.count("*")).where("count > 10")
+
+    assert_rows(over_threshold(busy), rows_of(over_threshold(events)))
+    assert busy.columns == events.columns and busy.where("host = 'lone'").isEmpty()
+
+
 def test_windows_reject_gaps():
     with pytest.raises(ValueError, match="hop"):
         Windows(size=10, hop=11)

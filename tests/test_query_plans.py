@@ -4,12 +4,14 @@ import re
 
 import pytest
 
+from accesswatch.analyses.networks import subnet_bursts
 from accesswatch.monitors.rules import HOST_ERRORS, MONITORS
 from accesswatch.operators.joins import null_safe_join
 from accesswatch.plans.catalog import PLANS
 from accesswatch.session import settings
-from accesswatch.sources.events import message_events
+from accesswatch.sources.events import message_events, timed
 from accesswatch.sources.tables import read_table, stored_events
+from tests.support import T0, assert_rows, event, event_frame, rows_moved
 
 JOINING_PLANS = [
     "archive_reconcile",
@@ -71,3 +73,20 @@ def test_a_hot_key_is_split_when_it_meets_its_own_aggregate(spark, plan_of):
 @pytest.mark.parametrize("name", ["sample_requests_per_host", "top_clients_per_host"])
 def test_rank_limits_apply_before_the_shuffle(spark, sample_dir, plan_of, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(PLANS[name](spark, sample_dir)))
+
+
+def among_lone_requests(spark, events):
+    """The events, and 300,000 more that each come from a subnet of their own."""
+    lone = spark.range(300_000).selectExpr(
+        "concat_ws('.', 20 + id div 65536, id div 256 % 256, id % 256, 1) AS client_ip",
+        "'a.example' AS host",
+        f"{T0} + id % 3600 AS event_sec",
+    )
+    return event_frame(spark, events).unionByName(timed(lone), allowMissingColumns=True)
+
+
+def test_lone_requests_get_no_subnet_counters(spark):
+    burst = [event(19 * (last == 0), client_ip=f"10.1.7.{last}") for last in range(31)]
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}), rows_moved(spark) as moved:
+        assert_rows(subnet_bursts(among_lone_requests(spark, burst)), [(T0, "10.1.7.0/24", 31, 31)])
+    assert moved.task_bytes < 200 * 2**20
