@@ -8,7 +8,8 @@ from accesswatch.functions.statuses import CLIENT_ERROR
 from accesswatch.operators.graphs import connected_components, propagate
 from accesswatch.operators.joins import null_safe_join, with_copies
 from accesswatch.operators.sequences import successive_pairs
-from accesswatch.operators.windows import Windows, window_counts, window_distinct_counts
+from accesswatch.operators.windows import Windows, busy_events, window_counts, window_distinct_counts
+from accesswatch.sources.events import timed
 from accesswatch.storage.scratch import materialize
 
 SCAN_WINDOWS = Windows(size=30, hop=1)
@@ -23,8 +24,9 @@ def scan_windows(events: DataFrame, windows: Windows = SCAN_WINDOWS, max_hosts:
 
 def host_scans(events: DataFrame, windows: Windows = SCAN_WINDOWS, max_hosts: int = 10) -> DataFrame:
     """The :func:`scan_windows`, with the client's requests and 4xx errors in each."""
-    calls = events.dropna(subset=_CALLER)
-    scans = materialize(scan_windows(events, windows, max_hosts), "scans")
+    busy = busy_events(events.dropna(subset=_CALLER), ["client_ip"], windows, max_hosts)
+    calls = timed(materialize(busy.select(*_CALLER, "status", "event_sec"), "calls"))
+    scans = materialize(scan_windows(calls, windows, max_hosts), "scans")
     classified = calls.withColumn("failed", CLIENT_ERROR.matches())
     seconds = with_copies(classified, "client_ip", "event_sec", "event_time", "failed")
     of_scanners = null_safe_join(seconds, scans.select("client_ip").distinct(), ["client_ip"], "left_semi")

@@ -179,12 +179,13 @@ def window_distinct_counts(
     """Exact distinct non-null values per window and key, as ``distinct``, where that exceeds ``above``.
 
     Each value is first reduced to a bit mask of the block's windows that hold it, so no set is ever collected.
+    A window has no more values than events, so only the :func:`busy_events` take part.
     """
     first, after_last = (
         F.call_function("shiftleft", F.lit(1).cast("bigint"), index.cast("int")) for index in windows.index_range()
     )
     blocks = (
-        windows.in_blocks(events.where(F.col(column).isNotNull()))
+        windows.in_blocks(busy_events(events.where(F.col(column).isNotNull()), keys, windows, above))
         .groupBy("block", *keys, column)
         .agg(F.bit_or(after_last - first).alias("mask"))
         .groupBy("block", *keys)

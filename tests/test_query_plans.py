@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from accesswatch.analyses.bots import host_scans
 from accesswatch.analyses.networks import subnet_bursts
 from accesswatch.monitors.rules import HOST_ERRORS, MONITORS
 from accesswatch.operators.joins import null_safe_join
@@ -90,3 +91,10 @@ def test_lone_requests_get_no_subnet_counters(spark):
     with settings(spark, {"spark.sql.shuffle.partitions": "1"}), rows_moved(spark) as moved:
         assert_rows(subnet_bursts(among_lone_requests(spark, burst)), [(T0, "10.1.7.0/24", 31, 31)])
     assert moved.task_bytes < 200 * 2**20
+
+
+def test_lone_requests_get_no_scan_counters(spark):
+    scan = [event(29 * (number == 0), host=f"h{number}", status=404) for number in range(11)]
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}), rows_moved(spark) as moved:
+        assert_rows(host_scans(among_lone_requests(spark, scan)), [(T0, "10.0.0.1", 11, 11, 11)])
+    assert moved.task_bytes < 250 * 2**20
