@@ -1,6 +1,7 @@
 """Strict reading of JSON text, and the identity of a raw message."""
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column
@@ -17,6 +18,10 @@ _UP_TO_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?!{_NUMBER_TOKEN})[0-9
 # Other integers come out of the parser as they were written.
 _MAY_BE_REWRITTEN = r"[:,\[]\s*+(?:-?[0-9]++[.eE]|-0)"
 
+# Printable ASCII that needs no escape. Java looks single characters up in a table, but would test ranges one by one.
+_PLAIN_TEXT = "[" + re.escape("".join(chr(code) for code in range(32, 127) if chr(code) not in '"\\')) + "]*"
+_PLAIN_LITERAL = "(?:true|false|null|0|[1-9][0-9]{0,17})"
+
 
 def message_text(value: Column) -> Column:
     """Message bytes as text. Each invalid UTF-8 sequence becomes U+FFFD."""
@@ -46,6 +51,28 @@ def json_object(text: Column, data_type: str) -> Column:
     return F.transform(F.array(items), lambda parsed: F.when(F.get(parsed, 1)["_end"] == _MARK, parsed[0]))[0]
 
 
+def flat_parts(text: Column, names: Sequence[str]) -> Column:
+    """Check and cut up JSON text in one pass, for :func:`flat_object`. This costs far less than ``from_json``."""
+    escaped = [re.escape(name) for name in names]
+    members = [f'{name}": *("{_PLAIN_TEXT})"' for name in escaped]
+    members += [f'{_PLAIN_TEXT}": *"{_PLAIN_TEXT}"', f'(?!(?:{"|".join(escaped)})"){_PLAIN_TEXT}": *{_PLAIN_LITERAL}']
+    pattern = rf'\A\{{ *(?:"(?:{"|".join(members)})(?:, *(?=")| *(?=\}})))*+\}}[ \r\n]*\z'
+    # A group holds the last value of a repeated name. Its opening quote tells an empty value from a missing one.
+    parts = [_MARK, *(f"${place}" for place in range(1, len(names) + 1))]
+    return F.split(F.regexp_replace(text, pattern, "\n".join(parts)), "\n", len(parts))
+
+
+def flat_object(parts: Column, names: Sequence[str]) -> Column:
+    """The named fields as a struct, if the :func:`flat_parts` are those of a *flat* object, and else null.
+
+    A flat object has its fields in any order on one line of ASCII, without escapes or nesting. The named ones are
+    strings or missing; others may also be counts, booleans or null.
+    """
+    values = (F.get(parts, place) for place in range(1, len(names) + 1))
+    fields = [F.when(value != "", F.substr(value, F.lit(2))).alias(name) for name, value in zip(names, values)]
+    return F.when(F.get(parts, 0) == _MARK, F.struct(*fields))
+
+
 def protect_numbers(text: Column) -> Column:
     """Turn the numbers in JSON text into marked strings, because the parser would pass them through a double.
 

@@ -16,6 +16,17 @@ class StatusRange(NamedTuple):
         """Predicate on an event's ``status``."""
         return F.col("status").between(self.low, self.high)
 
+    def may_be_in(self, message: Column) -> Column:
+        """A quick predicate on an unparsed JSON message that holds for all whose status is in this range, and for more.
+
+        In any notation, a status starts with its own first digit, after zeros at most. Only an escape can hide that.
+        """
+        if not 0 < self.low <= self.high < 1000:
+            return F.lit(True)
+        digits = "".join(sorted({str(code)[0] for code in range(self.low, self.high + 1)}))
+        text = message.cast("string")
+        return text.rlike(rf'"status"\s*+:\s*+"?[ +0.]*+[{digits}]') | text.contains("\\u")
+
     def tally(self) -> Column:
         """Aggregate that counts the events in this range."""
         return F.count_if(self.matches())

@@ -16,7 +16,8 @@ def audit_results(published: DataFrame, events: DataFrame, monitor: Monitor) ->
     """
     group = ["window_start", monitor.key]
     live = published.select(*group, F.lit(True).alias("is_live"), monitor.value.alias("live"))
-    batch = monitor.evaluate(events).select(*group, F.lit(True).alias("is_due"), monitor.value.alias("due"))
+    due = monitor.evaluate(monitor.thinned(events))
+    batch = due.select(*group, F.lit(True).alias("is_due"), monitor.value.alias("due"))
     close = F.abs(F.col("live") - F.col("due")) <= _TOLERANCE * F.abs("due")
     outcome = (
         F.when(F.col("is_live").isNull(), "missing")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from accesswatch.functions.periods import MINUTE
 from accesswatch.functions.statuses import CLIENT_ERROR, SUCCESS, StatusRange
-from accesswatch.operators.windows import Windows, window_aggregate, window_counts
+from accesswatch.operators.windows import Windows, busy_events, window_aggregate, window_counts
 
 
 class Measure(NamedTuple):
@@ -56,6 +56,10 @@ class Monitor(ABC):
         """The events that count for this monitor."""
         return events.where(self.statuses.matches()) if self.statuses else events
 
+    def thinned(self, events: DataFrame) -> DataFrame:
+        """Some of the events, among them all that count in any result."""
+        return events
+
     @abstractmethod
     def evaluate(self, events: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         """Rows of ``window_start, window_end, within, key, measures``, computed apart for each ``within``."""
@@ -71,6 +75,9 @@ class CountMonitor(Monitor):
     def measures(self) -> tuple[Measure, ...]:
         return (COUNT,)
 
+    def thinned(self, events: DataFrame) -> DataFrame:
+        return busy_events(self.watched(events), [self.key], self.windows, self.threshold)
+
     def evaluate(
         self, events: DataFrame, within: Sequence[str] = (), subcounts: Mapping[str, Column] | None = None
     ) -> DataFrame:

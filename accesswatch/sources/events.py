@@ -5,7 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accesswatch.functions.documents import json_object, message_text, protect_numbers, restore_numbers, string_fields
+from accesswatch.functions.documents import (
+    flat_object,
+    flat_parts,
+    json_object,
+    message_text,
+    protect_numbers,
+    restore_numbers,
+    string_fields,
+)
 from accesswatch.functions.numbers import epoch_second, finite_number, status_code
 from accesswatch.functions.periods import MAX_CLOCK_LEAD_SECS, lag_secs
 
@@ -19,19 +27,22 @@ _CONVERSIONS = {"status": status_code, "request_time": finite_number}
 def decode_records(messages: DataFrame, fields: Sequence[str] = FIELDS, column: str = "value") -> DataFrame:
     """Add the wanted ``fields`` of each JSON message as text, its time as ``ts_text``, and ``is_object``.
 
-    A message that isn't one JSON object gets nulls. Bytes that aren't UTF-8 become U+FFFD.
+    A message that isn't one JSON object gets nulls. Bytes that aren't UTF-8 become U+FFFD. Flat objects, which is what
+    web servers log, take a short cut; all other messages go through the JSON parser.
     """
-    record = F.col("record")
+    names, flat, record = [*fields, TIME_FIELD], F.col("flat_record"), F.col("record")
+    parsed = json_object(protect_numbers(message_text(F.col(column))), string_fields(names))
+    texts = {name: F.coalesce(flat[name], restore_numbers(record[name])) for name in names}
     decoded = F.struct(
-        *[restore_numbers(record[name]).alias(name) for name in fields],
-        restore_numbers(record[TIME_FIELD]).alias("ts_text"),
-        record.isNotNull().alias("is_object"),
+        *[texts[name].alias(name) for name in fields],
+        texts[TIME_FIELD].alias("ts_text"),
+        (flat.isNotNull() | record.isNotNull()).alias("is_object"),
     )
     # Filters can't be pushed through a generator. Without it, each one would parse the message again.
     return (
-        messages.withColumn("record", message_text(F.col(column)))
-        .withColumn("record", protect_numbers(record))
-        .withColumn("record", json_object(record, string_fields([*fields, TIME_FIELD])))
+        messages.withColumn("flat_record", flat_parts(F.col(column).cast("string"), names))
+        .withColumn("flat_record", flat_object(flat, names))
+        .withColumn("record", F.when(flat.isNull(), parsed))
         .select(*messages.columns, F.inline(F.array(decoded)))
     )
 

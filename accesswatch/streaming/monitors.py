@@ -37,6 +37,8 @@ class MonitorJob(StreamJob):
         self.lateness_secs = lateness_secs
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
+        if self.monitor.statuses:
+            messages = messages.where(self.monitor.statuses.may_be_in(F.col("value")))
         events = self.monitor.watched(message_events(messages, self.monitor.fields))
         updates = encode_results(self.monitor.evaluate(limit_lateness(events, self.lateness_secs)), self.monitor)
         return {self.name: self.sink.writer(updates).outputMode("update")}

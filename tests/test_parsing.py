@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from accesswatch.functions.addresses import ipv4_number, is_cidr
-from accesswatch.functions.documents import message_text
+from accesswatch.functions.documents import flat_object, flat_parts, message_text
 from accesswatch.functions.numbers import epoch_second, finite_number, status_code
 from accesswatch.functions.periods import epoch_of, floor_to
+from accesswatch.functions.statuses import CLIENT_ERROR
 from accesswatch.session import settings
-from accesswatch.sources.events import parse_messages
-from tests.support import T0, assert_rows, frame
+from accesswatch.sources.events import decode_records, parse_messages
+from tests.support import T0, assert_rows, frame, log_line, rows_of
 
 NOT_NUMBERS = [None, "", " ", "-", ".", "e5", "1e", "0,25", "1, 2", "NaN", "Infinity", "0x1F", "1f", "1\n", "\t1"]
 NOT_NUMBERS += ["\N{FULLWIDTH DIGIT TWO}"]
@@ -135,6 +136,48 @@ def test_anything_but_one_whole_object_gives_nulls(any_mode):
     assert parsed(any_mode, values) == dict.fromkeys(values, (False, None, None, None))
 
 
+def test_flat_messages_need_no_json_parser(spark, monkeypatch):
+    monkeypatch.setattr("accesswatch.sources.events.json_object", lambda _, data_type: F.lit(None).cast(data_type))
+    expected = {
+        log_line(5): (True, "a.example", 200, T0 + 5),
+        b'{"@timestamp":"5.9","sent":12,"cached":true,"host":"a","host":""}\n': (True, "", None, 5),
+        b'{"host": "a", "extra": {"host": "b"}}': (False, None, None, None),
+    }
+    assert parsed(spark, expected) == expected
+
+
+def test_the_short_cut_agrees_with_the_json_parser(spark, monkeypatch):
+    rng = random.Random(0)
+    names = [b'"host"', b'"status"', b'"@timestamp"', b'"Host"', b'"hosts"', b'""', b'"_end"']
+    contents = [*names, b'"a, b: {c}"', b'"$1"', b'" 1.10"', b'"~[]^&&-"', b"7", b"07", b"1.10", b"null", b"true"]
+    damage = [b"", *(bytes([code]) for code in b'"\\,:{}[] \n\r\t\x00\x7f\xff0'), b"\\u0061", "é".encode()]
+
+    def line():
+        colon, comma = rng.choice([(b":", b","), (b": ", b", ")])
+        members = [rng.choice(names) + colon + rng.choice(contents) for _ in range(rng.randrange(5))]
+        text = b"{" + comma.join(members) + b"}"
+        place = rng.randrange(len(text) + 1)
+        return rng.choice([text, text[:place] + rng.choice(damage) + text[place + rng.randrange(2) :]])
+
+    messages = frame(spark, [(line(),) for _ in range(20_000)], "value binary")
+    flat = flat_object(flat_parts(F.col("value").cast("string"), ["host"]), ["host"])
+    assert messages.where(flat.isNotNull()).count() > 5_000
+    with_short_cut = decode_records(messages)
+    monkeypatch.setattr("accesswatch.sources.events.flat_parts", lambda *_: F.array(F.lit("")))
+    assert_rows(with_short_cut, rows_of(decode_records(messages)))
+
+
+def test_a_status_is_spotted_in_unparsed_messages_in_any_notation(spark):
+    texts = [b"404", b'" +0404.9 "', b'".4e3"', b"0.004e5", b'"4990e-1"', b'"\\u003404"', b'"200", "status": "400"']
+    errors = [b'{"status": %s}' % text for text in texts]
+    errors += [b'{"st\\u0061tus": "404"}', b'{"host": "\xe2", "status"\r\n:\t404}']
+    others = [log_line(0, host="404"), log_line(0, status=504), b"{}", None]
+    messages = frame(spark, [(value,) for value in errors + others], "value binary")
+    expected = [(value,) for value in errors]
+    assert_rows(parse_messages(messages).where(CLIENT_ERROR.matches()).select("value"), expected)
+    assert_rows(messages.where(CLIENT_ERROR.may_be_in(F.col("value"))), expected)
+
+
 def test_live_and_archived_messages_give_the_same_keys(spark):
     values = [b'{"host": "a' + bad + b'"}' for bad in (b"\xed\xa0\x80", b"\xf4\x90\x80\x80", b"\xe0\x80")]
     live = frame(spark, [(value,) for value in values], "value binary")
