@@ -9,7 +9,8 @@ equal window have equal cores, so the core decides where a stretch is sent. Wher
 each is cut into narrower ones, whose longer cores tell them apart; in the end a core is a whole window.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,17 +26,19 @@ CUTS = 7
 
 _RANKED_BYTES = 8
 _WINDOWS_AT_ONCE = 2**16
+_AS_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+_SEVERAL_SPACES = re.compile(b"   *")
 
 
 @dataclass(frozen=True)
 class Anchoring:
-    """How windows of ``length`` bytes are tied to anchors."""
+    """How windows of ``length`` units, here bytes, are tied to anchors. Starts and reaches are counted in units."""
 
     length: int
 
     def __post_init__(self):
         if self.length < _RANKED_BYTES:
-            raise ValueError(f"windows must be at least {_RANKED_BYTES} bytes long")
+            raise ValueError(f"windows must be at least {_RANKED_BYTES} bytes or words long")
 
     @property
     def shortest_core(self) -> int:
@@ -44,28 +47,73 @@ class Anchoring:
     def stretches(self, texts: Texts) -> Iterator[tuple[int, int, Stretch]]:
         """Each stretch with the number of its text and its start there. The anchor is the 8-gram of least hash."""
         reach = self.length - self.shortest_core + 1
-        for number, text in enumerate(texts.each):
-            windows = len(text) - self.length + 1
+        for number, text in enumerate(map(self._spell, texts.each)):
+            offsets = self._offsets(text)
+            windows = len(offsets) - self.length
             for base in range(0, windows, _WINDOWS_AT_ONCE):
-                count = min(_WINDOWS_AT_ONCE, windows - base)
-                grams = np.ndarray(count + reach - 1, "<u8", text, base, strides=1)
-                anchors = sliding_argmin(grams * GOLDEN, reach)
+                at, count = offsets[base:], min(_WINDOWS_AT_ONCE, windows - base)
+                anchors = sliding_argmin(self._grams(text, at[: count + reach - 1]) * GOLDEN, reach)
                 firsts = [0, *(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1).tolist()]
                 for first, after, anchor in zip(firsts, [*firsts[1:], count], anchors[firsts].tolist()):
-                    data = text[base + first : base + after + self.length - 1]
-                    yield number, base + first, (data, anchor - first, reach)
+                    data = text[at[first] : at[after + self.length - 1]]
+                    yield number, base + first, (data, at[anchor] - at[first], reach)
 
     def core(self, stretch: Stretch) -> int:
         """A 63-bit hash of the stretch's core."""
         data, anchor, reach = stretch
-        return xxh3_64_intdigest(data[anchor : anchor + self.length - reach + 1]) >> 1
+        return xxh3_64_intdigest(self._first(data[anchor:], self.length - reach + 1)) >> 1
 
     def narrower(self, stretch: Stretch) -> Iterator[tuple[int, Stretch]]:
         """The same windows in several stretches, by their distance from the anchor, each with its start in this one."""
         data, anchor, reach = stretch
-        reach = -(-reach // CUTS)
-        last_window = len(data) - self.length
-        for new_anchor in range(anchor, -1, -reach):
+        at, reach = self._offsets(data), -(-reach // CUTS)
+        last_window = len(at) - 1 - self.length
+        for new_anchor in range(self.units(data, anchor), -1, -reach):
             first, last = max(0, new_anchor - reach + 1), min(new_anchor, last_window)
             if first <= last:
-                yield first, (data[first : last + self.length], new_anchor - first, reach)
+                yield first, (data[at[first] : at[last + self.length]], at[new_anchor] - at[first], reach)
+
+    def units(self, data: bytes, end: int) -> int:
+        """How many whole units the first ``end`` bytes hold."""
+        return end
+
+    def backwards(self, data: bytes) -> bytes:
+        """The units read from the end, in a form that ``units`` can count."""
+        return data[::-1]
+
+    def _spell(self, text: bytes) -> bytes:
+        """The text in the form in which it is compared."""
+        return text
+
+    def _offsets(self, data: bytes) -> Sequence[int]:
+        """Where each unit starts, and where the last one ends."""
+        return range(len(data) + 1)
+
+    def _grams(self, data: bytes, offsets: Sequence[int]) -> np.ndarray:
+        """The 8 bytes from each of these consecutive units on."""
+        return np.ndarray(len(offsets), "<u8", data, offsets[0], strides=1)
+
+    def _first(self, data: bytes, units: int) -> bytes:
+        return data[:units]
+
+
+class WordAnchoring(Anchoring):
+    """Windows of ``length`` words. Texts are compared with exactly one space after each word."""
+
+    def units(self, data: bytes, end: int) -> int:
+        return data.count(b" ", 0, end)
+
+    def backwards(self, data: bytes) -> bytes:
+        return (data[::-1] + b" ")[1:]
+
+    def _spell(self, text: bytes) -> bytes:
+        return _SEVERAL_SPACES.sub(b" ", text.translate(_AS_SPACES) + b" ").lstrip()
+
+    def _offsets(self, data: bytes) -> Sequence[int]:
+        return memoryview(np.flatnonzero(np.frombuffer(b" " + data, np.uint8) == ord(" ")))
+
+    def _grams(self, data: bytes, offsets: Sequence[int]) -> np.ndarray:
+        return np.ndarray(offsets[-1] + 1, "<u8", data, strides=1)[np.asarray(offsets)]
+
+    def _first(self, data: bytes, units: int) -> bytes:
+        return data.removesuffix(data.split(b" ", units)[-1])

@@ -24,6 +24,7 @@ from accesswatch.sources.tables import table_path
 from accesswatch.storage.scratch import materialize
 
 GOOD_QUALITY = 0.7
+PASSAGE_WORDS = 51
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
@@ -67,10 +68,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that occur twice, and a digest of the rest."""
-    cut = remove_repeats(read_corpus_table(spark, data_dir, "documents"))
-    n_spans = F.size("removed").cast("long").alias("n_spans")
-    return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+    """How much of each document lies in 400-byte strings that occur twice, and a digest of the rest.
+
+    ``n_repeated_words`` counts the words in repeated passages of over 50 words, even those too short to be removed.
+    """
+    cut = remove_repeats(read_corpus_table(spark, data_dir, "documents"), words=PASSAGE_WORDS)
+    n_spans, digest = F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_bytes", "n_removed", n_spans, digest, "n_repeated_words")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

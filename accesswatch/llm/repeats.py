@@ -7,6 +7,8 @@ of neighbours for free, and reads the repeats off those.
 As in Bingmann, Sanders and Schimek, "Communication-Efficient String Sorting" (2020), hashes of the suffixes' first
 bytes are exchanged beforehand, and a suffix that those already tell from all others isn't sent. Hashes thus only decide
 what goes where. Every match is found by comparing bytes.
+
+The same sort finds passages of a given number of words: suffixes then start at words, and matches are counted in them.
 """
 
 import struct
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from accesswatch.llm.anchors import CUTS, Anchoring, Stretch
+from accesswatch.llm.anchors import CUTS, Anchoring, Stretch, WordAnchoring
 from accesswatch.llm.rows import merged, outside, spare_name, with_fields
 from accesswatch.llm.sorted_runs import Entry, common_prefix, decode_run, encode_run, merge_runs
 from accesswatch.llm.texts import Texts, blocks, per_text
@@ -42,9 +44,12 @@ _RUNS = pa.schema({"bucket": pa.int64(), "run": pa.binary(), "repeats": pa.binar
 _OWNER = ("id_hash", "text_hash")
 _SPANS = pa.schema(dict.fromkeys((*_OWNER, "start", "end"), pa.int64()))
 _RESULT = "n_bytes long, n_removed long, removed array<struct<start: long, end: long>>, kept binary"
+_WORD_RESULT = "n_repeated_words long, repeated_words array<struct<start: long, end: long>>"
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, crowd: int = 1024, sample_one_in: int = 64) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 400, crowd: int = 1024, sample_one_in: int = 64, words: int | None = None
+) -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that also starts anywhere else in the corpus.
 
     Adds ``n_bytes``, ``n_removed``, ``removed`` (maximal runs, as half-open byte offsets) and ``kept`` (the remaining
@@ -52,10 +57,26 @@ def remove_repeats(docs: DataFrame, length: int = 400, crowd: int = 1024, sample
     in one text, but never cross texts. All occurrences go, so repeated rows remove each other. A null text is empty,
     ids may be null or repeat, texts may have any length, and no rows give no rows.
 
+    A passage of many short words can stay under ``length``. With ``words``, a second search reports, but doesn't
+    remove, what is covered by that many consecutive words that also start anywhere else, whatever ASCII white space
+    parts them. It adds ``n_repeated_words`` and ``repeated_words`` (maximal runs, as half-open word offsets).
+
     The other arguments only balance the load: one document in ``sample_one_in`` is used to size the buckets and to
     find the cores that more than about ``crowd`` different stretches share.
     """
-    anchoring = Anchoring(length)
+    searches, schema, report = {spare_name(docs, "found"): Anchoring(length)}, _RESULT, _cut
+    if words is not None:
+        searches[spare_name(docs, "found_words")] = WordAnchoring(words)
+        schema, report = f"{_RESULT}, {_WORD_RESULT}", _cut_and_count_words
+    marked = docs
+    for found, anchoring in searches.items():
+        spans = _repeated_spans(docs, anchoring, crowd, sample_one_in)
+        marked = _attach(marked, spans, F.collect_set(F.array("start", "end")).alias(found))
+    return with_fields(marked, per_text(schema, report, F.col("text"), *map(F.col, searches))).drop(*searches)
+
+
+def _repeated_spans(docs: DataFrame, anchoring: Anchoring, crowd: int, sample_one_in: int) -> DataFrame:
+    """Spans with their owners, which may overlap and together cover exactly the windows that occur twice."""
     texts = docs.select(*_owner(), F.col("text").cast("string"))
     buckets, crowded = _estimate_load(texts, anchoring, crowd, sample_one_in)
 
@@ -70,7 +91,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, crowd: int = 1024, sample
 
     def merge(bucket: pa.Table) -> pa.Table:
         suffixes = merge_runs([decode_run(run.as_py()) for run in bucket["run"]])
-        spans = [span for group in _groups(suffixes, anchoring.shortest_core) for span in _repeats(group, length)]
+        spans = [span for group in _groups(suffixes, anchoring) for span in _repeats(group, anchoring)]
         spans += struct.iter_unpack(_SPAN, b"".join(bucket["repeats"].to_pylist()))
         return pa.table(list(zip(*spans)), schema=_SPANS) if spans else _SPANS.empty_table()
 
@@ -79,9 +100,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, crowd: int = 1024, sample
     screened = screened.select(*_owner(), F.col("text").cast("string"), F.col(found).alias("unique"))
     # With a fixed order, a task that is run again after a loss sends every bucket the same as before.
     runs = screened.sortWithinPartitions(*_OWNER).mapInArrow(sort, "bucket long, run binary, repeats binary")
-    spans = runs.groupBy("bucket").applyInArrow(merge, ", ".join(f"{name} long" for name in _SPANS.names))
-    marked = _attach(docs, spans, F.collect_set(F.array("start", "end")).alias(found))
-    return with_fields(marked, per_text(_RESULT, _cut, F.col("text"), F.col(found))).drop(found)
+    return runs.groupBy("bucket").applyInArrow(merge, ", ".join(f"{name} long" for name in _SPANS.names))
 
 
 def _owner() -> list[Column]:
@@ -167,7 +186,7 @@ class _SortBuffer:
         data, _, reach = stretch
         if earlier := self.first_seen.get(stretch):
             for key, at in (earlier, (owner, start)):
-                self.repeats[key].add((at, at + len(data)))
+                self.repeats[key].add((at, at + self.anchoring.units(data, len(data))))
             self.size += _SPAN_BYTES
             return
         self.first_seen[stretch] = owner, start
@@ -194,13 +213,15 @@ class _SortBuffer:
         """The bytes from the anchor on, with the anchor's place and the bytes before it as payload."""
         data, anchor, _ = stretch
         owner, start = self.first_seen[stretch]
-        return data[anchor:], struct.pack(_PLACE, *owner, start + anchor) + data[:anchor]
+        return data[anchor:], struct.pack(_PLACE, *owner, start + self.anchoring.units(data, anchor)) + data[:anchor]
 
 
-def _groups(suffixes: Iterable[Entry], least_shared: int) -> Iterator[list[Entry]]:
-    """The runs of two or more sorted suffixes that share a core."""
+def _groups(suffixes: Iterable[Entry], anchoring: Anchoring) -> Iterator[list[Entry]]:
+    """The runs of two or more sorted suffixes that share a core, with their common prefixes counted in units."""
     group: list[Entry] = []
-    for entry in suffixes:
+    least_shared = anchoring.shortest_core
+    for suffix, shared, payload in suffixes:
+        entry = suffix, anchoring.units(suffix, shared), payload
         if entry[1] < least_shared:
             if len(group) > 1:
                 yield group
@@ -210,15 +231,15 @@ def _groups(suffixes: Iterable[Entry], least_shared: int) -> Iterator[list[Entry
         yield group
 
 
-def _repeats(group: list[Entry], length: int) -> Iterator[tuple[int, ...]]:
-    """For each suffix of a group, the span around its anchor that matches of at least ``length`` bytes cover.
+def _repeats(group: list[Entry], anchoring: Anchoring) -> Iterator[tuple[int, ...]]:
+    """For each suffix of a group, the span around its anchor that matches of at least a window's length cover.
 
     A match is a common prefix of two suffixes plus what they share before their anchors. Neighbouring intervals of
     the suffix array are joined from the longest common prefix down, each kept in the order of the bytes before the
     anchors, read backwards. A suffix's best partner in an interval is then next to it, so no other pair is tried.
     """
     before, after = [0] * len(group), [0] * len(group)
-    members = [[(payload[_PLACE_BYTES:][::-1], number)] for number, (_, _, payload) in enumerate(group)]
+    members = [[(anchoring.backwards(payload[_PLACE_BYTES:]), number)] for number, (_, _, payload) in enumerate(group)]
     other_end = list(range(len(group)))
     for border in sorted(range(1, len(group)), key=lambda number: -group[number][1]):
         ahead, first, last = group[border][1], other_end[border - 1], other_end[border]
@@ -226,8 +247,8 @@ def _repeats(group: list[Entry], length: int) -> Iterator[tuple[int, ...]]:
         for member in smaller:
             place = bisect_left(larger, member)
             for context, neighbour in larger[max(0, place - 1) : place + 1]:
-                behind = common_prefix(context, member[0])
-                if behind + ahead >= length:
+                behind = anchoring.units(context, common_prefix(context, member[0]))
+                if behind + ahead >= anchoring.length:
                     for number in (member[1], neighbour):
                         before[number], after[number] = max(before[number], behind), max(after[number], ahead)
             larger.insert(place, member)
@@ -246,3 +267,9 @@ def _cut(texts: Texts, spans: pa.Array) -> dict[str, list]:
         "removed": removed,
         "kept": [b"".join(outside(text, runs)) for text, runs in zip(texts.each, removed)],
     }
+
+
+def _cut_and_count_words(texts: Texts, spans: pa.Array, word_spans: pa.Array) -> dict[str, list]:
+    repeated = [merged(found or ()) for found in word_spans.to_pylist()]
+    counts = [sum(end - start for start, end in runs) for runs in repeated]
+    return _cut(texts, spans) | {"n_repeated_words": counts, "repeated_words": repeated}

@@ -15,7 +15,7 @@ from accesswatch.llm.anchors import Anchoring
 from accesswatch.llm.plans import repeated_passages
 from accesswatch.llm.repeats import remove_repeats
 from accesswatch.llm.sorted_runs import common_prefix, decode_run, encode_run, merge_runs
-from tests.llm.corpus import ODD_ROWS, documents, prose, stored_rows, write_corpus
+from tests.llm.corpus import ODD_ROWS, documents, prose, split_words, stored_rows, write_corpus
 from tests.support import assert_rows
 
 STRINGS = st.lists(st.sampled_from([b"a", b"\xff", b"\0", b"a" * 40]), max_size=5).map(b"".join)
@@ -34,6 +34,16 @@ def brute_force(rows, length):
         yield doc_id, len(text), int(gone.sum()), runs, np.frombuffer(text, np.uint8)[gone == 0].tobytes()
 
 
+def repeated_word_counts(rows, length):
+    """For each row, how many of its words lie in ``length`` consecutive ones that occur twice."""
+    texts = [tuple(split_words(text)) for _, text in rows]
+    windows = [[text[start : start + length] for start in range(len(text) - length + 1)] for text in texts]
+    seen = Counter(window for own in windows for window in own)
+    for own in windows:
+        starts = [start for start, window in enumerate(own) if seen[window] > 1]
+        yield len({word for start in starts for word in range(start, start + length)})
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.tuples(STRINGS, st.binary(max_size=3))), min_size=1, max_size=9))
 def test_merged_runs_are_sorted_and_know_their_common_prefixes(runs):
@@ -76,10 +86,53 @@ def test_the_plan_equals_brute_force_at_the_exact_length_and_on_odd_rows(spark,
     edges = [f"<{passage[:400]}>", f"[{passage[:400]}]", f"<{other[:399]}>", f"[{other[:399]}]", "z" * 400, "y" * 401]
     edges += [passage[400:600], passage[600:800], passage[400:800], "ab" * 100_000]
     rows = [*stored_rows(sample_dir, "documents", "doc_id", "text"), *ODD_ROWS, *enumerate(edges, 10**6)]
-    expected = [(*row[:-1], sha256(row[-1]).hexdigest()) for row in brute_force(rows, 400)]
+    expected = [
+        (*row[:-1], sha256(row[-1]).hexdigest(), words)
+        for row, words in zip(brute_force(rows, 400), repeated_word_counts(rows, 51))
+    ]
     assert_rows(repeated_passages(spark, write_corpus(tmp_path, documents=rows)), expected)
 
 
+def test_a_passage_of_over_fifty_short_words_is_reported_but_not_removed(spark, tmp_path):
+    long, short = prose("long", 51), prose("short", 50)
+    texts = [f"a {long} b", f"c d {long}", long.replace(" ", "\n"), f"e {short} f", f"g {short} h", prose("own", 200)]
+    assert len(long) < 400
+    result = repeated_passages(spark, write_corpus(tmp_path, documents=list(enumerate(texts))))
+    expected = [(0, 0, 51), (1, 0, 51), (2, 0, 51), (3, 0, 0), (4, 0, 0), (5, 0, 0)]
+    assert_rows(result.select("doc_id", "n_removed", "n_repeated_words"), expected)
+
+
+def test_repeated_words_are_located_match_whole_and_never_cross_texts(spark):
+    letters, digits = "a b c d e f g h", "1 2 3 4 5 6 7 8 9"
+    runs = {
+        f"{letters} x {digits}": [(0, 8), (9, 18)],
+        f" \t{digits}\r\n{letters.replace(' ', '   ')}\n": [(0, 17)],
+        f"x{letters} {letters}x": [],
+        "p q r s": [],
+        "t u v w": [],
+        "p q r s t u v w": [],
+        "y " * 8: [],
+        "z " * 9: [(0, 9)],
+        None: [],
+    }
+    result = remove_repeats(documents(spark, list(enumerate(runs)), clashing=True), words=8)
+    assert dict(result.select("text", "repeated_words").collect()) == runs
+
+
+@pytest.mark.parametrize(("words", "crowd"), [(8, 1), (51, 1), (51, 10**6)])
+def test_repeated_words_equal_brute_force_however_crowded_cores_are_split(spark, monkeypatch, words, crowd):
+    rng = random.Random(words)
+    patches = [prose(number, rng.randint(1, words)) for number in range(12)] + ["a " * (words // 2), "é € " * 2]
+
+    def cut(patch):
+        return patch[rng.choice([0, 0, rng.randrange(len(patch))]) :] + rng.choice([" ", "\n", str(rng.randrange(99))])
+
+    rows = [(number, "".join(map(cut, rng.choices(patches, k=rng.randrange(12))))) for number in range(300)]
+    monkeypatch.setattr(repeats, "SORT_BUFFER_BYTES", 1_600 * words)
+    result = remove_repeats(documents(spark, rows), crowd=crowd, sample_one_in=1, words=words)
+    assert_rows(result.select("doc_id", "n_repeated_words"), enumerate(repeated_word_counts(rows, words)))
+
+
 def test_a_passage_in_every_document_is_removed_and_other_columns_pass_through(spark):
     passage = f"\n{prose('footer', 120)}\n"
     rows = [
