@@ -15,15 +15,26 @@ def _digest(payload: Column) -> Column:
     return F.unhex(F.sha2(payload, 256))
 
 
-def reconcile(archived: DataFrame, live: DataFrame) -> DataFrame:
+def holdings(archived: DataFrame) -> DataFrame:
+    """Per topic partition: its ``documents``, the ``missing_offsets`` between them, and the offset ``archived_to``."""
+    span = F.max("msg_offset") - F.min("msg_offset") + 1
+    return archived.groupBy(*_LOG).agg(
+        F.count("*").alias("documents"),
+        (span - F.count("*")).alias("missing_offsets"),
+        F.max("msg_offset").alias("archived_to"),
+    )
+
+
+def reconcile(archived: DataFrame, live: DataFrame, held: DataFrame | None = None) -> DataFrame:
     """Compare archived documents with the topic's, position by position, and count the outcomes per topic partition.
 
     A position that only the topic has is ``missed`` if archiving has moved past it, and ``pending`` otherwise.
-    Payloads are compared by SHA-256, so they never enter the shuffle.
+    Payloads are compared by SHA-256, so they never enter the shuffle. A caller that has the archive's
+    :func:`holdings` saves a scan by passing them as ``held``.
     """
     stored = archived.select(*POSITION, _digest(F.col("payload")).alias("stored"), F.lit(True).alias("in_archive"))
     sent = live.select(*POSITION, _digest(F.col("payload")).alias("sent"), F.lit(True).alias("in_topic")).distinct()
-    progress = archived.groupBy(*_LOG).agg(F.max("msg_offset").alias("archived_to"))
+    progress = (holdings(archived) if held is None else held).select(*_LOG, "archived_to")
     outcome = (
         F.when(F.col("in_topic").isNull(), "archive_only")
         .when(F.col("in_archive") & F.col("stored").eqNullSafe(F.col("sent")), "matching")

@@ -49,6 +49,15 @@ def field_profile(documents: DataFrame, within: Sequence[str] = ("topic",)) -> D
     )
 
 
+def combine_profiles(profiles: DataFrame, within: Sequence[str] = ("topic",)) -> DataFrame:
+    """From the rows of several profiles, each of other documents, to the :func:`field_profile` of them all."""
+    return profiles.groupBy(*within, "field", "json_type").agg(
+        F.sum("documents").alias("documents"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
+
+
 def search(documents: DataFrame, path_term: str, agent_term: str, keep: Sequence[str] = ()) -> DataFrame:
     """The documents whose ``path`` or ``user_agent`` contains its term, in any ASCII case, with a few details."""
     payload = F.col("payload")

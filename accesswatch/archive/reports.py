@@ -1,30 +1,50 @@
 """A whole inspection of an archive as it stands: a search, a field profile and an audit, saved together."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from accesswatch.archive.audit import reconcile
-from accesswatch.archive.inspection import field_profile, search
+from accesswatch.archive.audit import holdings, reconcile
+from accesswatch.archive.inspection import combine_profiles, field_profile, search
 from accesswatch.session import in_parallel
 from accesswatch.storage.files import Location
 
 _LOG = ["topic", "msg_partition"]
+_SUMMARISED = (
+    "topic string, msg_partition int, doc_id string, json_type string,"
+    " documents bigint, missing_offsets bigint, pending bigint"
+)
 
 
 def inspect_archive(
-    documents: DataFrame, live: DataFrame, reports: Location, name: str, path_term: str, agent_term: str
+    documents: DataFrame,
+    live: DataFrame,
+    reports: Location,
+    name: str,
+    path_term: str,
+    agent_term: str,
+    earlier: Location | None = None,
+    added: DataFrame | None = None,
 ) -> None:
     """Write the Parquet tables ``found``, ``fields`` and ``audit`` to ``reports / name``, all of them or none.
 
     The audit compares the archive's ``documents``, which are only read, with the ``live`` ones in the topic.
+
+    If the archive differs from that of an ``earlier`` report with the same terms only by ``added`` documents, just
+    those are parsed, and that report supplies the hits and fields of the others. The audit always reads them all.
     """
-    span = F.max("msg_offset") - F.min("msg_offset") + 1
-    held = documents.groupBy(*_LOG).agg(F.count("*").alias("documents"), (span - F.count("*")).alias("missing_offsets"))
-    tables = {
-        "found": search(documents, path_term, agent_term, keep=_LOG),
-        "fields": field_profile(documents, within=_LOG),
-        "audit": reconcile(documents, live).join(held, _LOG, "left").fillna({"documents": 0, "missing_offsets": 0}),
-    }
+    extends = earlier is not None and added is not None
+    unparsed = added if extends else documents
+    found, fields = search(unparsed, path_term, agent_term, keep=_LOG), field_profile(unparsed, within=_LOG)
+    if extends:
+        found = found.unionByName(_saved(earlier, ["found"], found.schema))
+        fields = combine_profiles(fields.unionByName(_saved(earlier, ["fields"], fields.schema)), within=_LOG)
+    # One row per topic partition, fetched once for both joins. The hint spares the topic a shuffle by partition.
+    held = F.broadcast(reports.spark.createDataFrame(holdings(documents).toArrow()))
+    audit = reconcile(documents, live, held).join(held.drop("archived_to"), _LOG, "left")
+    tables = {"found": found, "fields": fields, "audit": audit.fillna({"documents": 0, "missing_offsets": 0})}
     with reports.draft() as draft:
         in_parallel(reports.spark, lambda table: tables[table].write.parquet((draft / table).path), tables)
         draft.publish_as(reports / name)
@@ -32,11 +52,21 @@ def inspect_archive(
 
 def summarise_inspection(report: Location) -> DataFrame:
     """One line of a saved inspection for each topic partition that has documents."""
-    found, fields, audit = (report.spark.read.parquet((report / name).path) for name in ("found", "fields", "audit"))
+    from_audit = F.col("pending").isNotNull()
     return (
-        audit.where("documents > 0")
-        .join(found.groupBy(*_LOG).agg(F.count("*").alias("hits")), _LOG, "left")
-        .join(fields.groupBy(*_LOG).agg(F.count("*").alias("fields")), _LOG, "left")
-        .fillna({"hits": 0, "fields": 0})
-        .select(*_LOG, "documents", "hits", "fields", "missing_offsets", "pending")
+        _saved(report, ["found", "fields", "audit"], _SUMMARISED)
+        .groupBy(*_LOG)
+        .agg(
+            F.max(F.when(from_audit, F.col("documents"))).alias("documents"),
+            F.count("doc_id").alias("hits"),
+            F.count("json_type").alias("fields"),
+            F.max("missing_offsets").alias("missing_offsets"),
+            F.max("pending").alias("pending"),
+        )
+        .where("documents > 0")
     )
+
+
+def _saved(report: Location, tables: Sequence[str], schema: str | StructType) -> DataFrame:
+    """The rows of some of a report's tables, with nulls in the columns that their own table lacks."""
+    return report.spark.read.schema(schema).parquet(*((report / table).path for table in tables))

@@ -106,10 +106,14 @@ def live_archive_inspection(
     archive_dir, reports = archive_dir or f"{folder}/archive", Location(spark, f"{folder}/reports")
     archive = _import_archive(spark, data_dir, archive_dir)
     topic = FolderTopic(table_path(data_dir, "log_messages"))
-    summaries = []
+    summaries, earlier, inspected_version = [], None, 0
     for stage, period in enumerate(pairwise([None, epoch_of(pause_at), None]), 1):
         if not (report := reports / f"stage-{stage}").exists():
             run([ArchiveJob(spark, f"{folder}/{report.name}", archive_dir)], Arrivals(topic, *period))
-            inspect_archive(archive.read(), _live(spark, data_dir), reports, report.name, path_term, agent_term)
+            documents, added = archive.read(), archive.table.appended_since(inspected_version)
+            inspect_archive(
+                documents, _live(spark, data_dir), reports, report.name, path_term, agent_term, earlier, added
+            )
+            earlier, inspected_version = report, archive.table.version
         summaries.append(summarise_inspection(report).select(F.lit(stage).alias("stage"), "*"))
     return union_all(summaries)

@@ -32,9 +32,10 @@ def add_new_positions(table: Table, rows: DataFrame, prepare: Callable[[DataFram
     batch of fresh offsets reads nothing. For the others, only their partitions are opened, and Parquet's statistics
     skip what lies outside their ranges. A position must always lie in the same partition of the table.
     """
-    highest, extents = table.refresh().marks, _extents(rows)
+    highest, spans = table.refresh().marks, offset_spans(rows, table.partition_by)
     if table.partitions() and not highest:
-        highest = {log: extent.high for log, extent in _extents(table.read()).items()}
+        highest = {log: extent.high for log, extent in _extents(offset_spans(table.read())).items()}
+    extents = _extents(spans)
     revisited = sorted(
         (extent.topic, extent.msg_partition, extent.low, min(extent.high, highest[log]))
         for log, extent in extents.items()
@@ -42,18 +43,32 @@ def add_new_positions(table: Table, rows: DataFrame, prepare: Callable[[DataFram
     )
     new = rows.dropDuplicates(list(POSITION))
     if revisited:
-        within = _covering(revisited)
-        stored = table.read(table.partitions_of(rows.where(within))).where(within)
+        below_mark = [span for span in spans if _log(span) in highest and span.low <= highest[_log(span)]]
+        stored = table.read(table.partitions_of(below_mark)).where(_covering(revisited))
         new = new.join(stored, list(POSITION), "left_anti")
     reached = {log: max(extent.high, highest.get(log, extent.high)) for log, extent in extents.items()}
     table.append(prepare(new) if prepare else new, {**highest, **reached})
 
 
-def _extents(rows: DataFrame) -> dict[str, Row]:
-    """The ``low`` and ``high`` offset of each topic partition, under the name of its mark."""
+def offset_spans(rows: DataFrame, *within: str) -> list[Row]:
+    """The ``low`` and ``high`` offset per topic partition and ``within``."""
     offsets = F.min("msg_offset").alias("low"), F.max("msg_offset").alias("high")
-    extents = rows.groupBy("topic", "msg_partition").agg(*offsets).collect()
-    return {f"{extent.topic}+{extent.msg_partition}": extent for extent in extents}
+    return rows.dropna(subset=["msg_offset"]).groupBy("topic", "msg_partition", *within).agg(*offsets).collect()
+
+
+def _log(span: Row) -> str:
+    """The name of a topic partition's mark."""
+    return f"{span.topic}+{span.msg_partition}"
+
+
+def _extents(spans: Sequence[Row]) -> dict[str, Row]:
+    """The ``low`` and ``high`` offset of each topic partition, under the name of its mark."""
+    extents = {}
+    for span in spans:
+        so_far = extents.get(_log(span), span)
+        low, high = min(span.low, so_far.low), max(span.high, so_far.high)
+        extents[_log(span)] = Row(topic=span.topic, msg_partition=span.msg_partition, low=low, high=high)
+    return extents
 
 
 def _covering(ranges: Sequence[tuple[str, int, int, int]]) -> Column:

@@ -19,7 +19,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from accesswatch.session import cached, no_rows
@@ -99,14 +99,21 @@ class Table:
         """The partitions that consist of at least ``min_writes`` separate writes."""
         return _partitions(self._folders, min_writes)
 
-    def partitions_of(self, rows: DataFrame) -> set[int]:
+    def partitions_of(self, rows: DataFrame | Iterable[Row]) -> set[int]:
         """The partitions that ``rows`` belong in: one number for each folder that writing them would make."""
-        return {row[0] for row in rows.select(self.partition_by).distinct().collect()}
+        if isinstance(rows, DataFrame):
+            rows = rows.select(self.partition_by).distinct().collect()
+        return {row[self.partition_by] for row in rows}
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The rows of the version at hand, or only those of some partitions."""
         return self._scan(self._folders if partitions is None else _within(self._folders, partitions))
 
+    def appended_since(self, version: int) -> DataFrame | None:
+        """The rows that the version at hand adds to an earlier one, or None if any of that one's were rewritten."""
+        earlier = set(json.loads(self._version_file(version).read_text())["folders"]) if version else set()
+        return self._scan(self._folders - earlier) if earlier <= self._folders else None
+
     def append(self, rows: DataFrame, marks: Marks = None) -> None:
         """Add rows, in the way of an :meth:`upsert` in which no row takes another's place."""
         self.upsert(rows, _keep_all, marks)

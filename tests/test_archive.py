@@ -6,10 +6,15 @@ import pytest
 
 from accesswatch.archive.inspection import endpoint_report, field_profile, search
 from accesswatch.archive.metrics import LatencyMetrics
+from accesswatch.archive.reports import inspect_archive
 from accesswatch.archive.store import Archive, as_documents
+from accesswatch.plans.archiving import live_archive_inspection
 from accesswatch.sources.tables import MESSAGE_SCHEMA
+from accesswatch.storage.files import Location
 from accesswatch.storage.positions import OFFSETS_PER_SEGMENT
-from tests.support import T0, assert_rows, frame, log_line, message
+from tests.support import T0, assert_rows, frame, log_line, message, moment, rows_moved, rows_of, write_tables
+
+LOG = ["topic", "msg_partition"]
 
 
 @pytest.fixture
@@ -17,6 +22,17 @@ def documents(spark):
     return lambda *messages: as_documents(frame(spark, messages, MESSAGE_SCHEMA))
 
 
+@pytest.fixture
+def inspect_in_stages(spark, tmp_path):
+    """Archives messages up to 100 seconds after T0 and then the others, with an inspection after each stage."""
+
+    def inspect(messages):
+        data_dir = write_tables(tmp_path, log_messages=messages)
+        return live_archive_inspection(spark, data_dir, str(tmp_path), pause_at=moment(T0 + 100).isoformat())
+
+    return inspect
+
+
 def test_a_position_keeps_its_first_document_whenever_a_copy_arrives(spark, documents, tmp_path):
     archive = Archive(spark, str(tmp_path))
     archive.add(documents(message(1, b"first"), message(2, None)), "stored")
@@ -91,3 +107,42 @@ def test_metrics_count_each_position_once_even_if_a_merge_stops_halfway(spark, d
             metrics.read(first_load).drop("topic", "host"),
             [(T0, 2, 1.5, "updated"), (T0 + 60, 1, 0.25, "unchanged"), (T0 + 7_200, 1, 0.25, "inserted")],
         )
+
+
+def test_a_second_inspection_parses_only_the_added_documents(spark, inspect_in_stages):
+    messages = [message(offset, log_line(0), arrival=offset) for offset in range(150)]
+    with rows_moved(spark) as moved:
+        summary = inspect_in_stages(messages)
+    assert_rows(summary.drop(*LOG), [(1, 100, 0, 8, 0, 50), (2, 150, 0, 8, 0, 0)])
+    archiving, search_and_profile, audits = 2 * 2 * 150, 2 * 150 + 8, 2 * (100 + 150) + 2 * 150
+    assert moved.read <= archiving + search_and_profile + audits
+
+
+@pytest.mark.parametrize("writes_per_tier", [16, 2], ids=["appended", "rewritten"])
+def test_a_second_inspection_reports_on_the_whole_archive(
+    spark, inspect_in_stages, tmp_path, monkeypatch, writes_per_tier
+):
+    monkeypatch.setattr("accesswatch.storage.table.WRITES_PER_TIER", writes_per_tier)
+    early = [b'{"path": "/admin", "old": 1}', None, b"", b'{"path": "/adm']
+    late = [b'{"path": "/ADMIN", "new": null}', b'{"path": 1}', b"[]", None]
+    messages = [message(offset, value, offset) for offset, value in [*enumerate(early), *enumerate(late, 100)]]
+    summary = inspect_in_stages([*messages, *messages, message(0, b'{"resent": true}', 200)])
+    assert_rows(summary.drop(*LOG), [(1, 4, 1, 2, 0, 4), (2, 8, 2, 4, 96, 0)])
+    archived = Archive(spark, str(tmp_path / "archive")).read()
+    whole = {"found": search(archived, "admin", "probe", keep=LOG), "fields": field_profile(archived, within=LOG)}
+    for table, expected in whole.items():
+        saved = spark.read.parquet(str(tmp_path / "reports" / "stage-2" / table))
+        assert saved.dtypes == expected.dtypes
+        assert_rows(saved, rows_of(expected))
+
+
+def test_an_audit_takes_null_keys_and_copies_that_disagree(spark, documents, tmp_path):
+    nameless = [message(5, b"x", partition=None), message(2, b"x", partition=None)]
+    archived = documents(message(1, b"a"), message(4, None), message(7, b"a", partition=1), nameless[0])
+    live = [message(1, b"a"), message(1, b"b"), message(2, b""), message(4, None), message(None, b"a")]
+    live = documents(*live, *live, *nameless, message(0, b"a", partition=2))
+    inspect_archive(archived, live, Location(spark, str(tmp_path)), "report", "admin", "probe")
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "report" / "audit")).drop("topic"),
+        [(None, 0, 0, 1, 1, 1, 0, 0), (0, 2, 1, 1, 1, 0, 2, 2), (1, 0, 0, 0, 0, 1, 1, 0), (2, 0, 0, 0, 1, 0, 0, 0)],
+    )

@@ -73,6 +73,28 @@ def test_fresh_offsets_read_nothing_however_many_partitions_there_are(spark, tmp
     assert_rows(table.read().drop("segment"), [*old, missed, *fresh, *far])
 
 
+def test_rows_at_stored_offsets_are_read_no_more_often_than_fresh_ones(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"), f"{POSITION_SCHEMA}, segment bigint", "segment", POSITION)
+    positions = [("a", 0, offset) for offset in (1, 2, 2**30, 2**40, 2**40 + 1)]
+    frame(spark, positions, POSITION_SCHEMA).write.parquet(batch := str(tmp_path / "batch"))
+    add_new_positions(table, with_segment(frame(spark, stored := positions[1:3], POSITION_SCHEMA)))
+    with rows_moved(spark) as moved:
+        add_new_positions(table, with_segment(spark.read.parquet(batch)))
+    assert moved.read == 2 * len(positions) + len(stored)
+    assert_rows(table.read().drop("segment"), positions)
+    assert table.marks == {"a+0": 2**40 + 1}
+
+
+def test_appended_rows_are_told_apart_until_older_ones_are_rewritten(open_table, rows):
+    table = open_table()
+    table.append(rows(("a", 1, 1)))
+    table.append(rows(("b", 2, 1)))
+    assert [table.appended_since(version).count() for version in (0, 2)] == [2, 0]
+    assert_rows(table.appended_since(1), [("b", 2, 1)])
+    table.compact()
+    assert table.appended_since(1) is None
+
+
 def test_a_table_without_marks_still_knows_its_positions(spark, tmp_path):
     table = Table(spark, str(tmp_path), f"{POSITION_SCHEMA}, segment bigint", "segment")
     positions = with_segment(frame(spark, [("a", 0, 1), ("a", 1, 2)], POSITION_SCHEMA))
