stream_alert_notifications: find a batch's trips in one pass

Symptom: Every batch cached all of its window counters, scanned them three times, and shuffled them for a self-join and again for a window.
Evidence: On 1.4 million messages it ran 22 stages with 6 cache scans, 15 exchanges and 2 sort-merge joins, and shuffled 281 MB.
Fix: Sort each client's block once with its total first, so that one shuffle gives both the total and the running sums. Only the resulting trips are cached.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1260 -> 1178 s, shuffle 3.08 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 10.56 -> 1.21 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 940 -> 940 MB; at 6 GB of input CPU 6067 -> 5621 s, shuffle 18.47 -> 18.10 GB, spill 4.82 -> 4.72 GB, read 63.64 -> 7.28 GB, longest task 43 -> 45 s, peak JVM execution memory of a task 1644 -> 1644 MB; with hot keys, at 1 GB of input CPU 1266 -> 1263 s, shuffle 3.08 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 10.56 -> 1.21 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 940 -> 940 MB.

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from accesswatch.functions.periods import HOUR, arrival_sec, floor_to
 from accesswatch.monitors.rules import CLIENT_BURSTS, CountMonitor
 from accesswatch.operators.joins import null_safe_join
-from accesswatch.session import cached
+from accesswatch.session import cached, no_rows
 from accesswatch.sources.events import limit_lateness, message_events
 from accesswatch.storage.table import Table
 from accesswatch.streaming.runtime import StreamJob
@@ -32,12 +32,13 @@ def tripping_arrivals(changes: DataFrame, monitor: CountMonitor) -> DataFrame:
     ``changes`` has the :func:`arrival_counts` as they stand after the batch. Taking away what arrived later in the
     batch gives the count at each arrival, which makes the outcome independent of where batches begin and end.
     """
-    block = ["client_ip", "block"]
-    finals = changes.where("arrival IS NULL").select(*block, F.col("counts").alias("final"))
-    added_later = "sum(counts[{i}]) OVER (PARTITION BY client_ip, block ORDER BY arrival DESC) - counts[{i}]"
+    # A block has at most one row per arrival second. Its total sorts first, so one sort serves both steps.
+    so_far = "OVER (PARTITION BY client_ip, block ORDER BY arrival DESC NULLS FIRST ROWS UNBOUNDED PRECEDING)"
+    added_later = f"sum(counts[{{i}}]) {so_far} - counts[{{i}}]"
     trips = monitor.windows.each(f"counts[{{i}}] > 0 AND final[{{i}}] - ({added_later}) > {monitor.threshold}")
     return (
-        null_safe_join(changes.where("arrival IS NOT NULL"), finals, block)
+        changes.withColumn("final", F.expr(f"first(if(arrival IS NULL, counts, NULL)) {so_far}"))
+        .where("arrival IS NOT NULL AND final IS NOT NULL")
         .withColumn("trips", trips)
         .where(F.array_contains("trips", True))
         .select("client_ip", "arrival")
@@ -90,15 +91,18 @@ class NotificationJob(StreamJob):
         return {self.name: changes.writeStream.outputMode("update").foreachBatch(self.store)}
 
     def store(self, changes: DataFrame, _batch_id: int) -> None:
-        with cached(changes):
-            # This also fills the cache. Otherwise the branches below would race to update the same state.
-            (first_arrival,) = changes.agg(F.min("arrival")).first()
-            if first_arrival is None:
+        with cached(tripping_arrivals(changes, self.monitor)) as trips:
+            # This is the one pass over the changes. It updates the state and fills the cache.
+            (first_trip,) = trips.agg(F.min("arrival")).first()
+            if first_trip is None:
+                # Readers can open the table before it has its first notice.
+                if not self.notices.refresh().version:
+                    self.notices.append(no_rows(self.spark, self.notices.schema))
                 return
-            since = first_arrival - self.pause_secs
+            since = first_trip - self.pause_secs
             hours = [hour for hour in self.notices.refresh().partitions() if hour + HOUR > since]
             pausing = self.notices.read(hours).where(F.col("notified_sec") > since)
-            due = throttle(tripping_arrivals(changes, self.monitor), pausing, self.pause_secs)
+            due = throttle(trips, pausing, self.pause_secs)
             self.notices.append(due.withColumn("hour_start", floor_to("notified_sec", HOUR)))
 
     def results(self) -> DataFrame:

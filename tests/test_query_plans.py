@@ -6,13 +6,14 @@ import pytest
 
 from accesswatch.analyses.bots import host_scans
 from accesswatch.analyses.networks import subnet_bursts
-from accesswatch.monitors.rules import HOST_ERRORS, MONITORS
+from accesswatch.monitors.rules import CLIENT_BURSTS, HOST_ERRORS, MONITORS
 from accesswatch.operators.joins import null_safe_join
 from accesswatch.plans.catalog import PLANS
 from accesswatch.session import settings
 from accesswatch.sources.events import message_events, timed
 from accesswatch.sources.tables import read_table, stored_events
-from tests.support import T0, assert_rows, event, event_frame, rows_moved
+from accesswatch.streaming.notifications import tripping_arrivals
+from tests.support import T0, assert_rows, event, event_frame, frame, rows_moved
 
 JOINING_PLANS = [
     "archive_reconcile",
@@ -49,6 +50,16 @@ def test_a_message_is_parsed_once_despite_filters(spark, sample_dir, plan_of):
     assert plan_of(HOST_ERRORS.evaluate(events)).count("from_json") == 1
 
 
+def test_trips_are_found_with_one_scan_and_one_shuffle(spark, plan_of):
+    counts = [(None, None, 13), (None, 1, 10), (None, 2, 1), (None, 3, 2), ("10.0.0.1", 2, 10), ("10.0.0.2", None, 11)]
+    rows = [(client, 0, arrival, [count] + [0] * 19) for client, arrival, count in counts]
+    changes = frame(spark, rows, "client_ip string, block bigint, arrival bigint, counts array<bigint>")
+    trips = tripping_arrivals(changes, CLIENT_BURSTS)
+    steps = re.findall("Scan|Exchange|Sort|Join", plan_of(trips))
+    assert_rows(trips, [(None, 2), (None, 3)])
+    assert steps == ["Sort", "Exchange", "Scan"]
+
+
 @pytest.mark.parametrize("name", JOINING_PLANS)
 def test_joins_need_no_broadcast_and_no_single_task(spark, sample_dir, plan_of, name):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from accesswatch.plans.definitions import definition
 from accesswatch.sources.log_files import LogFiles
 from accesswatch.sources.tables import MESSAGE_SCHEMA, read_table, table_path
+from accesswatch.storage.table import Table
 from accesswatch.streaming.aggregates import ActiveClientsJob, LateAlertsJob, SuccessHistoryJob
 from accesswatch.streaming.closed_minutes import ClosedMinutesJob
 from accesswatch.streaming.ingest import ArchiveJob, IngestJob, LogFileJob, ResendFilterJob
@@ -222,6 +223,16 @@ def test_suppressed_trips_do_not_extend_the_pause(spark, inbox, job_dir):
     assert_rows(job.results().drop("client_ip"), [(T0 + 5, 1), (T0 + 305, 2)])
 
 
+def test_notices_count_quiet_batches_repeated_rows_and_the_null_client(spark, inbox, job_dir):
+    # The broken messages are made up for the test.
+    quiet = [None, b"", b"{", *[message(99, log_line(0, client_ip=None))] * 10, *[log_line(0, client_ip="")] * 10]
+    job = inbox.feed(NotificationJob(spark, job_dir), quiet)
+    assert Table.open(spark, f"{job_dir}/notices").read().isEmpty()
+    inbox.feed(job, [(log_line(0, client_ip=None), 5)])
+    inbox.feed(job, [(log_line(0), 6), *[(log_line(0, client_ip=None), arrival) for arrival in (304, 305)]])
+    assert_rows(job.results(), [(None, T0 + 5, 1), (None, T0 + 305, 2)])
+
+
 def test_a_silence_is_reported_while_it_lasts_and_then_closed(spark, inbox, job_dir):
     job = inbox.feed(SilenceJob(spark, job_dir), [(log_line(0), 0), (None, 120)])
     assert job.results().isEmpty()
