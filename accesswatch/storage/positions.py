@@ -25,14 +25,23 @@ def with_segment(rows: DataFrame) -> DataFrame:
     return rows.withColumn("segment", floor_to("msg_offset", OFFSETS_PER_SEGMENT))
 
 
-def add_new_positions(table: Table, rows: DataFrame, prepare: Callable[[DataFrame], DataFrame] | None = None) -> None:
+def add_new_positions(
+    table: Table,
+    rows: DataFrame,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+    spans: Sequence[Row] | None = None,
+) -> None:
     """Append one of ``rows`` for each position that the table lacks, after ``prepare`` has worked on just those.
 
     The table's marks hold the highest offset of each topic partition. Rows above it are new without looking, so a
     batch of fresh offsets reads nothing. For the others, only their partitions are opened, and Parquet's statistics
     skip what lies outside their ranges. A position must always lie in the same partition of the table.
+
+    A caller that has the rows' :func:`offset_spans` within the table's partitions saves a scan by passing ``spans``.
     """
-    highest, spans = table.refresh().marks, offset_spans(rows, table.partition_by)
+    highest = table.refresh().marks
+    if spans is None:
+        spans = offset_spans(rows, table.partition_by)
     if table.partitions() and not highest:
         highest = {log: extent.high for log, extent in _extents(offset_spans(table.read())).items()}
     extents = _extents(spans)

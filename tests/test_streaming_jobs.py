@@ -194,6 +194,26 @@ def test_quarantine_keeps_the_original_bytes(spark, inbox, job_dir):
     assert job.events.partitions() == {T0 + 86_400}
 
 
+def test_one_scan_finds_the_offsets_for_both_events_and_quarantine(spark, inbox, job_dir):
+    messages = [log_line(0), None, log_line(86_400), b""]
+    with rows_moved(spark) as moved:
+        job = inbox.feed(IngestJob(spark, job_dir), messages)
+    assert (job.events.marks, job.quarantine.marks) == ({"access+0": 2}, {"access+0": 3})
+    # A scan of the cached batch counts as one row. There is one for the offsets and one for each table.
+    assert moved.read == len(messages) + 3
+
+
+def test_ingest_takes_null_keys_repeated_positions_and_stragglers(spark, inbox, job_dir):
+    # The broken messages and the positions that disagree are made up for the test.
+    first = [message(5, log_line(0)), message(5, None), message(2**40, b"{"), message(7, log_line(86_400))]
+    nameless = [message(None, log_line(0)), message(1, b"", partition=None)]
+    job = inbox.feed(IngestJob(spark, job_dir), (first + nameless) * 2)
+    inbox.feed(job, [*first, message(3, log_line(-1)), message(4, b"{}")])
+    sound = [(0, 5, "ok", T0), (0, 7, "ok", T0 + 86_400), (0, None, "ok", T0), (0, 3, "ok", T0 - 86_400)]
+    faulty = [(0, 5, "empty"), (0, 2**40, "not_object"), (None, 1, "empty"), (0, 4, "bad_time")]
+    assert_rows(job.results().drop("topic"), sound + [(*row, None) for row in faulty])
+
+
 def test_a_late_event_joins_two_sessions_across_midnight(spark, inbox, job_dir):
     job = inbox.feed(SessionJob(spark, job_dir), [log_line(-300), log_line(300, host="b", status=500), log_line(601)])
     assert job.results().count() == 3
